@@ -1,0 +1,90 @@
+"""A feature chain and a classifier as one model: fitting, cross-validation, saving and loading."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from holdfast.operators.classifiers import MODEL_KINDS, Classifier, Model, training_set
+from holdfast.operators.features import FeatureChain, fit_feature_chains
+from holdfast.schema import KEY, TARGET
+from holdfast.session import checkpointed, concurrently
+from holdfast.sources import files
+from holdfast.sources.outputs import Versions
+
+
+@dataclass(frozen=True)
+class ChurnModel:
+    chain: FeatureChain
+    model: Model
+
+    def score(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """``keep``, whose first column must be a unique bigint, and the ``probability`` of churn."""
+        return self.model.score(self.chain.transform(frame, keep), keep[0]).select(*keep, "probability")
+
+    def save(self, spark: SparkSession, path: str, tag: str = "") -> None:
+        def write(folder: str) -> None:
+            saved = {"kind": type(self.model).__name__, "model": self.model.save(folder), "chain": self.chain.to_json()}
+            files.write_json(spark, f"{folder}/model.json", saved)
+
+        Versions(spark, path).publish(write, tag)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ChurnModel:
+        folder = Versions(spark, path).folders()[-1]
+        saved = files.read_json(spark, f"{folder}/model.json")
+        return cls(FeatureChain.from_json(saved["chain"]), MODEL_KINDS[saved["kind"]].load(spark, folder, saved["model"]))
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """What to fit: the ``k_best`` features of ``numeric`` and ``text`` (None: just the scaled numbers), then a classifier."""
+
+    classifier: Classifier
+    numeric: Sequence[str]
+    k_best: int | None = None
+    text: Sequence[str] = ()
+
+    def fit_chains(self, frame: DataFrame, subsets: Sequence[Column] = ()) -> list[FeatureChain]:
+        return fit_feature_chains(frame, self.numeric, self.k_best, subsets, self.text)
+
+    def fit_on_chain(self, rows: DataFrame, chain: FeatureChain) -> ChurnModel:
+        with training_set(chain.transform(rows, [KEY, TARGET]), len(chain.features)) as training:
+            return ChurnModel(chain, self.classifier.fit(training))
+
+    def fit(self, rows: DataFrame) -> ChurnModel:
+        return self.fit_on_chain(rows, self.fit_chains(rows)[0])
+
+
+def training_sides(folds: int) -> list[Column]:
+    """For each fold, the rows of the other folds. Rows without a ``fold_no`` are on no side."""
+    return [F.col("fold_no") != fold for fold in range(folds)]
+
+
+def _fold_scores(frame: DataFrame, model: ChurnModel, fold: int) -> DataFrame:
+    scored = model.score(frame.where(F.col("fold_no").isNotNull()), [KEY, TARGET, "fold_no"])
+    side = F.when(F.col("fold_no") == fold, "holdout").otherwise("train")
+    return checkpointed(
+        scored.select(KEY, TARGET, side.alias("data_split"), F.lit(fold).alias("fold_no"), F.col("probability").alias("score"))
+    )
+
+
+def cross_validate(frame: DataFrame, recipe: Recipe, folds: int, refit: bool = False) -> tuple[DataFrame, ChurnModel | None]:
+    """Score both sides of every fold of ``frame`` with a model that learned from its training side alone.
+
+    Returns rows of key, target, ``data_split`` ('train' or 'holdout'), ``fold_no`` and ``score`` and, with
+    ``refit``, the model of all rows that have a fold. The fits run side by side.
+    """
+    sides = training_sides(folds) + ([F.col("fold_no").isNotNull()] if refit else [])
+    chains = recipe.fit_chains(frame, sides)
+
+    def run(fold: int) -> DataFrame | ChurnModel:
+        model = recipe.fit_on_chain(frame.where(sides[fold]), chains[fold])
+        return _fold_scores(frame, model, fold) if fold < folds else model
+
+    results = concurrently(frame.sparkSession, run, range(len(sides)))
+    return reduce(DataFrame.union, results[:folds]), results[folds] if refit else None
