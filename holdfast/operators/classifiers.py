@@ -2,7 +2,6 @@
 
 Every family has one parameter that only extends a fit: more trees, iterations or neighbours. A search
 over it needs one fit at the largest ``size`` and reads the smaller ones off that, in ``score_sizes``.
-Frames to score have the array column ``features``; scoring adds ``probability``, that of class 1.
 """
 
 from __future__ import annotations
@@ -10,24 +9,28 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import ClassVar
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import double_sql
 from holdfast.operators.association import class_sizes
-from holdfast.operators.neighbours import nearest_neighbours
+from holdfast.operators.models import (
+    VECTOR,
+    BoostedModel,
+    ConstantModel,
+    ForestModel,
+    LinearModel,
+    Model,
+    NeighbourModel,
+    TreeGroup,
+    TreeSequence,
+    as_points,
+    with_vector,
+)
 from holdfast.operators.splitting import SEED
 from holdfast.schema import KEY, TARGET
 from holdfast.session import cached, checkpointed, concurrently, shared_folder
@@ -40,7 +43,17 @@ DEEPEST_TREE = 30
 # Trees are held in memory, so one without a useful depth limit must not grow with the table.
 MAX_LEAVES = 65_536
 
-_MLLIB_COLUMNS = {"featuresCol": "_vector", "labelCol": TARGET}
+_MLLIB_COLUMNS = {"featuresCol": VECTOR, "labelCol": TARGET}
+
+
+class _TreeGroupEstimator(RandomForestClassifier):
+    def _create_model(self, java_model) -> TreeGroup:
+        return TreeGroup(java_model)
+
+
+class _TreeSequenceEstimator(GBTClassifier):
+    def _create_model(self, java_model) -> TreeSequence:
+        return TreeSequence(java_model)
 
 
 @dataclass(frozen=True)
@@ -69,150 +82,12 @@ def training_set(rows: DataFrame, width: int) -> Iterator[TrainingSet]:
     """MLlib draws its samples per partition, so the layout is fixed to make fits repeat exactly."""
     stayed, churned = class_sizes(rows)
     tasks = max(1, math.ceil((stayed + churned) / ROWS_PER_TASK))
-    laid_out = _with_vector(rows.select(KEY, TARGET, "features").repartition(tasks, KEY).sortWithinPartitions(KEY))
+    laid_out = with_vector(rows.select(KEY, TARGET, "features").repartition(tasks, KEY).sortWithinPartitions(KEY))
     with cached(laid_out) as frame:
         frame.count()
         yield TrainingSet(frame, stayed, churned, width)
 
 
-def _with_vector(frame: DataFrame) -> DataFrame:
-    return frame.withColumn("_vector", array_to_vector(F.col("features")))
-
-
-def _positive_part(vector: str) -> Column:
-    return vector_to_array(F.col(vector))[1]
-
-
-@dataclass(frozen=True)
-class ConstantModel:
-    """What is left to predict when there is one class only, or no feature."""
-
-    share: float
-
-    def score(self, frame: DataFrame, key: str = KEY) -> DataFrame:
-        return frame.withColumn("probability", F.lit(self.share))
-
-    def save(self, folder: str) -> dict:
-        return asdict(self)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, saved: dict) -> ConstantModel:
-        return cls(**saved)
-
-
-@dataclass(frozen=True)
-class LinearModel:
-    weights: Sequence[float]
-    intercept: float
-    iterations: int
-    converged: bool
-
-    def probability(self) -> Column:
-        terms = "".join(f" + {double_sql(weight)} * features[{i}]" for i, weight in enumerate(self.weights))
-        return F.expr(f"1 / (1 + exp(-({double_sql(self.intercept)}{terms})))")
-
-    def score(self, frame: DataFrame, key: str = KEY) -> DataFrame:
-        return frame.withColumn("probability", self.probability())
-
-    def save(self, folder: str) -> dict:
-        return asdict(self)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, saved: dict) -> LinearModel:
-        return cls(**saved)
-
-
-@dataclass(frozen=True)
-class ForestModel:
-    """Independently grown groups of trees; the probability is the mean over all trees."""
-
-    groups: Sequence[RandomForestClassificationModel]
-
-    def score_sizes(self, frame: DataFrame, sizes: Sequence[int]) -> DataFrame:
-        """Add ``probabilities``: those of the first trees, for each size at which a group ends."""
-        scored, n_trees, votes, by_size = _with_vector(frame), 0, F.lit(0.0), {}
-        for group in self.groups:
-            scored = group.transform(scored)
-            n_trees, votes = n_trees + group.getNumTrees, votes + _positive_part(group.getRawPredictionCol())
-            by_size[n_trees] = F.least(votes / n_trees, F.lit(1.0))
-        return scored.select(*frame.columns, F.array(*(by_size[size] for size in sizes)).alias("probabilities"))
-
-    def score(self, frame: DataFrame, key: str = KEY) -> DataFrame:
-        scored = self.score_sizes(frame, [sum(group.getNumTrees for group in self.groups)])
-        return scored.select(*frame.columns, F.col("probabilities")[0].alias("probability"))
-
-    def save(self, folder: str) -> dict:
-        numbers = range(len(self.groups))
-        concurrently(SparkSession.active(), lambda i: self.groups[i].save(f"{folder}/trees-{i}"), numbers)
-        return {"groups": len(self.groups)}
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, saved: dict) -> ForestModel:
-        paths = [f"{folder}/trees-{i}" for i in range(saved["groups"])]
-        return cls(concurrently(spark, RandomForestClassificationModel.load, paths))
-
-
-@dataclass(frozen=True)
-class BoostedModel:
-    ensemble: GBTClassificationModel
-
-    def first_trees(self, n: int) -> BoostedModel:
-        """The model as it stood after ``n`` trees. Only MLlib's JVM class offers the constructor for it."""
-        jvm, full = SparkSession.active()._jvm, self.ensemble._java_obj
-        shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-            full.uid(), full.trees()[:n], full.treeWeights()[:n], full.numFeatures()
-        )
-        return BoostedModel(GBTClassificationModel(shorter))
-
-    def score(self, frame: DataFrame, key: str = KEY) -> DataFrame:
-        model = self.ensemble.setFeaturesCol("_vector").setProbabilityCol("_classes").setPredictionCol("")
-        return model.transform(_with_vector(frame)).select(*frame.columns, _positive_part("_classes").alias("probability"))
-
-    def save(self, folder: str) -> dict:
-        self.ensemble.save(f"{folder}/trees")
-        return {}
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, saved: dict) -> BoostedModel:
-        return cls(GBTClassificationModel.load(f"{folder}/trees"))
-
-
-def churn_share_of(neighbours: Column) -> Column:
-    return F.aggregate(neighbours, F.lit(0), lambda total, neighbour: total + neighbour["label"]) / F.size(neighbours)
-
-
-@dataclass(frozen=True)
-class NeighbourModel:
-    """The known customers themselves; the probability is the share of leavers among the nearest ``k``."""
-
-    points: DataFrame
-    k: int
-
-    def score_sizes(self, frame: DataFrame, sizes: Sequence[int], key: str = KEY) -> DataFrame:
-        found = nearest_neighbours(frame.select(F.col(key).alias("query_id"), "features"), self.points, max(sizes))
-        shares = F.array(*(churn_share_of(F.slice("neighbours", 1, size)) for size in sizes))
-        return frame.join(found.select(F.col("query_id").alias(key), shares.alias("probabilities")), key)
-
-    def score(self, frame: DataFrame, key: str = KEY) -> DataFrame:
-        return self.score_sizes(frame, [self.k], key).select(*frame.columns, F.col("probabilities")[0].alias("probability"))
-
-    def save(self, folder: str) -> dict:
-        self.points.write.parquet(f"{folder}/points")
-        return {"k": self.k}
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, saved: dict) -> NeighbourModel:
-        return cls(spark.read.parquet(f"{folder}/points"), saved["k"])
-
-
-def as_points(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col(KEY).alias("point_id"), "features", F.col(TARGET).alias("label"))
-
-
-Model = ConstantModel | LinearModel | ForestModel | BoostedModel | NeighbourModel
-MODEL_KINDS = {kind.__name__: kind for kind in Model.__args__}
-
-
 class Classifier:
     """The settings of one family. Subclasses are frozen dataclasses, so equal settings compare equal."""
 
@@ -315,8 +190,8 @@ class Forest(Classifier):
     def _grow(self, training: TrainingSet, sizes: Sequence[int]) -> ForestModel:
         settings = self.shared_fit(training.width)
 
-        def grow_group(span: tuple[int, int]) -> RandomForestClassificationModel:
-            return RandomForestClassifier(
+        def grow_group(span: tuple[int, int]) -> TreeGroup:
+            return _TreeGroupEstimator(
                 numTrees=span[1] - span[0],
                 impurity=settings.criterion,
                 maxDepth=settings.max_depth,
@@ -326,9 +201,6 @@ class Forest(Classifier):
                 seed=self.seed + (span[0] << 32),
                 cacheNodeIds=True,
                 checkpointInterval=-1,
-                rawPredictionCol=f"_votes_{span[0]}",
-                probabilityCol="",
-                predictionCol="",
                 **_MLLIB_COLUMNS,
             ).fit(training.frame)
 
@@ -358,7 +230,7 @@ class Boosting(Classifier):
     def _fit(self, training: TrainingSet) -> BoostedModel:
         # Each tree extends the lineage of the residuals, which MLlib cuts only if it has a checkpoint folder.
         shared_folder(training.frame.sparkSession)
-        estimator = GBTClassifier(
+        estimator = _TreeSequenceEstimator(
             maxIter=self.n_estimators, stepSize=self.learning_rate, maxDepth=self.max_depth, seed=self.seed, **_MLLIB_COLUMNS
         )
         return BoostedModel(estimator.fit(training.frame))
@@ -366,7 +238,7 @@ class Boosting(Classifier):
     def _score_sizes(self, training: TrainingSet, frame: DataFrame, sizes: Sequence[int]) -> DataFrame:
         longest, scored = self.resized(max(sizes))._fit(training), frame
         for size in sizes:
-            scored = longest.first_trees(size).score(scored).withColumnRenamed("probability", f"_after_{size}")
+            scored = BoostedModel(longest.ensemble.first(size)).score(scored).withColumnRenamed("probability", f"_after_{size}")
         return scored.select(*frame.columns, F.array(*(f"_after_{size}" for size in sizes)).alias("probabilities"))
 
 

@@ -9,8 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.classifiers import MODEL_KINDS, Classifier, Model, training_set
+from holdfast.operators.classifiers import Classifier, training_set
 from holdfast.operators.features import FeatureChain, fit_feature_chains
+from holdfast.operators.models import MODEL_KINDS, Model
 from holdfast.schema import KEY, TARGET
 from holdfast.session import checkpointed, concurrently
 from holdfast.sources import files

@@ -12,7 +12,7 @@ from holdfast.operators import encoding
 from holdfast.operators.association import class_sizes
 from holdfast.operators.features import Feature, FeatureChain, fit_feature_chains, fit_scalers, interaction_terms, interactions
 from holdfast.operators.latest import distinct_updates
-from holdfast.operators.modelling import training_sides
+from holdfast.operators.recipes import training_sides
 from holdfast.operators.reshape import local_frame, long_form
 from holdfast.operators.splitting import FOLDS, SEED, TEST_SIZE, assign_folds, assign_holdout
 from holdfast.schema import CATEGORICAL, KEY, NUMERIC, TARGET

@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.classifiers import NeighbourModel, as_points, churn_share_of
 from holdfast.operators.features import fit_feature_chains
 from holdfast.operators.latest import distinct_updates
 from holdfast.operators.metrics import all_metrics, predicted_class
-from holdfast.operators.modelling import training_sides
+from holdfast.operators.recipes import training_sides
+from holdfast.operators.models import NeighbourModel, as_points, churn_share_of
 from holdfast.operators.neighbours import nearest_neighbours
 from holdfast.operators.splitting import assign_folds
 from holdfast.schema import CORE_FEATURES, KEY, TARGET

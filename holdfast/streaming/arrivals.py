@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.classifiers import LinearModel
 from holdfast.operators.cleaning import CleaningModel, fit_cleaning
 from holdfast.operators.latest import latest_per_key
-from holdfast.operators.modelling import ChurnModel
+from holdfast.operators.recipes import ChurnModel
+from holdfast.operators.models import LinearModel
 from holdfast.operators.reshape import long_form
 from holdfast.plans.training import CORE_LOGISTIC
 from holdfast.schema import KEY, NUMERIC
