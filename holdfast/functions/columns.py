@@ -63,7 +63,8 @@ def percent(part: str, whole: str) -> Column:
 def utc_day(name: str) -> Column:
     """The UTC date of a timestamp column, whatever the session's time zone."""
     micros = f"unix_micros({name_sql(name)})"
-    return F.expr(f"date_from_unix_date(CAST(({micros} - pmod({micros}, {_MICROS_PER_DAY})) DIV {_MICROS_PER_DAY} AS INT))")
+    days = f"({micros} - pmod({micros}, {_MICROS_PER_DAY})) DIV {_MICROS_PER_DAY}"
+    return F.expr(f"date_from_unix_date(CAST({days} AS INT))")
 
 
 def seconds_between(start: str, end: str) -> Column:
@@ -72,6 +73,11 @@ def seconds_between(start: str, end: str) -> Column:
     return F.when(micros >= 0, micros / 1e6)
 
 
+def decoded_uri(name: str) -> Column:
+    """A file URI without its percent escapes. Unlike in a web form, a plus sign stands for itself."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def capitalised(name: str) -> Column:
     """First letter in upper case, all others in lower case; ``initcap`` would treat each word."""
     return F.concat(F.upper(F.substring(name, 1, 1)), F.lower(F.substr(name, F.lit(2))))

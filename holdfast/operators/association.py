@@ -53,9 +53,11 @@ def anova_scores(frame: DataFrame, columns: Sequence[str], target: str = TARGET)
     stayed, churned = (F.when(F.col(target) == label, value) for label in (0, 1))
     n = F.count(value)
     # The covariance gives the squares between classes without subtracting two large means.
-    between = F.covar_pop(value, target) ** 2 * n * n * F.try_divide(n, F.count(stayed).cast("double") * F.count(churned))
+    pairs = F.count(stayed).cast("double") * F.count(churned)
+    between = F.covar_pop(value, target) ** 2 * n * n * F.try_divide(n, pairs)
     within = sum(F.when(F.min(x) < F.max(x), F.var_pop(x) * F.count(x)).otherwise(0.0) for x in (stayed, churned))
     defined = (F.count(stayed) > 0) & (F.count(churned) > 0) & (n >= 3) & (F.min(value) < F.max(value))
+    f_score = F.coalesce(F.try_divide(between * (n - 2), within), F.lit(math.inf))
     statistics = (
         numeric_cells(frame, columns, [target])
         .groupBy("column_no")
@@ -63,7 +65,7 @@ def anova_scores(frame: DataFrame, columns: Sequence[str], target: str = TARGET)
             n.alias("n_values"),
             F.avg(stayed).alias("mean_stayed"),
             F.avg(churned).alias("mean_churned"),
-            F.when(defined, F.coalesce(F.try_divide(between * (n - 2), within), F.lit(math.inf))).alias("f_score"),
+            F.when(defined & ~F.isnan(f_score), f_score).alias("f_score"),
         )
     )
     return for_every_column(statistics, columns, ["n_values"]).drop("column_no")

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import capitalised
 from holdfast.operators.profile import WHISKER_RATE, kind_of, sketched_distinct_counts
 from holdfast.operators.quantiles import exact_quartiles
-from holdfast.operators.reshape import column_name, local_frame, numeric_cells, numeric_columns, text_cells, text_columns
+from holdfast.operators.reshape import (
+    column_name,
+    local_frame,
+    numeric_cells,
+    numeric_columns,
+    text_cells,
+    text_columns,
+)
 from holdfast.schema import TARGET
 
 # A numeric column with at most FEW_LEVELS values is drawn as bars. A histogram of at most SOME_LEVELS
@@ -78,8 +85,8 @@ def bar_counts(frame: DataFrame, numeric: Sequence[str], text: Sequence[str], ta
     """Rows per column, non-null value and class; a value is in ``level_text`` or ``level_number``."""
 
     def counted(long: DataFrame, columns: Sequence[str], level: str) -> DataFrame:
-        counts = long.where("value IS NOT NULL").groupBy("column_no", "value", target).agg(F.count("*").alias("n_customers"))
-        return counts.select(column_name(columns), F.col("value").alias(level), target, "n_customers")
+        counts = long.where("value IS NOT NULL").groupBy("column_no", F.col("value").alias(level), target).count()
+        return counts.select(column_name(columns), level, target, F.col("count").alias("n_customers"))
 
     texts = counted(text_cells(frame, text, [target]), text, "level_text")
     numbers = counted(numeric_cells(frame, numeric, [target]), numeric, "level_number")

@@ -7,17 +7,18 @@ over it needs one fit at the largest ``size`` and reads the smaller ones off tha
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import pairwise
-from typing import ClassVar
+from typing import ClassVar, TypeVar
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.association import class_sizes
+from holdfast.operators.ensembles import TreeGroup, TreeGroupEstimator, TreeSequenceEstimator
 from holdfast.operators.models import (
     VECTOR,
     BoostedModel,
@@ -26,19 +27,23 @@ from holdfast.operators.models import (
     LinearModel,
     Model,
     NeighbourModel,
-    TreeGroup,
-    TreeSequence,
     as_points,
+    group_votes,
+    mean_votes,
+    replace_features,
     with_vector,
 )
 from holdfast.operators.splitting import SEED
 from holdfast.schema import KEY, TARGET
 from holdfast.session import cached, checkpointed, concurrently, shared_folder
 
+Result = TypeVar("Result")
+
 # Every task of a tree fit builds and ships histograms for all open nodes, so few large tasks beat many small.
-ROWS_PER_TASK = 50_000
-# MLlib spends most of a small fit choosing splits node by node; separate groups of trees do so in parallel.
-TREES_PER_GROUP = 128
+ROWS_PER_TASK = 100_000
+# MLlib keeps a few numbers per row and tree while it fits. Growing a forest in groups bounds that memory,
+# and lets groups run side by side where one of them has too few tasks to fill the cluster.
+TREES_PER_GROUP = 64
 DEEPEST_TREE = 30
 # Trees are held in memory, so one without a useful depth limit must not grow with the table.
 MAX_LEAVES = 65_536
@@ -46,16 +51,6 @@ MAX_LEAVES = 65_536
 _MLLIB_COLUMNS = {"featuresCol": VECTOR, "labelCol": TARGET}
 
 
-class _TreeGroupEstimator(RandomForestClassifier):
-    def _create_model(self, java_model) -> TreeGroup:
-        return TreeGroup(java_model)
-
-
-class _TreeSequenceEstimator(GBTClassifier):
-    def _create_model(self, java_model) -> TreeSequence:
-        return TreeSequence(java_model)
-
-
 @dataclass(frozen=True)
 class TrainingSet:
     """Cached rows of key, target and features, in a layout that depends on the keys alone."""
@@ -64,6 +59,7 @@ class TrainingSet:
     n_stayed: int
     n_churned: int
     width: int
+    n_tasks: int
 
     @property
     def n_rows(self) -> int:
@@ -85,7 +81,7 @@ def training_set(rows: DataFrame, width: int) -> Iterator[TrainingSet]:
     laid_out = with_vector(rows.select(KEY, TARGET, "features").repartition(tasks, KEY).sortWithinPartitions(KEY))
     with cached(laid_out) as frame:
         frame.count()
-        yield TrainingSet(frame, stayed, churned, width)
+        yield TrainingSet(frame, stayed, churned, width, tasks)
 
 
 class Classifier:
@@ -94,6 +90,7 @@ class Classifier:
     family: ClassVar[str]
     size_parameter: ClassVar[str]
     parsers: ClassVar[Mapping]
+    concurrent_fits: ClassVar[int] = 8
 
     @property
     def size(self) -> int:
@@ -110,10 +107,10 @@ class Classifier:
         return self._fit(training) if training.learnable else training.prior()
 
     def score_sizes(self, training: TrainingSet, frame: DataFrame, sizes: Sequence[int]) -> DataFrame:
-        """Fit, and add ``probabilities`` to ``frame``: one for each of ``sizes``."""
+        """Fit, and give the rows of ``frame`` their ``probabilities``: one for each of ``sizes``."""
         if training.learnable:
             return self._score_sizes(training, frame, sizes)
-        return frame.withColumn("probabilities", F.lit([training.prior().share] * len(sizes)))
+        return replace_features(frame, F.lit([training.prior().share] * len(sizes)).alias("probabilities"))
 
     def _fit(self, training: TrainingSet) -> Model:
         raise NotImplementedError
@@ -144,13 +141,13 @@ class Logistic(Classifier):
             family="binomial",
             **_MLLIB_COLUMNS,
         ).fit(training.frame)
-        iterations = model.summary.totalIterations
-        return LinearModel(model.coefficients.toArray().tolist(), model.intercept, iterations, iterations < self.max_iter)
+        weights, iterations = model.coefficients.toArray().tolist(), model.summary.totalIterations
+        return LinearModel(weights, model.intercept, iterations, iterations < self.max_iter)
 
     def _score_sizes(self, training: TrainingSet, frame: DataFrame, sizes: Sequence[int]) -> DataFrame:
         longest = self.resized(max(sizes))._fit(training)
         models = [longest if longest.iterations <= size else self.resized(size)._fit(training) for size in sizes]
-        return frame.withColumn("probabilities", F.array(*(model.probability() for model in models)))
+        return replace_features(frame, F.array(*(model.probability() for model in models)).alias("probabilities"))
 
 
 @dataclass(frozen=True)
@@ -165,6 +162,7 @@ class Forest(Classifier):
         "max_features": lambda text: text if text in ("sqrt", "log2") else int(text),
         "n_estimators": int,
     }
+    concurrent_fits: ClassVar = 2
 
     criterion: str = "gini"
     max_depth: int | None = 10
@@ -187,11 +185,14 @@ class Forest(Classifier):
             n_estimators=1,
         )
 
-    def _grow(self, training: TrainingSet, sizes: Sequence[int]) -> ForestModel:
-        settings = self.shared_fit(training.width)
+    def _grow(
+        self, training: TrainingSet, sizes: Sequence[int], use: Callable[[TreeGroup], Result]
+    ) -> dict[int, Result]:
+        """What ``use`` makes of each group, by the number of its last tree. A group ends at each of ``sizes``."""
+        settings, spark = self.shared_fit(training.width), training.frame.sparkSession
 
-        def grow_group(span: tuple[int, int]) -> TreeGroup:
-            return _TreeGroupEstimator(
+        def grow_group(span: tuple[int, int]) -> Result:
+            estimator = TreeGroupEstimator(
                 numTrees=span[1] - span[0],
                 impurity=settings.criterion,
                 maxDepth=settings.max_depth,
@@ -202,16 +203,19 @@ class Forest(Classifier):
                 cacheNodeIds=True,
                 checkpointInterval=-1,
                 **_MLLIB_COLUMNS,
-            ).fit(training.frame)
+            )
+            return use(estimator.fit(training.frame))
 
         borders = sorted({*range(0, max(sizes), TREES_PER_GROUP), *sizes})
-        return ForestModel(concurrently(training.frame.sparkSession, grow_group, pairwise(borders)))
+        width = math.ceil(spark.sparkContext.defaultParallelism / training.n_tasks)
+        return dict(zip(borders[1:], concurrently(spark, grow_group, pairwise(borders), width)))
 
     def _fit(self, training: TrainingSet) -> ForestModel:
-        return self._grow(training, [self.n_estimators])
+        return ForestModel(list(self._grow(training, [self.n_estimators], lambda group: group).values()))
 
     def _score_sizes(self, training: TrainingSet, frame: DataFrame, sizes: Sequence[int]) -> DataFrame:
-        return self._grow(training, sizes).score_sizes(frame, sizes)
+        frame = checkpointed(frame)
+        return mean_votes(self._grow(training, sizes, lambda group: group_votes(group, frame)), sizes)
 
 
 @dataclass(frozen=True)
@@ -230,16 +234,17 @@ class Boosting(Classifier):
     def _fit(self, training: TrainingSet) -> BoostedModel:
         # Each tree extends the lineage of the residuals, which MLlib cuts only if it has a checkpoint folder.
         shared_folder(training.frame.sparkSession)
-        estimator = _TreeSequenceEstimator(
-            maxIter=self.n_estimators, stepSize=self.learning_rate, maxDepth=self.max_depth, seed=self.seed, **_MLLIB_COLUMNS
+        estimator = TreeSequenceEstimator(
+            maxIter=self.n_estimators,
+            stepSize=self.learning_rate,
+            maxDepth=self.max_depth,
+            seed=self.seed,
+            **_MLLIB_COLUMNS,
         )
         return BoostedModel(estimator.fit(training.frame))
 
     def _score_sizes(self, training: TrainingSet, frame: DataFrame, sizes: Sequence[int]) -> DataFrame:
-        longest, scored = self.resized(max(sizes))._fit(training), frame
-        for size in sizes:
-            scored = BoostedModel(longest.ensemble.first(size)).score(scored).withColumnRenamed("probability", f"_after_{size}")
-        return scored.select(*frame.columns, F.array(*(f"_after_{size}" for size in sizes)).alias("probabilities"))
+        return self.resized(max(sizes))._fit(training).score_sizes(frame, sizes)
 
 
 @dataclass(frozen=True)

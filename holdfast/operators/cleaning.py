@@ -126,17 +126,23 @@ class CleaningModel:
 
     def describe(self) -> list[str]:
         """One line for each thing that happened to any column, stage by stage."""
+
+        def names(outcome: str) -> list[str]:
+            return [rule.column_name for rule in self.rules if rule.outcome == outcome]
+
         groups = {
-            "dropped for too many missing values": [r.column_name for r in self.rules if r.outcome == "sparse"],
-            "dropped as incomplete and unrelated to the target": [r.column_name for r in self.rules if r.outcome == "weak"],
-            "filled": [r.column_name for r in self.rules if r.n_filled],
-            "dropped as constant": [r.column_name for r in self.rules if r.outcome == "constant"],
+            "dropped for too many missing values": names("sparse"),
+            "dropped as incomplete and unrelated to the target": names("weak"),
+            "filled": [rule.column_name for rule in self.rules if rule.n_filled],
+            "dropped as constant": names("constant"),
             "dropped as collinear": [
-                f"{r.column_name} (|r| = {r.abs_r:.2f} with {r.first_match})" for r in self.rules if r.outcome == "collinear"
+                f"{rule.column_name} (|r| = {rule.abs_r:.2f} with {rule.first_match})"
+                for rule in self.rules
+                if rule.first_match
             ],
             "kept": self.kept,
         }
-        return [f"{what}: {', '.join(names)}" for what, names in groups.items() if names]
+        return [f"{what}: {', '.join(columns)}" for what, columns in groups.items() if columns]
 
     def to_json(self) -> list[dict]:
         return [asdict(rule) for rule in self.rules]
@@ -205,7 +211,13 @@ def _filled_quartiles(frame: DataFrame, columns: Sequence[str], n_rows: int) ->
     def quartiles(n: int, values: Mapping[int, float]) -> Quartiles:
         median = interpolated_quantile(0.5, n, values.__getitem__)
         half, gaps = math.ceil(n / 2), n_rows - n
-        return quartiles_of(n_rows, lambda r: values[r] if r < half else median if r < half + gaps else values[r - gaps])
+
+        def value_at(rank: int) -> float:
+            if rank < half:
+                return values[rank]
+            return median if rank < half + gaps else values[rank - gaps]
+
+        return quartiles_of(n_rows, value_at)
 
     return {name: quartiles(*found) for name, found in column_ranks(frame, columns, ranks)[0].items()}
 
@@ -219,7 +231,7 @@ def _correlations(frame: DataFrame, rules: Iterable[ColumnRule]) -> dict[frozens
     return {frozenset((expressions[pair.a], expressions[pair.b])): abs(pair.r or 0.0) for pair in pairs}
 
 
-def _prune(rules: Sequence[ColumnRule], correlations: Mapping[frozenset[str], float], limit: float) -> list[ColumnRule]:
+def _pruned(rules: Sequence[ColumnRule], correlations: Mapping[frozenset[str], float], limit: float) -> CleaningModel:
     """Drop fenced columns that are constant, then those that repeat an earlier one, even a repeating one."""
     pruned, earlier = [], {}
     for rule in rules:
@@ -234,7 +246,7 @@ def _prune(rules: Sequence[ColumnRule], correlations: Mapping[frozenset[str], fl
                 if match:
                     rule = replace(rule, outcome="collinear", first_match=match[0], abs_r=match[1])
         pruned.append(rule)
-    return pruned
+    return CleaningModel(tuple(pruned))
 
 
 def fit_cleaning_variants(
@@ -255,7 +267,7 @@ def fit_cleaning_variants(
 
     fenced = [[completed(rule, limits.fence_rate) for rule in rules] for rules, limits in zip(decided, variants)]
     correlations = _correlations(frame, (rule for rules in fenced for rule in rules))
-    return [CleaningModel(tuple(_prune(rules, correlations, limits.collinearity))) for rules, limits in zip(fenced, variants)]
+    return [_pruned(rules, correlations, limits.collinearity) for rules, limits in zip(fenced, variants)]
 
 
 def fit_cleaning(
@@ -282,7 +294,8 @@ def fit_missing_values(
     """Stage 1 alone."""
     n_rows = sum(class_sizes(frame, target))
     rules = _numeric_decisions(frame, numeric, n_rows, [limits], target)[0]
-    quartiles = _filled_quartiles(frame, [rule.column_name for rule in rules if rule.decision == "impute_median"], n_rows)
+    imputed = [rule.column_name for rule in rules if rule.decision == "impute_median"]
+    quartiles = _filled_quartiles(frame, imputed, n_rows)
     rules = [
         replace(rule, fill_number=quartiles[rule.column_name].median) if rule.column_name in quartiles else rule
         for rule in rules
@@ -311,10 +324,12 @@ def fit_outliers(
     return CleaningModel(tuple(map(rule_for, columns))), frame.sparkSession.createDataFrame(statistics)
 
 
-def fit_collinearity(frame: DataFrame, columns: Sequence[str], limit: float = CleaningLimits.collinearity) -> CleaningModel:
+def fit_collinearity(
+    frame: DataFrame, columns: Sequence[str], limit: float = CleaningLimits.collinearity
+) -> CleaningModel:
     """Stage 3 alone."""
     rules = [ColumnRule(name) for name in columns]
-    return CleaningModel(tuple(_prune(rules, _correlations(frame, rules), limit)))
+    return _pruned(rules, _correlations(frame, rules), limit)
 
 
 def audit(frame: DataFrame, model: CleaningModel) -> DataFrame:

@@ -96,7 +96,8 @@ def pair_correlations(frame: DataFrame, expressions: Sequence[str]) -> DataFrame
     partial = values.mapInArrow(_partial_moments, _PARTIAL_SCHEMA)
     for side in "ab":
         mean = F.col(f"mean_{side}")
-        partial = partial.withColumn(f"shift_{side}", mean - F.sum(mean * F.col("n")).over(pair) / F.sum("n").over(pair))
+        pooled_mean = F.sum(mean * F.col("n")).over(pair) / F.sum("n").over(pair)
+        partial = partial.withColumn(f"shift_{side}", mean - pooled_mean)
     r = (
         "try_divide(sum(products + n * shift_a * shift_b), "
         "sqrt(sum(squares_a + n * shift_a * shift_a)) * sqrt(sum(squares_b + n * shift_b * shift_b)))"

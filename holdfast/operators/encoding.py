@@ -21,7 +21,8 @@ def fit_levels(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct values with their ``position``: column after column, by code point, null last."""
     levels = text_cells(frame, columns).distinct().withColumn("n", F.lit(1))
     numbered = running_totals(levels, [], ["column_no", F.col("value").asc_nulls_last()], ["n"])
-    return numbered.select(column_name(columns), F.col("value").alias("level_text"), F.col("n_before").cast("int").alias("position"))
+    position = F.col("n_before").cast("int").alias("position")
+    return numbered.select(column_name(columns), F.col("value").alias("level_text"), position)
 
 
 def one_hot(frame: DataFrame, key: str, columns: Sequence[str], levels: DataFrame) -> DataFrame:
@@ -41,7 +42,12 @@ def one_hot(frame: DataFrame, key: str, columns: Sequence[str], levels: DataFram
 
 
 def foreign_values(
-    fitted_on: DataFrame, fresh: DataFrame, group: str, numeric: Sequence[str], text: Sequence[str], rate: float = FENCE_RATE
+    fitted_on: DataFrame,
+    fresh: DataFrame,
+    group: str,
+    numeric: Sequence[str],
+    text: Sequence[str],
+    rate: float = FENCE_RATE,
 ) -> DataFrame:
     """Per ``group`` of ``fresh`` and column, the values beyond the fences or levels of ``fitted_on``.
 

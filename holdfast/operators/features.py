@@ -9,19 +9,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import combinations
 
-import numpy as np
-from pyspark.ml.feature import PolynomialExpansion
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import double_sql, finite_sql, name_sql, text_sql
-from holdfast.operators.association import level_counts
+from holdfast.operators.association import anova_scores, level_counts
 from holdfast.operators.quantiles import subset_quartiles
+from holdfast.operators.term_scores import term_f_scores
 from holdfast.schema import TARGET
 from holdfast.sources.inputs import require_columns
 
@@ -46,23 +43,19 @@ class RobustScaler:
         scaled = f"({finite_sql(name)} - {double_sql(self.centre[name])}) / {double_sql(self.scale[name])}"
         return f"coalesce({scaled}, {double_sql(missing)})"
 
-    def scaled_array(self, columns: Sequence[str]) -> Column:
-        """The scaled columns in one array, missing values as 0. Compiled code is shared by all scalers."""
-        centres, scales = (", ".join(double_sql(values.get(name)) for name in columns) for values in (self.centre, self.scale))
-        return F.expr(
-            f"transform(array({', '.join(map(finite_sql, columns))}), "
-            f"(x, i) -> coalesce((x - array({centres})[i]) / array({scales})[i], 0D))"
-        )
-
     def transform(self, frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
         """``keep`` and the scaled columns, with their gaps left open."""
-        return frame.selectExpr(*map(name_sql, keep), *(f"{self.scaled_sql(name, None)} AS {name_sql(name)}" for name in columns))
+        scaled = (f"{self.scaled_sql(name, None)} AS {name_sql(name)}" for name in columns)
+        return frame.selectExpr(*map(name_sql, keep), *scaled)
 
 
 def fit_scalers(frame: DataFrame, columns: Sequence[str], subsets: Sequence[Column] = ()) -> list[RobustScaler]:
     """One scaler per subset of rows, or a single one for all rows."""
     return [
-        RobustScaler({name: q.median for name, q in found.items()}, {name: (q.q3 - q.q1) or 1.0 for name, q in found.items()})
+        RobustScaler(
+            centre={name: quartiles.median for name, quartiles in found.items()},
+            scale={name: (quartiles.q3 - quartiles.q1) or 1.0 for name, quartiles in found.items()},
+        )
         for found in subset_quartiles(frame, columns, subsets)
     ]
 
@@ -96,11 +89,15 @@ class FeatureChain:
     def names(self) -> list[str]:
         return [feature.name for feature in self.features]
 
+    def values(self) -> Column:
+        """An array of doubles without nulls."""
+        values = ", ".join(feature.sql(self.scaler) for feature in self.features)
+        return F.expr(f"CAST(array({values}) AS ARRAY<DOUBLE>)")
+
     def transform(self, frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """``keep`` and ``features``, an array of doubles without nulls."""
+        """``keep`` and the values as ``features``."""
         require_columns(frame, dict.fromkeys(name for feature in self.features for name in feature.columns))
-        values = ", ".join(feature.sql(self.scaler) for feature in self.features)
-        return frame.selectExpr(*map(name_sql, keep), f"CAST(array({values}) AS ARRAY<DOUBLE>) AS features")
+        return frame.select(*map(name_sql, keep), self.values().alias("features"))
 
     def to_json(self) -> dict:
         return asdict(self)
@@ -119,52 +116,28 @@ def interaction_terms(columns: Sequence[str]) -> list[tuple[str, ...]]:
 def interactions(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``keep`` and ``features``: the unscaled values of ``interaction_terms``, null where a factor is missing."""
     factors = {name: f"_x{i}" for i, name in enumerate(columns)}
-    values = frame.selectExpr(*map(name_sql, keep), *(f"{finite_sql(name)} AS {alias}" for name, alias in factors.items()))
+    values = frame.selectExpr(*map(name_sql, keep), *(f"{finite_sql(name)} AS {factors[name]}" for name in columns))
     products = ", ".join(" * ".join(factors[name] for name in term) for term in interaction_terms(columns))
     return values.selectExpr(*map(name_sql, keep), f"array({products}) AS features")
 
 
-def _expansion_positions(width: int) -> list[int]:
-    """Where MLlib's degree-2 expansion puts each interaction term. Its block j is x_j, x_0 x_j, ..., x_j x_j."""
-    block = [j * (j + 3) // 2 for j in range(width)]
-    return [*block, *(block[j] + 1 + i for i, j in combinations(range(width), 2))]
-
-
-def _f_scores(classes: Sequence[Row]) -> np.ndarray:
-    """The ANOVA F of every vector element from per-class summaries; NaN where undefined."""
-    n = np.array([[summary["count"]] for summary in classes], float)
-    mean, variance, low, high = (
-        np.array([summary[field].toArray() for summary in classes]) for field in ("mean", "variance", "min", "max")
-    )
-    with np.errstate(all="ignore"):
-        between = n.prod() / n.sum() * (mean[0] - mean[1]) ** 2
-        within = np.where(low < high, variance * (n - 1), 0).sum(axis=0)
-        return np.where(low.min(axis=0) < high.max(axis=0), between * (n.sum() - 2) / within, np.nan)
-
-
 def _scored_terms(
     frame: DataFrame, columns: Sequence[str], scalers: Sequence[RobustScaler], subsets: Sequence[Column], target: str
 ) -> list[list[Feature]]:
     """All scaled columns and their products with F, per subset, from one scan."""
-    terms = interaction_terms(columns)
-    classes: list[list[Row]] = [[] for _ in scalers]
-    if columns:
-        scaled = F.array(*(F.when(subset, scaler.scaled_array(columns)) for subset, scaler in zip(subsets, scalers)))
-        vectors = (
-            frame.select(target, F.posexplode(scaled).alias("subset", "scaled"))
-            .where("scaled IS NOT NULL")
-            .select(target, "subset", array_to_vector(F.col("scaled")).alias("scaled"))
-        )
-        expanded = PolynomialExpansion(degree=2, inputCol="scaled", outputCol="terms").transform(vectors)
-        summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col("terms"))
-        for row in expanded.groupBy("subset", target).agg(summary.alias("summary")).collect():
-            classes[row.subset].append(row.summary)
+    terms = [Feature(term) for term in interaction_terms(columns)]
+    scalings = [[(s.centre.get(name, math.nan), s.scale.get(name, 1.0)) for name in columns] for s in scalers]
+    rows = term_f_scores(frame, columns, scalings, subsets, target).collect() if columns else []
     scored = []
-    for summaries in classes:
-        scores = np.full(len(terms), np.nan)
-        if len(summaries) == 2 and sum(summary["count"] for summary in summaries) >= 3:
-            scores = _f_scores(summaries)[_expansion_positions(len(columns))]
-        scored.append([Feature(term, None, None if math.isnan(f) else float(f)) for term, f in zip(terms, scores)])
+    for number, (scaler, subset) in enumerate(zip(scalers, subsets)):
+        scores = {row.term_no: row.f_score for row in rows if row.subset == number}
+        if doubtful := {f"term_{row.term_no}": row.term_no for row in rows if row.subset == number and row.doubtful}:
+            values = frame.where(subset).selectExpr(
+                name_sql(target), *(f"{terms[term_no].sql(scaler)} AS {name}" for name, term_no in doubtful.items())
+            )
+            for row in anova_scores(values, list(doubtful), target).collect():
+                scores[doubtful[row.column_name]] = row.f_score
+        scored.append([replace(term, f_score=scores.get(term_no)) for term_no, term in enumerate(terms)])
     return scored
 
 
@@ -185,7 +158,8 @@ def _best_indicators(frame: DataFrame, columns: Sequence[str], k: int, target: s
         .orderBy(F.desc_nulls_last("f_score"), F.desc("column_no"), F.desc("value"))
         .limit(k)
     )
-    return [Feature((columns[row.column_no],), row.value, row.f_score) for row in sorted(best.collect(), key=lambda row: row[:2])]
+    in_order = sorted(best.collect(), key=lambda row: (row.column_no, row.value))
+    return [Feature((columns[row.column_no],), row.value, row.f_score) for row in in_order]
 
 
 def best_features(candidates: Sequence[Feature], k: int) -> tuple[Feature, ...]:

@@ -8,9 +8,9 @@ from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from holdfast.functions.columns import name_sql
+from holdfast.operators.reshape import text_columns
 from holdfast.session import task_count
 
 BROADCAST_BYTES = 32 << 20
@@ -21,7 +21,7 @@ _FIELD_BYTES = 16
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure whether ``frame``, whose only values of unbounded size are strings, is small enough to broadcast."""
-    texts = [f"coalesce(octet_length({name_sql(f.name)}), 0)" for f in frame.schema if isinstance(f.dataType, StringType)]
+    texts = [f"coalesce(octet_length({name_sql(name)}), 0)" for name in text_columns(frame)]
     row_bytes = " + ".join([f"{_FIELD_BYTES * len(frame.columns)}L", *texts])
     return (frame.selectExpr(f"sum({row_bytes})").collect()[0][0] or 0) <= BROADCAST_BYTES
 

@@ -26,4 +26,4 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 def distinct_updates(updates: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """One row per ``update_id``, narrowed to ``columns`` before the shuffle; repeats are exact copies."""
-    return updates.select("update_id", *columns).dropDuplicates(["update_id"])
+    return updates.select("update_id", *map(name_sql, columns)).dropDuplicates(["update_id"])

@@ -6,37 +6,43 @@ merging the same rows again, or in another order, gives the same result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import name_sql
 from holdfast.operators.latest import latest_per_key
-from holdfast.schema import ATTRIBUTES, KEY, RUNNING, TARGET
+from holdfast.schema import KEY, RUNNING, TARGET
 
+VERSION = ("snapshot_at", "update_id")
 METRIC_ENTRY = ("run_id", "metric_name", "logged_at", "step_no", "metric_value")
 
 
-def as_versions(rows: DataFrame) -> DataFrame:
-    """Snapshots, or customers without any, in the form of the stored customer table.
+def as_versions(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Snapshots, or customers with or without any, in the form of the stored customer table.
 
     The label carries a version of its own, because it outlives later snapshots that lack one.
     """
     if "update_id" not in rows.columns:
-        rows = rows.withColumns({"snapshot_at": F.lit(None).cast("timestamp"), "update_id": F.lit(None).cast("bigint")})
-    version = F.struct("snapshot_at", "update_id")
-    label_version = F.when(F.col(TARGET).isNotNull(), version).alias("label_version")
-    return rows.select(KEY, TARGET, label_version, "snapshot_at", "update_id", *ATTRIBUTES)
+        rows = rows.selectExpr("*", "CAST(NULL AS TIMESTAMP) AS snapshot_at", "CAST(NULL AS BIGINT) AS update_id")
+    if "label_version" not in rows.columns:
+        rows = rows.withColumn("label_version", F.when(F.col(TARGET).isNotNull(), F.struct(*VERSION)))
+    return rows.select(KEY, *VERSION, TARGET, "label_version", *map(name_sql, attributes))
 
 
 def merge_customers(versions: DataFrame) -> DataFrame:
     """Per customer, the attributes of the newest version and the newest known label."""
+    snapshot = F.struct(*map(name_sql, versions.drop(KEY, TARGET, "label_version").columns))
     return (
         versions.groupBy(KEY)
         .agg(
             F.max_by(TARGET, "label_version").alias(TARGET),
             F.max("label_version").alias("label_version"),
-            F.max_by(F.struct("snapshot_at", "update_id", *ATTRIBUTES), F.struct("snapshot_at", "update_id")).alias("newest"),
+            F.max_by(snapshot, F.struct(*VERSION)).alias("newest"),
         )
         .select(KEY, TARGET, "label_version", "newest.*")
+        .select(*map(name_sql, versions.columns))
     )
 
 

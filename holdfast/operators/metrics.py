@@ -59,7 +59,7 @@ def _score_counts(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _won_pairs() -> Column:
-    """Aggregate over ascending steps: the (positive, negative) pairs in the right order, half of those within a step."""
+    """Aggregate over ascending steps: the (positive, negative) pairs in the right order, ties counting half."""
     return F.sum(F.col("positives").cast("double") * (F.col("lower_negatives") + F.col("negatives") / 2))
 
 
@@ -108,7 +108,7 @@ def binned_roc_auc(scores: DataFrame, keys: Sequence[str], tolerance: float = 0.
     The groups in which that exceeds the tolerance, because their scores crowd, are computed exactly.
     """
     bin_no = F.least(F.greatest(F.col("score") * bins, F.lit(0.0)), F.lit(float(bins))).cast("int")
-    doubtful_pairs = F.sum(F.when(F.col("mixed"), F.col("positives").cast("double") * F.col("negatives") / 2).otherwise(0))
+    doubtful_pairs = F.expr("sum(IF(mixed, positives / 2 * negatives, 0D))")
     estimates = checkpointed(
         scores.groupBy(*keys, bin_no.alias("bin_no"))
         .agg(*_class_counts(), (F.min("score") < F.max("score")).alias("mixed"))

@@ -1,23 +1,26 @@
 """Fitted classifiers.
 
-Frames to score have the array column ``features``; scoring adds ``probability``, that of class 1.
+Frames to score have a unique key and the array column ``features``. Scoring replaces the features by
+``probability``, that of class 1, or by ``probabilities``, one for each of several sizes of the model.
 ``save`` writes any large parts below a folder and returns the JSON value that ``load`` needs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
+from itertools import accumulate
 
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import double_sql
+from holdfast.operators.ensembles import TreeGroup, TreeSequence
 from holdfast.operators.neighbours import nearest_neighbours
 from holdfast.schema import KEY, TARGET
-from holdfast.session import concurrently
+from holdfast.session import checkpointed, concurrently
 
 VECTOR = "_vector"
 
@@ -26,37 +29,12 @@ def with_vector(frame: DataFrame) -> DataFrame:
     return frame.withColumn(VECTOR, array_to_vector(F.col("features")))
 
 
-def _positive_part(vector: str) -> Column:
-    return vector_to_array(F.col(vector))[1]
-
-
-class TreeGroup(RandomForestClassificationModel):
-    """MLlib's forest model without ``trees``.
-
-    While it looks for a model's parameters, PySpark evaluates that attribute and wraps every tree in a
-    Python object. Those thousands of calls into the JVM take longer than growing the trees.
-    """
-
-    trees = None
+def replace_features(frame: DataFrame, *scores: Column) -> DataFrame:
+    return frame.select("*", *scores).drop("features", VECTOR)
 
-    @classmethod
-    def load(cls, path: str) -> TreeGroup:
-        return cls(RandomForestClassificationModel.read()._jread.load(path))
-
-
-class TreeSequence(GBTClassificationModel):
-    """MLlib's boosted model without ``trees``, for the same reason as ``TreeGroup``."""
-
-    trees = None
 
-    @classmethod
-    def load(cls, path: str) -> TreeSequence:
-        return cls(GBTClassificationModel.read()._jread.load(path))
-
-    def first(self, n: int) -> TreeSequence:
-        """The model as it stood after ``n`` trees. Only the JVM class offers the constructor for it."""
-        full, jvm_class = self._java_obj, SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
-        return TreeSequence(jvm_class(full.uid(), full.trees()[:n], full.treeWeights()[:n], full.numFeatures()))
+def _positive_part(vector: str) -> Column:
+    return vector_to_array(F.col(vector))[1]
 
 
 @dataclass(frozen=True)
@@ -66,7 +44,7 @@ class ConstantModel:
     share: float
 
     def score(self, frame: DataFrame, key: str = KEY) -> DataFrame:
-        return frame.withColumn("probability", F.lit(self.share))
+        return replace_features(frame, F.lit(self.share).alias("probability"))
 
     def save(self, folder: str) -> dict:
         return asdict(self)
@@ -88,7 +66,7 @@ class LinearModel:
         return F.expr(f"1 / (1 + exp(-({double_sql(self.intercept)}{terms})))")
 
     def score(self, frame: DataFrame, key: str = KEY) -> DataFrame:
-        return frame.withColumn("probability", self.probability())
+        return replace_features(frame, self.probability().alias("probability"))
 
     def save(self, folder: str) -> dict:
         return asdict(self)
@@ -98,25 +76,39 @@ class LinearModel:
         return cls(**saved)
 
 
+def group_votes(group: TreeGroup, frame: DataFrame) -> DataFrame:
+    """The summed probabilities of one group of trees as ``votes``, stored so that the trees can be let go."""
+    group.setFeaturesCol(VECTOR).setRawPredictionCol("_sums").setProbabilityCol("").setPredictionCol("")
+    voted = replace_features(group.transform(with_vector(frame)), _positive_part("_sums").alias("votes"))
+    return checkpointed(voted.drop("_sums"))
+
+
+def mean_votes(votes: Mapping[int, DataFrame], sizes: Sequence[int]) -> DataFrame:
+    """``probabilities`` of the first ``sizes`` trees, from each group's votes by the number of its last tree."""
+    stacked = reduce(DataFrame.union, (frame.withColumn("last_tree", F.lit(last)) for last, frame in votes.items()))
+    # Added in a fixed order, equal features get probabilities that are equal to the last bit.
+    by_group = {last: F.max(F.when(F.col("last_tree") == last, F.col("votes"))) for last in votes}
+    means = (F.least(sum(by_group[last] for last in votes if last <= size) / size, F.lit(1.0)) for size in sizes)
+    return stacked.groupBy(*stacked.drop("votes", "last_tree").columns).agg(F.array(*means).alias("probabilities"))
+
+
+def only_probability(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("probability", F.col("probabilities")[0]).drop("probabilities")
+
+
 @dataclass(frozen=True)
 class ForestModel:
-    """Independently grown groups of trees; the probability is the mean over all trees."""
+    """Independently grown groups of trees; the probability is the mean over all trees.
 
-    groups: Sequence[TreeGroup]
+    Each group votes in a job of its own, so a task holds a few megabytes of trees instead of the forest.
+    """
 
-    def score_sizes(self, frame: DataFrame, sizes: Sequence[int]) -> DataFrame:
-        """Add ``probabilities``: those of the first trees, for each size at which a group ends."""
-        scored, n_trees, votes, by_size = with_vector(frame), 0, F.lit(0.0), {}
-        for i, group in enumerate(self.groups):
-            group.setFeaturesCol(VECTOR).setRawPredictionCol(f"_votes_{i}").setProbabilityCol("").setPredictionCol("")
-            scored = group.transform(scored)
-            n_trees, votes = n_trees + group.getNumTrees, votes + _positive_part(f"_votes_{i}")
-            by_size[n_trees] = F.least(votes / n_trees, F.lit(1.0))
-        return scored.select(*frame.columns, F.array(*(by_size[size] for size in sizes)).alias("probabilities"))
+    groups: Sequence[TreeGroup]
 
     def score(self, frame: DataFrame, key: str = KEY) -> DataFrame:
-        scored = self.score_sizes(frame, [sum(group.getNumTrees for group in self.groups)])
-        return scored.select(*frame.columns, F.col("probabilities")[0].alias("probability"))
+        frame, ends = checkpointed(frame), list(accumulate(group.getNumTrees for group in self.groups))
+        votes = concurrently(frame.sparkSession, lambda group: group_votes(group, frame), self.groups)
+        return only_probability(mean_votes(dict(zip(ends, votes)), ends[-1:]))
 
     def save(self, folder: str) -> dict:
         numbers = range(len(self.groups))
@@ -133,9 +125,16 @@ class ForestModel:
 class BoostedModel:
     ensemble: TreeSequence
 
+    def score_sizes(self, frame: DataFrame, sizes: Sequence[int]) -> DataFrame:
+        """``probabilities`` as they stood after each of ``sizes`` trees."""
+        scored, stages = with_vector(frame), [f"_after_{size}" for size in sizes]
+        for size, stage in zip(sizes, stages):
+            model = self.ensemble.first(size).setFeaturesCol(VECTOR).setProbabilityCol(stage)
+            scored = model.setRawPredictionCol("").setPredictionCol("").transform(scored)
+        return replace_features(scored, F.array(*map(_positive_part, stages)).alias("probabilities")).drop(*stages)
+
     def score(self, frame: DataFrame, key: str = KEY) -> DataFrame:
-        model = self.ensemble.setFeaturesCol(VECTOR).setProbabilityCol("_classes").setPredictionCol("")
-        return model.transform(with_vector(frame)).select(*frame.columns, _positive_part("_classes").alias("probability"))
+        return only_probability(self.score_sizes(frame, [self.ensemble.getNumTrees]))
 
     def save(self, folder: str) -> dict:
         self.ensemble.save(f"{folder}/trees")
@@ -160,10 +159,11 @@ class NeighbourModel:
     def score_sizes(self, frame: DataFrame, sizes: Sequence[int], key: str = KEY) -> DataFrame:
         found = nearest_neighbours(frame.select(F.col(key).alias("query_id"), "features"), self.points, max(sizes))
         shares = F.array(*(churn_share_of(F.slice("neighbours", 1, size)) for size in sizes))
-        return frame.join(found.select(F.col("query_id").alias(key), shares.alias("probabilities")), key)
+        scores = found.select(F.col("query_id").alias(key), shares.alias("probabilities"))
+        return frame.drop("features").join(scores, key)
 
     def score(self, frame: DataFrame, key: str = KEY) -> DataFrame:
-        return self.score_sizes(frame, [self.k], key).select(*frame.columns, F.col("probabilities")[0].alias("probability"))
+        return only_probability(self.score_sizes(frame, [self.k], key))
 
     def save(self, folder: str) -> dict:
         self.points.write.parquet(f"{folder}/points")

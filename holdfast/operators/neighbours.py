@@ -1,201 +1,134 @@
 """Exact nearest neighbours without comparing all pairs.
 
-Space is cut into cells of about equal population by median splits of a bounded sample, and the points
-are shuffled to their cells. A query is first searched in its own cell, which bounds the distance of
-its k-th neighbour; it is then sent only to the other cells whose bounding box lies within that bound.
-Copies of one point are reduced to the k that can win, and the queries of a crowded cell are dealt out
-over several tasks, so no task holds more than one cell and one block of queries.
+Space is cut into cells of about equal population, and the points are shuffled to their cells. A query is
+first searched in its own cell, which bounds the distance of its k-th neighbour; it is then sent only to
+the other cells whose bounding box lies within that bound. Copies of one point are reduced to the k that
+can win, and the queries and points of a crowded cell are dealt out in blocks of bounded size.
 """
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from holdfast.operators.reshape import local_frame
-from holdfast.session import cached, checkpointed, task_count
-
-# Tasks receive the functions below by value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from holdfast.operators.space import SplitTree, feature_matrix, nearest_in_cell
+from holdfast.session import cached, checkpointed, side_by_side, task_count
 
 MIN_CELL_ROWS = 4_096
-MAX_CELL_ROWS = 262_144
+POINT_BLOCK_ROWS = 262_144
+QUERY_BLOCK_ROWS = 65_536
+# The cuts come from a sample of at most a million points. They decide how evenly work spreads, never the result.
 MAX_CELLS = 32_768
-QUERY_BLOCK_ROWS = 16_384
 SAMPLE_PER_CELL = 32
 
-_BLOCK_ROWS = 128
-_MATCH_SCHEMA = "query_id bigint, squared_distance double, point_id bigint, label int"
-_MATCH_ARROW_SCHEMA = pa.schema({"query_id": "int64", "squared_distance": "double", "point_id": "int64", "label": "int32"})
-
-
-class _SplitTree:
-    """Median splits of ``points`` until no leaf has more than ``leaf_rows``. Node 0 is the root."""
-
-    def __init__(self, points: np.ndarray, leaf_rows: int):
-        members, splits = [np.arange(len(points))], []
-        for rows in members:
-            values = points[rows]
-            spread = np.where(np.ptp(values, axis=0) > 0, np.abs(values - values.mean(axis=0)).mean(axis=0), -1)
-            if len(rows) <= leaf_rows or spread.max() < 0:
-                splits.append((0, 0.0, -1))
-                continue
-            column = values[:, spread.argmax()]
-            threshold = min(np.median(column), column[column < column.max()].max())
-            splits.append((spread.argmax(), threshold, len(members)))
-            members += [rows[column <= threshold], rows[column > threshold]]
-        self.axis, self.threshold, self.left = map(np.array, zip(*splits))
-        self.low, self.high = (np.full((len(splits), points.shape[1]), bound) for bound in (np.inf, -np.inf))
-
-    def leaf_of(self, points: np.ndarray) -> np.ndarray:
-        node = np.zeros(len(points), int)
-        while (rows := np.flatnonzero(self.left[node] >= 0)).size:
-            at = node[rows]
-            node[rows] = self.left[at] + (points[rows, self.axis[at]] > self.threshold[at])
-        return node
-
-    def set_boxes(self, boxes: dict[int, tuple]) -> None:
-        """Take the bounding box of each leaf's points and derive those of the inner nodes."""
-        for leaf, (low, high) in boxes.items():
-            self.low[leaf], self.high[leaf] = low, high
-        for node in np.flatnonzero(self.left >= 0)[::-1]:
-            children = slice(self.left[node], self.left[node] + 2)
-            self.low[node], self.high[node] = self.low[children].min(axis=0), self.high[children].max(axis=0)
-
-    def other_leaves(self, queries: np.ndarray, bound: np.ndarray, reach: float) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf with the queries from elsewhere whose squared ``bound``, scaled by ``reach``, touches its box."""
-        home, pending = self.leaf_of(queries), [(0, np.arange(len(queries)))]
-        while pending:
-            node, rows = pending.pop()
-            gap = np.clip(queries[rows], self.low[node], self.high[node]) - queries[rows]
-            rows = rows[(gap * gap).sum(axis=1) <= bound[rows] * (reach * reach * (1 + 1e-9))]
-            if self.left[node] < 0:
-                if (rows := rows[home[rows] != node]).size:
-                    yield node, rows
-            elif rows.size:
-                pending += [(self.left[node], rows), (self.left[node] + 1, rows)]
-
-
-def _matrix(table: pa.Table | pa.RecordBatch) -> np.ndarray:
-    column = table["features"]
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy().reshape(len(column), -1)
-
-
-def _rows_by(labels: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(labels, kind="stable")
-    values, starts = np.unique(labels[order], return_index=True)
-    return dict(zip(values, np.split(order, starts[1:])))
-
-
-def _search_cell(query_table: pa.Table, point_table: pa.Table, k: int, reach: float) -> pa.Table:
-    """Each query's ``k`` nearest points of one cell within its ``bound``, pruning blocks as Spark prunes cells."""
-    queries, points, bound = _matrix(query_table), _matrix(point_table), query_table["bound"].to_numpy().copy()
-    tree = _SplitTree(points, _BLOCK_ROWS)
-    blocks = _rows_by(tree.leaf_of(points))
-    tree.set_boxes({leaf: (points[rows].min(axis=0), points[rows].max(axis=0)) for leaf, rows in blocks.items()})
-    hits = []
-
-    def compare(leaf: int, rows: np.ndarray) -> None:
-        squared = np.zeros((len(rows), len(blocks[leaf])))
-        for query_values, point_values in zip(queries[rows].T, points[blocks[leaf]].T):
-            squared += np.square(np.subtract.outer(query_values, point_values))
-        if squared.shape[1] >= k:
-            bound[rows] = np.minimum(bound[rows], np.partition(squared, k - 1, axis=1)[:, k - 1])
-        query, point = np.nonzero(squared <= bound[rows, None])
-        hits.append((rows[query], squared[query, point], blocks[leaf][point]))
-
-    for leaf, rows in _rows_by(tree.leaf_of(queries)).items():
-        compare(leaf, rows)
-    for leaf, rows in tree.other_leaves(queries, bound, reach):
-        compare(leaf, rows)
-    query, squared, point = map(np.concatenate, zip(*hits))
-    order = np.flatnonzero(squared <= bound[query])
-    order = order[np.lexsort((point_table["point_id"].to_numpy()[point[order]], squared[order], query[order]))]
-    best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
-    found = point_table.select(["point_id", "label"]).take(point[best])
-    return pa.table([query_table["query_id"].take(query[best]), squared[best], *found.columns], schema=_MATCH_ARROW_SCHEMA)
-
-
-def _in_home_cells(frame: DataFrame, tree: _SplitTree) -> DataFrame:
+_MATCH_SCHEMA = "query_id bigint, distance double, point_id bigint, label int"
+
+
+def _cut_space(points: DataFrame, n_points: int) -> SplitTree:
+    """A few cells per task, within limits that bound a task's memory and the size of the sample."""
+    cell_rows = min(max(n_points / (2 * task_count(points.sparkSession)), MIN_CELL_ROWS), POINT_BLOCK_ROWS)
+    cells = min(math.ceil(n_points / cell_rows), MAX_CELLS)
+    sample = points.select("features").sample(fraction=min(1.0, cells * SAMPLE_PER_CELL / n_points), seed=0)
+    return SplitTree(feature_matrix(sample.toArrow()), math.ceil(1.5 * SAMPLE_PER_CELL))
+
+
+def _in_home_cells(frame: DataFrame, tree: SplitTree) -> DataFrame:
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("cell", pa.array(tree.leaf_of(_matrix(batch)), pa.int32()))
+            yield batch.append_column("cell", pa.array(tree.leaf_of(feature_matrix(batch)), pa.int32()))
 
     return frame.mapInArrow(locate, frame.withColumn("cell", F.lit(0)).schema)
 
 
-def _in_other_cells(queries: DataFrame, tree: _SplitTree, reach: float) -> DataFrame:
+def _in_other_cells(queries: DataFrame, tree: SplitTree, reach: float) -> DataFrame:
     def replicate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for cell, rows in tree.other_leaves(_matrix(batch), batch["bound"].to_numpy(), reach):
+            for cell, rows in tree.other_leaves(feature_matrix(batch), batch["bound"].to_numpy(), reach):
                 yield batch.take(rows).append_column("cell", pa.array(np.full(len(rows), cell, "int32")))
 
     return queries.mapInArrow(replicate, queries.withColumn("cell", F.lit(0)).schema)
 
 
-def _matches(visits: DataFrame, points: DataFrame, k: int, reach: float) -> DataFrame:
-    """Search every visit of a query to a cell. A cell's points are copied to each block of its visitors."""
-    spark = visits.sparkSession
-    loads = [(cell, math.ceil(n / QUERY_BLOCK_ROWS)) for cell, n in visits.groupBy("cell").count().collect()]
-    tasks = max(task_count(spark), sum(blocks for _, blocks in loads) // 4)
-
-    def grouped(frame: DataFrame, block: str):
-        blocked = frame.join(F.broadcast(local_frame(spark, loads, "cell int, blocks int")), "cell")
-        return blocked.withColumn("block", F.expr(block)).repartition(tasks, "cell", "block").groupBy("cell", "block")
-
-    def search(queries: pa.Table, cell_points: pa.Table) -> pa.Table:
-        if not (queries.num_rows and cell_points.num_rows):
-            return _MATCH_ARROW_SCHEMA.empty_table()
-        return _search_cell(queries, cell_points, k, reach)
-
-    by_query = grouped(visits, "CAST(pmod(xxhash64(query_id), blocks) AS INT)")
-    return by_query.cogroup(grouped(points, "explode(sequence(0, blocks - 1))")).applyInArrow(search, _MATCH_SCHEMA)
-
-
-def _cut_space(points: DataFrame, n_points: int) -> _SplitTree:
-    """A few cells per task, within limits that bound a task's memory and the size of the sample."""
-    cell_rows = min(max(n_points / (4 * task_count(points.sparkSession)), MIN_CELL_ROWS), MAX_CELL_ROWS)
-    cells = min(math.ceil(n_points / cell_rows), MAX_CELLS)
-    sample = points.where(F.pmod(F.xxhash64("point_id"), F.lit(n_points)) < cells * SAMPLE_PER_CELL).select("features")
-    return _SplitTree(_matrix(sample.toArrow()), math.ceil(1.5 * SAMPLE_PER_CELL))
+def _measure_cells(located: DataFrame, tree: SplitTree) -> dict[int, int]:
+    """Give the tree the bounding box of each cell's points, and return how many points each has."""
+    axes = [F.col("features")[axis] for axis in range(tree.low.shape[1])]
+    corners = (F.array(*map(side, axes)) for side in (F.min, F.max))
+    cells = located.groupBy("cell").agg(F.count("*"), *corners).collect()
+    tree.set_boxes({cell: (low, high) for cell, _, low, high in cells})
+    return {cell: n for cell, n, _, _ in cells}
+
+
+def _matches(visits: DataFrame, points: DataFrame, sizes: Mapping[int, int], k: int, reach: float) -> DataFrame:
+    """Search every visit of a query to a cell: each block of a cell's visitors meets each block of its points."""
+    spark, arrow_schema = visits.sparkSession, to_arrow_schema(StructType.fromDDL(_MATCH_SCHEMA))
+    loads = [
+        (cell, math.ceil(n / QUERY_BLOCK_ROWS), math.ceil(sizes[cell] / (2 * POINT_BLOCK_ROWS)))
+        for cell, n in visits.groupBy("cell").count().collect()
+        if cell in sizes
+    ]
+    blocks = F.broadcast(local_frame(spark, loads, "cell int, query_blocks int, point_blocks int"))
+    tasks = max(task_count(spark), sum(by_query * by_point for _, by_query, by_point in loads))
+
+    def grouped(frame: DataFrame, own: str, other: str) -> GroupedData:
+        group = ("cell", "query_block", "point_block")
+        return (
+            frame.join(blocks, "cell")
+            .withColumn(f"{own}_block", F.expr(f"CAST(pmod(xxhash64({own}_id), {own}_blocks) AS INT)"))
+            .withColumn(f"{other}_block", F.expr(f"explode(sequence(0, {other}_blocks - 1))"))
+            .drop("query_blocks", "point_blocks")
+            .repartition(tasks, *group)
+            .groupBy(*group)
+        )
+
+    def search(queries: pa.Table, known: pa.Table) -> pa.Table:
+        if not (queries.num_rows and known.num_rows):
+            return arrow_schema.empty_table()
+        bound, ids = queries["bound"].to_numpy(), known["point_id"].to_numpy()
+        query, distance, point = nearest_in_cell(feature_matrix(queries), bound, feature_matrix(known), ids, k, reach)
+        columns = [queries["query_id"].take(query), distance, ids[point], known["label"].take(point)]
+        return pa.table(columns, schema=arrow_schema)
+
+    paired = grouped(visits, "query", "point").cogroup(grouped(points, "point", "query"))
+    return paired.applyInArrow(search, _MATCH_SCHEMA)
+
+
+def _nearest(k: int) -> Column:
+    """Aggregate over a query's matches, of which each block has sent at most ``k``."""
+    return F.slice(F.sort_array(F.collect_list(F.struct("distance", "point_id", "label"))), 1, k).alias("neighbours")
 
 
 def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int, reach: float = 1.0) -> DataFrame:
     """``query_id`` and ``neighbours``, its ``k`` nearest points by Euclidean distance, then by lower id.
 
     ``queries`` has a unique ``query_id`` and ``features``; ``points`` a unique ``point_id``, ``features``
-    and an integer ``label``. A neighbour is a struct of ``squared_distance``, ``point_id`` and ``label``.
+    and an integer ``label``. A neighbour is a struct of ``distance``, ``point_id`` and ``label``.
     With ``reach`` below 1, cells beyond that share of the bound are skipped. The search is then faster and
     approximate, but no neighbour is farther than ``1 / reach`` times the true one of its rank.
     """
     spark = queries.sparkSession
-    nearest = F.slice(F.sort_array(F.collect_list(F.struct("squared_distance", "point_id", "label"))), 1, k)
     copy_no = F.row_number().over(Window.partitionBy("features").orderBy("point_id"))
     points = points.select("point_id", "features", "label").withColumn("copy_no", copy_no).where(F.col("copy_no") <= k)
+    unbounded = queries.select("query_id", "features", F.lit(math.inf).alias("bound"))
     with cached(points.drop("copy_no")) as points:
-        n_points = points.count()
-        if not n_points:
-            return local_frame(spark, [], _MATCH_SCHEMA).groupBy("query_id").agg(nearest.alias("neighbours"))
+        if not (n_points := points.count()):
+            return local_frame(spark, [], _MATCH_SCHEMA).groupBy("query_id").agg(_nearest(k))
         tree = _cut_space(points, n_points)
-        located = checkpointed(_in_home_cells(points, tree))
-    sides = (F.expr(f"array({', '.join(f'{side}(features[{i}])' for i in range(tree.low.shape[1]))})") for side in ("min", "max"))
-    tree.set_boxes({cell: (low, high) for cell, low, high in located.groupBy("cell").agg(*sides).collect()})
-
-    visits = checkpointed(_in_home_cells(queries.select("query_id", "features", F.lit(math.inf).alias("bound")), tree))
-    first = checkpointed(
-        _matches(visits, located, k, reach)
-        .groupBy("query_id")
-        .agg(nearest.alias("neighbours"))
-        .join(visits.select("query_id", "features"), "query_id")
-    )
-    bound = F.coalesce(F.get("neighbours", k - 1)["squared_distance"], F.lit(math.inf))
-    second = _matches(_in_other_cells(first.select("query_id", "features", bound.alias("bound")), tree, reach), located, k, reach)
-    return first.select("query_id", F.inline("neighbours")).union(second).groupBy("query_id").agg(nearest.alias("neighbours"))
+        located, visits = side_by_side(
+            spark,
+            lambda: checkpointed(_in_home_cells(points, tree)),
+            lambda: checkpointed(_in_home_cells(unbounded, tree)),
+        )
+    sizes = _measure_cells(located, tree)
+    at_home = checkpointed(_matches(visits, located, sizes, k, reach).groupBy("query_id").agg(_nearest(k)))
+    bound = F.coalesce(F.get("neighbours", k - 1)["distance"], F.lit(math.inf)).alias("bound")
+    bounded = visits.join(at_home, "query_id", "left").select("query_id", "features", bound)
+    elsewhere = _matches(_in_other_cells(checkpointed(bounded), tree, reach), located, sizes, k, reach)
+    return at_home.select("query_id", F.inline("neighbours")).union(elsewhere).groupBy("query_id").agg(_nearest(k))

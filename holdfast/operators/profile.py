@@ -64,16 +64,17 @@ def fenced_cells(
 
 
 def first_rows(frame: DataFrame, n: int = 5, key: str = KEY) -> DataFrame:
-    """The ``n`` rows with the smallest keys, numbered; every task keeps only its own first ``n``."""
-    first = frame.orderBy(key).limit(n)
+    """The ``n`` rows with the smallest keys, numbered. Only the key is scanned in full; the rows are looked up."""
+    smallest = [row[key] for row in frame.select(key).orderBy(key).take(n)]
+    first = frame.where(F.col(key).isin(smallest)).orderBy(key).limit(n)
     return first.select(F.row_number().over(Window.orderBy(key)).alias("row_no"), "*")
 
 
 def null_counts(frame: DataFrame) -> DataFrame:
     """Kind, filled count and null percentage of every column, from one aggregate."""
     described = [
-        f"struct({text_sql(field.name)} AS column_name, {number} AS column_no, {text_sql(kind_of(field.dataType))} AS kind, "
-        f"count(*) AS n_rows, count({value}) AS n_filled)"
+        f"struct({text_sql(field.name)} AS column_name, {number} AS column_no, "
+        f"{text_sql(kind_of(field.dataType))} AS kind, count(*) AS n_rows, count({value}) AS n_filled)"
         for number, (field, value) in enumerate(zip(frame.schema, present_sql(frame, frame.columns)), 1)
     ]
     return (
@@ -148,8 +149,8 @@ def sketched_distinct_counts(frame: DataFrame, columns: Sequence[str], log2_entr
     The count is exact up to ``2 ** log2_entries``; beyond, its standard error is one over the root of that.
     """
     digests = [f"IF({value} IS NULL, NULL, xxhash64({value}))" for value in present_sql(frame, columns)]
-    estimate = F.theta_sketch_estimate(F.theta_sketch_agg("value", log2_entries))
-    counts = cells(frame, digests, "BIGINT").where("value IS NOT NULL").groupBy("column_no").agg(estimate.alias("n_distinct"))
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg("value", log2_entries)).alias("n_distinct")
+    counts = cells(frame, digests, "BIGINT").where("value IS NOT NULL").groupBy("column_no").agg(estimate)
     return for_every_column(counts, columns, ["n_distinct"]).drop("column_no")
 
 

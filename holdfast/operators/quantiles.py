@@ -47,7 +47,8 @@ def order_statistics(
     spark = cells.sparkSession
     group = [*keys, "subset"]
     bounds = [F.min("value").alias("low"), F.max("value").alias("high")]
-    cells = cells.where("value IS NOT NULL")
+    cells = cells.where("value IS NOT NULL").withColumn("coarse", F.expr(_COARSE_BUCKET))
+    place = [*keys, "coarse"]
 
     def narrowed(histogram: DataFrame) -> DataFrame:
         start = F.col("before") + sum_before("n", Window.partitionBy(*group, "before").orderBy("low"))
@@ -55,15 +56,15 @@ def order_statistics(
             histogram.withColumn("before", start)
             .withColumn("ranks", F.expr("filter(ranks, r -> r >= before AND r < before + n)"))
             .where("size(ranks) > 0")
-            .select(*group, "total", "ranks", "before", "n", "low", "high")
+            .select(*group, "coarse", "total", "ranks", "before", "n", "low", "high")
         )
         return spark.createDataFrame(holding.toArrow()) if few_groups else checkpointed(holding)
 
     counts = F.expr(f"array({', '.join(f'count_if({condition})' for condition in subsets)})")
     buckets = narrowed(
-        cells.groupBy(*keys, F.expr(_COARSE_BUCKET))
+        cells.groupBy(*place)
         .agg(counts.alias("counts"), *bounds)
-        .select(*keys, "low", "high", F.posexplode("counts").alias("subset", "n"))
+        .select(*place, "low", "high", F.posexplode("counts").alias("subset", "n"))
         .withColumn("total", F.sum("n").over(Window.partitionBy(*group)))
         .withColumns({"ranks": F.array_distinct(ranks(F.col("total"))), "before": F.lit(0).cast("bigint")})
     )
@@ -72,10 +73,10 @@ def order_statistics(
     # A bucket with few rows cannot make a large histogram, so it is split as finely as doubles allow.
     fine_bucket = F.expr(f"floor((value - low) / (high - low) * IF(n > {FANOUT}, {FANOUT}D, 1e18))")
     while not (unsettled := buckets.where("low < high")).isEmpty():
-        joined = cells.join(F.broadcast(unsettled), list(keys)) if few_groups else lookup_join(cells, unsettled, keys)
+        joined = cells.join(F.broadcast(unsettled), place) if few_groups else lookup_join(cells, unsettled, place)
         buckets = narrowed(
             joined.where(f"value >= low AND value <= high AND CASE subset {in_subset} END")
-            .groupBy(*group, "total", "ranks", "before", fine_bucket)
+            .groupBy(*group, "coarse", "total", "ranks", "before", fine_bucket)
             .agg(F.count("*").alias("n"), *bounds)
         )
         settled.append(buckets.where("low = high"))

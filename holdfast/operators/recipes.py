@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,30 +21,42 @@ from holdfast.sources.outputs import Versions
 
 @dataclass(frozen=True)
 class ChurnModel:
+    """``notes`` is a JSON value that is saved in the same commit, such as the cleaning rules the model expects."""
+
     chain: FeatureChain
     model: Model
+    notes: Any = None
+
+    def with_notes(self, notes: Any) -> ChurnModel:
+        return replace(self, notes=notes)
 
     def score(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep``, whose first column must be a unique bigint, and the ``probability`` of churn."""
         return self.model.score(self.chain.transform(frame, keep), keep[0]).select(*keep, "probability")
 
-    def save(self, spark: SparkSession, path: str, tag: str = "") -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         def write(folder: str) -> None:
-            saved = {"kind": type(self.model).__name__, "model": self.model.save(folder), "chain": self.chain.to_json()}
+            saved = {
+                "kind": type(self.model).__name__,
+                "model": self.model.save(folder),
+                "chain": self.chain.to_json(),
+                "notes": self.notes,
+            }
             files.write_json(spark, f"{folder}/model.json", saved)
 
-        Versions(spark, path).publish(write, tag)
+        Versions(spark, path).publish(write)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ChurnModel:
         folder = Versions(spark, path).folders()[-1]
         saved = files.read_json(spark, f"{folder}/model.json")
-        return cls(FeatureChain.from_json(saved["chain"]), MODEL_KINDS[saved["kind"]].load(spark, folder, saved["model"]))
+        model = MODEL_KINDS[saved["kind"]].load(spark, folder, saved["model"])
+        return cls(FeatureChain.from_json(saved["chain"]), model, saved["notes"])
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """What to fit: the ``k_best`` features of ``numeric`` and ``text`` (None: just the scaled numbers), then a classifier."""
+    """A classifier on the ``k_best`` features of ``numeric`` and ``text``; with None, on the scaled numbers."""
 
     classifier: Classifier
     numeric: Sequence[str]
@@ -66,26 +79,36 @@ def training_sides(folds: int) -> list[Column]:
     return [F.col("fold_no") != fold for fold in range(folds)]
 
 
-def _fold_scores(frame: DataFrame, model: ChurnModel, fold: int) -> DataFrame:
-    scored = model.score(frame.where(F.col("fold_no").isNotNull()), [KEY, TARGET, "fold_no"])
-    side = F.when(F.col("fold_no") == fold, "holdout").otherwise("train")
-    return checkpointed(
-        scored.select(KEY, TARGET, side.alias("data_split"), F.lit(fold).alias("fold_no"), F.col("probability").alias("score"))
-    )
-
-
-def cross_validate(frame: DataFrame, recipe: Recipe, folds: int, refit: bool = False) -> tuple[DataFrame, ChurnModel | None]:
+def _fold_scores(frame: DataFrame, classifier: Classifier, chain: FeatureChain, fold: int) -> DataFrame:
+    rows = chain.transform(frame.where(F.col("fold_no").isNotNull()), [KEY, TARGET, "fold_no"])
+    held_out = F.col("fold_no") == fold
+    with training_set(rows.where(~held_out), len(chain.features)) as training:
+        return checkpointed(
+            classifier.score_sizes(training, rows, [classifier.size]).select(
+                KEY,
+                TARGET,
+                F.when(held_out, "holdout").otherwise("train").alias("data_split"),
+                F.lit(fold).alias("fold_no"),
+                F.col("probabilities")[0].alias("score"),
+            )
+        )
+
+
+def cross_validate(
+    frame: DataFrame, recipe: Recipe, folds: int, refit: bool = False
+) -> tuple[DataFrame, ChurnModel | None]:
     """Score both sides of every fold of ``frame`` with a model that learned from its training side alone.
 
     Returns rows of key, target, ``data_split`` ('train' or 'holdout'), ``fold_no`` and ``score`` and, with
-    ``refit``, the model of all rows that have a fold. The fits run side by side.
+    ``refit``, the model of all rows that have a fold. The fits overlap.
     """
     sides = training_sides(folds) + ([F.col("fold_no").isNotNull()] if refit else [])
     chains = recipe.fit_chains(frame, sides)
 
     def run(fold: int) -> DataFrame | ChurnModel:
-        model = recipe.fit_on_chain(frame.where(sides[fold]), chains[fold])
-        return _fold_scores(frame, model, fold) if fold < folds else model
+        if fold < folds:
+            return _fold_scores(frame, recipe.classifier, chains[fold], fold)
+        return recipe.fit_on_chain(frame.where(sides[fold]), chains[fold])
 
-    results = concurrently(frame.sparkSession, run, range(len(sides)))
+    results = concurrently(frame.sparkSession, run, range(len(sides)), recipe.classifier.concurrent_fits)
     return reduce(DataFrame.union, results[:folds]), results[folds] if refit else None

@@ -17,12 +17,12 @@ from pyspark.sql.types import NumericType, StringType, StructType
 from holdfast.functions.columns import finite, name_sql, text_at
 
 
-def numeric_columns(frame: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
-    return [f.name for f in frame.schema if isinstance(f.dataType, NumericType) and f.name not in exclude]
+def numeric_columns(frame: DataFrame) -> list[str]:
+    return [f.name for f in frame.schema if isinstance(f.dataType, NumericType)]
 
 
-def text_columns(frame: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
-    return [f.name for f in frame.schema if isinstance(f.dataType, StringType) and f.name not in exclude]
+def text_columns(frame: DataFrame) -> list[str]:
+    return [f.name for f in frame.schema if isinstance(f.dataType, StringType)]
 
 
 def cells(frame: DataFrame, expressions: Iterable[str], data_type: str, keep: Sequence[str | Column] = ()) -> DataFrame:

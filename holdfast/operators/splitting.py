@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.operators.association import class_sizes
 from holdfast.operators.quantiles import RanksOf, order_statistics
 from holdfast.schema import KEY, TARGET
 
@@ -50,9 +51,11 @@ def assign_holdout(
 
     The 'train' rows also get a ``fold_no`` among ``folds`` stratified folds; it is null for the others.
     Rows are ordered by a seeded hash of the key, which maps distinct bigints to distinct bigints.
+    A target other than 0 or 1 is an error.
     """
     if not 0 <= test_size < 1:
         raise ValueError("test_size must be at least 0 and below 1")
+    class_sizes(frame, target)
 
     def starts(n: Column) -> Column:
         quota = F.floor(n * test_size + 0.5)

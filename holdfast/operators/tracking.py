@@ -90,7 +90,8 @@ def _setting_digests(params: DataFrame) -> DataFrame:
     """A 240-bit digest of each run's set of parameters: the XOR of its entries' SHA-256, so nothing is collected."""
     entry = F.sha2(F.concat_ws(":", F.length("param_name"), "param_name", "param_value"), 256)
     words = [F.bit_xor(F.conv(F.substring("entry", 1 + 15 * i, 15), 16, 10).cast("bigint")) for i in range(4)]
-    return params.select("run_id", entry.alias("entry")).distinct().groupBy("run_id").agg(F.array(*words).alias("settings"))
+    entries = params.select("run_id", entry.alias("entry")).distinct()
+    return entries.groupBy("run_id").agg(F.array(*words).alias("settings"))
 
 
 def reproducibility(runs: DataFrame, params: DataFrame, metrics: DataFrame) -> DataFrame:

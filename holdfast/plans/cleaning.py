@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +14,9 @@ from holdfast.operators import cleaning
 from holdfast.operators.cleaning import STRICT_LIMITS, CleaningLimits, CleaningModel
 from holdfast.operators.profile import FENCE_RATE, fence_statistics
 from holdfast.operators.quantiles import QUARTILES, sketched_quantiles
-from holdfast.operators.reshape import column_name, local_frame, long_form, rows_of
+from holdfast.operators.reshape import local_frame, long_form, rows_of
 from holdfast.plans.intake import store_customers
-from holdfast.schema import KEY, NUMERIC, TARGET, TEXT
+from holdfast.schema import KEY, NUMERIC, TARGET, numeric_attributes, text_attributes
 from holdfast.session import job_folder
 from holdfast.sources.export import read_export
 from holdfast.sources.inputs import read_table
@@ -41,15 +40,17 @@ def store_cleaned(customers: DataFrame, model: CleaningModel, table: Table, tag:
     return table.replace(model.transform(customers, [KEY, TARGET]), tag, notes=model.to_json()).read()
 
 
-def clean_into(customers: DataFrame, table: Table, limits: CleaningLimits = CleaningLimits(), tag: str = "") -> DataFrame:
+def clean_into(
+    customers: DataFrame, table: Table, limits: CleaningLimits = CleaningLimits(), tag: str = ""
+) -> DataFrame:
     """Fit all three stages on the numeric attributes of ``customers`` and store the result."""
-    return store_cleaned(customers, cleaning.fit_cleaning(customers, NUMERIC, limits), table, tag)
+    return store_cleaned(customers, cleaning.fit_cleaning(customers, numeric_attributes(customers), limits), table, tag)
 
 
-def clean_export_into(spark: SparkSession, data_dir: str, folder: str, limits: CleaningLimits, tag: str = "") -> DataFrame:
-    """Load the export, quarantining bad lines, and write the cleaned CSV folder."""
-    customers = store_customers(read_export(spark, data_dir), folder, NUMERIC)
-    return clean_into(customers, cleaned_csv(spark, folder), limits, tag)
+def clean_lines_into(lines: DataFrame, folder: str, limits: CleaningLimits, tag: str = "") -> DataFrame:
+    """Load the lines of an export, quarantining bad ones, and write the cleaned CSV folder."""
+    customers = store_customers(lines, f"{folder}/loaded", NUMERIC)
+    return clean_into(customers, cleaned_csv(lines.sparkSession, folder), limits, tag)
 
 
 def clean_subscribers(
@@ -72,12 +73,17 @@ def clean_export(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, limits: CleaningLimits = CleaningLimits()
 ) -> DataFrame:
     """From the raw semicolon export to the cleaned CSV folder that training reads; returns its cells."""
-    return long_form(clean_export_into(spark, data_dir, job_folder(spark, "clean_export", work_dir), limits), [KEY, TARGET])
+    cleaned = clean_lines_into(read_export(spark, data_dir), job_folder(spark, "clean_export", work_dir), limits)
+    return long_form(cleaned, [KEY, TARGET])
+
+
+def _missing_value_model(customers: DataFrame, limits: CleaningLimits) -> CleaningModel:
+    return cleaning.fit_missing_values(customers, numeric_attributes(customers), text_attributes(customers), limits)
 
 
 def missing_value_decisions(spark: SparkSession, data_dir: str, limits: CleaningLimits = CleaningLimits()) -> DataFrame:
     """For every attribute, whether its gaps are filled, and with what, or the column is dropped."""
-    model = cleaning.fit_missing_values(read_table(spark, data_dir, "subscribers"), NUMERIC, TEXT, limits)
+    model = _missing_value_model(read_table(spark, data_dir, "subscribers"), limits)
     return model.report(spark).select("column_name", "null_pct", "decision", "fill_number", "fill_text")
 
 
@@ -85,9 +91,9 @@ def fill_missing_values(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, limits: CleaningLimits = CleaningLimits()
 ) -> DataFrame:
     """The missing-value stage alone, text attributes included; one row per surviving cell."""
-    subscribers = read_table(spark, data_dir, "subscribers")
-    model = cleaning.fit_missing_values(subscribers, NUMERIC, TEXT, limits)
-    filled = store_cleaned(subscribers, model, Table(spark, f"{job_folder(spark, 'fill_missing_values', work_dir)}/filled"))
+    subscribers, folder = read_table(spark, data_dir, "subscribers"), job_folder(spark, "fill_missing_values", work_dir)
+    model = _missing_value_model(subscribers, limits)
+    filled = store_cleaned(subscribers, model, Table(spark, f"{folder}/filled"))
     entries = [
         (text_sql(rule.column_name), *((double_sql(None), value) if rule.is_text else (value, "NULL")))
         for rule, value in zip(model.kept_rules, map(name_sql, model.kept))
@@ -97,16 +103,19 @@ def fill_missing_values(
 
 def outlier_fences(spark: SparkSession, data_dir: str, rate: float = FENCE_RATE) -> DataFrame:
     """Each numeric attribute's outlier limits, the values beyond them, and whether cleaning would apply them."""
+    subscribers = read_table(spark, data_dir, "subscribers")
     applies = (F.col("n_values") > 0) & (F.col("n_null") == 0)
-    return fence_statistics(read_table(spark, data_dir, "subscribers"), NUMERIC, rate).select(
+    return fence_statistics(subscribers, numeric_attributes(subscribers), rate).select(
         "column_name", "q1", "median", "q3", "fence_low", "fence_high", "n_below", "n_above", applies.alias("applies")
     )
 
 
-def replace_outliers(spark: SparkSession, data_dir: str, work_dir: str | None = None, rate: float = FENCE_RATE) -> DataFrame:
+def replace_outliers(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rate: float = FENCE_RATE
+) -> DataFrame:
     """The outlier stage alone; one row per surviving cell, marked if it was replaced by the median."""
     subscribers = read_table(spark, data_dir, "subscribers")
-    model, _ = cleaning.fit_outliers(subscribers, NUMERIC, rate)
+    model, _ = cleaning.fit_outliers(subscribers, numeric_attributes(subscribers), rate)
     store_cleaned(subscribers, model, Table(spark, f"{job_folder(spark, 'replace_outliers', work_dir)}/fenced"))
     entries = [(text_sql(rule.column_name), rule.cleaned_sql, rule.outlier_sql) for rule in model.kept_rules]
     return rows_of(subscribers, [KEY, TARGET], entries, "column_name string, cell_value double, replaced boolean")
@@ -117,9 +126,10 @@ def approx_replace_outliers(
 ) -> DataFrame:
     """The outlier stage with quartiles from a one-scan sketch; reports each attribute that has no gaps."""
     subscribers = read_table(spark, data_dir, "subscribers")
-    sketches = sketched_quantiles(subscribers, NUMERIC, QUARTILES, rank_error).where("n_values = n_rows")
-    quartiles = {name: Quartiles(*estimates) for name, estimates in sketches.select(column_name(NUMERIC), "estimates").collect()}
-    model, statistics = cleaning.fit_outliers(subscribers, NUMERIC, rate, quartiles)
+    columns = numeric_attributes(subscribers)
+    sketches = sketched_quantiles(subscribers, columns, QUARTILES, rank_error).where("n_values = n_rows")
+    quartiles = {columns[row.column_no]: Quartiles(*row.estimates) for row in sketches.collect()}
+    model, statistics = cleaning.fit_outliers(subscribers, columns, rate, quartiles)
     store_cleaned(subscribers, model, Table(spark, f"{job_folder(spark, 'approx_replace_outliers', work_dir)}/fenced"))
     return statistics.where(F.col("median").isNotNull()).select(
         "column_name",
@@ -139,28 +149,37 @@ def collinear_columns(
 ) -> DataFrame:
     """The collinearity stage alone: which numeric attributes repeat an earlier one, and how closely."""
     subscribers = read_table(spark, data_dir, "subscribers")
-    model = cleaning.fit_collinearity(subscribers, NUMERIC, limit)
+    model = cleaning.fit_collinearity(subscribers, numeric_attributes(subscribers), limit)
     store_cleaned(subscribers, model, Table(spark, f"{job_folder(spark, 'collinear_columns', work_dir)}/reduced"))
     dropped = F.col("outcome") == "collinear"
     text = F.when(dropped, F.col("abs_r").cast("decimal(3, 2)").cast("string"))
-    return model.report(spark).select("column_name", dropped.alias("dropped"), "first_match", "abs_r", text.alias("abs_r_text"))
+    return model.report(spark).select(
+        "column_name", dropped.alias("dropped"), "first_match", "abs_r", text.alias("abs_r_text")
+    )
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str, limits: CleaningLimits = CleaningLimits()) -> DataFrame:
     """What cleaning does to each numeric attribute: where it is dropped and how many cells change."""
     subscribers = read_table(spark, data_dir, "subscribers")
-    return cleaning.audit(subscribers, cleaning.fit_cleaning(subscribers, NUMERIC, limits)).select(
+    model = cleaning.fit_cleaning(subscribers, numeric_attributes(subscribers), limits)
+    return cleaning.audit(subscribers, model).select(
         "column_name", "outcome", "n_filled", "n_replaced", "first_match", "mean_before", "mean_after"
     )
 
 
-def cleaning_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which attributes survive under fifteen pairs of null and collinearity limits, at the cost of one fit."""
+def cleaning_limit_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    null_limits: tuple[float, ...] = SWEPT_NULL_LIMITS,
+    corr_limits: tuple[float, ...] = SWEPT_CORR_LIMITS,
+) -> DataFrame:
+    """Which attributes survive under each pair of a null and a collinearity limit, at the cost of one fit."""
+    subscribers = read_table(spark, data_dir, "subscribers")
     variants = [
-        replace(CleaningLimits(), null_pct=null_limit, collinearity=corr_limit)
-        for null_limit, corr_limit in product(SWEPT_NULL_LIMITS, SWEPT_CORR_LIMITS)
+        CleaningLimits(null_pct=null_limit, collinearity=corr_limit)
+        for null_limit, corr_limit in product(null_limits, corr_limits)
     ]
-    models = cleaning.fit_cleaning_variants(read_table(spark, data_dir, "subscribers"), NUMERIC, variants)
+    models = cleaning.fit_cleaning_variants(subscribers, numeric_attributes(subscribers), variants)
     rows = [
         (
             limits.null_pct,
@@ -171,4 +190,5 @@ def cleaning_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for limits, model in zip(variants, models)
     ]
-    return local_frame(spark, rows, "null_limit double, corr_limit double, n_columns int, kept_columns string, n_null_cells bigint")
+    schema = "null_limit double, corr_limit double, n_columns int, kept_columns string, n_null_cells bigint"
+    return local_frame(spark, rows, schema)

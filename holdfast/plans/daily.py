@@ -11,18 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.classifiers import Forest
 from holdfast.operators.cleaning import CleaningLimits
-from holdfast.operators.reshape import local_frame, numeric_columns
-from holdfast.plans.cleaning import clean_export_into, cleaned_csv
-from holdfast.plans.training import EXPERIMENT, run_forest, run_result
-from holdfast.schema import KEY, METRICS, TARGET
+from holdfast.operators.reshape import local_frame
+from holdfast.plans.cleaning import clean_lines_into, cleaned_csv
+from holdfast.plans.training import RunSettings, run_forest, run_result
+from holdfast.schema import METRICS, metric_fields, numeric_attributes
 from holdfast.session import job_folder
+from holdfast.sources.export import read_export
 from holdfast.sources.run_log import RunLog, run_id_for
 
 logger = logging.getLogger(__name__)
 
-_SUMMARY_SCHEMA = "n_customers bigint, n_train bigint, n_test bigint, feature_columns string, " + ", ".join(
-    f"test_{metric} double" for metric in METRICS
-)
+_SUMMARY_SCHEMA = f"n_customers bigint, n_train bigint, n_test bigint, feature_columns string, {metric_fields('test')}"
 
 
 def _retried_once(task: Callable[[], object], delay: float) -> None:
@@ -42,6 +41,7 @@ def daily_churn_run(
     retry_delay: float = 120.0,
     limits: CleaningLimits = CleaningLimits(),
     forest: Forest = Forest(),
+    settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Clean the export and train, log and save the forest for ``run_date`` (today in UTC by default).
 
@@ -50,14 +50,15 @@ def daily_churn_run(
     """
     day = (date.fromisoformat(run_date) if run_date else datetime.now(UTC).date()).isoformat()
     folder, run_name = job_folder(spark, "daily_churn_run", work_dir), f"daily-{day}"
-    cleaned, log, run_id = cleaned_csv(spark, folder), RunLog(spark, f"{folder}/run_log"), run_id_for(EXPERIMENT, run_name)
+    cleaned, run_id = cleaned_csv(spark, folder), run_id_for(settings.experiment, run_name)
 
     if not cleaned.has(day):
-        _retried_once(lambda: clean_export_into(spark, data_dir, folder, limits, tag=day), retry_delay)
+        _retried_once(lambda: clean_lines_into(read_export(spark, data_dir), folder, limits, tag=day), retry_delay)
     table = cleaned.read(day)
-    if not log.is_finished(run_id):
-        _retried_once(lambda: run_forest(table, folder, run_name, forest), retry_delay)
+    if not RunLog(spark, f"{folder}/run_log").is_finished(run_id):
+        _retried_once(lambda: run_forest(table, folder, run_name, forest, settings), retry_delay)
+
     result = run_result(spark, folder, run_id)
-    features = ",".join(numeric_columns(table, [KEY, TARGET]))
+    sizes = (result.n_train + result.n_test, result.n_train, result.n_test)
     tested = (result.metrics[f"test_{metric}"] for metric in METRICS)
-    return local_frame(spark, [(result.n_train + result.n_test, result.n_train, result.n_test, features, *tested)], _SUMMARY_SCHEMA)
+    return local_frame(spark, [(*sizes, ",".join(numeric_attributes(table)), *tested)], _SUMMARY_SCHEMA)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import name_sql
 from holdfast.operators import charts, profile
-from holdfast.operators.reshape import numeric_columns, text_columns
 from holdfast.plans.cleaning import clean_into, cleaned_csv
-from holdfast.schema import KEY, NUMERIC, TARGET, TEXT
+from holdfast.schema import TARGET, all_attributes, numeric_attributes, text_attributes
 from holdfast.session import cached, concurrently, job_folder
 from holdfast.sources import files
 from holdfast.sources.inputs import read_dictionary, read_table
@@ -23,33 +23,40 @@ def _dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dictionary(spark, path) if files.exists(spark, path) else read_table(spark, data_dir, "variable_notes")
 
 
+def _shown_columns(customers: DataFrame) -> DataFrame:
+    return customers.select(TARGET, *map(name_sql, all_attributes(customers)))
+
+
 def column_chart_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label, chart kind, axis range and description of each column of the uncleaned table."""
-    customers = read_table(spark, data_dir, "subscribers").drop(KEY)
-    return charts.with_descriptions(charts.chart_routes(customers), _dictionary(spark, data_dir), customers.columns)
+    """Label, chart kind, axis range and description of each column of the uncleaned table, in menu order."""
+    table = _shown_columns(read_table(spark, data_dir, "subscribers"))
+    described = charts.with_descriptions(charts.chart_routes(table), _dictionary(spark, data_dir), table.columns)
+    return described.orderBy("column_name")
 
 
 def level_counts_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per level and churn class, for every attribute that is drawn as grouped bars."""
     subscribers = read_table(spark, data_dir, "subscribers")
-    return charts.bar_counts(subscribers, charts.few_valued_columns(subscribers, NUMERIC), TEXT)
+    few_valued = charts.few_valued_columns(subscribers, numeric_attributes(subscribers))
+    return charts.bar_counts(subscribers, few_valued, text_attributes(subscribers))
 
 
 def store_dashboard(cleaned: DataFrame, notes: DataFrame, folder: str) -> DataFrame:
     """Write ``columns``, ``class_shares`` and ``level_counts`` for a cleaned table, and return the first."""
     spark = cleaned.sparkSession
-    with cached(cleaned.drop(KEY)) as table:
+    with cached(_shown_columns(cleaned)) as table:
         routes = charts.chart_routes(table).drop("axis_low", "axis_high")
         kinds = dict(routes.select("column_name", "chart").collect())
-        boxed, barred = ([name for name, chart in kinds.items() if chart == wanted] for wanted in ("box", "grouped_bars"))
+        boxed, barred = ([name for name in kinds if kinds[name] == chart] for chart in ("box", "grouped_bars"))
         boxes = profile.fence_statistics(table, boxed, profile.WHISKER_RATE).select("column_name", *_BOX_NUMBERS)
-        bars = table.select(TARGET, *barred)
+        bars = table.select(TARGET, *map(name_sql, barred))
         outputs = {
             "columns": charts.with_descriptions(routes.join(boxes, "column_name", "left"), notes, table.columns),
             "class_shares": profile.class_shares(table),
-            "level_counts": charts.bar_counts(bars, numeric_columns(bars, [TARGET]), text_columns(bars)),
+            "level_counts": charts.bar_counts(bars, numeric_attributes(bars), text_attributes(bars)),
         }
-        return concurrently(spark, lambda name: Table(spark, f"{folder}/{name}").replace(outputs[name]), outputs)[0].read()
+        concurrently(spark, lambda name: Table(spark, f"{folder}/{name}").replace(outputs[name]), outputs)
+    return Table(spark, f"{folder}/columns").read()
 
 
 def cleaned_table_dashboard(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -65,11 +72,12 @@ def column_profile(spark: SparkSession, data_dir: str, work_dir: str | None = No
     It is served from the dashboard stored in ``work_dir``, which is built first if it is not there.
     """
     folder = job_folder(spark, "column_profile", work_dir)
-    if not Table(spark, f"{folder}/columns").exists():
+    tables = [Table(spark, f"{folder}/{name}") for name in ("columns", "class_shares", "level_counts")]
+    if not all(table.exists() for table in tables):
         cleaned_table_dashboard(spark, data_dir, folder)
-    columns, shares, levels = (Table(spark, f"{folder}/{name}").read() for name in ("columns", "class_shares", "level_counts"))
+    columns, shares, levels = (table.read() for table in tables)
     chosen = columns.where(F.col("column_name") == column)
     if chosen.isEmpty():
         raise ValueError(f"the cleaned table has no column {column!r}")
-    marks = shares.withColumn("column_name", F.lit(TARGET)).unionByName(levels.drop("level_text"), allowMissingColumns=True)
-    return chosen.join(marks.where(F.col("column_name") == column), "column_name", "left")
+    marks = shares.withColumn("column_name", F.lit(TARGET)).unionByName(levels, allowMissingColumns=True)
+    return chosen.join(marks.where(F.col("column_name") == column), "column_name", "left").drop("level_text")

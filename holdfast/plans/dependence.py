@@ -6,30 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import association
 from holdfast.operators.correlation import correlation_table
-from holdfast.schema import NUMERIC, TEXT
+from holdfast.schema import numeric_attributes, text_attributes
 from holdfast.sources.inputs import read_table
 
 
 def churn_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of every numeric attribute with churn; null where either side is constant."""
-    return association.target_correlations(read_table(spark, data_dir, "subscribers"), NUMERIC).select("column_name", "n_pairs", "r")
+    subscribers = read_table(spark, data_dir, "subscribers")
+    correlations = association.target_correlations(subscribers, numeric_attributes(subscribers))
+    return correlations.select("column_name", "n_pairs", "r")
 
 
 def anova_f_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric attribute separates leavers from stayers."""
-    return association.anova_scores(read_table(spark, data_dir, "subscribers"), NUMERIC)
+    subscribers = read_table(spark, data_dir, "subscribers")
+    return association.anova_scores(subscribers, numeric_attributes(subscribers))
 
 
 def churn_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text attribute's levels against churn, with the counts expected under independence."""
-    return association.crosstabs(read_table(spark, data_dir, "subscribers"), TEXT)
+    subscribers = read_table(spark, data_dir, "subscribers")
+    return association.crosstabs(subscribers, text_attributes(subscribers))
 
 
-def chi_square_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def chi_square_tests(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
     """Every text attribute tested for independence from churn, ranked by p-value."""
-    return association.ranked_independence_tests(read_table(spark, data_dir, "subscribers"), TEXT)
+    subscribers = read_table(spark, data_dir, "subscribers")
+    return association.ranked_independence_tests(subscribers, text_attributes(subscribers), alpha=alpha)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of every pair of numeric attributes, over all rows that have both."""
-    return correlation_table(read_table(spark, data_dir, "subscribers"), NUMERIC)
+    subscribers = read_table(spark, data_dir, "subscribers")
+    return correlation_table(subscribers, numeric_attributes(subscribers))

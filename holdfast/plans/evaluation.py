@@ -27,7 +27,8 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve for every run, split and fold."""
-    return metrics.all_metrics(_scores(spark, data_dir), FOLD_SIDE).select(*FOLD_SIDE, "n_positive", "n_negative", "roc_auc")
+    measured = metrics.all_metrics(_scores(spark, data_dir), FOLD_SIDE)
+    return measured.select(*FOLD_SIDE, "n_positive", "n_negative", "roc_auc")
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str, tolerance: float = 0.002) -> DataFrame:
@@ -64,4 +65,5 @@ def top_churn_risk(spark: SparkSession, data_dir: str, top: int = 100) -> DataFr
     remaining = read_table(spark, data_dir, "subscribers").where(F.col(TARGET) == 0).select(KEY, "service_area")
     # Spark turns the rank filter into a per-task limit, so a large area sends ``top`` rows from each task.
     rank = F.row_number().over(Window.partitionBy("service_area").orderBy(F.desc("score"), KEY))
-    return remaining.join(newest, KEY).select("service_area", rank.alias("risk_rank"), KEY, "score").where(F.col("risk_rank") <= top)
+    ranked = remaining.join(newest, KEY).select("service_area", rank.alias("risk_rank"), KEY, "score")
+    return ranked.where(F.col("risk_rank") <= top)

@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import text_at
 from holdfast.operators import encoding
-from holdfast.operators.association import class_sizes
-from holdfast.operators.features import Feature, FeatureChain, fit_feature_chains, fit_scalers, interaction_terms, interactions
+from holdfast.operators.features import (
+    Feature,
+    FeatureChain,
+    fit_feature_chains,
+    fit_scalers,
+    interaction_terms,
+    interactions,
+)
 from holdfast.operators.latest import distinct_updates
 from holdfast.operators.recipes import training_sides
 from holdfast.operators.reshape import local_frame, long_form
 from holdfast.operators.splitting import FOLDS, SEED, TEST_SIZE, assign_folds, assign_holdout
-from holdfast.schema import CATEGORICAL, KEY, NUMERIC, TARGET
+from holdfast.schema import KEY, TARGET, categorical_attributes, numeric_attributes
 from holdfast.session import concurrently, job_folder
 from holdfast.sources.inputs import read_table
 from holdfast.sources.outputs import Document, Table
@@ -32,11 +38,10 @@ def stratified_split(
 ) -> DataFrame:
     """Training and test tables with exactly the same churn proportion; returns each customer's side."""
     subscribers, folder = read_table(spark, data_dir, "subscribers"), job_folder(spark, "stratified_split", work_dir)
-    class_sizes(subscribers)
     split = assign_holdout(subscribers, test_size, seed)
 
     def store(side: str) -> None:
-        Table(spark, f"{folder}/{side}").replace(split.where(F.col("data_split") == side).select(*subscribers.columns))
+        Table(spark, f"{folder}/{side}").replace(split.where(F.col("data_split") == side).drop("data_split", "fold_no"))
 
     concurrently(spark, store, ("train", "test"))
     return split.select(KEY, TARGET, "data_split")
@@ -49,37 +54,45 @@ def stratified_folds(spark: SparkSession, data_dir: str, folds: int = FOLDS) ->
 
 def robust_scale_updates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fresh snapshots scaled by the median and interquartile range of the customer table; one row per cell."""
-    scaler = fit_scalers(read_table(spark, data_dir, "subscribers"), NUMERIC)[0]
+    subscribers = read_table(spark, data_dir, "subscribers")
+    columns = numeric_attributes(subscribers)
+    [scaler] = fit_scalers(subscribers, columns)
     Document(spark, f"{job_folder(spark, 'robust_scale_updates', work_dir)}/scaler").write(asdict(scaler))
-    updates = distinct_updates(read_table(spark, data_dir, "subscriber_updates"), NUMERIC)
-    return long_form(scaler.transform(updates, NUMERIC, ["update_id"]), ["update_id"], "scaled_value")
+    updates = distinct_updates(read_table(spark, data_dir, "subscriber_updates"), columns)
+    return long_form(scaler.transform(updates, columns, ["update_id"]), ["update_id"], "scaled_value")
 
 
 def interaction_features(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each customer's numeric attributes followed by all their pairwise products; the names are stored in order."""
-    names = [Feature(term).name for term in interaction_terms(NUMERIC)]
+    subscribers = read_table(spark, data_dir, "subscribers")
+    columns = numeric_attributes(subscribers)
+    names = [Feature(term).name for term in interaction_terms(columns)]
     Document(spark, f"{job_folder(spark, 'interaction_features', work_dir)}/feature_names").write(names)
-    return interactions(read_table(spark, data_dir, "subscribers"), NUMERIC, [KEY])
+    return interactions(subscribers, columns, [KEY])
 
 
 def one_hot_encode_updates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fresh snapshots as sparse indicators over the customer table's levels; unknown values set none."""
+    subscribers = read_table(spark, data_dir, "subscribers")
+    columns = categorical_attributes(subscribers)
     levels = Table(spark, f"{job_folder(spark, 'one_hot_encode_updates', work_dir)}/levels")
-    levels.replace(encoding.fit_levels(read_table(spark, data_dir, "subscribers"), CATEGORICAL))
-    updates = distinct_updates(read_table(spark, data_dir, "subscriber_updates"), CATEGORICAL)
-    return encoding.one_hot(updates, "update_id", CATEGORICAL, levels.read())
+    levels.replace(encoding.fit_levels(subscribers, columns))
+    updates = distinct_updates(read_table(spark, data_dir, "subscriber_updates"), columns)
+    return encoding.one_hot(updates, "update_id", columns, levels.read())
 
 
 def select_top_features(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` best of all scaled attributes and their pairwise products, by ANOVA F against churn."""
-    chain = fit_feature_chains(read_table(spark, data_dir, "subscribers"), NUMERIC, k)[0]
+    subscribers = read_table(spark, data_dir, "subscribers")
+    [chain] = fit_feature_chains(subscribers, numeric_attributes(subscribers), k)
     return local_frame(spark, _ranking(chain), _RANKING_SCHEMA)
 
 
 def selected_feature_matrix(spark: SparkSession, data_dir: str, work_dir: str | None = None, k: int = 10) -> DataFrame:
     """Every customer's model input: the ``k`` best of level indicators, scaled attributes and products."""
     subscribers = read_table(spark, data_dir, "subscribers")
-    chain = fit_feature_chains(subscribers, NUMERIC, k, text=CATEGORICAL)[0]
+    numeric, text = numeric_attributes(subscribers), categorical_attributes(subscribers)
+    [chain] = fit_feature_chains(subscribers, numeric, k, text=text)
     Document(spark, f"{job_folder(spark, 'selected_feature_matrix', work_dir)}/chain").write(chain.to_json())
     return (
         chain.transform(subscribers, [KEY])
@@ -91,6 +104,6 @@ def selected_feature_matrix(spark: SparkSession, data_dir: str, work_dir: str |
 def fold_feature_selection(spark: SparkSession, data_dir: str, k: int = 10, folds: int = FOLDS) -> DataFrame:
     """The ``k`` best features as chosen without each fold in turn, to show how stable the choice is."""
     folded = assign_folds(read_table(spark, data_dir, "subscribers"), folds)
-    chains = fit_feature_chains(folded, NUMERIC, k, training_sides(folds))
+    chains = fit_feature_chains(folded, numeric_attributes(folded), k, training_sides(folds))
     rows = [(fold, *ranked) for fold, chain in enumerate(chains) for ranked in _ranking(chain)]
     return local_frame(spark, rows, f"fold_no int, {_RANKING_SCHEMA}")

@@ -1,7 +1,8 @@
-"""Nearest-neighbour voting on the scaled core features."""
+"""Nearest-neighbour voting on a short list of scaled features."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from holdfast.operators.features import fit_feature_chains
 from holdfast.operators.latest import distinct_updates
 from holdfast.operators.metrics import all_metrics, predicted_class
-from holdfast.operators.recipes import training_sides
 from holdfast.operators.models import NeighbourModel, as_points, churn_share_of
 from holdfast.operators.neighbours import nearest_neighbours
+from holdfast.operators.recipes import training_sides
 from holdfast.operators.splitting import assign_folds
 from holdfast.schema import CORE_FEATURES, KEY, TARGET
 from holdfast.session import concurrently
@@ -21,30 +22,34 @@ from holdfast.sources.inputs import read_table
 COMPARED_SIZES = (5, 7, 9)
 
 
-def _nearest_to_updates(spark: SparkSession, data_dir: str, k: int, reach: float) -> DataFrame:
+def _nearest_to_updates(spark: SparkSession, data_dir: str, features: Sequence[str], k: int, reach: float) -> DataFrame:
     subscribers = read_table(spark, data_dir, "subscribers")
-    chain = fit_feature_chains(subscribers, CORE_FEATURES, None)[0]
-    updates = distinct_updates(read_table(spark, data_dir, "subscriber_updates"), CORE_FEATURES)
+    [chain] = fit_feature_chains(subscribers, features, None)
+    updates = distinct_updates(read_table(spark, data_dir, "subscriber_updates"), features)
     queries = chain.transform(updates, ["update_id"]).withColumnRenamed("update_id", "query_id")
     points = as_points(chain.transform(subscribers, [KEY, TARGET]))
     return nearest_neighbours(queries, points, k, reach).withColumnRenamed("query_id", "update_id")
 
 
-def knn_classify_updates(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def knn_classify_updates(
+    spark: SparkSession, data_dir: str, features: tuple[str, ...] = CORE_FEATURES, k: int = 5
+) -> DataFrame:
     """Each fresh snapshot classified by the vote of its ``k`` truly nearest customers."""
-    return (
-        _nearest_to_updates(spark, data_dir, k, reach=1.0)
-        .select("update_id", F.col("neighbours.point_id").alias("neighbour_ids"), churn_share_of(F.col("neighbours")).alias("probability"))
-        .select("*", predicted_class())
+    voted = _nearest_to_updates(spark, data_dir, features, k, reach=1.0).select(
+        "update_id",
+        F.col("neighbours.point_id").alias("neighbour_ids"),
+        churn_share_of(F.col("neighbours")).alias("probability"),
     )
+    return voted.select("*", predicted_class())
 
 
-def approx_nearest_customers(spark: SparkSession, data_dir: str, k: int = 5, reach: float = 0.6) -> DataFrame:
+def approx_nearest_customers(
+    spark: SparkSession, data_dir: str, features: tuple[str, ...] = CORE_FEATURES, k: int = 5, reach: float = 0.6
+) -> DataFrame:
     """Nearly the ``k`` nearest customers of each snapshot, skipping the cells that are unlikely to hold one."""
     return (
-        _nearest_to_updates(spark, data_dir, k, reach)
-        .select("update_id", F.expr("transform(neighbours, n -> struct(sqrt(n.squared_distance) AS distance, n.point_id)) AS found"))
-        .select("update_id", F.posexplode(F.sort_array("found")).alias("position", "neighbour"))
+        _nearest_to_updates(spark, data_dir, features, k, reach)
+        .select("update_id", F.posexplode("neighbours").alias("position", "neighbour"))
         .select(
             "update_id",
             (F.col("position") + 1).alias("neighbour_rank"),
@@ -54,19 +59,26 @@ def approx_nearest_customers(spark: SparkSession, data_dir: str, k: int = 5, rea
     )
 
 
-def knn_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two-fold cross-validation of voting with 5, 7 and 9 neighbours, from one search per fold."""
-    folded, sides = assign_folds(read_table(spark, data_dir, "subscribers"), 2), training_sides(2)
-    chains = fit_feature_chains(folded, CORE_FEATURES, None, sides)
+def knn_choose_k(
+    spark: SparkSession,
+    data_dir: str,
+    features: tuple[str, ...] = CORE_FEATURES,
+    sizes: tuple[int, ...] = COMPARED_SIZES,
+    folds: int = 2,
+) -> DataFrame:
+    """Cross-validation of voting with several numbers of neighbours, from one search per fold."""
+    folded, sides = assign_folds(read_table(spark, data_dir, "subscribers"), folds), training_sides(folds)
+    chains = fit_feature_chains(folded, features, None, sides)
 
     def fold_scores(fold: int) -> DataFrame:
         rows = chains[fold].transform(folded, [KEY, TARGET, "fold_no"])
-        model = NeighbourModel(as_points(rows.where(sides[fold])), max(COMPARED_SIZES))
-        return model.score_sizes(rows.where(~sides[fold]), COMPARED_SIZES)
+        model = NeighbourModel(as_points(rows.where(sides[fold])), max(sizes))
+        return model.score_sizes(rows.where(~sides[fold]), sizes)
 
     scores = (
-        reduce(DataFrame.union, concurrently(spark, fold_scores, range(2)))
+        reduce(DataFrame.union, concurrently(spark, fold_scores, range(folds)))
         .select("fold_no", TARGET, F.posexplode("probabilities").alias("size_no", "score"))
-        .withColumn("k", F.lit(list(COMPARED_SIZES))[F.col("size_no")])
+        .withColumn("k", F.lit(list(sizes))[F.col("size_no")])
     )
-    return all_metrics(scores, ["k", "fold_no"]).select("k", "fold_no", "accuracy", "precision", "recall", "f1", "roc_auc")
+    measured = all_metrics(scores, ["k", "fold_no"])
+    return measured.select("k", "fold_no", "accuracy", "precision", "recall", "f1", "roc_auc")

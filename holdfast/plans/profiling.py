@@ -9,15 +9,15 @@ from holdfast.functions.columns import utc_day
 from holdfast.operators import charts, profile
 from holdfast.operators.encoding import foreign_values
 from holdfast.operators.latest import distinct_updates
-from holdfast.schema import ATTRIBUTES, CATEGORICAL, NUMERIC, TEXT
+from holdfast.schema import all_attributes, categorical_attributes, numeric_attributes, text_attributes
 from holdfast.sources.inputs import read_table
 
 REPORTED_QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
 
-def preview_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five customers with the smallest ids, with all their columns."""
-    return profile.first_rows(read_table(spark, data_dir, "subscribers"))
+def preview_subscribers(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+    """The customers with the smallest ids, with all their columns."""
+    return profile.first_rows(read_table(spark, data_dir, "subscribers"), rows)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +27,14 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every numeric attribute."""
-    return profile.numeric_summary(read_table(spark, data_dir, "subscribers"), NUMERIC)
+    subscribers = read_table(spark, data_dir, "subscribers")
+    return profile.numeric_summary(subscribers, numeric_attributes(subscribers))
 
 
 def describe_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, range and most frequent value of every text attribute."""
-    return profile.text_summary(read_table(spark, data_dir, "subscribers"), TEXT)
+    subscribers = read_table(spark, data_dir, "subscribers")
+    return profile.text_summary(subscribers, text_attributes(subscribers))
 
 
 def churn_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,17 +44,20 @@ def churn_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which attributes carry no information because every customer has the same value."""
-    return profile.constancy(read_table(spark, data_dir, "subscribers"), ATTRIBUTES)
+    subscribers = read_table(spark, data_dir, "subscribers")
+    return profile.constancy(subscribers, all_attributes(subscribers))
 
 
 def numeric_histograms(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """Equal-width histograms of all numeric attributes, small enough to plot."""
-    return profile.histograms(read_table(spark, data_dir, "subscribers"), NUMERIC, bins)
+    subscribers = read_table(spark, data_dir, "subscribers")
+    return profile.histograms(subscribers, numeric_attributes(subscribers), bins)
 
 
 def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and the points beyond them, for every numeric attribute that has values."""
-    statistics = profile.fence_statistics(read_table(spark, data_dir, "subscribers"), NUMERIC, profile.WHISKER_RATE)
+    subscribers = read_table(spark, data_dir, "subscribers")
+    statistics = profile.fence_statistics(subscribers, numeric_attributes(subscribers), profile.WHISKER_RATE)
     return statistics.where("n_values > 0").select(
         "column_name", "n_values", "q1", "median", "q3", "whisker_low", "whisker_high", "n_below", "n_above"
     )
@@ -60,17 +65,25 @@ def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extreme_values(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The farthest box plot outliers of each numeric attribute, with the customers who hold them."""
-    return profile.farthest_outliers(read_table(spark, data_dir, "subscribers"), NUMERIC, top)
+    subscribers = read_table(spark, data_dir, "subscribers")
+    return profile.farthest_outliers(subscribers, numeric_attributes(subscribers), top)
 
 
-def area_column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_column_profiles(spark: SparkSession, data_dir: str, group: str = "service_area") -> DataFrame:
     """Null rate, quartiles, outliers and churn correlation of every numeric attribute, per service area."""
-    return profile.group_profiles(read_table(spark, data_dir, "subscribers"), "service_area", NUMERIC)
+    subscribers = read_table(spark, data_dir, "subscribers")
+    return profile.group_profiles(subscribers, group, numeric_attributes(subscribers))
 
 
-def approx_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
-    """Five quantiles of every numeric attribute within a small rank error, from a single scan."""
-    return profile.quantile_estimates(read_table(spark, data_dir, "subscribers"), NUMERIC, REPORTED_QUANTILES, rank_error)
+def approx_quantiles(
+    spark: SparkSession,
+    data_dir: str,
+    probabilities: tuple[float, ...] = REPORTED_QUANTILES,
+    rank_error: float = 0.001,
+) -> DataFrame:
+    """Quantiles of every numeric attribute within a small rank error, from a single scan."""
+    subscribers = read_table(spark, data_dir, "subscribers")
+    return profile.quantile_estimates(subscribers, numeric_attributes(subscribers), probabilities, rank_error)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +94,10 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.sketched_distinct_counts(subscribers, subscribers.columns).withColumn("size_class", size_class)
 
 
-def update_fit_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_fit_check(spark: SparkSession, data_dir: str, rate: float = profile.FENCE_RATE) -> DataFrame:
     """Per day and attribute, the snapshots outside the customer table's fences or levels: a sign to refit."""
-    dated = read_table(spark, data_dir, "subscriber_updates").where(F.col("snapshot_at").isNotNull())
-    updates = distinct_updates(dated.withColumn("snapshot_day", utc_day("snapshot_at")), ["snapshot_day", *NUMERIC, *CATEGORICAL])
-    return foreign_values(read_table(spark, data_dir, "subscribers"), updates, "snapshot_day", NUMERIC, CATEGORICAL)
+    subscribers = read_table(spark, data_dir, "subscribers")
+    numeric, text = numeric_attributes(subscribers), categorical_attributes(subscribers)
+    dated = read_table(spark, data_dir, "subscriber_updates").withColumn("snapshot_day", utc_day("snapshot_at"))
+    updates = distinct_updates(dated.dropna(subset="snapshot_at"), ["snapshot_day", *numeric, *text])
+    return foreign_values(subscribers, updates, "snapshot_day", numeric, text, rate)

@@ -14,10 +14,13 @@ from holdfast.session import checkpointed, job_folder
 from holdfast.sources import run_store
 from holdfast.sources.inputs import read_table
 from holdfast.sources.outputs import Table
+from holdfast.sources.run_log import RunLog
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+    """Tables of the log that training jobs keep in ``data_dir/run_log`` or, without one, of the folder itself."""
+    log = RunLog(spark, f"{data_dir}/run_log")
+    return [log.read(name) if log.exists() else read_table(spark, data_dir, name) for name in names]
 
 
 def _stored_copy(spark: SparkSession, data_dir: str, folder: str, name: str) -> Table:
@@ -67,8 +70,8 @@ def import_run_params(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def merge_store_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Add the run store's unknown runs to the run table and close those it still shows as running."""
-    folder, entries = job_folder(spark, "merge_store_runs", work_dir), run_store.run_entries(run_store.read_run_store(spark, data_dir))
-    stored = Table(spark, f"{folder}/tracked_runs")
+    folder, store = job_folder(spark, "merge_store_runs", work_dir), run_store.read_run_store(spark, data_dir)
+    stored, entries = Table(spark, f"{folder}/tracked_runs"), run_store.run_entries(store)
     known = stored.read() if stored.exists() else read_table(spark, data_dir, "tracked_runs")
     merged = checkpointed(merging.merge_runs(known, entries.where("usable")))
     Table(spark, f"{folder}/unusable_run_files").replace(entries.where("NOT usable").select("file_path", "file_text"))
@@ -80,9 +83,10 @@ def log_holdout_metrics(spark: SparkSession, data_dir: str, work_dir: str | None
     """Compute the held-out fold metrics that runs never logged, append them to the log and return them."""
     log = _stored_copy(spark, data_dir, job_folder(spark, "log_holdout_metrics", work_dir), "run_metrics")
     logged, entry = log.read(), ["run_id", "metric_name", "step_no"]
-    scores = metrics.usable_scores(read_table(spark, data_dir, "model_scores")).where("data_split = 'holdout' AND fold_no IS NOT NULL")
+    scores = metrics.usable_scores(read_table(spark, data_dir, "model_scores"))
+    held_out = scores.where("data_split = 'holdout' AND fold_no IS NOT NULL")
     measured = (
-        metrics.metric_rows(metrics.all_metrics(scores, ["run_id", "fold_no"]), ["run_id", "fold_no"])
+        metrics.metric_rows(metrics.all_metrics(held_out, ["run_id", "fold_no"]), ["run_id", "fold_no"])
         .where(F.col("metric_value").isNotNull())
         .select(
             "run_id",

@@ -51,7 +51,8 @@ FROM entries WHERE param_name IS NOT NULL AND param_value IS NOT NULL GROUP BY A
 SEARCH_PENDING_TRIALS = """
 WITH searches AS (SELECT DISTINCT search_id FROM search_trials),
 slots AS (
-    SELECT *, unnest([0, 1]) AS fold_no FROM (SELECT search_id, unnest(range(1, 76))::INT AS candidate_no FROM searches))
+    SELECT *, unnest([0, 1]) AS fold_no
+    FROM (SELECT search_id, unnest(range(1, 76))::INT AS candidate_no FROM searches))
 SELECT search_id, candidate_no, fold_no, count(trial_id) AS n_attempts,
     if(n_attempts = 0, 'missing', 'failed') AS reason
 FROM slots LEFT JOIN search_trials USING (search_id, candidate_no, fold_no)

@@ -1,8 +1,15 @@
 """Columns of the customer table and declared schemas of all tables."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, NumericType, StringType
+
 KEY = "customer_id"
 TARGET = "churn"
 
+# Columns that identify, label or place a row. Every other number or text of a customer table is an attribute.
+NON_ATTRIBUTES = (KEY, TARGET, "line_id", "update_id", "data_split", "fold_no")
+FREE_TEXT = ("care_note",)
+
 # The attributes of a customer with their declared types, in table order.
 ATTRIBUTE_TYPES = {
     "minutes_mean": "double",
@@ -46,7 +53,7 @@ ATTRIBUTE_TYPES = {
 ATTRIBUTES = tuple(ATTRIBUTE_TYPES)
 NUMERIC = tuple(name for name in ATTRIBUTES if ATTRIBUTE_TYPES[name] != "string")
 TEXT = tuple(name for name in ATTRIBUTES if ATTRIBUTE_TYPES[name] == "string")
-CATEGORICAL = tuple(name for name in TEXT if name != "care_note")
+CATEGORICAL = tuple(name for name in TEXT if name not in FREE_TEXT)
 
 # The short list of attributes behind the logistic and nearest-neighbour models.
 CORE_FEATURES = (
@@ -62,6 +69,12 @@ CORE_FEATURES = (
 
 METRICS = ("accuracy", "roc_auc", "recall", "precision", "f1")
 
+
+def metric_fields(prefix: str) -> str:
+    """The schema of one column per metric."""
+    return ", ".join(f"{prefix}_{metric} double" for metric in METRICS)
+
+
 _CUSTOMER = ", ".join([f"{KEY} bigint", f"{TARGET} int", *(f"{n} {t}" for n, t in ATTRIBUTE_TYPES.items())])
 
 TABLE_SCHEMAS = {
@@ -84,9 +97,29 @@ TABLE_SCHEMAS = {
     "search_trials": (
         "trial_id bigint, search_id bigint, family string, candidate_no int, fold_no int, "
         "params array<struct<param_name: string, param_value: string>>, finished_at timestamp, "
-        + ", ".join(f"val_{metric} double" for metric in METRICS)
+        + metric_fields("val")
     ),
 }
 
 # Values of tracked_runs.run_status.
 RUNNING, FINISHED, FAILED = 1, 3, 4
+
+
+def _attributes(customers: DataFrame, *kinds: type[DataType]) -> list[str]:
+    return [f.name for f in customers.schema if isinstance(f.dataType, kinds) and f.name not in NON_ATTRIBUTES]
+
+
+def all_attributes(customers: DataFrame) -> list[str]:
+    return _attributes(customers, NumericType, StringType)
+
+
+def numeric_attributes(customers: DataFrame) -> list[str]:
+    return _attributes(customers, NumericType)
+
+
+def text_attributes(customers: DataFrame) -> list[str]:
+    return _attributes(customers, StringType)
+
+
+def categorical_attributes(customers: DataFrame) -> list[str]:
+    return [name for name in text_attributes(customers) if name not in FREE_TEXT]

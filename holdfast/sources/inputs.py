@@ -1,4 +1,4 @@
-"""The input tables of a data folder, each stored as ``NAME.parquet``, a file or a folder of files."""
+"""The input tables of a data folder."""
 
 from __future__ import annotations
 
@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.schema import TABLE_SCHEMAS
+from holdfast.schema import KEY, TABLE_SCHEMAS, TARGET
+from holdfast.session import job_folder
 from holdfast.sources import files
+from holdfast.sources.delimited import read_delimited
+from holdfast.sources.outputs import Table
 
 
 def require_columns(frame: DataFrame, columns: Iterable[str], what: str = "the input") -> None:
@@ -20,7 +23,25 @@ def require_columns(frame: DataFrame, columns: Iterable[str], what: str = "the i
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """``NAME.parquet``, a file or a folder of files; else the table ``NAME`` as an earlier job stored it.
+
+    The customers may also come as ``subscribers.csv``, with semicolons, decimal commas and any attributes.
+    """
+    path = f"{data_dir}/{name}"
+    if not files.exists(spark, f"{path}.parquet"):
+        if (stored := Table(spark, path)).exists():
+            return stored.read()
+        if name == "subscribers" and files.exists(spark, f"{path}.csv"):
+            return read_customer_file(spark, f"{path}.csv")
+    return spark.read.parquet(f"{path}.parquet")
+
+
+def read_customer_file(spark: SparkSession, path: str, separator: str = ";", decimal: str = ",") -> DataFrame:
+    """A delimited customer file with inferred types. Jobs scan it several times, so it is parsed once, into Parquet."""
+    customers = read_delimited(spark, path, separator, decimal)
+    customers = customers.toDF(*(name.lower() if name.lower() in (KEY, TARGET) else name for name in customers.columns))
+    require_columns(customers, [KEY, TARGET], path)
+    return Table(spark, job_folder(spark, "customer_file")).replace(customers).read()
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

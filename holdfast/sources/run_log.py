@@ -38,9 +38,13 @@ class RunLog:
         frame = local_frame(self.spark, rows, TABLE_SCHEMAS[name])
         Table(self.spark, f"{self.folder}/{name}").append(frame.coalesce(1), tag)
 
+    def exists(self) -> bool:
+        return Table(self.spark, f"{self.folder}/tracked_runs").exists()
+
     def read(self, name: str) -> DataFrame:
         """One of the four tables. A run's every change of status is a row; the latest one counts."""
-        rows = Table(self.spark, f"{self.folder}/{name}").read()
+        table = Table(self.spark, f"{self.folder}/{name}")
+        rows = table.read() if table.exists() else local_frame(self.spark, [], TABLE_SCHEMAS[name])
         return latest_per_key(rows, ["run_id"], ["start_time", "end_time"]) if name == "tracked_runs" else rows
 
     def is_finished(self, run_id: str) -> bool:

@@ -11,6 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import decoded_uri
 from holdfast.operators.reshape import local_frame
 from holdfast.sources import files
 from holdfast.sources.inputs import read_table
@@ -27,9 +28,8 @@ def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
     listed = local_frame(spark, ([uri] for uri in tree.inputFiles()), "uri string")
 
     def relative(uri: str) -> Column:
-        path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-        below_root = F.substr(F.regexp_replace(path, r"\A[^/]*:(//[^/]*)?", ""), F.lit(len(files.absolute(spark, root)) + 2))
-        return below_root.alias("file_path")
+        path = F.regexp_replace(decoded_uri(uri), r"\A[^/]*:(//[^/]*)?", "")
+        return F.substr(path, F.lit(len(files.absolute(spark, root)) + 2)).alias("file_path")
 
     contents = tree.select(relative("_metadata.file_path"), F.col("value").alias("file_text"))
     return listed.select(relative("uri")).join(contents, "file_path", "left").fillna("", ["file_text"])
@@ -71,7 +71,8 @@ def metric_entries(store: DataFrame) -> DataFrame:
 
 
 def invalid_metric_lines(store: DataFrame) -> DataFrame:
-    return _metric_lines(store).where((F.col("line") != "") & ~F.col("line").rlike(_METRIC_LINE)).select("file_path", "line")
+    line = F.col("line")
+    return _metric_lines(store).where((line != "") & ~line.rlike(_METRIC_LINE)).select("file_path", "line")
 
 
 def parameter_entries(store: DataFrame) -> DataFrame:

@@ -5,22 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.cleaning import CleaningModel, fit_cleaning
+from holdfast.operators.cleaning import CleaningLimits, CleaningModel, fit_cleaning
 from holdfast.operators.latest import latest_per_key
-from holdfast.operators.recipes import ChurnModel
 from holdfast.operators.models import LinearModel
+from holdfast.operators.recipes import ChurnModel
 from holdfast.operators.reshape import long_form
-from holdfast.plans.training import CORE_LOGISTIC
-from holdfast.schema import KEY, NUMERIC
-from holdfast.session import cached, concurrently, job_folder
+from holdfast.plans.training import converged_logistic
+from holdfast.schema import CORE_FEATURES, KEY, numeric_attributes
+from holdfast.session import job_folder, side_by_side
 from holdfast.sources import export
 from holdfast.sources.inputs import read_table, stream_table
 from holdfast.sources.outputs import Document, MergedTable, Table, Versions
-from holdfast.streaming.sinks import Pace, current_rows, run, run_batches
-
-
-def _file_counts(counted: DataFrame) -> DataFrame:
-    return counted.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in counted.columns if name != "file_name"))
+from holdfast.streaming.repeats import unstored_rows
+from holdfast.streaming.sinks import Pace, batch_tag, current_rows, run_batches, summed_by
 
 
 def _line_counts(classified: DataFrame) -> DataFrame:
@@ -35,50 +32,65 @@ def _line_counts(classified: DataFrame) -> DataFrame:
     return classified.select("file_name", *(count.cast("bigint").alias(name) for name, count in counts.items()))
 
 
-def stream_export_intake(spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_export_intake(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Append arriving export lines, typed, to ``accepted`` or else to ``quarantine``; returns the counts per file."""
-    folder = job_folder(spark, "stream_export_intake", work_dir)
+    folder, per_file = job_folder(spark, "stream_export_intake", work_dir), summed_by("file_name")
     lines = export.classify_lines(stream_table(spark, data_dir, "export_lines", pace.files_per_batch))
-    counts = MergedTable(spark, f"{folder}/file_counts", _file_counts)
+    counts = MergedTable(spark, f"{folder}/file_counts", per_file)
 
-    def write(batch: DataFrame, tag: str) -> None:
-        with cached(batch):
-            writes = (
-                lambda: Table(spark, f"{folder}/accepted").append(export.accepted(batch), tag),
-                lambda: Table(spark, f"{folder}/quarantine").append(export.rejected(batch), tag),
-                lambda: counts.upsert(_file_counts(_line_counts(batch)), tag),
-            )
-            concurrently(batch.sparkSession, lambda step: step(), writes)
+    def write(batch: DataFrame, number: int) -> None:
+        tag = batch_tag(number)
+        side_by_side(
+            batch.sparkSession,
+            lambda: Table(spark, f"{folder}/accepted").append(export.accepted(batch), tag),
+            lambda: Table(spark, f"{folder}/quarantine").append(export.rejected(batch), tag),
+            lambda: counts.upsert(per_file(_line_counts(batch)), tag),
+        )
 
     run_batches(lines, write, folder, pace)
     return current_rows(counts, _line_counts(lines))
 
 
-def stream_clean_updates(spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Clean arriving snapshots by rules fitted once on the customer table; returns one row per cleaned cell.
-
-    A snapshot may be repeated after any delay, so the ids seen stay in the state store without a watermark.
-    """
-    folder = job_folder(spark, "stream_clean_updates", work_dir)
-    saved, ids = Document(spark, f"{folder}/cleaning"), ["update_id", KEY]
-    if not saved.exists():
-        saved.write(fit_cleaning(read_table(spark, data_dir, "subscribers"), NUMERIC).to_json())
+def stream_clean_updates(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    pace: Pace = Pace(),
+    limits: CleaningLimits = CleaningLimits(),
+) -> DataFrame:
+    """Clean arriving snapshots by rules fitted once on the customer table; returns one row per cleaned cell."""
+    folder, ids = job_folder(spark, "stream_clean_updates", work_dir), ["update_id", KEY]
+    rules, table = Document(spark, f"{folder}/cleaning"), Table(spark, f"{folder}/cleaned_updates")
+    if not rules.exists():
+        subscribers = read_table(spark, data_dir, "subscribers")
+        rules.write(fit_cleaning(subscribers, numeric_attributes(subscribers), limits).to_json())
     updates = stream_table(spark, data_dir, "subscriber_updates", pace.files_per_batch)
-    cleaned = CleaningModel.from_json(saved.read()).transform(updates, ids).dropDuplicates(["update_id"])
-    run(cleaned.writeStream.format("parquet").option("path", f"{folder}/cleaned_updates"), folder, pace)
-    cells = long_form(spark.read.schema(cleaned.schema).parquet(f"{folder}/cleaned_updates"), ids)
-    return cells.select("update_id", "column_name", KEY, "cell_value")
+    cleaned = CleaningModel.from_json(rules.read()).transform(updates, ids)
+
+    def write(batch: DataFrame, number: int) -> None:
+        table.append(unstored_rows(batch, table, "update_id"), batch_tag(number))
+
+    run_batches(cleaned, write, folder, pace)
+    return long_form(current_rows(table, cleaned), ids).select("update_id", "column_name", KEY, "cell_value")
 
 
 def _newest_per_customer(scored: DataFrame) -> DataFrame:
     return latest_per_key(scored, [KEY], ["snapshot_at", "update_id"])
 
 
-def stream_customer_risk(spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_customer_risk(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    pace: Pace = Pace(),
+    features: tuple[str, ...] = CORE_FEATURES,
+) -> DataFrame:
     """Score arriving snapshots with a logistic model fitted once, keeping each customer's newest probability."""
     folder = job_folder(spark, "stream_customer_risk", work_dir)
     if not Versions(spark, f"{folder}/model").exists():
-        CORE_LOGISTIC.fit(read_table(spark, data_dir, "subscribers")).save(spark, f"{folder}/model")
+        converged_logistic(features).fit(read_table(spark, data_dir, "subscribers")).save(spark, f"{folder}/model")
     fitted, risk = ChurnModel.load(spark, f"{folder}/model"), MergedTable(spark, f"{folder}/risk", _newest_per_customer)
     updates = stream_table(spark, data_dir, "subscriber_updates", pace.files_per_batch)
 
@@ -87,9 +99,12 @@ def stream_customer_risk(spark: SparkSession, data_dir: str, work_dir: str | Non
         known = batch.where(F.col(KEY).isNotNull() & F.lit(isinstance(fitted.model, LinearModel)))
         return fitted.score(known, ["update_id", KEY, "snapshot_at"])
 
-    def write(batch: DataFrame, tag: str) -> None:
-        Table(spark, f"{folder}/quarantine").append(batch.where(F.col(KEY).isNull()), tag)
-        risk.upsert(_newest_per_customer(scored(batch)), tag)
+    def write(batch: DataFrame, number: int) -> None:
+        side_by_side(
+            batch.sparkSession,
+            lambda: Table(spark, f"{folder}/quarantine").append(batch.where(F.col(KEY).isNull()), batch_tag(number)),
+            lambda: risk.upsert(_newest_per_customer(scored(batch)), batch_tag(number)),
+        )
 
     run_batches(updates, write, folder, pace)
     return current_rows(risk, scored(updates)).select(KEY, "update_id", "probability")

@@ -2,49 +2,90 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import percent, utc_day
+from holdfast.functions.columns import percent, text_sql, utc_day
 from holdfast.operators import metrics
 from holdfast.operators.cleaning import CleaningLimits
 from holdfast.operators.latest import latest_per_key
 from holdfast.operators.profile import present_sql
-from holdfast.operators.reshape import column_name
+from holdfast.operators.reshape import rows_of
 from holdfast.operators.tracking import METRIC_ORDER
 from holdfast.plans.evaluation import OUT_OF_SAMPLE
 from holdfast.schema import ATTRIBUTES
 from holdfast.session import job_folder
 from holdfast.sources.inputs import stream_table
-from holdfast.streaming.sinks import Pace, upsert_aggregate
+from holdfast.sources.outputs import MergedTable
+from holdfast.streaming.repeats import first_arrivals
+from holdfast.streaming.sinks import (
+    Pace,
+    current_rows,
+    run_batches,
+    summed_by,
+    upsert_aggregate,
+    upsert_stateful_batch,
+)
+
+_WORD_BITS = 63
+
+
+def _gap_words(updates: DataFrame) -> list[Column]:
+    """One bit per attribute, set where it is missing: all that the state store need keep of a snapshot's values."""
+    words = (
+        " + ".join(f"IF({value} IS NULL, {1 << bit}L, 0L)" for bit, value in enumerate(values))
+        for values in batched(present_sql(updates, ATTRIBUTES), _WORD_BITS)
+    )
+    return [F.expr(word).alias(f"gaps_{number}") for number, word in enumerate(words)]
+
 
+def _gap_counts(snapshots: DataFrame) -> DataFrame:
+    """One row per snapshot and attribute, to be summed."""
+    entries = [
+        (text_sql(name), "1", f"getbit(gaps_{i // _WORD_BITS}, {i % _WORD_BITS})") for i, name in enumerate(ATTRIBUTES)
+    ]
+    return rows_of(snapshots, ["snapshot_day"], entries, "column_name string, n_rows bigint, n_null bigint")
 
-def stream_daily_null_rates(spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+
+def stream_daily_null_rates(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    pace: Pace = Pace(),
+    null_pct: float = CleaningLimits.null_pct,
+) -> DataFrame:
     """The feed's missing values per day and attribute, flagging those that cleaning would drop as too sparse."""
-    updates = stream_table(spark, data_dir, "subscriber_updates", pace.files_per_batch).where(F.col("snapshot_at").isNotNull())
-    gaps = F.expr(f"array({', '.join(f'{value} IS NULL' for value in present_sql(updates, ATTRIBUTES))})")
-    rates = (
-        updates.select("update_id", utc_day("snapshot_at").alias("snapshot_day"), gaps.alias("gaps"))
-        .dropDuplicates(["update_id"])
-        .select("snapshot_day", F.posexplode("gaps").alias("column_no", "is_gap"))
-        .groupBy("snapshot_day", "column_no")
-        .agg(F.count("*").alias("n_rows"), F.count_if("is_gap").alias("n_null"))
-        .select("snapshot_day", column_name(ATTRIBUTES), "n_rows", "n_null", percent("n_null", "n_rows").alias("null_pct"))
-        .withColumn("too_sparse", F.col("null_pct") > CleaningLimits.null_pct)
+    folder, per_day = job_folder(spark, "stream_daily_null_rates", work_dir), summed_by("snapshot_day", "column_name")
+    counts = MergedTable(spark, f"{folder}/daily_null_counts", per_day)
+    updates = stream_table(spark, data_dir, "subscriber_updates", pace.files_per_batch).dropna(subset="snapshot_at")
+    snapshots = first_arrivals(
+        updates.select("update_id", utc_day("snapshot_at").alias("snapshot_day"), *_gap_words(updates))
     )
-    folder = job_folder(spark, "stream_daily_null_rates", work_dir)
-    return upsert_aggregate(rates, ["snapshot_day", "column_name"], folder, "daily_null_rates", pace)
+
+    def write(batch: DataFrame, number: int) -> None:
+        upsert_stateful_batch(counts, per_day(_gap_counts(batch)), number)
+
+    run_batches(snapshots, write, folder, pace)
+    rates = current_rows(counts, _gap_counts(snapshots)).withColumn("null_pct", percent("n_null", "n_rows"))
+    return rates.withColumn("too_sparse", F.col("null_pct") > null_pct)
 
 
-def stream_daily_model_quality(spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_daily_model_quality(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Each run's out-of-sample accuracy, precision, recall and F1 per day, as scored customers arrive."""
+    keys, folder = ["run_id", "scored_day"], job_folder(spark, "stream_daily_model_quality", work_dir)
     scores = metrics.usable_scores(stream_table(spark, data_dir, "model_scores", pace.files_per_batch))
     daily = scores.where(F.col("data_split").isin(*OUT_OF_SAMPLE)).withColumn("scored_day", utc_day("scored_at"))
-    keys, folder = ["run_id", "scored_day"], job_folder(spark, "stream_daily_model_quality", work_dir)
-    return upsert_aggregate(metrics.with_threshold_metrics(metrics.confusion_counts(daily, keys)), keys, folder, "daily_quality", pace)
+    quality = metrics.with_threshold_metrics(metrics.confusion_counts(daily, keys))
+    return upsert_aggregate(quality, keys, folder, "daily_quality", pace)
 
 
-def stream_latest_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_latest_metrics(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """The latest value of every run's metrics while the log grows; a late entry never replaces a higher step."""
     keys, folder = ["run_id", "metric_name"], job_folder(spark, "stream_latest_metrics", work_dir)
     entries = stream_table(spark, data_dir, "run_metrics", pace.files_per_batch).select(*keys, *METRIC_ORDER)

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from holdfast.operators.latest import latest_per_key
 from holdfast.sources.outputs import MergedTable, Table
@@ -25,19 +24,27 @@ class Pace:
     files_per_batch: int | None = None
 
 
-def run(writer: DataStreamWriter, folder: str, pace: Pace) -> None:
-    """Run a stream whose progress is saved in ``folder``."""
+def batch_tag(number: int) -> str:
+    return f"batch-{number}"
+
+
+def run_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], folder: str, pace: Pace) -> None:
+    """Hand the new or changed rows of every micro-batch, and its number, to ``write``; progress goes to ``folder``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
+    query = writer.option("checkpointLocation", f"{folder}/progress").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def run_batches(stream: DataFrame, write: Callable[[DataFrame, str], None], folder: str, pace: Pace) -> None:
-    """Hand every micro-batch of a stateless stream, and its tag, to ``write``."""
-    run(stream.writeStream.foreachBatch(lambda batch, number: write(batch, f"batch-{number}")), folder, pace)
+def upsert_stateful_batch(table: MergedTable, changes: DataFrame, number: int) -> None:
+    if table.has(batch_tag(number)):
+        # Spark commits a batch's state only when the batch has been read to its end.
+        changes.write.format("noop").mode("append").save()
+    else:
+        table.upsert(changes, batch_tag(number))
 
 
 def current_rows(table: Table, like: DataFrame) -> DataFrame:
@@ -45,16 +52,20 @@ def current_rows(table: Table, like: DataFrame) -> DataFrame:
     return table.read().select(*like.columns) if table.exists() else table.spark.createDataFrame([], like.schema)
 
 
+def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """The merge for a table of counts, to which every batch adds its own."""
+    return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.drop(*keys).columns))
+
+
 def upsert_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str, name: str, pace: Pace) -> DataFrame:
     """Keep the table ``name`` equal to a streaming aggregate by upserting the rows that each batch changes."""
-    table = MergedTable(aggregate.sparkSession, f"{folder}/{name}", lambda rows: latest_per_key(rows, keys, ["batch_no"]))
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, keys, ["batch_no"])
 
     def upsert(changes: DataFrame, number: int) -> None:
-        if table.has(tag := f"batch-{number}"):
-            # Spark commits a batch's state only when the batch has been read to its end.
-            changes.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changes.withColumn("batch_no", F.lit(number).cast("bigint")), tag)
+        upsert_stateful_batch(table, changes.withColumn("batch_no", F.lit(number).cast("bigint")), number)
 
-    run(aggregate.writeStream.outputMode("update").foreachBatch(upsert), folder, pace)
+    table = MergedTable(aggregate.sparkSession, f"{folder}/{name}", newest)
+    run_batches(aggregate, upsert, folder, pace)
     return current_rows(table, aggregate)
