@@ -33,6 +33,7 @@ from holdfast.operators.models import (
     replace_features,
     with_vector,
 )
+from holdfast.operators.newton import converge
 from holdfast.operators.splitting import SEED
 from holdfast.schema import KEY, TARGET
 from holdfast.session import cached, checkpointed, concurrently, shared_folder
@@ -121,7 +122,10 @@ class Classifier:
 
 @dataclass(frozen=True)
 class Logistic(Classifier):
-    """Minimises half the squared norm of the weights plus ``C`` times the summed log loss; the intercept is free."""
+    """Minimises half the squared norm of the weights plus ``C`` times the summed log loss; the intercept is free.
+
+    ``exact`` is for weights that are reported or reused: the fit then goes on to the optimum itself.
+    """
 
     family: ClassVar = "Logistic Regression"
     size_parameter: ClassVar = "max_iter"
@@ -129,7 +133,7 @@ class Logistic(Classifier):
 
     C: float = 1.0
     max_iter: int = 1024
-    tolerance: float = 1e-6
+    exact: bool = False
 
     def _fit(self, training: TrainingSet) -> LinearModel:
         # MLlib averages the loss, so dividing the objective by C * n gives its penalty.
@@ -137,12 +141,12 @@ class Logistic(Classifier):
             regParam=1 / (self.C * training.n_rows),
             standardization=False,
             maxIter=self.max_iter,
-            tol=self.tolerance,
             family="binomial",
             **_MLLIB_COLUMNS,
         ).fit(training.frame)
         weights, iterations = model.coefficients.toArray().tolist(), model.summary.totalIterations
-        return LinearModel(weights, model.intercept, iterations, iterations < self.max_iter)
+        fitted = LinearModel(weights, model.intercept, iterations, iterations < self.max_iter)
+        return converge(training.frame, fitted, self.C, self.max_iter) if self.exact else fitted
 
     def _score_sizes(self, training: TrainingSet, frame: DataFrame, sizes: Sequence[int]) -> DataFrame:
         longest = self.resized(max(sizes))._fit(training)

@@ -33,17 +33,9 @@ def as_versions(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
 
 def merge_customers(versions: DataFrame) -> DataFrame:
     """Per customer, the attributes of the newest version and the newest known label."""
-    snapshot = F.struct(*map(name_sql, versions.drop(KEY, TARGET, "label_version").columns))
-    return (
-        versions.groupBy(KEY)
-        .agg(
-            F.max_by(TARGET, "label_version").alias(TARGET),
-            F.max("label_version").alias("label_version"),
-            F.max_by(snapshot, F.struct(*VERSION)).alias("newest"),
-        )
-        .select(KEY, TARGET, "label_version", "newest.*")
-        .select(*map(name_sql, versions.columns))
-    )
+    snapshots = latest_per_key(versions.drop(TARGET, "label_version"), [KEY], VERSION)
+    labels = latest_per_key(versions.select(KEY, TARGET, "label_version").dropna(), [KEY], ["label_version"])
+    return snapshots.join(labels, KEY, "left").select(*map(name_sql, versions.columns))
 
 
 def merge_metric_entries(log: DataFrame, entries: DataFrame) -> DataFrame:

@@ -58,12 +58,15 @@ class ConstantModel:
 class LinearModel:
     weights: Sequence[float]
     intercept: float
-    iterations: int
-    converged: bool
+    iterations: int = 0
+    converged: bool = False
+
+    def margin(self) -> Column:
+        terms = (f"{double_sql(weight)} * features[{i}]" for i, weight in enumerate(self.weights))
+        return F.expr(" + ".join([double_sql(self.intercept), *terms]))
 
     def probability(self) -> Column:
-        terms = "".join(f" + {double_sql(weight)} * features[{i}]" for i, weight in enumerate(self.weights))
-        return F.expr(f"1 / (1 + exp(-({double_sql(self.intercept)}{terms})))")
+        return 1 / (1 + F.exp(-self.margin()))
 
     def score(self, frame: DataFrame, key: str = KEY) -> DataFrame:
         return replace_features(frame, self.probability().alias("probability"))

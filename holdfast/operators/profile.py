@@ -6,6 +6,7 @@ Throughout, NaN and infinities count as null, text compares exactly and the empt
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from holdfast.functions.statistics import Quartiles
 from holdfast.operators.association import target_correlation
 from holdfast.operators.joins import lookup_join, null_safe_join
 from holdfast.operators.quantiles import exact_quartiles, grouped_quartiles, sketched_quantiles
-from holdfast.operators.reshape import cells, column_name, for_every_column, numeric_cells, text_cells
+from holdfast.operators.reshape import cells, column_name, for_every_column, numeric_cells, text_cells, text_columns
 from holdfast.schema import KEY, TARGET
 
 WHISKER_RATE = 1.5
@@ -131,16 +132,20 @@ def text_summary(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def constancy(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Which columns hold one value only. A null differs from everything, so it rules out being constant."""
-    facts = [
-        f"struct({text_sql(name)} AS column_name, count({value}) < count(*) AS has_null, "
-        f"coalesce(min({value}) = max({value}), false) AS single_valued)"
-        for name, value in zip(columns, present_sql(frame, columns))
-    ]
-    return (
-        frame.selectExpr(f"array({', '.join(facts)}) AS facts")
-        .select(F.inline("facts"))
-        .withColumn("is_constant", F.col("single_valued") & ~F.col("has_null"))
-    )
+
+    def facts_of(names: Sequence[str]) -> DataFrame:
+        facts = (
+            f"struct({text_sql(name)} AS column_name, count({value}) < count(*) AS has_null, "
+            f"coalesce(min({value}) = max({value}), false) AS single_valued)"
+            for name, value in zip(names, present_sql(frame, names))
+        )
+        return frame.selectExpr(f"array({', '.join(facts)}) AS facts").select(F.inline("facts"))
+
+    # A string in its buffer would move the whole aggregate to Spark's slow path, so text has a scan of its own.
+    text = set(text_columns(frame))
+    groups = ([name for name in columns if (name in text) == is_text] for is_text in (False, True))
+    facts = reduce(DataFrame.union, (facts_of(names) for names in groups if names))
+    return facts.withColumn("is_constant", F.col("single_valued") & ~F.col("has_null"))
 
 
 def sketched_distinct_counts(frame: DataFrame, columns: Sequence[str], log2_entries: int = 14) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 # Tasks receive the functions below by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BLOCK_ROWS = 256
+_BLOCK_ROWS = 96
 # Far more than the relative rounding error of a distance, so that rounding never prunes a true neighbour.
 _SLACK = 1e-12
 

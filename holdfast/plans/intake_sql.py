@@ -1,6 +1,6 @@
 """The results of ``intake`` in DuckDB SQL."""
 
-from holdfast.plans.shared_sql import MOMENTS, names_of
+from holdfast.plans.shared_sql import MOMENTS, finite, names_of
 from holdfast.schema import ATTRIBUTES, KEY, NUMERIC, TARGET
 
 _FIELD = '"(?:[^"]|"")*"|[^;"]*'
@@ -69,7 +69,8 @@ FROM cells GROUP BY cells.column_no, column_name"""
 EXPLORE_EXPORT = f"""
 WITH {_CELLS},
 typed AS (
-    SELECT column_name, column_name IN {NUMERIC} AS is_numeric, if(is_numeric, {_number("cell")}, NULL) AS x,
+    SELECT column_name, column_name IN {NUMERIC} AS is_numeric, {_number("cell")} AS number,
+        if(is_numeric, {finite("number")}, NULL) AS x,
         if(is_numeric, x IS NULL, cell IN ('', 'NA')) AS gap
     FROM cells WHERE column_no >= 2)
 SELECT column_name, count(*) AS n_rows, count(*) FILTER (gap) AS n_null, 100 * n_null / n_rows AS null_pct, {MOMENTS}

@@ -44,7 +44,7 @@ def knn_classify_updates(
 
 
 def approx_nearest_customers(
-    spark: SparkSession, data_dir: str, features: tuple[str, ...] = CORE_FEATURES, k: int = 5, reach: float = 0.6
+    spark: SparkSession, data_dir: str, features: tuple[str, ...] = CORE_FEATURES, k: int = 5, reach: float = 0.7
 ) -> DataFrame:
     """Nearly the ``k`` nearest customers of each snapshot, skipping the cells that are unlikely to hold one."""
     return (

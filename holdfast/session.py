@@ -27,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Projections of wide rows can exceed the largest method that the JVM still compiles to machine code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Fitting issues many short queries of a few shapes; these settings let them share their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -53,7 +53,7 @@ class Versions:
         return any(commit.tag == tag for commit in self.commits())
 
     def folders(self, as_of: str = "") -> list[str]:
-        """The subfolders of the content now, or just after the write tagged ``as_of``: a replacement and later additions."""
+        """The last replacement and the additions after it: now, or just after the write tagged ``as_of``."""
         commits = self.commits()
         if as_of:
             commits = commits[: [commit.tag for commit in commits].index(as_of) + 1]
@@ -114,7 +114,8 @@ class Table(Versions):
         if self.file_format == "csv":
             # Only text can hold line breaks; without any, large files can be split among tasks.
             has_text = any(field.dataType.typeName() == "string" for field in schema)
-            reader = reader.options(mode="FAILFAST", multiLine=has_text)
+            # An empty field is null anyway. With the default marker, a quoted empty string would be too.
+            reader = reader.options(mode="FAILFAST", multiLine=has_text, nullValue="\0")
         return reader.load(folders)
 
     def notes(self) -> Any:

@@ -7,12 +7,11 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import percent, text_sql, utc_day
+from holdfast.functions.columns import percent, utc_day
 from holdfast.operators import metrics
 from holdfast.operators.cleaning import CleaningLimits
-from holdfast.operators.latest import latest_per_key
 from holdfast.operators.profile import present_sql
-from holdfast.operators.reshape import rows_of
+from holdfast.operators.reshape import column_name
 from holdfast.operators.tracking import METRIC_ORDER
 from holdfast.plans.evaluation import OUT_OF_SAMPLE
 from holdfast.schema import ATTRIBUTES
@@ -42,11 +41,14 @@ def _gap_words(updates: DataFrame) -> list[Column]:
 
 
 def _gap_counts(snapshots: DataFrame) -> DataFrame:
-    """One row per snapshot and attribute, to be summed."""
-    entries = [
-        (text_sql(name), "1", f"getbit(gaps_{i // _WORD_BITS}, {i % _WORD_BITS})") for i, name in enumerate(ATTRIBUTES)
-    ]
-    return rows_of(snapshots, ["snapshot_day"], entries, "column_name string, n_rows bigint, n_null bigint")
+    """``n_rows`` and ``n_null`` per day and attribute."""
+    sums = (f"sum(getbit(gaps_{i // _WORD_BITS}, {i % _WORD_BITS}))" for i in range(len(ATTRIBUTES)))
+    return (
+        snapshots.groupBy("snapshot_day")
+        .agg(F.count("*").alias("n_rows"), F.expr(f"array({', '.join(sums)})").alias("gaps"))
+        .select("snapshot_day", "n_rows", F.posexplode("gaps").alias("column_no", "n_null"))
+        .select("snapshot_day", column_name(ATTRIBUTES), "n_rows", "n_null")
+    )
 
 
 def stream_daily_null_rates(
@@ -57,15 +59,15 @@ def stream_daily_null_rates(
     null_pct: float = CleaningLimits.null_pct,
 ) -> DataFrame:
     """The feed's missing values per day and attribute, flagging those that cleaning would drop as too sparse."""
-    folder, per_day = job_folder(spark, "stream_daily_null_rates", work_dir), summed_by("snapshot_day", "column_name")
-    counts = MergedTable(spark, f"{folder}/daily_null_counts", per_day)
+    folder = job_folder(spark, "stream_daily_null_rates", work_dir)
+    counts = MergedTable(spark, f"{folder}/daily_null_counts", summed_by("snapshot_day", "column_name"))
     updates = stream_table(spark, data_dir, "subscriber_updates", pace.files_per_batch).dropna(subset="snapshot_at")
     snapshots = first_arrivals(
         updates.select("update_id", utc_day("snapshot_at").alias("snapshot_day"), *_gap_words(updates))
     )
 
     def write(batch: DataFrame, number: int) -> None:
-        upsert_stateful_batch(counts, per_day(_gap_counts(batch)), number)
+        upsert_stateful_batch(counts, _gap_counts(batch), number)
 
     run_batches(snapshots, write, folder, pace)
     rates = current_rows(counts, _gap_counts(snapshots)).withColumn("null_pct", percent("n_null", "n_rows"))
@@ -88,5 +90,6 @@ def stream_latest_metrics(
 ) -> DataFrame:
     """The latest value of every run's metrics while the log grows; a late entry never replaces a higher step."""
     keys, folder = ["run_id", "metric_name"], job_folder(spark, "stream_latest_metrics", work_dir)
-    entries = stream_table(spark, data_dir, "run_metrics", pace.files_per_batch).select(*keys, *METRIC_ORDER)
-    return upsert_aggregate(latest_per_key(entries, keys, METRIC_ORDER), keys, folder, "latest_metrics", pace)
+    entries = stream_table(spark, data_dir, "run_metrics", pace.files_per_batch)
+    latest = entries.groupBy(*keys).agg(F.max(F.struct(*METRIC_ORDER)).alias("entry")).select(*keys, "entry.*")
+    return upsert_aggregate(latest, keys, folder, "latest_metrics", pace)

@@ -1,6 +1,6 @@
 """Dropping rows that a feed delivers again, after any delay.
 
-``dropDuplicates`` on a stream shuffles every copy of a row to one task. Both ways here aggregate first,
+``dropDuplicates`` on a stream shuffles every copy of a row to one task. Both ways here reduce first,
 so a row that a faulty sender repeats without end costs one row per task.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.operators.latest import latest_per_key
 from holdfast.sources.outputs import Table
 
 
@@ -29,7 +30,7 @@ def unstored_rows(batch: DataFrame, table: Table, serial: str) -> DataFrame:
 
     Serial numbers rise with time, so the range filter lets Parquet skip all but the recent files.
     """
-    fresh = batch.dropDuplicates([serial])
+    fresh = latest_per_key(batch, [serial], [serial])
     if not table.exists():
         return fresh
     lowest, highest = batch.agg(F.min(serial), F.max(serial)).first()

@@ -7,8 +7,10 @@ from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,6 +27,18 @@ def write_table(folder: Path, name: str, rows: Iterable[Mapping] | pa.Table) ->
     return str(folder)
 
 
+def read_pandas(data_dir: str, name: str) -> pd.DataFrame:
+    return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pandas()
+
+
+def to_pandas(frame: DataFrame, *order: str) -> pd.DataFrame:
+    return frame.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+
+
+def frame_of(spark: SparkSession, **columns: Iterable) -> DataFrame:
+    return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
@@ -53,7 +67,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order; fractions may differ by rounding."""
-    assert from_arrow_schema(actual.schema).simpleString() == from_arrow_schema(expected.schema).simpleString()
+    found, wanted = (from_arrow_schema(table.schema).simpleString() for table in (actual, expected))
+    assert found == wanted, f"{found} instead of {wanted}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     pairs = zip(_sorted_rows(actual), _sorted_rows(expected))
     wrong = [(found, wanted) for found, wanted in pairs if found != wanted and not _close(found, wanted)]
