@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import capitalised
-from holdfast.operators.profile import WHISKER_RATE, kind_of, sketched_distinct_counts
+from holdfast.operators.profile import WHISKER_RATE
 from holdfast.operators.quantiles import exact_quartiles
 from holdfast.operators.reshape import (
     column_name,
+    kind_of,
     local_frame,
     numeric_cells,
     numeric_columns,
     text_cells,
     text_columns,
 )
+from holdfast.operators.sketches import sketched_distinct_counts
 from holdfast.schema import TARGET
 
 # A numeric column with at most FEW_LEVELS values is drawn as bars. A histogram of at most SOME_LEVELS

@@ -7,8 +7,7 @@ over it needs one fit at the largest ``size`` and reads the smaller ones off tha
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import ClassVar, TypeVar
@@ -36,7 +35,7 @@ from holdfast.operators.models import (
 from holdfast.operators.newton import converge
 from holdfast.operators.splitting import SEED
 from holdfast.schema import KEY, TARGET
-from holdfast.session import cached, checkpointed, concurrently, shared_folder
+from holdfast.session import checkpointed, concurrently, shared_folder
 
 Result = TypeVar("Result")
 
@@ -49,12 +48,13 @@ DEEPEST_TREE = 30
 # Trees are held in memory, so one without a useful depth limit must not grow with the table.
 MAX_LEAVES = 65_536
 
+_LEVELS_PER_CHECKPOINT = 12
 _MLLIB_COLUMNS = {"featuresCol": VECTOR, "labelCol": TARGET}
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached rows of key, target and features, in a layout that depends on the keys alone."""
+    """Rows of key, target and features, in a layout that depends on the keys alone."""
 
     frame: DataFrame
     n_stayed: int
@@ -74,15 +74,15 @@ class TrainingSet:
         return ConstantModel(self.n_churned / self.n_rows if self.n_rows else 0.5)
 
 
-@contextmanager
-def training_set(rows: DataFrame, width: int) -> Iterator[TrainingSet]:
-    """MLlib draws its samples per partition, so the layout is fixed to make fits repeat exactly."""
+def training_set(rows: DataFrame, width: int) -> TrainingSet:
+    """MLlib draws its samples per partition, so the layout is fixed to make fits repeat exactly.
+
+    It is also stored: a fit is up to thousands of small jobs, each of which would carry the whole lineage.
+    """
     stayed, churned = class_sizes(rows)
     tasks = max(1, math.ceil((stayed + churned) / ROWS_PER_TASK))
-    laid_out = with_vector(rows.select(KEY, TARGET, "features").repartition(tasks, KEY).sortWithinPartitions(KEY))
-    with cached(laid_out) as frame:
-        frame.count()
-        yield TrainingSet(frame, stayed, churned, width, tasks)
+    laid_out = rows.select(KEY, TARGET, "features").repartition(tasks, KEY).sortWithinPartitions(KEY)
+    return TrainingSet(checkpointed(with_vector(laid_out)), stayed, churned, width, tasks)
 
 
 class Classifier:
@@ -205,7 +205,7 @@ class Forest(Classifier):
                 # Partitions add their number to the seed, so the seeds of groups lie far apart.
                 seed=self.seed + (span[0] << 32),
                 cacheNodeIds=True,
-                checkpointInterval=-1,
+                checkpointInterval=_LEVELS_PER_CHECKPOINT,
                 **_MLLIB_COLUMNS,
             )
             return use(estimator.fit(training.frame))
@@ -262,7 +262,7 @@ class Neighbours(Classifier):
     n_neighbors: int = 5
 
     def _fit(self, training: TrainingSet) -> NeighbourModel:
-        return NeighbourModel(checkpointed(as_points(training.frame)), self.n_neighbors)
+        return NeighbourModel(as_points(training.frame), self.n_neighbors)
 
     def _score_sizes(self, training: TrainingSet, frame: DataFrame, sizes: Sequence[int]) -> DataFrame:
         return NeighbourModel(as_points(training.frame), max(sizes)).score_sizes(frame, sizes)

@@ -7,7 +7,8 @@
 3. Collinearity: a numeric column that correlates strongly with any earlier one is dropped.
 
 Fitting reads the table about four times, shuffles only aggregates and yields one rule per column.
-Applying the rules is a plain projection, so it works on streams too. The target is never altered.
+Applying the rules is a plain projection, so it works on streams too. The target is left alone unless
+the caller names it among the columns; a class under a quarter of the rows would be erased as outliers.
 """
 
 from __future__ import annotations

@@ -10,33 +10,27 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType
 
-from holdfast.functions.columns import double_at, finite_sql, name_sql, percent, text_sql
+from holdfast.functions.columns import double_at, percent, text_sql
 from holdfast.functions.statistics import Quartiles
 from holdfast.operators.association import target_correlation
 from holdfast.operators.joins import lookup_join, null_safe_join
-from holdfast.operators.quantiles import exact_quartiles, grouped_quartiles, sketched_quantiles
-from holdfast.operators.reshape import cells, column_name, for_every_column, numeric_cells, text_cells, text_columns
+from holdfast.operators.quantiles import exact_quartiles, grouped_quartiles
+from holdfast.operators.reshape import (
+    column_name,
+    for_every_column,
+    kind_of,
+    numeric_cells,
+    present_sql,
+    text_cells,
+    text_columns,
+)
 from holdfast.schema import KEY, TARGET
 
 WHISKER_RATE = 1.5
 FENCE_RATE = 3.0
 
 
-def kind_of(data_type: DataType) -> str:
-    for family, kind in ((IntegralType, "integer"), (FractionalType, "double"), (StringType, "text")):
-        if isinstance(data_type, family):
-            return kind
-    return data_type.simpleString()
-
-
-def present_sql(frame: DataFrame, columns: Sequence[str]) -> list[str]:
-    """Each column in its own type, except that fractions are null unless finite and have one zero only."""
-    kinds = {field.name: kind_of(field.dataType) for field in frame.schema}
-    return [f"({finite_sql(name)} + 0D)" if kinds[name] == "double" else name_sql(name) for name in columns]
-
-
 def quartile_columns(quartiles: Mapping[str, Quartiles], columns: Sequence[str]) -> dict[str, Column]:
     """``q1``, ``median`` and ``q3`` as lookups by ``column_no``, null for a column without values."""
     return {
@@ -148,17 +142,6 @@ def constancy(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return facts.withColumn("is_constant", F.col("single_valued") & ~F.col("has_null"))
 
 
-def sketched_distinct_counts(frame: DataFrame, columns: Sequence[str], log2_entries: int = 14) -> DataFrame:
-    """``n_distinct`` from a theta sketch per column, in one scan and constant memory.
-
-    The count is exact up to ``2 ** log2_entries``; beyond, its standard error is one over the root of that.
-    """
-    digests = [f"IF({value} IS NULL, NULL, xxhash64({value}))" for value in present_sql(frame, columns)]
-    estimate = F.theta_sketch_estimate(F.theta_sketch_agg("value", log2_entries)).alias("n_distinct")
-    counts = cells(frame, digests, "BIGINT").where("value IS NOT NULL").groupBy("column_no").agg(estimate)
-    return for_every_column(counts, columns, ["n_distinct"]).drop("column_no")
-
-
 def class_shares(frame: DataFrame, target: str = TARGET) -> DataFrame:
     """Rows and share of each class; the window runs over one row per class."""
     counts = frame.groupBy(target).agg(F.count("*").alias("n_customers"))
@@ -250,16 +233,6 @@ def farthest_outliers(frame: DataFrame, columns: Sequence[str], top: int = 20, k
     )
 
 
-def quantile_estimates(
-    frame: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float = 0.001
-) -> DataFrame:
-    """One row per column and probability, from a single scan."""
-    sketches = for_every_column(sketched_quantiles(frame, columns, probabilities, rank_error), columns, ["n_values"])
-    return sketches.select("*", F.posexplode(F.lit(list(probabilities))).alias("position", "p")).select(
-        "column_name", "p", "n_values", F.get("estimates", F.col("position")).alias("estimate")
-    )
-
-
 def group_profiles(
     frame: DataFrame, group: str, columns: Sequence[str], rate: float = FENCE_RATE, target: str = TARGET
 ) -> DataFrame:

@@ -130,16 +130,3 @@ def grouped_quartiles(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     ranked = order_statistics(cells, keys, quartile_ranks, few_groups=False)
     named = zip(("q1", "median", "q3"), QUARTILES)
     return ranked.groupBy(*keys, "total").agg(*(quantile(p).alias(name) for name, p in named)).drop("total")
-
-
-def sketched_quantiles(
-    frame: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float
-) -> DataFrame:
-    """One scan: ``n_values``, ``n_rows`` and the ``estimates`` array, each within ``rank_error``, per ``column_no``."""
-    # The sketch is asked for half the allowed error, which leaves room for what merging partial sketches adds.
-    estimates = F.percentile_approx("value", list(probabilities), int(2 / rank_error))
-    return (
-        numeric_cells(frame, columns)
-        .groupBy("column_no")
-        .agg(F.count("value").alias("n_values"), F.count("*").alias("n_rows"), estimates.alias("estimates"))
-    )

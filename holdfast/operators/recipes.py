@@ -67,8 +67,8 @@ class Recipe:
         return fit_feature_chains(frame, self.numeric, self.k_best, subsets, self.text)
 
     def fit_on_chain(self, rows: DataFrame, chain: FeatureChain) -> ChurnModel:
-        with training_set(chain.transform(rows, [KEY, TARGET]), len(chain.features)) as training:
-            return ChurnModel(chain, self.classifier.fit(training))
+        training = training_set(chain.transform(rows, [KEY, TARGET]), len(chain.features))
+        return ChurnModel(chain, self.classifier.fit(training))
 
     def fit(self, rows: DataFrame) -> ChurnModel:
         return self.fit_on_chain(rows, self.fit_chains(rows)[0])
@@ -82,16 +82,16 @@ def training_sides(folds: int) -> list[Column]:
 def _fold_scores(frame: DataFrame, classifier: Classifier, chain: FeatureChain, fold: int) -> DataFrame:
     rows = chain.transform(frame.where(F.col("fold_no").isNotNull()), [KEY, TARGET, "fold_no"])
     held_out = F.col("fold_no") == fold
-    with training_set(rows.where(~held_out), len(chain.features)) as training:
-        return checkpointed(
-            classifier.score_sizes(training, rows, [classifier.size]).select(
-                KEY,
-                TARGET,
-                F.when(held_out, "holdout").otherwise("train").alias("data_split"),
-                F.lit(fold).alias("fold_no"),
-                F.col("probabilities")[0].alias("score"),
-            )
+    training = training_set(rows.where(~held_out), len(chain.features))
+    return checkpointed(
+        classifier.score_sizes(training, rows, [classifier.size]).select(
+            KEY,
+            TARGET,
+            F.when(held_out, "holdout").otherwise("train").alias("data_split"),
+            F.lit(fold).alias("fold_no"),
+            F.col("probabilities")[0].alias("score"),
         )
+    )
 
 
 def cross_validate(

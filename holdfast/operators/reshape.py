@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import NumericType, StringType, StructType
+from pyspark.sql.types import DataType, FractionalType, IntegralType, NumericType, StringType, StructType
 
-from holdfast.functions.columns import finite, name_sql, text_at
+from holdfast.functions.columns import finite, finite_sql, name_sql, text_at
 
 
 def numeric_columns(frame: DataFrame) -> list[str]:
@@ -25,6 +25,19 @@ def text_columns(frame: DataFrame) -> list[str]:
     return [f.name for f in frame.schema if isinstance(f.dataType, StringType)]
 
 
+def kind_of(data_type: DataType) -> str:
+    for family, kind in ((IntegralType, "integer"), (FractionalType, "double"), (StringType, "text")):
+        if isinstance(data_type, family):
+            return kind
+    return data_type.simpleString()
+
+
+def present_sql(frame: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Each column in its own type, except that fractions are null unless finite and have one zero only."""
+    kinds = {field.name: kind_of(field.dataType) for field in frame.schema}
+    return [f"({finite_sql(name)} + 0D)" if kinds[name] == "double" else name_sql(name) for name in columns]
+
+
 def cells(frame: DataFrame, expressions: Iterable[str], data_type: str, keep: Sequence[str | Column] = ()) -> DataFrame:
     """One row per input row and SQL expression: ``keep``, the expression's ``column_no`` and its ``value``."""
     values = ", ".join(f"CAST({expression} AS {data_type})" for expression in expressions)

@@ -13,8 +13,9 @@ from holdfast.functions.statistics import Quartiles
 from holdfast.operators import cleaning
 from holdfast.operators.cleaning import STRICT_LIMITS, CleaningLimits, CleaningModel
 from holdfast.operators.profile import FENCE_RATE, fence_statistics
-from holdfast.operators.quantiles import QUARTILES, sketched_quantiles
+from holdfast.operators.quantiles import QUARTILES
 from holdfast.operators.reshape import local_frame, long_form, rows_of
+from holdfast.operators.sketches import sketched_quantiles
 from holdfast.plans.intake import store_customers
 from holdfast.schema import KEY, NUMERIC, TARGET, numeric_attributes, text_attributes
 from holdfast.session import job_folder

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import utc_day
-from holdfast.operators import charts, profile
+from holdfast.operators import charts, profile, sketches
 from holdfast.operators.encoding import foreign_values
 from holdfast.operators.latest import distinct_updates
 from holdfast.schema import all_attributes, categorical_attributes, numeric_attributes, text_attributes
@@ -83,7 +83,7 @@ def approx_quantiles(
 ) -> DataFrame:
     """Quantiles of every numeric attribute within a small rank error, from a single scan."""
     subscribers = read_table(spark, data_dir, "subscribers")
-    return profile.quantile_estimates(subscribers, numeric_attributes(subscribers), probabilities, rank_error)
+    return sketches.quantile_estimates(subscribers, numeric_attributes(subscribers), probabilities, rank_error)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     subscribers = read_table(spark, data_dir, "subscribers")
     n = F.col("n_distinct")
     size_class = F.when(n <= charts.FEW_LEVELS, "few").when(n <= charts.SOME_LEVELS, "some").otherwise("many")
-    return profile.sketched_distinct_counts(subscribers, subscribers.columns).withColumn("size_class", size_class)
+    return sketches.sketched_distinct_counts(subscribers, subscribers.columns).withColumn("size_class", size_class)
 
 
 def update_fit_check(spark: SparkSession, data_dir: str, rate: float = profile.FENCE_RATE) -> DataFrame:

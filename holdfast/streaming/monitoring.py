@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import percent, utc_day
 from holdfast.operators import metrics
 from holdfast.operators.cleaning import CleaningLimits
-from holdfast.operators.profile import present_sql
-from holdfast.operators.reshape import column_name
+from holdfast.operators.reshape import column_name, present_sql
 from holdfast.operators.tracking import METRIC_ORDER
 from holdfast.plans.evaluation import OUT_OF_SAMPLE
 from holdfast.schema import ATTRIBUTES

@@ -51,6 +51,11 @@ def test_fences_come_from_the_filled_columns(spark):
         assert (rule.median, rule.fence_high) == pytest.approx((median, q3 + 3 * (q3 - q1)))
 
 
+def test_the_label_is_cleaned_too_only_if_it_is_named_among_the_columns(spark):
+    frame = frame_of(spark, x=range(20), churn=[0] * 17 + [1] * 3)
+    assert [rule.outcome for rule in fit_cleaning(frame, ["x", "churn"]).rules] == ["kept", "constant"]
+
+
 def test_any_column_name_and_text_value_is_safe(spark):
     columns = {"a.b `c`": [1.0, 5.0, 2.0, 6.0] * 9 + [None] * 4, "it's": ["\\'", "${x}"] * 18 + [None] * 4}
     frame = frame_of(spark, churn=[0, 1] * 20, **columns)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.statistics import Quartiles
 from holdfast.operators import quantiles
+from holdfast.operators.sketches import quantile_estimates
 from holdfast.plans.cleaning import approx_replace_outliers
 from holdfast.plans.profiling import approx_distinct_counts, approx_quantiles
 from holdfast.schema import NUMERIC
@@ -77,6 +78,13 @@ def test_sketched_quantiles_stay_within_their_rank_error(request, spark, data):
             assert_rank_error(values, row.p, row.estimate)
 
 
+def test_sketches_keep_their_rank_error_when_they_compress_and_merge(spark):
+    values = np.arange(600_000.0) ** 2
+    frame = spark.range(0, len(values), 1, 12).selectExpr("id * id AS x")
+    for row in quantile_estimates(frame, ["x"], [0.01, 0.5, 0.99]).collect():
+        assert_rank_error(values, row.p, row.estimate)
+
+
 def test_outliers_are_replaced_by_the_reported_sketched_quartiles(spark, awkward_data, tmp_path):
     customers = read_pandas(awkward_data, "subscribers").sort_values("customer_id")
     report = approx_replace_outliers(spark, awkward_data, str(tmp_path)).collect()

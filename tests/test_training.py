@@ -36,7 +36,8 @@ def toy_customers(spark):
 def test_logistic_weights_are_the_optimum(request, spark, data):
     customers = read_pandas(data_dir := request.getfixturevalue(data), "subscribers")
     expected = dict(zip([*CORE_FEATURES, "intercept"], logistic_weights(scaled(customers, customers), customers.churn)))
-    assert dict(training.logistic_coefficients(spark, data_dir).collect()) == pytest.approx(expected, rel=1e-8, abs=1e-12)
+    found = dict(training.logistic_coefficients(spark, data_dir).collect())
+    assert found == pytest.approx(expected, rel=1e-8, abs=1e-12)
 
 
 def test_each_logistic_fold_learns_from_the_other_folds_alone(spark, small_data, tmp_path):
@@ -114,9 +115,9 @@ def test_a_saved_model_scores_like_the_fitted_one(spark, tmp_path, classifier):
 )
 def test_a_size_read_off_a_larger_fit_equals_its_own_fit_on_any_layout(spark, classifier, sizes):
     rows = toy_customers(spark).selectExpr("customer_id", "churn", "array(a, b) AS features")
-    with training_set(rows, 2) as first, training_set(rows.repartition(3), 2) as second:
-        shared = to_pandas(classifier.score_sizes(first, rows, sizes), "customer_id")
-        own = to_pandas(classifier.resized(sizes[0]).fit(second).score(rows), "customer_id")
+    first, second = training_set(rows, 2), training_set(rows.repartition(3), 2)
+    shared = to_pandas(classifier.score_sizes(first, rows, sizes), "customer_id")
+    own = to_pandas(classifier.resized(sizes[0]).fit(second).score(rows), "customer_id")
     smaller, larger = np.stack(shared.probabilities).T
     np.testing.assert_allclose(smaller, own.probability, rtol=1e-12)
     assert not np.allclose(smaller, larger)
