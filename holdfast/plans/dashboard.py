@@ -9,7 +9,7 @@ from holdfast.functions.columns import name_sql
 from holdfast.operators import charts, profile
 from holdfast.plans.cleaning import clean_into, cleaned_csv
 from holdfast.schema import TARGET, all_attributes, numeric_attributes, text_attributes
-from holdfast.session import cached, concurrently, job_folder
+from holdfast.session import cached, concurrently, job_folder, side_by_side
 from holdfast.sources import files
 from holdfast.sources.inputs import read_dictionary, read_table
 from holdfast.sources.outputs import Table
@@ -60,10 +60,17 @@ def store_dashboard(cleaned: DataFrame, notes: DataFrame, folder: str) -> DataFr
 
 
 def cleaned_table_dashboard(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Label, description, chart kind and box plot numbers of churn and of every attribute that cleaning keeps."""
+    """Label, description, chart kind and box plot numbers of churn and of every attribute that cleaning keeps.
+
+    The dashboard is built from two files that stay beside it for download: the cleaned table and the dictionary.
+    """
     folder = job_folder(spark, "cleaned_table_dashboard", work_dir)
-    cleaned = clean_into(read_table(spark, data_dir, "subscribers"), cleaned_csv(spark, folder))
-    return store_dashboard(cleaned, _dictionary(spark, data_dir), folder)
+    cleaned, dictionary = side_by_side(
+        spark,
+        lambda: clean_into(read_table(spark, data_dir, "subscribers"), cleaned_csv(spark, folder)),
+        lambda: Table(spark, f"{folder}/dictionary", "csv", ";").replace(_dictionary(spark, data_dir)).read(),
+    )
+    return store_dashboard(cleaned, dictionary, folder)
 
 
 def column_profile(spark: SparkSession, data_dir: str, work_dir: str | None = None, column: str = TARGET) -> DataFrame:

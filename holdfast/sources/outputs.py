@@ -88,10 +88,10 @@ class Document(Versions):
 class Table(Versions):
     """A Parquet or CSV table. Any number of writers may append; replacing needs the table to itself."""
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", separator: str = ","):
         super().__init__(spark, path)
         self.file_format = file_format
-        self._options = _CSV_OPTIONS if file_format == "csv" else {}
+        self._options = {**_CSV_OPTIONS, "sep": separator} if file_format == "csv" else {}
 
     def replace(self, frame: DataFrame, tag: str = "", notes: Any = None) -> Table:
         """Commit new content. ``notes``, a JSON value such as the rules that made it, is committed with it."""
@@ -114,8 +114,8 @@ class Table(Versions):
         if self.file_format == "csv":
             # Only text can hold line breaks; without any, large files can be split among tasks.
             has_text = any(field.dataType.typeName() == "string" for field in schema)
-            # An empty field is null anyway. With the default marker, a quoted empty string would be too.
-            reader = reader.options(mode="FAILFAST", multiLine=has_text, nullValue="\0")
+            # An empty field is null under any marker; under the default one, a quoted empty string would be too.
+            reader = reader.options(mode="FAILFAST", multiLine=has_text, nullValue=uuid.uuid4().hex)
         return reader.load(folders)
 
     def notes(self) -> Any:

@@ -71,7 +71,8 @@ def test_the_dashboard_runs_on_a_customer_file_and_dictionary_of_any_layout(spar
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_a_table_keeps_every_value_and_outlives_a_failed_write(spark, tmp_path, file_format):
-    rows = frame_of(spark, id=[1, 2, 3, 4], x=[0.1 + 0.2, 1e-300, None, -5.0], text=[' a,"b"\n c ', "", None, "\\"])
+    texts = [' a,"b"\n c ', "", None, "\\", '""', '"', " ", "a\r\nb\r", "#", "\0", "\ufeff\U0001f600", "x" * 50_000]
+    rows = frame_of(spark, id=range(12), x=[0.1 + 0.2, 1e-300, None, -5.0] * 3, text=texts)
     table = Table(spark, str(tmp_path), file_format).replace(spark.range(3)).replace(rows)
     with pytest.raises(PySparkException):
         table.replace(spark.range(9).selectExpr("IF(id = 8, raise_error('disk full'), id) AS id"))
