@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import finite, ratio_or_zero
 from holdfast.operators.joins import lookup_join
+from holdfast.operators.latest import latest_per_key
 from holdfast.operators.running_totals import range_sliced, running_totals, sum_before
 from holdfast.schema import METRICS, TARGET
 from holdfast.session import checkpointed
@@ -127,17 +128,62 @@ def binned_roc_auc(scores: DataFrame, keys: Sequence[str], tolerance: float = 0.
     return certain.union(all_metrics(lookup_join(scores, doubtful, keys, "semi"), keys).select(*certain.columns))
 
 
+def _from_highest_score(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The score counts with their running totals, and the ``tp`` and ``fp`` that score at least as high."""
+    totals = running_totals(_score_counts(scores, keys), keys, [F.desc("score")], ["positives", "negatives"])
+    return totals.selectExpr("*", "positives_before + positives AS tp", "negatives_before + negatives AS fp")
+
+
 def roc_curve(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One point per group and distinct score: the counts and rates of the rows that score at least as high."""
-    totals = running_totals(_score_counts(scores, keys), keys, [F.desc("score")], ["positives", "negatives"])
-    tp, fp = F.col("positives_before") + F.col("positives"), F.col("negatives_before") + F.col("negatives")
-    return totals.select(
+    return _from_highest_score(scores, keys).selectExpr(
+        *keys,
+        "score AS threshold",
+        "tp",
+        "fp",
+        "try_divide(tp, positives_total) AS tpr",
+        "try_divide(fp, negatives_total) AS fpr",
+    )
+
+
+def best_thresholds(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group with positives, the point of its ROC curve with the highest F1; on a tie, the highest threshold."""
+    points = _from_highest_score(scores, keys).where("positives_total > 0")
+    best = points.selectExpr(
         *keys,
-        F.col("score").alias("threshold"),
-        tp.alias("tp"),
-        fp.alias("fp"),
-        F.try_divide(tp, F.col("positives_total")).alias("tpr"),
-        F.try_divide(fp, F.col("negatives_total")).alias("fpr"),
+        "2 * tp / (tp + fp + positives_total) AS f1",
+        "score AS threshold",
+        "tp + fp AS n_flagged",
+        "tp / (tp + fp) AS precision",
+        "tp / positives_total AS recall",
+    )
+    return latest_per_key(best, keys, ["f1", "threshold"])
+
+
+def cumulative_gains(scores: DataFrame, keys: Sequence[str], steps: int = 10) -> DataFrame:
+    """Per group and ``step``: the share of its positives among the top ``step / steps`` of its rows by score.
+
+    A cut that falls among equal scores takes their positives in proportion, so row order plays no part.
+    """
+    return (
+        _from_highest_score(scores, keys)
+        .selectExpr(
+            "*",
+            "positives_total + negatives_total AS n_rows",
+            "positives_before + negatives_before AS n_higher",
+            f"n_higher * {steps} DIV n_rows + 1 AS first_step",
+            f"(tp + fp) * {steps} DIV n_rows AS last_step",
+        )
+        .where("first_step <= last_step")
+        .withColumn("step", F.explode(F.sequence("first_step", "last_step")))
+        .withColumn("taken", F.expr(f"(step * n_rows / {steps} - n_higher) / (positives + negatives)"))
+        .selectExpr(
+            *keys,
+            "CAST(step AS INT) AS step",
+            "score AS lowest_score",
+            "try_divide(positives_before + taken * positives, positives_total) AS gain",
+            f"gain * {steps} / step AS lift",
+        )
     )
 
 

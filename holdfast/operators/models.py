@@ -113,6 +113,11 @@ class ForestModel:
         votes = concurrently(frame.sparkSession, lambda group: group_votes(group, frame), self.groups)
         return only_probability(mean_votes(dict(zip(ends, votes)), ends[-1:]))
 
+    def importances(self) -> list[float]:
+        """Each feature's share of a tree's gain in purity, averaged over the trees."""
+        weighted = sum(group.featureImportances.toArray() * group.getNumTrees for group in self.groups)
+        return (weighted / (weighted.sum() or 1.0)).tolist()
+
     def save(self, folder: str) -> dict:
         numbers = range(len(self.groups))
         concurrently(SparkSession.active(), lambda i: self.groups[i].save(f"{folder}/trees-{i}"), numbers)

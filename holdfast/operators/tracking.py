@@ -12,6 +12,7 @@ from holdfast.operators.joins import lookup_join
 from holdfast.schema import FINISHED, METRICS
 
 FOREST_PARAMS = ("criterion", "max_depth", "max_features", "n_estimators", "cv_folds")
+TEST_METRICS = tuple(f"test_{metric}" for metric in METRICS)
 
 # Of several entries for one metric, the greatest in this order is its value.
 METRIC_ORDER = ("step_no", "logged_at", "metric_value")
@@ -39,7 +40,19 @@ def compare_runs(runs: DataFrame, experiments: DataFrame, params: DataFrame, met
     return (
         named.select("run_id", "experiment_name", "run_status")
         .join(settings, "run_id", "left")
-        .join(latest_metrics(metrics, [f"test_{metric}" for metric in METRICS]), "run_id", "left")
+        .join(latest_metrics(metrics, TEST_METRICS), "run_id", "left")
+    )
+
+
+def compare_with_log(measured: DataFrame, metrics: DataFrame, tolerance: float) -> DataFrame:
+    """Set rows of ``run_id``, a test ``metric_name`` and ``metric_value`` beside the latest logged values."""
+    logged = latest_metrics(metrics, TEST_METRICS).unpivot("run_id", TEST_METRICS, "metric_name", "logged_value")
+    return measured.join(logged, ["run_id", "metric_name"], "left").select(
+        "run_id",
+        "metric_name",
+        F.col("metric_value").alias("measured_value"),
+        "logged_value",
+        (F.abs(finite("logged_value") - F.col("metric_value")) <= tolerance).alias("agrees"),
     )
 
 

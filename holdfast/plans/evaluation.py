@@ -41,6 +41,24 @@ def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_curve(_scores(spark, data_dir).where("data_split = 'test'"), ["run_id"])
 
 
+def best_decision_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each run, the score from which customers should be flagged to reach the highest F1.
+
+    The threshold is chosen on the pooled held-out folds, which leaves the test customers to judge it.
+    """
+    best = metrics.best_thresholds(_scores(spark, data_dir).where("data_split = 'holdout'"), ["run_id"])
+    return best.select("run_id", "threshold", "n_flagged", "precision", "recall", "f1")
+
+
+def risk_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many leavers a campaign would reach by calling the riskiest tenths of each run's test customers.
+
+    ``gain`` is the share of all leavers reached up to a decile, and ``lift`` its ratio to calling at random.
+    """
+    tested = _scores(spark, data_dir).where("data_split = 'test'")
+    return metrics.cumulative_gains(tested, ["run_id"], 10).withColumnRenamed("step", "decile")
+
+
 def cross_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of five metrics over each run's folds, for the training and the held-out side."""
     folded = _scores(spark, data_dir).where("data_split IN ('train', 'holdout') AND fold_no IS NOT NULL")

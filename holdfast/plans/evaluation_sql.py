@@ -41,6 +41,30 @@ SELECT DISTINCT run_id, score AS threshold,
 FROM scores WHERE data_split = 'test'
 WINDOW run AS (PARTITION BY run_id), at_least AS (PARTITION BY run_id ORDER BY score DESC)"""
 
+BEST_DECISION_THRESHOLDS = f"""
+WITH {SCORES},
+points AS (
+    SELECT run_id, score AS threshold, count(*) OVER at_least AS n_flagged, sum(churn) OVER at_least AS tp,
+        sum(churn) OVER (PARTITION BY run_id) AS n_positive
+    FROM scores WHERE data_split = 'holdout' WINDOW at_least AS (PARTITION BY run_id ORDER BY score DESC))
+SELECT DISTINCT ON (run_id) run_id, threshold, n_flagged, tp / n_flagged AS "precision", tp / n_positive AS recall,
+    2 * tp / (n_flagged + n_positive) AS f1
+FROM points WHERE n_positive > 0 ORDER BY f1 DESC, threshold DESC"""
+
+RISK_DECILE_LIFT = f"""
+WITH {SCORES},
+placed AS (
+    SELECT run_id, score, avg(churn) OVER (PARTITION BY run_id, score) AS tied_churn,
+        row_number() OVER (PARTITION BY run_id ORDER BY score DESC) - 1 AS n_higher,
+        count(*) OVER (PARTITION BY run_id) AS n_rows
+    FROM scores WHERE data_split = 'test'),
+called AS (
+    SELECT *, least(greatest(decile * n_rows / 10 - n_higher, 0), 1) AS part
+    FROM (SELECT *, unnest(range(1, 11))::INT AS decile FROM placed))
+SELECT run_id, decile, min(score) FILTER (part > 0) AS lowest_score,
+    sum(part * tied_churn) / nullif(sum(tied_churn), 0) AS gain, gain * 10 / decile AS lift
+FROM called GROUP BY run_id, decile"""
+
 CROSS_VALIDATION_SUMMARY = f"""
 WITH {SCORES},
 folds AS ({measured("scores WHERE data_split IN ('train', 'holdout') AND fold_no IS NOT NULL", _FOLD_SIDE)})

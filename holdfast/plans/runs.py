@@ -27,6 +27,12 @@ def _stored_copy(spark: SparkSession, data_dir: str, folder: str, name: str) ->
     return Table(spark, f"{folder}/{name}").seed(read_table(spark, data_dir, name))
 
 
+def _entries(measured: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    """The defined metrics as rows, named as in the log."""
+    rows = metrics.metric_rows(measured, keys).dropna(subset="metric_value")
+    return rows.withColumn("metric_name", F.concat(F.lit(prefix), "metric_name"))
+
+
 def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per run with its experiment, forest settings and latest test metrics."""
     return tracking.compare_runs(*_tables(spark, data_dir, "tracked_runs", "experiments", "run_params", "run_metrics"))
@@ -47,6 +53,16 @@ def run_reproducibility(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.reproducibility(*_tables(spark, data_dir, "tracked_runs", "run_params", "run_metrics"))
 
 
+def logged_metric_check(spark: SparkSession, data_dir: str, tolerance: float = 0.001) -> DataFrame:
+    """Each run's test metrics recomputed from its stored scores, beside the values that it logged.
+
+    ``agrees`` is false where the leaderboard should not be trusted, and null where nothing finite was logged.
+    """
+    tested = metrics.usable_scores(read_table(spark, data_dir, "model_scores")).where("data_split = 'test'")
+    measured = _entries(metrics.all_metrics(tested, ["run_id"]), ["run_id"], "test_")
+    return tracking.compare_with_log(measured, *_tables(spark, data_dir, "run_metrics"), tolerance)
+
+
 def import_run_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append the run store's unknown metric entries to the log; returns all distinct entries, marking the new."""
     folder, store = job_folder(spark, "import_run_metrics", work_dir), run_store.read_run_store(spark, data_dir)
@@ -85,15 +101,8 @@ def log_holdout_metrics(spark: SparkSession, data_dir: str, work_dir: str | None
     logged, entry = log.read(), ["run_id", "metric_name", "step_no"]
     scores = metrics.usable_scores(read_table(spark, data_dir, "model_scores"))
     held_out = scores.where("data_split = 'holdout' AND fold_no IS NOT NULL")
-    measured = (
-        metrics.metric_rows(metrics.all_metrics(held_out, ["run_id", "fold_no"]), ["run_id", "fold_no"])
-        .where(F.col("metric_value").isNotNull())
-        .select(
-            "run_id",
-            F.concat(F.lit("holdout_"), "metric_name").alias("metric_name"),
-            F.col("fold_no").cast("bigint").alias("step_no"),
-            "metric_value",
-        )
+    measured = _entries(metrics.all_metrics(held_out, ["run_id", "fold_no"]), ["run_id", "fold_no"], "holdout_").select(
+        "run_id", "metric_name", F.col("fold_no").cast("bigint").alias("step_no"), "metric_value"
     )
     known = logged.where(F.col("metric_name").startswith("holdout_")).select(*entry).distinct()
     missing = checkpointed(measured.join(known, entry, "anti").withColumn("logged_at", F.current_timestamp()))

@@ -78,6 +78,15 @@ FROM tracked_runs JOIN configured USING (run_id) JOIN results USING (run_id)
 WHERE run_status = 3 AND source_commit IS NOT NULL AND isfinite(test_roc_auc)
 GROUP BY source_commit, settings HAVING count(*) > 1"""
 
+LOGGED_METRIC_CHECK = f"""
+WITH {SCORES}, {LATEST_METRICS},
+tested AS ({measured("scores WHERE data_split = 'test'", "run_id")}),
+entries AS (
+    SELECT run_id, 'test_' || metric_name AS metric_name, metric_value AS measured_value
+    FROM (SELECT run_id, {METRIC_ROWS} FROM tested) WHERE metric_value IS NOT NULL)
+SELECT entries.*, metric_value AS logged_value, abs({finite("metric_value")} - measured_value) <= 0.001 AS agrees
+FROM entries LEFT JOIN latest USING (run_id, metric_name)"""
+
 IMPORT_RUN_METRICS = rf"""
 WITH files AS ({_named_files("metrics", "metric_name")}),
 lines AS (SELECT run_id, metric_name, unnest(string_split_regex(file_text, '\r?\n')) AS line FROM files),

@@ -56,6 +56,13 @@ def test_the_full_forest_finds_the_signal(spark, medium_data):
     assert held_out_auc(to_pandas(training.forest_with_categories(spark, medium_data), "customer_id")) > 0.65
 
 
+def test_importances_point_to_the_feature_that_decides(spark, tmp_path):
+    data_dir = write_table(tmp_path, "subscribers", toy_customers(spark).toArrow())
+    rows = training.forest_feature_importances(spark, data_dir, Forest(n_estimators=70, max_depth=3)).collect()
+    assert max(rows, key=lambda row: row.importance).feature_name == "a"
+    assert len(rows) == 3 and sum(row.importance for row in rows) == pytest.approx(1.0)
+
+
 def test_boosting_finds_the_signal(spark, medium_data):
     predictions = training.boosting_predictions(spark, medium_data, boosting=Boosting(n_estimators=16))
     assert held_out_auc(to_pandas(predictions, "customer_id")) > 0.65
