@@ -108,7 +108,7 @@ class Classifier:
         return self._fit(training) if training.learnable else training.prior()
 
     def score_sizes(self, training: TrainingSet, frame: DataFrame, sizes: Sequence[int]) -> DataFrame:
-        """Fit, and give the rows of ``frame`` their ``probabilities``: one for each of ``sizes``."""
+        """Fit, and give the rows of ``frame``, which may be read several times, one of ``probabilities`` per size."""
         if training.learnable:
             return self._score_sizes(training, frame, sizes)
         return replace_features(frame, F.lit([training.prior().share] * len(sizes)).alias("probabilities"))
@@ -218,7 +218,6 @@ class Forest(Classifier):
         return ForestModel(list(self._grow(training, [self.n_estimators], lambda group: group).values()))
 
     def _score_sizes(self, training: TrainingSet, frame: DataFrame, sizes: Sequence[int]) -> DataFrame:
-        frame = checkpointed(frame)
         return mean_votes(self._grow(training, sizes, lambda group: group_votes(group, frame)), sizes)
 
 

@@ -80,7 +80,7 @@ def training_sides(folds: int) -> list[Column]:
 
 
 def _fold_scores(frame: DataFrame, classifier: Classifier, chain: FeatureChain, fold: int) -> DataFrame:
-    rows = chain.transform(frame.where(F.col("fold_no").isNotNull()), [KEY, TARGET, "fold_no"])
+    rows = checkpointed(chain.transform(frame.where(F.col("fold_no").isNotNull()), [KEY, TARGET, "fold_no"]))
     held_out = F.col("fold_no") == fold
     training = training_set(rows.where(~held_out), len(chain.features))
     return checkpointed(

@@ -57,7 +57,11 @@ def clean_lines_into(lines: DataFrame, folder: str, limits: CleaningLimits, tag:
 def clean_subscribers(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, limits: CleaningLimits = CleaningLimits()
 ) -> DataFrame:
-    """Settle missing values, replace outliers, drop constant and collinear columns; one row per surviving cell."""
+    """Settle missing values, replace outliers, drop constant and collinear columns; one row per surviving cell.
+
+    The wide result, which models are trained on, is stored as ``cleaned`` together with the fitted rules, so
+    that fresh rows can be cleaned alike. Text attributes are left out and churn is never altered.
+    """
     table = Table(spark, f"{job_folder(spark, 'clean_subscribers', work_dir)}/cleaned")
     return long_form(clean_into(read_table(spark, data_dir, "subscribers"), table, limits), [KEY, TARGET])
 
@@ -65,7 +69,10 @@ def clean_subscribers(
 def clean_subscribers_strict(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, limits: CleaningLimits = STRICT_LIMITS
 ) -> DataFrame:
-    """The same cleaning with a null limit of a third of a percent, written as a CSV folder."""
+    """The same cleaning with a null limit of a third of a percent, written as a CSV folder.
+
+    Next to nothing is imputed: an attribute is either practically complete or dropped.
+    """
     table = cleaned_csv(spark, job_folder(spark, "clean_subscribers_strict", work_dir))
     return long_form(clean_into(read_table(spark, data_dir, "subscribers"), table, limits), [KEY, TARGET])
 
@@ -73,7 +80,10 @@ def clean_subscribers_strict(
 def clean_export(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, limits: CleaningLimits = CleaningLimits()
 ) -> DataFrame:
-    """From the raw semicolon export to the cleaned CSV folder that training reads; returns its cells."""
+    """From the raw semicolon export to the cleaned CSV folder that training reads; returns its cells.
+
+    Rejected lines go to ``loaded/quarantine``. The new folder replaces the old one only once it is complete.
+    """
     cleaned = clean_lines_into(read_export(spark, data_dir), job_folder(spark, "clean_export", work_dir), limits)
     return long_form(cleaned, [KEY, TARGET])
 
@@ -83,7 +93,11 @@ def _missing_value_model(customers: DataFrame, limits: CleaningLimits) -> Cleani
 
 
 def missing_value_decisions(spark: SparkSession, data_dir: str, limits: CleaningLimits = CleaningLimits()) -> DataFrame:
-    """For every attribute, whether its gaps are filled, and with what, or the column is dropped."""
+    """For every attribute, whether its gaps are filled, and with what, or the column is dropped.
+
+    Above the null limit a column is dropped. Below it, one that is related to churn gets its median or mode and
+    an unrelated one is dropped. Exactly at the limit, or with an undefined relation, it keeps its gaps.
+    """
     model = _missing_value_model(read_table(spark, data_dir, "subscribers"), limits)
     return model.report(spark).select("column_name", "null_pct", "decision", "fill_number", "fill_text")
 
@@ -91,7 +105,10 @@ def missing_value_decisions(spark: SparkSession, data_dir: str, limits: Cleaning
 def fill_missing_values(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, limits: CleaningLimits = CleaningLimits()
 ) -> DataFrame:
-    """The missing-value stage alone, text attributes included; one row per surviving cell."""
+    """The missing-value stage alone, text attributes included; one row per surviving cell.
+
+    For analyses that need the text columns and the true extremes; the wide table is stored as ``filled``.
+    """
     subscribers, folder = read_table(spark, data_dir, "subscribers"), job_folder(spark, "fill_missing_values", work_dir)
     model = _missing_value_model(subscribers, limits)
     filled = store_cleaned(subscribers, model, Table(spark, f"{folder}/filled"))
@@ -103,7 +120,10 @@ def fill_missing_values(
 
 
 def outlier_fences(spark: SparkSession, data_dir: str, rate: float = FENCE_RATE) -> DataFrame:
-    """Each numeric attribute's outlier limits, the values beyond them, and whether cleaning would apply them."""
+    """Each numeric attribute's outlier limits, the values beyond them, and whether cleaning would apply them.
+
+    The limits lie ``rate`` interquartile ranges beyond the quartiles and apply only to attributes without gaps.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     applies = (F.col("n_values") > 0) & (F.col("n_null") == 0)
     return fence_statistics(subscribers, numeric_attributes(subscribers), rate).select(
@@ -114,7 +134,11 @@ def outlier_fences(spark: SparkSession, data_dir: str, rate: float = FENCE_RATE)
 def replace_outliers(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, rate: float = FENCE_RATE
 ) -> DataFrame:
-    """The outlier stage alone; one row per surviving cell, marked if it was replaced by the median."""
+    """The outlier stage alone; one row per surviving cell, marked if it was replaced by the median.
+
+    Attributes with gaps pass unchanged, and those that end up constant are dropped. The wide table is stored as
+    ``fenced``.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     model, _ = cleaning.fit_outliers(subscribers, numeric_attributes(subscribers), rate)
     store_cleaned(subscribers, model, Table(spark, f"{job_folder(spark, 'replace_outliers', work_dir)}/fenced"))
@@ -125,7 +149,10 @@ def replace_outliers(
 def approx_replace_outliers(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, rate: float = FENCE_RATE, rank_error: float = 0.001
 ) -> DataFrame:
-    """The outlier stage with quartiles from a one-scan sketch; reports each attribute that has no gaps."""
+    """The outlier stage with quartiles from a one-scan sketch; reports each attribute that has no gaps.
+
+    Only the quartiles are estimates: counts and replacements follow exactly from the fences reported.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     columns = numeric_attributes(subscribers)
     sketches = sketched_quantiles(subscribers, columns, QUARTILES, rank_error).where("n_values = n_rows")
@@ -148,7 +175,11 @@ def approx_replace_outliers(
 def collinear_columns(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, limit: float = CleaningLimits.collinearity
 ) -> DataFrame:
-    """The collinearity stage alone: which numeric attributes repeat an earlier one, and how closely."""
+    """The collinearity stage alone: which numeric attributes repeat an earlier one, and how closely.
+
+    ``first_match`` is the earliest attribute above the limit, even one that is dropped itself. The table
+    without the repeats is stored as ``reduced``.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     model = cleaning.fit_collinearity(subscribers, numeric_attributes(subscribers), limit)
     store_cleaned(subscribers, model, Table(spark, f"{job_folder(spark, 'collinear_columns', work_dir)}/reduced"))
@@ -160,7 +191,10 @@ def collinear_columns(
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str, limits: CleaningLimits = CleaningLimits()) -> DataFrame:
-    """What cleaning does to each numeric attribute: where it is dropped and how many cells change."""
+    """What cleaning does to each numeric attribute: where it is dropped and how many cells change.
+
+    The means before and after show how far filling and replacing have moved the attributes that are kept.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     model = cleaning.fit_cleaning(subscribers, numeric_attributes(subscribers), limits)
     return cleaning.audit(subscribers, model).select(
@@ -174,7 +208,10 @@ def cleaning_limit_sweep(
     null_limits: tuple[float, ...] = SWEPT_NULL_LIMITS,
     corr_limits: tuple[float, ...] = SWEPT_CORR_LIMITS,
 ) -> DataFrame:
-    """Which attributes survive under each pair of a null and a collinearity limit, at the cost of one fit."""
+    """Which attributes survive under each pair of a null and a collinearity limit, at the cost of one fit.
+
+    It tells how much the training table depends on limits that are, after all, a matter of choice.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     variants = [
         CleaningLimits(null_pct=null_limit, collinearity=corr_limit)

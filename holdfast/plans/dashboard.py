@@ -28,14 +28,21 @@ def _shown_columns(customers: DataFrame) -> DataFrame:
 
 
 def column_chart_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label, chart kind, axis range and description of each column of the uncleaned table, in menu order."""
+    """Label, chart kind, axis range and description of each column of the uncleaned table, in menu order.
+
+    Churn is a pie; text, and numbers with few values, are grouped bars; fractions and integers with gaps are
+    box plots; other integers are histograms.
+    """
     table = _shown_columns(read_table(spark, data_dir, "subscribers"))
     described = charts.with_descriptions(charts.chart_routes(table), _dictionary(spark, data_dir), table.columns)
     return described.orderBy("column_name")
 
 
 def level_counts_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers per level and churn class, for every attribute that is drawn as grouped bars."""
+    """Customers per level and churn class, for every attribute that is drawn as grouped bars.
+
+    Those are all text attributes and the numeric ones with at most five values.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     few_valued = charts.few_valued_columns(subscribers, numeric_attributes(subscribers))
     return charts.bar_counts(subscribers, few_valued, text_attributes(subscribers))

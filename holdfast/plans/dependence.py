@@ -11,31 +11,48 @@ from holdfast.sources.inputs import read_table
 
 
 def churn_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson r of every numeric attribute with churn; null where either side is constant."""
+    """Pearson r of every numeric attribute with churn; null where either side is constant.
+
+    Each attribute uses all rows in which it has a value. Cleaning keeps an incomplete one only if r is large
+    enough.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     correlations = association.target_correlations(subscribers, numeric_attributes(subscribers))
     return correlations.select("column_name", "n_pairs", "r")
 
 
 def anova_f_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each numeric attribute separates leavers from stayers."""
+    """How well each numeric attribute separates leavers from stayers.
+
+    F sets the gap between the class means against the spread within the classes; feature selection ranks by it.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     return association.anova_scores(subscribers, numeric_attributes(subscribers))
 
 
 def churn_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text attribute's levels against churn, with the counts expected under independence."""
+    """Every text attribute's levels against churn, with the counts expected under independence.
+
+    Where ``chi_square_tests`` says that an attribute matters, this shows which of its levels do.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     return association.crosstabs(subscribers, text_attributes(subscribers))
 
 
 def chi_square_tests(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
-    """Every text attribute tested for independence from churn, ranked by p-value."""
+    """Every text attribute tested for independence from churn, ranked by p-value.
+
+    Cleaning keeps an incomplete text attribute only if it passes this test. Two-by-two tables get Yates's
+    correction.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     return association.ranked_independence_tests(subscribers, text_attributes(subscribers), alpha=alpha)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson r of every pair of numeric attributes, over all rows that have both."""
+    """Pearson r of every pair of numeric attributes, over all rows that have both.
+
+    It shows the columns that nearly repeat each other, of which cleaning keeps the first.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     return correlation_table(subscribers, numeric_attributes(subscribers))

@@ -21,23 +21,35 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confusion counts, accuracy, precision, recall and F1 for every run, split and fold."""
+    """Confusion counts, accuracy, precision, recall and F1 for every run, split and fold.
+
+    A customer counts as flagged above a score of 0.5, and a ratio without a denominator is 0.
+    """
     return metrics.with_threshold_metrics(metrics.confusion_counts(_scores(spark, data_dir), FOLD_SIDE))
 
 
 def roc_auc_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact area under the ROC curve for every run, split and fold."""
+    """The exact area under the ROC curve for every run, split and fold.
+
+    It is the chance that a leaver scores above a stayer, ties counting half, and needs no threshold.
+    """
     measured = metrics.all_metrics(_scores(spark, data_dir), FOLD_SIDE)
     return measured.select(*FOLD_SIDE, "n_positive", "n_negative", "roc_auc")
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str, tolerance: float = 0.002) -> DataFrame:
-    """The area under the ROC curve per run and split within a guaranteed error, without sorting the scores."""
+    """The area under the ROC curve per run and split within a guaranteed error, without sorting the scores.
+
+    Scores are counted in bins. A run whose scores crowd too closely for the bins to tell is computed exactly.
+    """
     return metrics.binned_roc_auc(_scores(spark, data_dir), ["run_id", "data_split"], tolerance)
 
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run's full ROC curve on its test customers, for choosing a decision threshold."""
+    """Every run's full ROC curve on its test customers, for choosing a decision threshold.
+
+    There is one point per distinct score, counting the customers who score at least as high.
+    """
     return metrics.roc_curve(_scores(spark, data_dir).where("data_split = 'test'"), ["run_id"])
 
 
@@ -60,13 +72,19 @@ def risk_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean and spread of five metrics over each run's folds, for the training and the held-out side."""
+    """Mean and spread of five metrics over each run's folds, for the training and the held-out side.
+
+    A gap between the sides means overfitting, and a wide spread that the data is too thin to tell.
+    """
     folded = _scores(spark, data_dir).where("data_split IN ('train', 'holdout') AND fold_no IS NOT NULL")
     return metrics.fold_summary(metrics.all_metrics(folded, FOLD_SIDE), ["run_id", "data_split"])
 
 
 def area_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's test accuracy and ROC AUC per service area, to find where a model works badly."""
+    """Each run's test accuracy and ROC AUC per service area, to find where a model works badly.
+
+    Scores of unknown customers, and of those without an area, are reported together under a null area.
+    """
     tested = _scores(spark, data_dir).where("data_split = 'test'").select("run_id", KEY, TARGET, "score")
     located = lookup_join(tested, read_table(spark, data_dir, "subscribers").select(KEY, "service_area"), [KEY], "left")
     return metrics.all_metrics(located, ["run_id", "service_area"]).select(
@@ -75,7 +93,10 @@ def area_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_churn_risk(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
-    """Per service area, the remaining customers whose newest out-of-sample score is highest."""
+    """Per service area, the remaining customers whose newest out-of-sample score is highest.
+
+    This is the call list for retention. Training scores are left out, since they know the answer.
+    """
     scores = read_table(spark, data_dir, "model_scores").where(
         F.col("data_split").isin(*OUT_OF_SAMPLE) & finite("score").isNotNull() & F.col(KEY).isNotNull()
     )

@@ -36,7 +36,11 @@ def _ranking(chain: FeatureChain) -> list[tuple]:
 def stratified_split(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, test_size: float = TEST_SIZE, seed: int = SEED
 ) -> DataFrame:
-    """Training and test tables with exactly the same churn proportion; returns each customer's side."""
+    """Training and test tables with exactly the same churn proportion; returns each customer's side.
+
+    The choice is pseudo-random, but depends only on ids, labels and the seed, so every run gives the same
+    split.
+    """
     subscribers, folder = read_table(spark, data_dir, "subscribers"), job_folder(spark, "stratified_split", work_dir)
     split = assign_holdout(subscribers, test_size, seed)
 
@@ -48,12 +52,18 @@ def stratified_split(
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
-    """Each customer's unshuffled cross-validation fold; all folds have the same class proportions."""
+    """Each customer's unshuffled cross-validation fold; all folds have the same class proportions.
+
+    Each class is cut, in order of ids, into parts whose sizes differ by at most one.
+    """
     return assign_folds(read_table(spark, data_dir, "subscribers").select(KEY, TARGET), folds)
 
 
 def robust_scale_updates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Fresh snapshots scaled by the median and interquartile range of the customer table; one row per cell."""
+    """Fresh snapshots scaled by the median and interquartile range of the customer table; one row per cell.
+
+    Nothing is learned from the snapshots and nothing is clipped, so drift stays visible. Gaps stay null.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     columns = numeric_attributes(subscribers)
     [scaler] = fit_scalers(subscribers, columns)
@@ -63,7 +73,10 @@ def robust_scale_updates(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 
 def interaction_features(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Each customer's numeric attributes followed by all their pairwise products; the names are stored in order."""
+    """Each customer's numeric attributes followed by all their pairwise products; the names are stored in order.
+
+    Products let a model see that two attributes matter together. One with a missing factor is null.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     columns = numeric_attributes(subscribers)
     names = [Feature(term).name for term in interaction_terms(columns)]
@@ -72,7 +85,10 @@ def interaction_features(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 
 def one_hot_encode_updates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Fresh snapshots as sparse indicators over the customer table's levels; unknown values set none."""
+    """Fresh snapshots as sparse indicators over the customer table's levels; unknown values set none.
+
+    Null is a level where the customer table has it. The levels are stored with their positions as ``levels``.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     columns = categorical_attributes(subscribers)
     levels = Table(spark, f"{job_folder(spark, 'one_hot_encode_updates', work_dir)}/levels")
@@ -82,14 +98,21 @@ def one_hot_encode_updates(spark: SparkSession, data_dir: str, work_dir: str | N
 
 
 def select_top_features(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The ``k`` best of all scaled attributes and their pairwise products, by ANOVA F against churn."""
+    """The ``k`` best of all scaled attributes and their pairwise products, by ANOVA F against churn.
+
+    These are the features that the grid search trains on. Constant candidates rank last, and a tie goes to the
+    later one.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     [chain] = fit_feature_chains(subscribers, numeric_attributes(subscribers), k)
     return local_frame(spark, _ranking(chain), _RANKING_SCHEMA)
 
 
 def selected_feature_matrix(spark: SparkSession, data_dir: str, work_dir: str | None = None, k: int = 10) -> DataFrame:
-    """Every customer's model input: the ``k`` best of level indicators, scaled attributes and products."""
+    """Every customer's model input: the ``k`` best of level indicators, scaled attributes and products.
+
+    The fitted chain is stored as ``chain``, to give new rows the same features.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     numeric, text = numeric_attributes(subscribers), categorical_attributes(subscribers)
     [chain] = fit_feature_chains(subscribers, numeric, k, text=text)
@@ -102,7 +125,10 @@ def selected_feature_matrix(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def fold_feature_selection(spark: SparkSession, data_dir: str, k: int = 10, folds: int = FOLDS) -> DataFrame:
-    """The ``k`` best features as chosen without each fold in turn, to show how stable the choice is."""
+    """The ``k`` best features as chosen without each fold in turn, to show how stable the choice is.
+
+    Scaling and scores are learned from the other folds alone, as they are in cross-validation.
+    """
     folded = assign_folds(read_table(spark, data_dir, "subscribers"), folds)
     chains = fit_feature_chains(folded, numeric_attributes(folded), k, training_sides(folds))
     rows = [(fold, *ranked) for fold, chain in enumerate(chains) for ranked in _ranking(chain)]

@@ -34,7 +34,10 @@ def _nearest_to_updates(spark: SparkSession, data_dir: str, features: Sequence[s
 def knn_classify_updates(
     spark: SparkSession, data_dir: str, features: tuple[str, ...] = CORE_FEATURES, k: int = 5
 ) -> DataFrame:
-    """Each fresh snapshot classified by the vote of its ``k`` truly nearest customers."""
+    """Each fresh snapshot classified by the vote of its ``k`` truly nearest customers.
+
+    The neighbours are listed, nearest first, so that a verdict can be explained by the customers behind it.
+    """
     voted = _nearest_to_updates(spark, data_dir, features, k, reach=1.0).select(
         "update_id",
         F.col("neighbours.point_id").alias("neighbour_ids"),
@@ -46,7 +49,10 @@ def knn_classify_updates(
 def approx_nearest_customers(
     spark: SparkSession, data_dir: str, features: tuple[str, ...] = CORE_FEATURES, k: int = 5, reach: float = 0.7
 ) -> DataFrame:
-    """Nearly the ``k`` nearest customers of each snapshot, skipping the cells that are unlikely to hold one."""
+    """Nearly the ``k`` nearest customers of each snapshot, skipping the cells that are unlikely to hold one.
+
+    All distances are true ones. A lower ``reach`` is faster and misses more; at 1 the search is exact.
+    """
     return (
         _nearest_to_updates(spark, data_dir, features, k, reach)
         .select("update_id", F.posexplode("neighbours").alias("position", "neighbour"))
@@ -66,7 +72,10 @@ def knn_choose_k(
     sizes: tuple[int, ...] = COMPARED_SIZES,
     folds: int = 2,
 ) -> DataFrame:
-    """Cross-validation of voting with several numbers of neighbours, from one search per fold."""
+    """Cross-validation of voting with several numbers of neighbours, from one search per fold.
+
+    Few neighbours follow the noise and many blur the signal; the held-out metrics show which is worse.
+    """
     folded, sides = assign_folds(read_table(spark, data_dir, "subscribers"), folds), training_sides(folds)
     chains = fit_feature_chains(folded, features, None, sides)
 

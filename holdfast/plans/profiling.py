@@ -21,41 +21,63 @@ def preview_subscribers(spark: SparkSession, data_dir: str, rows: int = 5) -> Da
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every column with its kind, filled count and percentage of missing values."""
+    """Every column with its kind, filled count and percentage of missing values.
+
+    Cleaning decides by these percentages. NaN and infinities count as missing; empty text does not.
+    """
     return profile.null_counts(read_table(spark, data_dir, "subscribers"))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, deviation, extremes and exact quartiles of every numeric attribute."""
+    """Count, mean, deviation, extremes and exact quartiles of every numeric attribute.
+
+    The deviation is that of a sample, and quartiles are interpolated linearly between neighbouring values.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     return profile.numeric_summary(subscribers, numeric_attributes(subscribers))
 
 
 def describe_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts, range and most frequent value of every text attribute."""
+    """Counts, range and most frequent value of every text attribute.
+
+    Spellings that differ in case, spaces or Unicode form count apart, which is how they come to light.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     return profile.text_summary(subscribers, text_attributes(subscribers))
 
 
 def churn_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers stayed and left, and their shares."""
+    """How many customers stayed and left, and their shares.
+
+    The larger share is the accuracy that a model reaches without learning anything.
+    """
     return profile.class_shares(read_table(spark, data_dir, "subscribers"))
 
 
 def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which attributes carry no information because every customer has the same value."""
+    """Which attributes carry no information because every customer has the same value.
+
+    A column that is either set or missing still tells customers apart, so it is ``single_valued`` but not
+    constant.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     return profile.constancy(subscribers, all_attributes(subscribers))
 
 
 def numeric_histograms(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
-    """Equal-width histograms of all numeric attributes, small enough to plot."""
+    """Equal-width histograms of all numeric attributes, small enough to plot.
+
+    Empty bins are listed, the maximum belongs to the last bin, and a constant attribute has a single one.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     return profile.histograms(subscribers, numeric_attributes(subscribers), bins)
 
 
 def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartiles, whiskers and the points beyond them, for every numeric attribute that has values."""
+    """Quartiles, whiskers and the points beyond them, for every numeric attribute that has values.
+
+    A whisker ends at the farthest value within 1.5 interquartile ranges of the box.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     statistics = profile.fence_statistics(subscribers, numeric_attributes(subscribers), profile.WHISKER_RATE)
     return statistics.where("n_values > 0").select(
@@ -64,13 +86,20 @@ def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extreme_values(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
-    """The farthest box plot outliers of each numeric attribute, with the customers who hold them."""
+    """The farthest box plot outliers of each numeric attribute, with the customers who hold them.
+
+    These are the records to look up when deciding whether a long tail is real or a placeholder.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     return profile.farthest_outliers(subscribers, numeric_attributes(subscribers), top)
 
 
 def area_column_profiles(spark: SparkSession, data_dir: str, group: str = "service_area") -> DataFrame:
-    """Null rate, quartiles, outliers and churn correlation of every numeric attribute, per service area."""
+    """Null rate, quartiles, outliers and churn correlation of every numeric attribute, per service area.
+
+    Cleaning uses one set of limits for everyone; this shows the areas that they fit badly. Customers without an
+    area form one of their own.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     return profile.group_profiles(subscribers, group, numeric_attributes(subscribers))
 
@@ -81,7 +110,10 @@ def approx_quantiles(
     probabilities: tuple[float, ...] = REPORTED_QUANTILES,
     rank_error: float = 0.001,
 ) -> DataFrame:
-    """Quantiles of every numeric attribute within a small rank error, from a single scan."""
+    """Quantiles of every numeric attribute within a small rank error, from a single scan.
+
+    Exact quantiles take two to four scans, so this is the one to use for a quick look at a very large table.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     return sketches.quantile_estimates(subscribers, numeric_attributes(subscribers), probabilities, rank_error)
 
@@ -95,7 +127,10 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_fit_check(spark: SparkSession, data_dir: str, rate: float = profile.FENCE_RATE) -> DataFrame:
-    """Per day and attribute, the snapshots outside the customer table's fences or levels: a sign to refit."""
+    """Per day and attribute, the snapshots outside the customer table's fences or levels: a sign to refit.
+
+    A snapshot counts once, however often it was delivered, on the UTC day when its values held.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     numeric, text = numeric_attributes(subscribers), categorical_attributes(subscribers)
     dated = read_table(spark, data_dir, "subscriber_updates").withColumn("snapshot_day", utc_day("snapshot_at"))

@@ -34,22 +34,35 @@ def _entries(measured: DataFrame, keys: list[str], prefix: str) -> DataFrame:
 
 
 def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per run with its experiment, forest settings and latest test metrics."""
+    """One line per run with its experiment, forest settings and latest test metrics.
+
+    Runs of every status are listed; what a run never logged is null.
+    """
     return tracking.compare_runs(*_tables(spark, data_dir, "tracked_runs", "experiments", "run_params", "run_metrics"))
 
 
 def experiment_leaderboard(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
-    """Each experiment's best finished runs by test ROC AUC, with their gap to the training score."""
+    """Each experiment's best finished runs by test ROC AUC, with their gap to the training score.
+
+    Deleted runs and experiments are left out. A large ``train_gap`` marks a run that overfits.
+    """
     return tracking.leaderboard(*_tables(spark, data_dir, "tracked_runs", "experiments", "run_metrics"), top)
 
 
 def run_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seconds each run spent in total, in cross-validation and in the final fit."""
+    """The seconds each run spent in total, in cross-validation and in the final fit.
+
+    Stages are told by when their metrics were first logged. A duration that lacks a time or is negative is
+    null.
+    """
     return tracking.stage_durations(*_tables(spark, data_dir, "tracked_runs", "run_metrics"))
 
 
 def run_reproducibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of runs with the same code and settings, and whether they reached the same test result."""
+    """Groups of runs with the same code and settings, and whether they reached the same test result.
+
+    A group that disagrees points to an unseeded step or to data that changed between the runs.
+    """
     return tracking.reproducibility(*_tables(spark, data_dir, "tracked_runs", "run_params", "run_metrics"))
 
 
@@ -64,7 +77,10 @@ def logged_metric_check(spark: SparkSession, data_dir: str, tolerance: float = 0
 
 
 def import_run_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Append the run store's unknown metric entries to the log; returns all distinct entries, marking the new."""
+    """Append the run store's unknown metric entries to the log; returns all distinct entries, marking the new.
+
+    Lines that are not ``epoch_ms value step`` go to ``invalid_metric_lines`` with their path.
+    """
     folder, store = job_folder(spark, "import_run_metrics", work_dir), run_store.read_run_store(spark, data_dir)
     log = _stored_copy(spark, data_dir, folder, "run_metrics")
     logged = log.read()
@@ -85,7 +101,10 @@ def import_run_params(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def merge_store_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Add the run store's unknown runs to the run table and close those it still shows as running."""
+    """Add the run store's unknown runs to the run table and close those it still shows as running.
+
+    A run that has already ended keeps its record. Files without a status or start go to ``unusable_run_files``.
+    """
     folder, store = job_folder(spark, "merge_store_runs", work_dir), run_store.read_run_store(spark, data_dir)
     stored, entries = Table(spark, f"{folder}/tracked_runs"), run_store.run_entries(store)
     known = stored.read() if stored.exists() else read_table(spark, data_dir, "tracked_runs")
@@ -96,7 +115,10 @@ def merge_store_runs(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def log_holdout_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Compute the held-out fold metrics that runs never logged, append them to the log and return them."""
+    """Compute the held-out fold metrics that runs never logged, append them to the log and return them.
+
+    They are named ``holdout_METRIC``, with the fold as their step. An entry that exists is never logged again.
+    """
     log = _stored_copy(spark, data_dir, job_folder(spark, "log_holdout_metrics", work_dir), "run_metrics")
     logged, entry = log.read(), ["run_id", "metric_name", "step_no"]
     scores = metrics.usable_scores(read_table(spark, data_dir, "model_scores"))

@@ -35,7 +35,10 @@ def _line_counts(classified: DataFrame) -> DataFrame:
 def stream_export_intake(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append arriving export lines, typed, to ``accepted`` or else to ``quarantine``; returns the counts per file."""
+    """Append arriving export lines, typed, to ``accepted`` or else to ``quarantine``; returns the counts per file.
+
+    The running counts of rejected lines and bad cells show a faulty delivery while it is still coming in.
+    """
     folder, per_file = job_folder(spark, "stream_export_intake", work_dir), summed_by("file_name")
     lines = export.classify_lines(stream_table(spark, data_dir, "export_lines", pace.files_per_batch))
     counts = MergedTable(spark, f"{folder}/file_counts", per_file)
@@ -60,7 +63,11 @@ def stream_clean_updates(
     pace: Pace = Pace(),
     limits: CleaningLimits = CleaningLimits(),
 ) -> DataFrame:
-    """Clean arriving snapshots by rules fitted once on the customer table; returns one row per cleaned cell."""
+    """Clean arriving snapshots by rules fitted once on the customer table; returns one row per cleaned cell.
+
+    Each snapshot is appended once to ``cleaned_updates``, however often it comes. A restart reloads the rules,
+    so that all rows are cleaned alike.
+    """
     folder, ids = job_folder(spark, "stream_clean_updates", work_dir), ["update_id", KEY]
     rules, table = Document(spark, f"{folder}/cleaning"), Table(spark, f"{folder}/cleaned_updates")
     if not rules.exists():
@@ -87,7 +94,10 @@ def stream_customer_risk(
     pace: Pace = Pace(),
     features: tuple[str, ...] = CORE_FEATURES,
 ) -> DataFrame:
-    """Score arriving snapshots with a logistic model fitted once, keeping each customer's newest probability."""
+    """Score arriving snapshots with a logistic model fitted once, keeping each customer's newest probability.
+
+    A late or repeated snapshot never displaces a newer one. Those without a customer go to ``quarantine``.
+    """
     folder = job_folder(spark, "stream_customer_risk", work_dir)
     if not Versions(spark, f"{folder}/model").exists():
         converged_logistic(features).fit(read_table(spark, data_dir, "subscribers")).save(spark, f"{folder}/model")

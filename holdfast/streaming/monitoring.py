@@ -57,7 +57,10 @@ def stream_daily_null_rates(
     pace: Pace = Pace(),
     null_pct: float = CleaningLimits.null_pct,
 ) -> DataFrame:
-    """The feed's missing values per day and attribute, flagging those that cleaning would drop as too sparse."""
+    """The feed's missing values per day and attribute, flagging those that cleaning would drop as too sparse.
+
+    An outage of one source shows here before it costs the next model a column. Repeated snapshots count once.
+    """
     folder = job_folder(spark, "stream_daily_null_rates", work_dir)
     counts = MergedTable(spark, f"{folder}/daily_null_counts", summed_by("snapshot_day", "column_name"))
     updates = stream_table(spark, data_dir, "subscriber_updates", pace.files_per_batch).dropna(subset="snapshot_at")
@@ -76,7 +79,10 @@ def stream_daily_null_rates(
 def stream_daily_model_quality(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Each run's out-of-sample accuracy, precision, recall and F1 per day, as scored customers arrive."""
+    """Each run's out-of-sample accuracy, precision, recall and F1 per day, as scored customers arrive.
+
+    A model that decays shows here first. Days are those of UTC.
+    """
     keys, folder = ["run_id", "scored_day"], job_folder(spark, "stream_daily_model_quality", work_dir)
     scores = metrics.usable_scores(stream_table(spark, data_dir, "model_scores", pace.files_per_batch))
     daily = scores.where(F.col("data_split").isin(*OUT_OF_SAMPLE)).withColumn("scored_day", utc_day("scored_at"))
@@ -87,7 +93,10 @@ def stream_daily_model_quality(
 def stream_latest_metrics(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """The latest value of every run's metrics while the log grows; a late entry never replaces a higher step."""
+    """The latest value of every run's metrics while the log grows; a late entry never replaces a higher step.
+
+    It lets a report look a value up instead of reading the whole log.
+    """
     keys, folder = ["run_id", "metric_name"], job_folder(spark, "stream_latest_metrics", work_dir)
     entries = stream_table(spark, data_dir, "run_metrics", pace.files_per_batch)
     latest = entries.groupBy(*keys).agg(F.max(F.struct(*METRIC_ORDER)).alias("entry")).select(*keys, "entry.*")
