@@ -7,6 +7,7 @@ over it needs one fit at the largest ``size`` and reads the smaller ones off tha
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -35,12 +36,14 @@ from holdfast.operators.models import (
 from holdfast.operators.newton import converge
 from holdfast.operators.splitting import SEED
 from holdfast.schema import KEY, TARGET
-from holdfast.session import checkpointed, concurrently, shared_folder
+from holdfast.session import checkpointed, concurrently
 
 Result = TypeVar("Result")
 
 # Every task of a tree fit builds and ships histograms for all open nodes, so few large tasks beat many small.
+# They go to as many reducers as there are tasks, so beyond MAX_TASKS it is the tasks that grow.
 ROWS_PER_TASK = 100_000
+MAX_TASKS = 16_384
 # MLlib keeps a few numbers per row and tree while it fits. Growing a forest in groups bounds that memory,
 # and lets groups run side by side where one of them has too few tasks to fill the cluster.
 TREES_PER_GROUP = 64
@@ -80,12 +83,12 @@ def training_set(rows: DataFrame, width: int) -> TrainingSet:
     It is also stored: a fit is up to thousands of small jobs, each of which would carry the whole lineage.
     """
     stayed, churned = class_sizes(rows)
-    tasks = max(1, math.ceil((stayed + churned) / ROWS_PER_TASK))
+    tasks = min(max(1, math.ceil((stayed + churned) / ROWS_PER_TASK)), MAX_TASKS)
     laid_out = rows.select(KEY, TARGET, "features").repartition(tasks, KEY).sortWithinPartitions(KEY)
     return TrainingSet(checkpointed(with_vector(laid_out)), stayed, churned, width, tasks)
 
 
-class Classifier:
+class Classifier(ABC):
     """The settings of one family. Subclasses are frozen dataclasses, so equal settings compare equal."""
 
     family: ClassVar[str]
@@ -113,11 +116,11 @@ class Classifier:
             return self._score_sizes(training, frame, sizes)
         return replace_features(frame, F.lit([training.prior().share] * len(sizes)).alias("probabilities"))
 
-    def _fit(self, training: TrainingSet) -> Model:
-        raise NotImplementedError
+    @abstractmethod
+    def _fit(self, training: TrainingSet) -> Model: ...
 
-    def _score_sizes(self, training: TrainingSet, frame: DataFrame, sizes: Sequence[int]) -> DataFrame:
-        raise NotImplementedError
+    @abstractmethod
+    def _score_sizes(self, training: TrainingSet, frame: DataFrame, sizes: Sequence[int]) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
@@ -235,8 +238,6 @@ class Boosting(Classifier):
     seed: int = SEED
 
     def _fit(self, training: TrainingSet) -> BoostedModel:
-        # Each tree extends the lineage of the residuals, which MLlib cuts only if it has a checkpoint folder.
-        shared_folder(training.frame.sparkSession)
         estimator = TreeSequenceEstimator(
             maxIter=self.n_estimators,
             stepSize=self.learning_rate,
