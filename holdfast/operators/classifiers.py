@@ -1,7 +1,7 @@
 """The four classifier families, with their customary parameter names, on top of MLlib.
 
-Every family has one parameter that only extends a fit: more trees, iterations or neighbours. A search
-over it needs one fit at the largest ``size`` and reads the smaller ones off that, in ``score_sizes``.
+Some parameters only extend a fit: more trees, levels, iterations or neighbours. A search over them
+needs one fit at the largest values and reads the smaller variants off that, in ``score_variants``.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
-from typing import ClassVar, TypeVar
+from typing import ClassVar, Self, TypeVar
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from holdfast.operators.association import class_sizes
 from holdfast.operators.ensembles import TreeGroup, TreeGroupEstimator, TreeSequenceEstimator
 from holdfast.operators.models import (
-    VECTOR,
     BoostedModel,
     ConstantModel,
     ForestModel,
@@ -28,13 +27,11 @@ from holdfast.operators.models import (
     Model,
     NeighbourModel,
     as_points,
-    group_votes,
-    mean_votes,
-    replace_features,
-    with_vector,
 )
 from holdfast.operators.newton import converge
 from holdfast.operators.splitting import SEED
+from holdfast.operators.vectors import VECTOR, replace_features, with_vector
+from holdfast.operators.voting import group_votes, mean_votes, votes_by_depth
 from holdfast.schema import KEY, TARGET
 from holdfast.session import checkpointed, concurrently
 
@@ -92,35 +89,31 @@ class Classifier(ABC):
     """The settings of one family. Subclasses are frozen dataclasses, so equal settings compare equal."""
 
     family: ClassVar[str]
-    size_parameter: ClassVar[str]
     parsers: ClassVar[Mapping]
     concurrent_fits: ClassVar[int] = 8
 
-    @property
-    def size(self) -> int:
-        return getattr(self, self.size_parameter)
-
-    def resized(self, size: int) -> Classifier:
-        return replace(self, **{self.size_parameter: size})
+    def canonical(self, width: int) -> Self:
+        """Equal for all spellings of the same model on ``width`` features."""
+        return self
 
-    def shared_fit(self, width: int) -> Classifier:
-        """Equal for all settings that one fit on ``width`` features can serve."""
-        return self.resized(1)
+    @abstractmethod
+    def shared_fit(self, width: int) -> Self:
+        """Equal for all variants that one fit on ``width`` features can serve."""
 
     def fit(self, training: TrainingSet) -> Model:
         return self._fit(training) if training.learnable else training.prior()
 
-    def score_sizes(self, training: TrainingSet, frame: DataFrame, sizes: Sequence[int]) -> DataFrame:
-        """Fit, and give the rows of ``frame``, which may be read several times, one of ``probabilities`` per size."""
+    def score_variants(self, training: TrainingSet, frame: DataFrame, variants: Sequence[Self]) -> DataFrame:
+        """Fit once, and give ``frame``, which may be read several times, one of ``probabilities`` per variant."""
         if training.learnable:
-            return self._score_sizes(training, frame, sizes)
-        return replace_features(frame, F.lit([training.prior().share] * len(sizes)).alias("probabilities"))
+            return self._score_variants(training, frame, [variant.canonical(training.width) for variant in variants])
+        return replace_features(frame, F.lit([training.prior().share] * len(variants)).alias("probabilities"))
 
     @abstractmethod
     def _fit(self, training: TrainingSet) -> Model: ...
 
     @abstractmethod
-    def _score_sizes(self, training: TrainingSet, frame: DataFrame, sizes: Sequence[int]) -> DataFrame: ...
+    def _score_variants(self, training: TrainingSet, frame: DataFrame, variants: Sequence[Self]) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
@@ -131,13 +124,15 @@ class Logistic(Classifier):
     """
 
     family: ClassVar = "Logistic Regression"
-    size_parameter: ClassVar = "max_iter"
     parsers: ClassVar = {"C": float, "max_iter": int}
 
     C: float = 1.0
     max_iter: int = 1024
     exact: bool = False
 
+    def shared_fit(self, width: int) -> Self:
+        return replace(self, max_iter=1)
+
     def _fit(self, training: TrainingSet) -> LinearModel:
         # MLlib averages the loss, so dividing the objective by C * n gives its penalty.
         model = LogisticRegression(
@@ -151,9 +146,9 @@ class Logistic(Classifier):
         fitted = LinearModel(weights, model.intercept, iterations, iterations < self.max_iter)
         return converge(training.frame, fitted, self.C, self.max_iter) if self.exact else fitted
 
-    def _score_sizes(self, training: TrainingSet, frame: DataFrame, sizes: Sequence[int]) -> DataFrame:
-        longest = self.resized(max(sizes))._fit(training)
-        models = [longest if longest.iterations <= size else self.resized(size)._fit(training) for size in sizes]
+    def _score_variants(self, training: TrainingSet, frame: DataFrame, variants: Sequence[Self]) -> DataFrame:
+        longest = max(variants, key=lambda variant: variant.max_iter)._fit(training)
+        models = [longest if longest.iterations <= variant.max_iter else variant._fit(training) for variant in variants]
         return replace_features(frame, F.array(*(model.probability() for model in models)).alias("probabilities"))
 
 
@@ -162,7 +157,6 @@ class Forest(Classifier):
     """A random forest. ``max_features`` is 'sqrt', 'log2' or a count; ``max_depth`` None is MLlib's deepest."""
 
     family: ClassVar = "Random Forest"
-    size_parameter: ClassVar = "n_estimators"
     parsers: ClassVar = {
         "criterion": str,
         "max_depth": lambda text: None if text == "None" else int(text),
@@ -181,7 +175,7 @@ class Forest(Classifier):
         if self.criterion not in ("gini", "entropy", "log_loss"):
             raise ValueError(f"unknown criterion {self.criterion!r}")
 
-    def shared_fit(self, width: int) -> Forest:
+    def canonical(self, width: int) -> Self:
         """Log loss is entropy by another name, and the feature count is rounded down; MLlib would round up."""
         by_rule = {"sqrt": math.isqrt(width), "log2": width.bit_length() - 1}
         return replace(
@@ -189,14 +183,16 @@ class Forest(Classifier):
             criterion="gini" if self.criterion == "gini" else "entropy",
             max_depth=min(self.max_depth or DEEPEST_TREE, DEEPEST_TREE),
             max_features=max(1, by_rule.get(self.max_features, self.max_features)),
-            n_estimators=1,
         )
 
+    def shared_fit(self, width: int) -> Self:
+        return replace(self.canonical(width), max_depth=1, n_estimators=1)
+
     def _grow(
         self, training: TrainingSet, sizes: Sequence[int], use: Callable[[TreeGroup], Result]
     ) -> dict[int, Result]:
         """What ``use`` makes of each group, by the number of its last tree. A group ends at each of ``sizes``."""
-        settings, spark = self.shared_fit(training.width), training.frame.sparkSession
+        settings, spark = self.canonical(training.width), training.frame.sparkSession
 
         def grow_group(span: tuple[int, int]) -> Result:
             estimator = TreeGroupEstimator(
@@ -220,8 +216,15 @@ class Forest(Classifier):
     def _fit(self, training: TrainingSet) -> ForestModel:
         return ForestModel(list(self._grow(training, [self.n_estimators], lambda group: group).values()))
 
-    def _score_sizes(self, training: TrainingSet, frame: DataFrame, sizes: Sequence[int]) -> DataFrame:
-        return mean_votes(self._grow(training, sizes, lambda group: group_votes(group, frame)), sizes)
+    def _score_variants(self, training: TrainingSet, frame: DataFrame, variants: Sequence[Self]) -> DataFrame:
+        depths = sorted({variant.max_depth for variant in variants})
+
+        def vote(group: TreeGroup) -> DataFrame:
+            return group_votes(group, frame) if len(depths) == 1 else votes_by_depth(group, frame, depths)
+
+        forests = [(variant.n_estimators, depths.index(variant.max_depth)) for variant in variants]
+        votes = replace(self, max_depth=depths[-1])._grow(training, [size for size, _ in forests], vote)
+        return mean_votes(votes, forests)
 
 
 @dataclass(frozen=True)
@@ -229,7 +232,6 @@ class Boosting(Classifier):
     """Gradient-boosted trees for log loss."""
 
     family: ClassVar = "Gradient Boosting"
-    size_parameter: ClassVar = "n_estimators"
     parsers: ClassVar = {"learning_rate": float, "n_estimators": int, "max_depth": int}
 
     learning_rate: float = 0.1
@@ -237,6 +239,9 @@ class Boosting(Classifier):
     max_depth: int = 3
     seed: int = SEED
 
+    def shared_fit(self, width: int) -> Self:
+        return replace(self, n_estimators=1)
+
     def _fit(self, training: TrainingSet) -> BoostedModel:
         estimator = TreeSequenceEstimator(
             maxIter=self.n_estimators,
@@ -247,8 +252,9 @@ class Boosting(Classifier):
         )
         return BoostedModel(estimator.fit(training.frame))
 
-    def _score_sizes(self, training: TrainingSet, frame: DataFrame, sizes: Sequence[int]) -> DataFrame:
-        return self.resized(max(sizes))._fit(training).score_sizes(frame, sizes)
+    def _score_variants(self, training: TrainingSet, frame: DataFrame, variants: Sequence[Self]) -> DataFrame:
+        sizes = [variant.n_estimators for variant in variants]
+        return replace(self, n_estimators=max(sizes))._fit(training).score_sizes(frame, sizes)
 
 
 @dataclass(frozen=True)
@@ -256,15 +262,18 @@ class Neighbours(Classifier):
     """An even vote of the nearest known customers."""
 
     family: ClassVar = "KNN"
-    size_parameter: ClassVar = "n_neighbors"
     parsers: ClassVar = {"n_neighbors": int}
 
     n_neighbors: int = 5
 
+    def shared_fit(self, width: int) -> Self:
+        return replace(self, n_neighbors=1)
+
     def _fit(self, training: TrainingSet) -> NeighbourModel:
         return NeighbourModel(as_points(training.frame), self.n_neighbors)
 
-    def _score_sizes(self, training: TrainingSet, frame: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    def _score_variants(self, training: TrainingSet, frame: DataFrame, variants: Sequence[Self]) -> DataFrame:
+        sizes = [variant.n_neighbors for variant in variants]
         return NeighbourModel(as_points(training.frame), max(sizes)).score_sizes(frame, sizes)
 
 

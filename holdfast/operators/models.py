@@ -7,35 +7,21 @@ Frames to score have a unique key and the array column ``features``. Scoring rep
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
 from itertools import accumulate
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import double_sql
 from holdfast.operators.ensembles import TreeGroup, TreeSequence
 from holdfast.operators.neighbours import nearest_neighbours
+from holdfast.operators.vectors import VECTOR, positive_part, replace_features, with_vector
+from holdfast.operators.voting import group_votes, mean_votes
 from holdfast.schema import KEY, TARGET
 from holdfast.session import checkpointed, concurrently
 
-VECTOR = "_vector"
-
-
-def with_vector(frame: DataFrame) -> DataFrame:
-    return frame.withColumn(VECTOR, array_to_vector(F.col("features")))
-
-
-def replace_features(frame: DataFrame, *scores: Column) -> DataFrame:
-    return frame.select("*", *scores).drop("features", VECTOR)
-
-
-def _positive_part(vector: str) -> Column:
-    return vector_to_array(F.col(vector))[1]
-
 
 @dataclass(frozen=True)
 class ConstantModel:
@@ -79,39 +65,20 @@ class LinearModel:
         return cls(**saved)
 
 
-def group_votes(group: TreeGroup, frame: DataFrame) -> DataFrame:
-    """The summed probabilities of one group of trees as ``votes``, stored so that the trees can be let go."""
-    group.setFeaturesCol(VECTOR).setRawPredictionCol("_sums").setProbabilityCol("").setPredictionCol("")
-    voted = replace_features(group.transform(with_vector(frame)), _positive_part("_sums").alias("votes"))
-    return checkpointed(voted.drop("_sums"))
-
-
-def mean_votes(votes: Mapping[int, DataFrame], sizes: Sequence[int]) -> DataFrame:
-    """``probabilities`` of the first ``sizes`` trees, from each group's votes by the number of its last tree."""
-    stacked = reduce(DataFrame.union, (frame.withColumn("last_tree", F.lit(last)) for last, frame in votes.items()))
-    # Added in a fixed order, equal features get probabilities that are equal to the last bit.
-    by_group = {last: F.max(F.when(F.col("last_tree") == last, F.col("votes"))) for last in votes}
-    means = (F.least(sum(by_group[last] for last in votes if last <= size) / size, F.lit(1.0)) for size in sizes)
-    return stacked.groupBy(*stacked.drop("votes", "last_tree").columns).agg(F.array(*means).alias("probabilities"))
-
-
-def only_probability(scored: DataFrame) -> DataFrame:
+def _only_probability(scored: DataFrame) -> DataFrame:
     return scored.withColumn("probability", F.col("probabilities")[0]).drop("probabilities")
 
 
 @dataclass(frozen=True)
 class ForestModel:
-    """Independently grown groups of trees; the probability is the mean over all trees.
-
-    Each group votes in a job of its own, so a task holds a few megabytes of trees instead of the forest.
-    """
+    """Independently grown groups of trees; the probability is the mean over all trees."""
 
     groups: Sequence[TreeGroup]
 
     def score(self, frame: DataFrame, key: str = KEY) -> DataFrame:
         frame, ends = checkpointed(frame), list(accumulate(group.getNumTrees for group in self.groups))
         votes = concurrently(frame.sparkSession, lambda group: group_votes(group, frame), self.groups)
-        return only_probability(mean_votes(dict(zip(ends, votes)), ends[-1:]))
+        return _only_probability(mean_votes(dict(zip(ends, votes)), [(ends[-1], 0)]))
 
     def importances(self) -> list[float]:
         """Each feature's share of a tree's gain in purity, averaged over the trees."""
@@ -139,10 +106,10 @@ class BoostedModel:
         for size, stage in zip(sizes, stages):
             model = self.ensemble.first(size).setFeaturesCol(VECTOR).setProbabilityCol(stage)
             scored = model.setRawPredictionCol("").setPredictionCol("").transform(scored)
-        return replace_features(scored, F.array(*map(_positive_part, stages)).alias("probabilities")).drop(*stages)
+        return replace_features(scored, F.array(*map(positive_part, stages)).alias("probabilities")).drop(*stages)
 
     def score(self, frame: DataFrame, key: str = KEY) -> DataFrame:
-        return only_probability(self.score_sizes(frame, [self.ensemble.getNumTrees]))
+        return _only_probability(self.score_sizes(frame, [self.ensemble.getNumTrees]))
 
     def save(self, folder: str) -> dict:
         self.ensemble.save(f"{folder}/trees")
@@ -171,7 +138,7 @@ class NeighbourModel:
         return frame.drop("features").join(scores, key)
 
     def score(self, frame: DataFrame, key: str = KEY) -> DataFrame:
-        return only_probability(self.score_sizes(frame, [self.k], key))
+        return _only_probability(self.score_sizes(frame, [self.k], key))
 
     def save(self, folder: str) -> dict:
         self.points.write.parquet(f"{folder}/points")

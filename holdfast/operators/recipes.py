@@ -84,7 +84,7 @@ def _fold_scores(frame: DataFrame, classifier: Classifier, chain: FeatureChain,
     held_out = F.col("fold_no") == fold
     training = training_set(rows.where(~held_out), len(chain.features))
     return checkpointed(
-        classifier.score_sizes(training, rows, [classifier.size]).select(
+        classifier.score_variants(training, rows, [classifier]).select(
             KEY,
             TARGET,
             F.when(held_out, "holdout").otherwise("train").alias("data_split"),

@@ -12,19 +12,19 @@ from tests.support import read_pandas, write_table
 
 SMALL_GRID = {
     "Logistic Regression": {"C": (1,), "max_iter": (256, 512)},
-    "Random Forest": {"criterion": ("entropy", "log_loss"), "max_depth": (3,), "n_estimators": (4, 8)},
+    "Random Forest": {"criterion": ("entropy", "log_loss"), "max_depth": (2, 3), "n_estimators": (8,)},
     "Gradient Boosting": {"learning_rate": (0.1,), "n_estimators": (2, 4)},
     "KNN": {"n_neighbors": (5, 9)},
 }
 
 
-def test_the_standard_grid_has_75_candidates_served_by_13_fits():
+def test_the_standard_grid_has_75_candidates_served_by_9_fits():
     candidates = grid_candidates()
     assert [candidate.number for candidate in candidates] == list(range(1, 76))
     assert candidates[1].params_text == "C=1,max_iter=512"
     assert candidates[9].params_text == "criterion=gini,max_depth=None,max_features=sqrt,n_estimators=128"
     assert candidates[71].params_text == "learning_rate=1,n_estimators=512"
-    assert len({candidate.classifier.shared_fit(SEARCH_FEATURES) for candidate in candidates}) == 13
+    assert len({candidate.classifier.shared_fit(SEARCH_FEATURES) for candidate in candidates}) == 9
     assert Forest(max_features="sqrt").shared_fit(8) != Forest(max_features="log2").shared_fit(8)
 
 
@@ -41,7 +41,7 @@ def test_a_stopped_search_resumes_with_its_missing_trials_only(spark, medium_dat
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Boosting, "score_sizes", lose_cluster)
+        patch.setattr(Boosting, "score_variants", lose_cluster)
         search_models(spark, medium_data, str(tmp_path), SMALL_GRID)
     pending = search_pending_trials(spark, str(tmp_path), SMALL_GRID).select("candidate_no", "fold_no")
     assert sorted(pending.collect()) == [(7, 0), (7, 1), (8, 0), (8, 1)]

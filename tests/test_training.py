@@ -118,13 +118,19 @@ def test_a_saved_model_scores_like_the_fitted_one(spark, tmp_path, classifier):
 
 
 @pytest.mark.parametrize(
-    ("classifier", "sizes"), [(Forest(max_depth=2), [64, 70]), (Boosting(), [2, 4]), (Logistic(), [2, 50])]
+    "variants",
+    [
+        [Forest(max_depth=3, n_estimators=64), Forest(max_depth=6, n_estimators=70)],
+        [Boosting(n_estimators=2), Boosting(n_estimators=4)],
+        [Logistic(max_iter=2), Logistic(max_iter=50)],
+    ],
+    ids=lambda variants: variants[0].family,
 )
-def test_a_size_read_off_a_larger_fit_equals_its_own_fit_on_any_layout(spark, classifier, sizes):
+def test_a_variant_read_off_a_shared_fit_equals_its_own_fit_on_any_layout(spark, variants):
     rows = toy_customers(spark).selectExpr("customer_id", "churn", "array(a, b) AS features")
     first, second = training_set(rows, 2), training_set(rows.repartition(3), 2)
-    shared = to_pandas(classifier.score_sizes(first, rows, sizes), "customer_id")
-    own = to_pandas(classifier.resized(sizes[0]).fit(second).score(rows), "customer_id")
-    smaller, larger = np.stack(shared.probabilities).T
-    np.testing.assert_allclose(smaller, own.probability, rtol=1e-12)
-    assert not np.allclose(smaller, larger)
+    shared = np.stack(to_pandas(variants[0].score_variants(first, rows, variants), "customer_id").probabilities).T
+    for variant, probabilities in zip(variants, shared, strict=True):
+        own = to_pandas(variant.fit(second).score(rows), "customer_id")
+        np.testing.assert_allclose(probabilities, own.probability, rtol=1e-12)
+    assert not np.allclose(*shared)
