@@ -31,10 +31,14 @@ def text_sql(value: str) -> str:
     return f"CAST(X'{value.encode().hex()}' AS STRING)"
 
 
+def is_finite_sql(name: str) -> str:
+    """One comparison does, because Spark orders NaN above infinity. Null for null."""
+    return f"abs(CAST({name_sql(name)} AS DOUBLE)) < {double_sql(math.inf)}"
+
+
 def finite_sql(name: str) -> str:
-    """The named column as a double, null where it is NaN or infinite. Spark orders NaN above infinity."""
-    value = f"CAST({name_sql(name)} AS DOUBLE)"
-    return f"(CASE WHEN abs({value}) < {double_sql(math.inf)} THEN {value} END)"
+    """The named column as a double, null where it is NaN or infinite."""
+    return f"IF({is_finite_sql(name)}, CAST({name_sql(name)} AS DOUBLE), NULL)"
 
 
 def finite(name: str) -> Column:

@@ -21,7 +21,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import double_sql, finite_sql, name_sql, text_sql
+from holdfast.functions.columns import double_sql, is_finite_sql, name_sql, text_sql
 from holdfast.functions.statistics import Quartiles, interpolated_quantile
 from holdfast.operators.association import class_sizes, independence_tests, target_correlations
 from holdfast.operators.correlation import pair_correlations
@@ -74,22 +74,23 @@ class ColumnRule:
     def n_filled(self) -> int:
         return self.n_null if self.decision.startswith("impute") else 0
 
+    @property
+    def _beyond_fences_sql(self) -> str:
+        value = f"CAST({name_sql(self.column_name)} AS DOUBLE)"
+        return f"({value} < {double_sql(self.fence_low)} OR {value} > {double_sql(self.fence_high)})"
+
     @property
     def outlier_sql(self) -> str:
-        if self.median is None:
-            return "false"
-        value = finite_sql(self.column_name)
-        return f"coalesce({value} NOT BETWEEN {double_sql(self.fence_low)} AND {double_sql(self.fence_high)}, false)"
+        return f"coalesce({is_finite_sql(self.column_name)} AND {self._beyond_fences_sql}, false)"
 
     @property
     def cleaned_sql(self) -> str:
+        value = name_sql(self.column_name)
         if self.is_text:
-            value = name_sql(self.column_name)
             return value if self.fill_text is None else f"coalesce({value}, {text_sql(self.fill_text)})"
-        value = finite_sql(self.column_name)
-        if self.fill_number is not None:
-            value = f"coalesce({value}, {double_sql(self.fill_number)})"
-        return value if self.median is None else f"IF({self.outlier_sql}, {double_sql(self.median)}, {value})"
+        if self.median is not None:
+            value = f"IF({self._beyond_fences_sql}, {double_sql(self.median)}, {value})"
+        return f"IF({is_finite_sql(self.column_name)}, {value}, {double_sql(self.fill_number)})"
 
     def fenced(self, quartiles: Quartiles, rate: float) -> ColumnRule:
         low, high = quartiles.fences(rate)

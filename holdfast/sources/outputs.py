@@ -29,11 +29,11 @@ class Commit(NamedTuple):
     number: str
     kind: str
     nonce: str
-    tag: str
+    tag: str = ""
 
     @property
     def name(self) -> str:
-        return "-".join(self)
+        return "-".join(filter(None, self))
 
 
 class Versions:
