@@ -13,6 +13,22 @@ from typing import Any
 from holdfast.jobs import JOBS, Job
 from holdfast.session import build_session
 
+# Only the settings whose names do not explain them.
+_MEANINGS = {
+    "work_dir": "the folder for outputs and progress, else a new one under spark.checkpoint.dir",
+    "null_pct": "drop columns with a higher percentage of missing values",
+    "target_corr": "drop incomplete numeric columns that correlate less with churn",
+    "p_value": "drop incomplete text columns whose chi-square test against churn gives a higher p-value",
+    "fence_rate": "outliers lie this many interquartile ranges beyond the quartiles",
+    "rate": "outliers lie this many interquartile ranges beyond the quartiles",
+    "collinearity": "drop columns that correlate more with an earlier one",
+    "retry_delay": "seconds to wait before a failed task is tried again",
+    "run_date": "the day of the run, as YYYY-MM-DD",
+    "grid": "JSON: the values to try by family and parameter",
+    "interval": "keep running, with a batch every so often, such as '1 minute'",
+    "files_per_batch": "the most input files to take into one batch",
+}
+
 
 def _settings(job: Job) -> dict[str, Any]:
     """The job's optional parameters with their defaults."""
@@ -20,26 +36,27 @@ def _settings(job: Job) -> dict[str, Any]:
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, default: Any, parse: Callable | None = None) -> None:
-    flag = "--" + name.replace("_", "-")
     if isinstance(default, bool):
-        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+        how = {"action": argparse.BooleanOptionalAction}
     elif isinstance(default, tuple):
-        parser.add_argument(flag, nargs="+", type=type(default[0]), default=default, help="default: %(default)s")
+        how = {"nargs": "+", "type": type(default[0])}
     elif isinstance(default, Mapping):
-        parser.add_argument(flag, type=json.loads, default=default, help=f"JSON, default: {json.dumps(default)}")
+        how = {"type": json.loads}
     else:
-        parse = parse or (str if default is None else type(default))
-        parser.add_argument(flag, type=parse, default=default, help="default: %(default)s")
+        how = {"type": parse or (str if default is None else type(default))}
+    meaning = _MEANINGS.get(name, "") + ("" if default is None else " (default: %(default)s)")
+    parser.add_argument("--" + name.replace("_", "-"), default=default, help=meaning, **how)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="holdfast", description="Customer churn analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--data-dir", required=True, help="the folder of input tables")
         command.add_argument("--master", help="the Spark master, if spark-submit does not name one")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         command.add_argument("--result", help="a new folder to receive the returned rows as Parquet")
         command.add_argument("--show", type=int, default=20, help="how many returned rows to print")
         for setting, default in _settings(job).items():
@@ -68,7 +85,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = job_settings(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
-    spark = build_session(arguments.master)
+    spark = build_session(arguments.master, dict(entry.split("=", 1) for entry in arguments.conf))
     result = JOBS[arguments.job](spark, arguments.data_dir, **settings)
     if arguments.result:
         result.write.parquet(arguments.result)

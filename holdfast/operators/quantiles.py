@@ -33,8 +33,55 @@ _COARSE_BUCKET = (
 RanksOf = Callable[[Column], Column]
 
 
+def _bucketed(cells: DataFrame) -> DataFrame:
+    return cells.where("value IS NOT NULL").withColumn("coarse", F.expr(_COARSE_BUCKET))
+
+
+def _extremes() -> list[Column]:
+    return [F.min("value").alias("low"), F.max("value").alias("high")]
+
+
+def _coarse_histogram(cells: DataFrame, keys: Sequence[str], ranks: RanksOf, subsets: Sequence[str]) -> DataFrame:
+    counts = F.expr(f"array({', '.join(f'count_if({condition})' for condition in subsets)})")
+    return (
+        _bucketed(cells)
+        .groupBy(*keys, "coarse")
+        .agg(counts.alias("counts"), *_extremes())
+        .select(*keys, "coarse", "low", "high", F.posexplode("counts").alias("subset", "n"))
+        .withColumn("total", F.sum("n").over(Window.partitionBy(*keys, "subset")))
+        .withColumns({"ranks": F.array_distinct(ranks(F.col("total"))), "before": F.lit(0).cast("bigint")})
+    )
+
+
+def _fine_histogram(cells_with_buckets: DataFrame, keys: Sequence[str], subsets: Sequence[str]) -> DataFrame:
+    in_subset = " ".join(f"WHEN {i} THEN {condition}" for i, condition in enumerate(subsets))
+    # A bucket with few rows cannot make a large histogram, so it is split as finely as doubles allow.
+    fine_bucket = F.expr(f"floor((value - low) / (high - low) * IF(n > {FANOUT}, {FANOUT}D, 1e18))")
+    return (
+        cells_with_buckets.where(f"value >= low AND value <= high AND CASE subset {in_subset} END")
+        .groupBy(*keys, "subset", "coarse", "total", "ranks", "before", fine_bucket)
+        .agg(F.count("*").alias("n"), *_extremes())
+    )
+
+
+def _holding_ranks(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The buckets that hold wanted ranks, with just those as ``ranks`` and the count of lower values as ``before``."""
+    siblings = Window.partitionBy(*keys, "subset", "before").orderBy("low")
+    return (
+        histogram.withColumn("before", F.col("before") + sum_before("n", siblings))
+        .withColumn("ranks", F.expr("filter(ranks, r -> r >= before AND r < before + n)"))
+        .where("size(ranks) > 0")
+        .select(*keys, "subset", "coarse", "total", "ranks", "before", "n", "low", "high")
+    )
+
+
 def order_statistics(
-    cells: DataFrame, keys: Sequence[str], ranks: RanksOf, subsets: Sequence[str] = ("true",), few_groups: bool = True
+    cells: DataFrame,
+    keys: Sequence[str],
+    ranks: RanksOf,
+    subsets: Sequence[str] = ("true",),
+    few_groups: bool = True,
+    cells_of: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The values at chosen ranks (from 0) of each group's non-null ``value``, a finite double or a bigint.
 
@@ -42,46 +89,22 @@ def order_statistics(
     ``subsets`` are SQL conditions on ``cells``; each is ranked separately, in the same scans.
     ``few_groups`` promises that the groups do not grow with the data, as when they are the columns of a
     table. The search state is then broadcast; otherwise it is checkpointed and joined by measured size.
+    ``cells_of`` may offer a cheaper scan for just the groups in a frame of ``keys``.
     Returns ``keys``, ``subset``, ``total`` (the size of the group), ``rank`` and ``value``.
     """
-    spark = cells.sparkSession
-    group = [*keys, "subset"]
-    bounds = [F.min("value").alias("low"), F.max("value").alias("high")]
-    cells = cells.where("value IS NOT NULL").withColumn("coarse", F.expr(_COARSE_BUCKET))
-    place = [*keys, "coarse"]
-
-    def narrowed(histogram: DataFrame) -> DataFrame:
-        start = F.col("before") + sum_before("n", Window.partitionBy(*group, "before").orderBy("low"))
-        holding = (
-            histogram.withColumn("before", start)
-            .withColumn("ranks", F.expr("filter(ranks, r -> r >= before AND r < before + n)"))
-            .where("size(ranks) > 0")
-            .select(*group, "coarse", "total", "ranks", "before", "n", "low", "high")
-        )
-        return spark.createDataFrame(holding.toArrow()) if few_groups else checkpointed(holding)
-
-    counts = F.expr(f"array({', '.join(f'count_if({condition})' for condition in subsets)})")
-    buckets = narrowed(
-        cells.groupBy(*place)
-        .agg(counts.alias("counts"), *bounds)
-        .select(*place, "low", "high", F.posexplode("counts").alias("subset", "n"))
-        .withColumn("total", F.sum("n").over(Window.partitionBy(*group)))
-        .withColumns({"ranks": F.array_distinct(ranks(F.col("total"))), "before": F.lit(0).cast("bigint")})
-    )
-    settled = [buckets.where("low = high")]
-    in_subset = " ".join(f"WHEN {i} THEN {condition}" for i, condition in enumerate(subsets))
-    # A bucket with few rows cannot make a large histogram, so it is split as finely as doubles allow.
-    fine_bucket = F.expr(f"floor((value - low) / (high - low) * IF(n > {FANOUT}, {FANOUT}D, 1e18))")
-    while not (unsettled := buckets.where("low < high")).isEmpty():
-        joined = cells.join(F.broadcast(unsettled), place) if few_groups else lookup_join(cells, unsettled, place)
-        buckets = narrowed(
-            joined.where(f"value >= low AND value <= high AND CASE subset {in_subset} END")
-            .groupBy(*group, "coarse", "total", "ranks", "before", fine_bucket)
-            .agg(F.count("*").alias("n"), *bounds)
-        )
+    spark, place = cells.sparkSession, [*keys, "coarse"]
+    histogram, settled = _coarse_histogram(cells, keys, ranks, subsets), []
+    while True:
+        buckets = _holding_ranks(histogram, keys)
+        buckets = spark.createDataFrame(buckets.toArrow()) if few_groups else checkpointed(buckets)
         settled.append(buckets.where("low = high"))
+        if (unsettled := buckets.where("low < high")).isEmpty():
+            break
+        rest = _bucketed(cells_of(unsettled.select(*keys)) if cells_of else cells)
+        joined = rest.join(F.broadcast(unsettled), place) if few_groups else lookup_join(rest, unsettled, place)
+        histogram = _fine_histogram(joined, keys, subsets)
     found = reduce(DataFrame.union, settled)
-    return found.select(*group, "total", F.explode("ranks").alias("rank"), F.col("low").alias("value"))
+    return found.select(*keys, "subset", "total", F.explode("ranks").alias("rank"), F.col("low").alias("value"))
 
 
 def quartile_ranks(n: Column) -> Column:
@@ -97,12 +120,20 @@ def column_ranks(
     frame: DataFrame, columns: Sequence[str], ranks: RanksOf, subsets: Sequence[Column] = ()
 ) -> list[dict[str, tuple[int, dict[int, float]]]]:
     """Per subset of rows (one of all rows by default) and column with values: its count and values by rank."""
-    flags = [f"_in_{i}" for i in range(len(subsets))]
-    found: list[dict] = [{} for _ in flags or [None]]
-    if columns:
-        cells = numeric_cells(frame, columns, [subset.alias(flag) for subset, flag in zip(subsets, flags)])
-        for row in order_statistics(cells, ["column_no"], ranks, flags or ["true"]).collect():
-            found[row.subset].setdefault(columns[row.column_no], (row.total, {}))[1][row.rank] = row.value
+    flags = {f"_in_{i}": subset for i, subset in enumerate(subsets)}
+    flagged, found = frame.withColumns(flags), [{} for _ in flags or [None]]
+    if not columns:
+        return found
+
+    def cells_of(unsettled: DataFrame) -> DataFrame:
+        """Columns of few values are settled by the first scan, so later ones need not read them."""
+        numbers = sorted({row.column_no for row in unsettled.collect()})
+        rest = numeric_cells(flagged, [columns[number] for number in numbers], list(flags))
+        return rest.withColumn("column_no", F.lit(numbers)[F.col("column_no")])
+
+    cells = numeric_cells(flagged, columns, list(flags))
+    for row in order_statistics(cells, ["column_no"], ranks, list(flags) or ["true"], cells_of=cells_of).collect():
+        found[row.subset].setdefault(columns[row.column_no], (row.total, {}))[1][row.rank] = row.value
     return found
 
 

@@ -21,14 +21,14 @@ _TYPED_ATTRIBUTES = ", ".join(
     for place, name in enumerate(ATTRIBUTES, 3)
 )
 
-JUDGED_LINES = f"""
+CLASSIFIED_LINES = f"""
 lines AS (SELECT *, regexp_replace(line_text, '\\r$', '') AS line FROM export_lines),
 parsed AS (
     SELECT *, regexp_full_match(line || ';', '(?:(?:{_FIELD});){{38}}') AS well_formed,
         [if(field LIKE '"%', replace(regexp_replace(field, '^"|"$', '', 'g'), '""', '"'), field)
             FOR field IN regexp_extract_all(line || ';', '({_FIELD});', 1)] AS fields
     FROM lines),
-judged AS (
+classified AS (
     SELECT *,
         CASE
             WHEN line = '' THEN 'empty'
@@ -39,22 +39,22 @@ judged AS (
         END AS reason
     FROM parsed)"""
 
-LOADED = f"""{JUDGED_LINES},
+LOADED = f"""{CLASSIFIED_LINES},
 accepted AS (
     SELECT fields[1]::BIGINT AS customer_id, line_id, fields[2]::INT AS churn, {_TYPED_ATTRIBUTES}
-    FROM judged WHERE reason IS NULL),
+    FROM classified WHERE reason IS NULL),
 loaded AS (SELECT * FROM accepted QUALIFY line_id = max(line_id) OVER (PARTITION BY customer_id))"""
 
-_CELLS = f"""{JUDGED_LINES},
+_CELLS = f"""{CLASSIFIED_LINES},
 cells AS (
     SELECT {names_of((KEY, TARGET, *ATTRIBUTES))}, unnest(fields) AS cell
-    FROM judged WHERE well_formed AND reason IS DISTINCT FROM 'header')"""
+    FROM classified WHERE well_formed AND reason IS DISTINCT FROM 'header')"""
 
 LOAD_EXPORT = f"WITH {LOADED} SELECT * FROM loaded"
 
 EXPORT_REJECTS = f"""
 WITH {LOADED}
-SELECT line_id, file_name, coalesce(reason, 'superseded') AS reason FROM judged ANTI JOIN loaded USING (line_id)"""
+SELECT line_id, file_name, coalesce(reason, 'superseded') AS reason FROM classified ANTI JOIN loaded USING (line_id)"""
 
 INFER_EXPORT_SCHEMA = f"""
 WITH {_CELLS}

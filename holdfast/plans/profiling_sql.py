@@ -96,7 +96,7 @@ GROUP BY ALL"""
 UPDATE_FIT_CHECK = f"""
 WITH {NUMBER_QUARTILES}, {TEXTS}, {UPDATES},
 dated AS (SELECT *, {utc_day("snapshot_at")} AS snapshot_day FROM updates WHERE snapshot_at IS NOT NULL),
-judged AS (
+classified AS (
     SELECT snapshot_day, column_name, x IS NOT NULL AS filled, x BETWEEN fence_low AND fence_high AS fits
     FROM ({numeric_cells("dated", "snapshot_day")}) JOIN (SELECT *, {fences(3)} FROM quartiles) USING (column_name)
     UNION ALL
@@ -105,4 +105,4 @@ judged AS (
     LEFT JOIN (SELECT DISTINCT column_name, x, true AS known FROM texts) USING (column_name, x))
 SELECT snapshot_day, column_name, count(*) FILTER (filled) AS n_values,
     count(*) FILTER (filled AND fits IS NOT TRUE) AS n_foreign, n_foreign / nullif(n_values, 0) AS foreign_share
-FROM judged GROUP BY snapshot_day, column_name"""
+FROM classified GROUP BY snapshot_day, column_name"""

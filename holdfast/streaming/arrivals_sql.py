@@ -1,17 +1,17 @@
 """The final results of ``arrivals`` in DuckDB SQL."""
 
 from holdfast.plans.cleaning_sql import all_stages
-from holdfast.plans.intake_sql import JUDGED_LINES, NUMBER_PATTERN
+from holdfast.plans.intake_sql import CLASSIFIED_LINES, NUMBER_PATTERN
 from holdfast.plans.shared_sql import NUMBERS, UPDATES, numeric_cells
 
 STREAM_EXPORT_INTAKE = f"""
-WITH {JUDGED_LINES}
+WITH {CLASSIFIED_LINES}
 SELECT file_name, count(*) FILTER (reason IN ('empty', 'header')) AS n_skipped,
     count(*) FILTER (reason IS NULL) AS n_accepted, count(*) - n_skipped - n_accepted AS n_rejected,
     coalesce(sum(len([
         cell FOR cell IN fields[3:28] IF cell NOT IN ('', 'NA') AND NOT regexp_full_match(cell, {NUMBER_PATTERN})
     ])) FILTER (reason IS NULL), 0)::BIGINT AS n_bad_cells
-FROM judged GROUP BY file_name"""
+FROM classified GROUP BY file_name"""
 
 STREAM_CLEAN_UPDATES = f"""
 WITH {NUMBERS}, {all_stages()}, {UPDATES}

@@ -18,14 +18,7 @@ from holdfast.session import job_folder
 from holdfast.sources.inputs import stream_table
 from holdfast.sources.outputs import MergedTable
 from holdfast.streaming.repeats import first_arrivals
-from holdfast.streaming.sinks import (
-    Pace,
-    current_rows,
-    run_batches,
-    summed_by,
-    upsert_aggregate,
-    upsert_stateful_batch,
-)
+from holdfast.streaming.sinks import Pace, current_rows, run_batches, upsert_aggregate, upsert_stateful_batch
 
 _WORD_BITS = 63
 
@@ -50,6 +43,16 @@ def _gap_counts(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _null_rates(counts: DataFrame, limit: float) -> DataFrame:
+    """The counts of any number of batches, summed and set against the null limit."""
+    return (
+        counts.groupBy("snapshot_day", "column_name")
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_null").alias("n_null"))
+        .withColumn("null_pct", percent("n_null", "n_rows"))
+        .withColumn("too_sparse", F.col("null_pct") > limit)
+    )
+
+
 def stream_daily_null_rates(
     spark: SparkSession,
     data_dir: str,
@@ -62,18 +65,17 @@ def stream_daily_null_rates(
     An outage of one source shows here before it costs the next model a column. Repeated snapshots count once.
     """
     folder = job_folder(spark, "stream_daily_null_rates", work_dir)
-    counts = MergedTable(spark, f"{folder}/daily_null_counts", summed_by("snapshot_day", "column_name"))
+    rates = MergedTable(spark, f"{folder}/daily_null_rates", lambda counts: _null_rates(counts, null_pct))
     updates = stream_table(spark, data_dir, "subscriber_updates", pace.files_per_batch).dropna(subset="snapshot_at")
     snapshots = first_arrivals(
         updates.select("update_id", utc_day("snapshot_at").alias("snapshot_day"), *_gap_words(updates))
     )
 
     def write(batch: DataFrame, number: int) -> None:
-        upsert_stateful_batch(counts, _gap_counts(batch), number)
+        upsert_stateful_batch(rates, rates.merge(_gap_counts(batch)), number)
 
     run_batches(snapshots, write, folder, pace)
-    rates = current_rows(counts, _gap_counts(snapshots)).withColumn("null_pct", percent("n_null", "n_rows"))
-    return rates.withColumn("too_sparse", F.col("null_pct") > null_pct)
+    return current_rows(rates, rates.merge(_gap_counts(snapshots)))
 
 
 def stream_daily_model_quality(

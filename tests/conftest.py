@@ -37,5 +37,5 @@ def medium_data() -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+def awkward_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

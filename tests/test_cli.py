@@ -32,7 +32,7 @@ def test_options_reach_the_groups_of_settings():
 
 
 def test_a_job_prints_and_stores_its_result(spark, small_data, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
     cli.main(["churn_share", "--data-dir", small_data, "--result", f"{tmp_path}/shares"])
     assert "n_customers" in capsys.readouterr().out
     assert spark.read.parquet(f"{tmp_path}/shares").count() == 2
