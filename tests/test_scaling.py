@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from holdfast.jobs import JOBS
 from holdfast.operators import joins
 from holdfast.operators.running_totals import range_sliced, running_totals
 from holdfast.plans import profiling_sql
+from holdfast.session import SHARED_FOLDER_SETTING, shared_folder
 from tests.support import assert_same_table, run_sql, to_pandas
 
 
@@ -63,6 +65,14 @@ def test_running_totals_split_a_hot_group_among_tasks(spark):
     assert largest_share(range_sliced(frame, ["key"], ["id"]), F.col("slice")) < 0.25
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    configured = SimpleNamespace(sparkContext=context, conf={SHARED_FOLDER_SETTING: "hdfs:///scratch/"})
+    assert shared_folder(configured) == "hdfs:///scratch"
+
+
 def test_filters_and_projections_reach_the_scan(spark, small_data, plan_of):
     plan = plan_of(JOBS["cross_validation_summary"](spark, small_data))
     assert "In(data_split" in re.search("PushedFilters: .*", plan)[0]
