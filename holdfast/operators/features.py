@@ -117,8 +117,10 @@ def interactions(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     """``keep`` and ``features``: the unscaled values of ``interaction_terms``, null where a factor is missing."""
     factors = {name: f"_x{i}" for i, name in enumerate(columns)}
     values = frame.selectExpr(*map(name_sql, keep), *(f"{finite_sql(name)} AS {factors[name]}" for name in columns))
-    products = ", ".join(" * ".join(factors[name] for name in term) for term in interaction_terms(columns))
-    return values.selectExpr(*map(name_sql, keep), f"array({products}) AS features")
+    products = ", ".join(map(" * ".join, combinations(factors.values(), 2)))
+    # A lambda keeps this out of whole-stage code, where it would be one method too long for the JVM to compile.
+    singles = f"transform(array({', '.join(factors.values())}), x -> x)"
+    return values.selectExpr(*map(name_sql, keep), f"concat({singles}, array({products})) AS features")
 
 
 def _scored_terms(

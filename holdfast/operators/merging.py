@@ -1,6 +1,6 @@
 """Merges of new rows into the customer table and the run log.
 
-Rows are reduced to one per key by aggregates before any join, so hot keys shrink before the shuffle, and
+Rows are reduced to one per key before any join, so hot keys shrink before the shuffle, and
 merging the same rows again, or in another order, gives the same result.
 """
 
@@ -34,7 +34,8 @@ def as_versions(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
 def merge_customers(versions: DataFrame) -> DataFrame:
     """Per customer, the attributes of the newest version and the newest known label."""
     snapshots = latest_per_key(versions.drop(TARGET, "label_version"), [KEY], VERSION)
-    labels = latest_per_key(versions.select(KEY, TARGET, "label_version").dropna(), [KEY], ["label_version"])
+    labelled = versions.select(KEY, TARGET, "label_version").where(F.col(TARGET).isNotNull())
+    labels = latest_per_key(labelled, [KEY], ["label_version"])
     return snapshots.join(labels, KEY, "left").select(*map(name_sql, versions.columns))
 
 

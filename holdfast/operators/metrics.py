@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import finite, ratio_or_zero
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.latest import latest_per_key
-from holdfast.operators.running_totals import range_sliced, running_totals, sum_before
+from holdfast.operators.running_totals import one_task_per_slice, range_sliced, running_totals, sum_before
 from holdfast.schema import METRICS, TARGET
 from holdfast.session import checkpointed
 
@@ -76,7 +76,7 @@ def all_metrics(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     high = F.col("score") > THRESHOLD
     # Pairs are counted within each slice of a group's scores first, then between its slices.
     slices = (
-        range_sliced(_score_counts(scores, keys), keys, ["score"])
+        one_task_per_slice(range_sliced(_score_counts(scores, keys), keys, ["score"]))
         .withColumn("lower_negatives", sum_before("negatives", Window.partitionBy(*keys, "slice").orderBy("score")))
         .groupBy(*keys, "slice")
         .agg(

@@ -69,23 +69,22 @@ def _measure_cells(located: DataFrame, tree: SplitTree) -> dict[int, int]:
 def _matches(visits: DataFrame, points: DataFrame, sizes: Mapping[int, int], k: int, reach: float) -> DataFrame:
     """Search every visit of a query to a cell: each block of a cell's visitors meets each block of its points."""
     spark, arrow_schema = visits.sparkSession, to_arrow_schema(StructType.fromDDL(_MATCH_SCHEMA))
-    loads = [
-        (cell, math.ceil(n / QUERY_BLOCK_ROWS), math.ceil(sizes[cell] / (2 * POINT_BLOCK_ROWS)))
-        for cell, n in visits.groupBy("cell").count().collect()
-        if cell in sizes
-    ]
-    blocks = F.broadcast(local_frame(spark, loads, "cell int, query_blocks int, point_blocks int"))
-    tasks = max(task_count(spark), sum(by_query * by_point for _, by_query, by_point in loads))
+    loads, tasks = [], 0
+    for cell, n in visits.groupBy("cell").count().collect():
+        if cell in sizes:
+            by_query, by_point = math.ceil(n / QUERY_BLOCK_ROWS), math.ceil(sizes[cell] / (2 * POINT_BLOCK_ROWS))
+            loads.append((cell, by_query, by_point, tasks))
+            tasks += by_query * by_point
+    blocks = F.broadcast(local_frame(spark, loads, "cell int, query_blocks int, point_blocks int, first_task int"))
 
     def grouped(frame: DataFrame, own: str, other: str) -> GroupedData:
-        group = ("cell", "query_block", "point_block")
         return (
             frame.join(blocks, "cell")
             .withColumn(f"{own}_block", F.expr(f"CAST(pmod(xxhash64({own}_id), {own}_blocks) AS INT)"))
             .withColumn(f"{other}_block", F.expr(f"explode(sequence(0, {other}_blocks - 1))"))
-            .drop("query_blocks", "point_blocks")
-            .repartition(tasks, *group)
-            .groupBy(*group)
+            .selectExpr(*frame.drop("cell").columns, "first_task + query_block * point_blocks + point_block AS task")
+            .repartitionById(max(tasks, 1), "task")
+            .groupBy("task")
         )
 
     def search(queries: pa.Table, known: pa.Table) -> pa.Table:
@@ -114,7 +113,8 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int, reach: flo
     approximate, but no neighbour is farther than ``1 / reach`` times the true one of its rank.
     """
     spark = queries.sparkSession
-    copy_no = F.row_number().over(Window.partitionBy("features").orderBy("point_id"))
+    # The hash comes first because Spark sorts numbers much faster than arrays.
+    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("features"), "features").orderBy("point_id"))
     points = points.select("point_id", "features", "label").withColumn("copy_no", copy_no).where(F.col("copy_no") <= k)
     unbounded = queries.select("query_id", "features", F.lit(math.inf).alias("bound"))
     with cached(points.drop("copy_no")) as points:

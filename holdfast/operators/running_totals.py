@@ -22,6 +22,11 @@ def range_sliced(frame: DataFrame, keys: Sequence[str], order: Sequence[str | Co
     return ranged.withColumn("slice", F.spark_partition_id())
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Ready for windows within slices. Hashed, the slices of a hot group would pile up in some tasks."""
+    return sliced.repartitionById(task_count(sliced.sparkSession), "slice")
+
+
 def sum_before(weight: str, window: WindowSpec) -> Column:
     """The sum of ``weight`` over the rows that come strictly earlier in an ordered window."""
     return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(weight)
@@ -58,4 +63,5 @@ def running_totals(
     for w in weights:
         totals[f"{w}_before"] = F.coalesce(f"{w}_before", F.lit(0)) + sum_before(w, local.orderBy(*order))
         totals[f"{w}_total"] = F.coalesce(f"{w}_total", F.sum(w).over(local))
-    return null_safe_join(sliced, F.broadcast(offsets), [*keys, "slice"], "left").withColumns(totals).drop("slice")
+    linked = null_safe_join(one_task_per_slice(sliced), F.broadcast(offsets), [*keys, "slice"], "left")
+    return linked.withColumns(totals).drop("slice")

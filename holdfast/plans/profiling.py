@@ -134,5 +134,5 @@ def update_fit_check(spark: SparkSession, data_dir: str, rate: float = profile.F
     subscribers = read_table(spark, data_dir, "subscribers")
     numeric, text = numeric_attributes(subscribers), categorical_attributes(subscribers)
     dated = read_table(spark, data_dir, "subscriber_updates").withColumn("snapshot_day", utc_day("snapshot_at"))
-    updates = distinct_updates(dated.dropna(subset="snapshot_at"), ["snapshot_day", *numeric, *text])
+    updates = distinct_updates(dated.where("snapshot_at IS NOT NULL"), ["snapshot_day", *numeric, *text])
     return foreign_values(subscribers, updates, "snapshot_day", numeric, text, rate)

@@ -66,10 +66,9 @@ def stream_daily_null_rates(
     """
     folder = job_folder(spark, "stream_daily_null_rates", work_dir)
     rates = MergedTable(spark, f"{folder}/daily_null_rates", lambda counts: _null_rates(counts, null_pct))
-    updates = stream_table(spark, data_dir, "subscriber_updates", pace.files_per_batch).dropna(subset="snapshot_at")
-    snapshots = first_arrivals(
-        updates.select("update_id", utc_day("snapshot_at").alias("snapshot_day"), *_gap_words(updates))
-    )
+    updates = stream_table(spark, data_dir, "subscriber_updates", pace.files_per_batch)
+    dated = updates.where("snapshot_at IS NOT NULL").withColumn("snapshot_day", utc_day("snapshot_at"))
+    snapshots = first_arrivals(dated.select("update_id", "snapshot_day", *_gap_words(updates)))
 
     def write(batch: DataFrame, number: int) -> None:
         upsert_stateful_batch(rates, rates.merge(_gap_counts(batch)), number)
