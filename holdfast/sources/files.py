@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -23,6 +26,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(target)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    system, target = _resolve(spark, path)
+    return system.getFileStatus(target).getLen()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path from its file system's root, without scheme and host."""
     system, target = _resolve(spark, path)
@@ -47,6 +55,18 @@ def create(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.close()
 
 
+@contextmanager
+def own_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """A new folder of a random name inside ``parent``, removed with its content when the block ends."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    system, target = _resolve(spark, path)
+    system.mkdirs(target)
+    try:
+        yield path
+    finally:
+        system.delete(target, True)
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     create(spark, path, json.dumps(value, indent=1).encode())
 
