@@ -1,0 +1,18 @@
+"""Where tokenizer files are found."""
+
+from __future__ import annotations
+
+import os
+from pathlib import Path
+
+FOLDER_VARIABLE = "TOKENIZER_DIR"
+
+
+def read_vocabulary(path: str | None, default_name: str) -> bytes:
+    """The file at ``path``, else ``default_name`` in the folder that ``TOKENIZER_DIR`` names.
+
+    It is read where the job is submitted and sent along with the tasks; executors need no copy.
+    """
+    if not path and FOLDER_VARIABLE not in os.environ:
+        raise ValueError(f"name a tokenizer file, or set {FOLDER_VARIABLE} to the folder that holds {default_name}")
+    return Path(path or Path(os.environ[FOLDER_VARIABLE], default_name)).read_bytes()
