@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 SLICE_SIZE = 1 << 21
 
 Kernel = Callable[[pa.Array], Sequence]
+BatchWork = Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]]
 
 
 def valid_text(name: str = "text") -> Column:
@@ -45,9 +46,24 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def list_lengths(lists: pa.Array) -> np.ndarray:
+    """A null list counts as empty."""
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
+
+
 def flattened(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The inverse of ``lists_of``, for lists of numbers. A null list counts as empty."""
-    return lists.flatten().to_numpy(), bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+    """The inverse of ``lists_of``, for lists of numbers."""
+    return lists.flatten().to_numpy(zero_copy_only=False), bounds_of(list_lengths(lists))
+
+
+def matrix_of(lists: pa.Array) -> np.ndarray:
+    """Lists of numbers, all of one length, as the rows of a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def rows_of(matrix: np.ndarray) -> pa.ListArray:
+    """The inverse of ``matrix_of``."""
+    return lists_of(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -64,17 +80,27 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
-def slices(column: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
-    """Consecutive rows of texts or lists that hold about ``size`` bytes or elements; a longer row stays whole."""
-    measure = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
-    bounds = bounds_of(measure(column).fill_null(0).to_numpy())
+def portions(lengths: np.ndarray, size: int) -> Iterator[slice]:
+    """Consecutive items whose lengths add up to ``size`` at most; a longer item stands alone."""
+    bounds = bounds_of(lengths)
     start = 0
-    while start < len(column):
+    while start < len(lengths):
         stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + size, "right")) - 1)
         yield slice(start, stop)
         start = stop
 
 
+def slices(column: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
+    """Consecutive rows of texts or lists that hold about ``size`` bytes or elements; a longer row stays whole.
+
+    Structs are measured by their first field.
+    """
+    if pa.types.is_struct(column.type):
+        column = column.field(0)
+    measure = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
+    return portions(measure(column).fill_null(0).to_numpy(), size)
+
+
 def sliced(batches: Iterator[pa.RecordBatch], name: str = "text", size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
     """The batches, cut so that each holds about ``size`` of column ``name``."""
     for batch in batches:
@@ -104,7 +130,7 @@ def batch_of(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(typed, schema=schema)
 
 
-def map_batches(frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], ddl: str) -> DataFrame:
+def map_batches(frame: DataFrame, work: BatchWork, ddl: str) -> DataFrame:
     """``mapInArrow`` for a function that yields plain sequences of columns."""
     schema = arrow_schema(ddl)
     return frame.mapInArrow(lambda batches: (batch_of(columns, schema) for columns in work(batches)), ddl)

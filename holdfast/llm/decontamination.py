@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.phrase_index import PhraseIndex, terms_of
 from holdfast.llm.scratch import scratch_space
-from holdfast.llm.sieve import ROW_KEY, attached, keyed
+from holdfast.llm.sieve import ROW_KEY, attached, keyed, restored
 from holdfast.operators.joins import lookup_join
 from holdfast.session import checkpointed
 
@@ -88,4 +88,4 @@ def drop_contaminated(
     rows = keyed(documents)
     report = find_contamination(rows, benchmark, window, min_share, keep=ROW_KEY)
     flagged = report.where("contaminated").select(*ROW_KEY, "contaminated").distinct()
-    return attached(rows, flagged).where("contaminated IS NULL").select("row.*")
+    return restored(attached(rows, flagged).where("contaminated IS NULL"))

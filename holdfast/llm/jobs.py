@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.decontamination import find_contamination
 from holdfast.llm.language import fit_profiles, identify_languages
+from holdfast.llm.near_duplicates import near_duplicate_groups
 from holdfast.llm.pieces import encode_pieces
+from holdfast.llm.repeats import remove_repeats
 from holdfast.llm.token_counts import count_tokens, length_histogram
 from holdfast.sources import files
 from holdfast.sources.inputs import read_table
@@ -71,3 +73,15 @@ def piece_round_trips(spark: SparkSession, data_dir: str, model_file: str | None
         _list_digest(F.col("ids").cast("array<string>")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once all passages of 35 or more words that occur twice are cut out."""
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
+    cut = remove_repeats(read_documents(spark, data_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
+    """The group of near copies that each document belongs to, and whether it is the one to keep."""
+    return near_duplicate_groups(read_documents(spark, data_dir), threshold)

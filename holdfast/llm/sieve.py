@@ -16,8 +16,19 @@ ROW_KEY = ("doc_id", "text_hash")
 
 
 def keyed(documents: DataFrame) -> DataFrame:
-    """``ROW_KEY``, ``text``, and all the original columns packed into ``row``, where no name can clash."""
-    return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", F.struct("*").alias("row"))
+    """``ROW_KEY`` and ``text``, with all other columns packed into ``row``, where no name can clash."""
+    others = F.struct("*").withField("text", F.lit(False))
+    return documents.select(
+        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text", others.alias("row")
+    )
+
+
+def restored(rows: DataFrame, *added: str) -> DataFrame:
+    """The inverse of ``keyed``. The columns ``added`` follow the original ones or replace those of their names."""
+    row = F.col("row")
+    for name in ("text", *added):
+        row = row.withField(name, F.col(name))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def _marked(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
