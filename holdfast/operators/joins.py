@@ -8,9 +8,9 @@ from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from holdfast.functions.columns import name_sql
-from holdfast.operators.reshape import text_columns
 from holdfast.session import task_count
 
 BROADCAST_BYTES = 32 << 20
@@ -19,10 +19,24 @@ HOT_KEY_SHARE = 0.005
 _FIELD_BYTES = 16
 
 
+def _bytes_sql(value: str, kind: DataType) -> str:
+    """About how many bytes a value takes in a row."""
+    if isinstance(kind, StringType | BinaryType):
+        inner = f"octet_length({value})"
+    elif isinstance(kind, ArrayType):
+        inner = f"reduce({value}, 0L, (total, item) -> total + {_bytes_sql('item', kind.elementType)})"
+    elif isinstance(kind, StructType):
+        inner = " + ".join(_bytes_sql(f"{value}.{name_sql(field.name)}", field.dataType) for field in kind)
+    elif isinstance(kind, MapType):
+        inner = f"octet_length(to_json({value})) + {2 * _FIELD_BYTES}L * size({value})"
+    else:
+        return f"{_FIELD_BYTES}L"
+    return f"{_FIELD_BYTES}L + coalesce({inner}, 0)"
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure whether ``frame``, whose only values of unbounded size are strings, is small enough to broadcast."""
-    texts = [f"coalesce(octet_length({name_sql(name)}), 0)" for name in text_columns(frame)]
-    row_bytes = " + ".join([f"{_FIELD_BYTES * len(frame.columns)}L", *texts])
+    """Measure whether ``frame``, with all its texts and nested values, is small enough to broadcast."""
+    row_bytes = " + ".join(_bytes_sql(name_sql(field.name), field.dataType) for field in frame.schema)
     return (frame.selectExpr(f"sum({row_bytes})").collect()[0][0] or 0) <= BROADCAST_BYTES
 
 
