@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.decontamination import find_contamination
+from holdfast.llm.inner_products import quantised, top_inner_products
 from holdfast.llm.language import fit_profiles, identify_languages
+from holdfast.llm.language_model import fit_language_model
 from holdfast.llm.near_duplicates import near_duplicate_groups
 from holdfast.llm.pieces import encode_pieces
+from holdfast.llm.quality import MAX_TRAINING_ROWS, fit_quality
 from holdfast.llm.repeats import remove_repeats
 from holdfast.llm.token_counts import count_tokens, length_histogram
 from holdfast.sources import files
@@ -85,3 +88,31 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
     """The group of near copies that each document belongs to, and whether it is the one to keep."""
     return near_duplicate_groups(read_documents(spark, data_dir), threshold)
+
+
+def top_embedding_matches(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """For each embedding whose id is a multiple of ``query_every``, the ``k`` others with the largest inner product."""
+    vectors = quantised(read_table(spark, data_dir, "embeddings"))
+    return top_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document, by a hidden Markov model learned outside the held-out fold 1."""
+    documents = read_documents(spark, data_dir)
+    model = fit_language_model(documents.where(~in_fold(1)))
+    return model.score(documents).select(
+        "doc_id",
+        in_fold(1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str, max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """How likely every document is of good quality, by a classifier of the ``labels`` outside the held-out fold 0."""
+    documents = read_documents(spark, data_dir)
+    model = fit_quality(documents, read_table(spark, data_dir, "labels").where(~in_fold(0)), max_training_rows)
+    return model.score(documents).select("doc_id", in_fold(0).alias("held_out"), "score", "predicted")
