@@ -27,8 +27,9 @@ EPOCHS = 3
 LEARNING_RATE = 0.1
 THRESHOLD = 0.3
 
-# A shard has about so many rows and makes at least so many steps per epoch, going over fewer rows repeatedly.
 SHARD_ROWS = 2000
+# A shard makes at least so many steps per epoch, going over fewer rows repeatedly.
+MIN_STEPS = 2000
 
 _BROADCAST_LABELS = 1_000_000
 
@@ -38,7 +39,7 @@ class QualityModel:
     network: Network
 
     def score(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """Add ``score``, the probability of label 1 given the whole ``text``, and ``predicted``: 1 from ``threshold`` on.
+        """Add ``score``, the probability of label 1 given the whole ``text``, and ``predicted`` by ``threshold``.
 
         Null and empty texts have no features and get the score of the bias alone. Texts of any length are averaged
         whole. Every row is scored by itself, repeated or not, without a shuffle. Other columns stay, null or not,
@@ -75,7 +76,7 @@ def _epoch(shards: DataFrame, rows: int, network: Network, rates: np.ndarray, se
             for example in zip(Features(batch["text"], network.buckets).bags(), batch["label"].to_pylist())
         ]
         if examples:
-            own, steps = replace(network, weights=network.weights.copy()), max(len(examples), SHARD_ROWS)
+            own, steps = replace(network, weights=network.weights.copy()), max(len(examples), MIN_STEPS)
             order = np.random.default_rng(seed).permutation(steps) % len(examples)
             for place, rate in zip(order, np.linspace(*rates, steps).tolist()):
                 own.descend(*examples[place], rate)

@@ -19,8 +19,8 @@ Bag = tuple[np.ndarray, np.ndarray]
 class Features:
     """The buckets of each word, of its character n-grams with a blank on either side, and of each pair of words.
 
-    Case and punctuation are kept, as they tell much about a text. All pairs of equal words share one bucket, so
-    that stuttering is recognised in words that training never saw.
+    Case and punctuation are kept, as they tell much about a text. A word that repeats the one before it adds only
+    a bucket that all such words share, so that stuttering is recognised in words that training never saw.
     """
 
     def __init__(self, texts: pa.Array, buckets: int):
@@ -34,10 +34,11 @@ class Features:
         points = np.frombuffer(spaced.encode("utf-32-le"), np.uint32).astype(np.uint64)
         blanks = np.flatnonzero(points == ord(" "))
         counts = {size: np.maximum(np.diff(blanks) + 2 - size, 0) for size in CHARACTER_GRAMS}
-        self._word_bounds = bounds_of(1 + sum(counts.values()))
+        # One more word, without features, stands in for the repeats.
+        self._word_bounds = bounds_of(np.append(1 + sum(counts.values()), 0))
         self._word_buckets = np.empty(self._word_bounds[-1], np.int32)
-        self._word_buckets[self._word_bounds[:-1]] = whole % buckets
-        grams, filled = points * GOLDEN, self._word_bounds[:-1] + 1
+        self._word_buckets[self._word_bounds[:-2]] = whole % buckets
+        grams, filled = points * GOLDEN, self._word_bounds[:-2] + 1
         for size in range(2, max(CHARACTER_GRAMS) + 1):
             grams = (grams[:-1] + points[size - 1 :]) * GOLDEN
             if size in counts:
@@ -48,8 +49,9 @@ class Features:
         current = whole[self._tokens]
         previous = np.concatenate([np.zeros(1, np.uint64), current])
         previous[self._bounds] = 0
-        pairs = np.where(previous[:-1] == current, 0, mix(previous[:-1] * GOLDEN + current))
-        self._pair_buckets = (pairs % buckets).astype(np.int32)
+        repeats = previous[:-1] == current
+        self._tokens = np.where(repeats, len(whole), self._tokens)
+        self._pair_buckets = np.where(repeats, 0, mix(previous[:-1] * GOLDEN + current) % buckets).astype(np.int32)
 
     def means(self, table: np.ndarray) -> np.ndarray:
         """For each text, the mean of the table's rows for all its features; zero if it has none."""
