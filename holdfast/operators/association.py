@@ -16,12 +16,17 @@ from holdfast.schema import TARGET
 SMALLEST_P_VALUE = 1e-200
 
 
+def require_labels(n_rows: int, n_labelled: int, target: str = TARGET) -> None:
+    if n_labelled != n_rows:
+        wrong = n_rows - n_labelled
+        raise ValueError(f"{target} must be 0 or 1, but {wrong} of {n_rows} rows hold null or another value")
+
+
 def class_sizes(frame: DataFrame, target: str = TARGET) -> tuple[int, int]:
     """The rows with target 0 and 1. Any other target, null included, is an error."""
     label = F.col(target)
     n, stayed, churned = frame.agg(F.count("*"), F.count_if(label == 0), F.count_if(label == 1)).collect()[0]
-    if stayed + churned != n:
-        raise ValueError(f"{target} must be 0 or 1, but {n - stayed - churned} of {n} rows hold null or another value")
+    require_labels(n, stayed + churned, target)
     return stayed, churned
 
 
@@ -38,13 +43,21 @@ def target_correlation(target: str = TARGET) -> Column:
 
 
 def target_correlations(frame: DataFrame, columns: Sequence[str], target: str = TARGET) -> DataFrame:
-    """``n_pairs``, ``mean`` and ``r`` per column; each column uses all rows in which it has a value."""
+    """``n_pairs``, ``mean`` and ``r`` per column; each column uses all rows in which it has a value.
+
+    ``n_rows`` and ``n_labelled``, those with a target of 0 or 1, count the whole table.
+    """
+    counts = {"n_pairs": F.count("value"), "n_rows": F.count("*"), "n_labelled": F.count_if(F.col(target).isin(0, 1))}
     statistics = (
         numeric_cells(frame, columns, [target])
         .groupBy("column_no")
-        .agg(F.count("value").alias("n_pairs"), F.avg("value").alias("mean"), target_correlation(target).alias("r"))
+        .agg(
+            *(count.alias(name) for name, count in counts.items()),
+            F.avg("value").alias("mean"),
+            target_correlation(target).alias("r"),
+        )
     )
-    return for_every_column(statistics, columns, ["n_pairs"])
+    return for_every_column(statistics, columns, list(counts))
 
 
 def anova_scores(frame: DataFrame, columns: Sequence[str], target: str = TARGET) -> DataFrame:

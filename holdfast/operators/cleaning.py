@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import double_sql, is_finite_sql, name_sql, text_sql
 from holdfast.functions.statistics import Quartiles, interpolated_quantile
-from holdfast.operators.association import class_sizes, independence_tests, target_correlations
+from holdfast.operators.association import class_sizes, independence_tests, require_labels, target_correlations
 from holdfast.operators.correlation import pair_correlations
 from holdfast.operators.profile import FENCE_RATE, fence_statistics
 from holdfast.operators.quantiles import column_ranks, quartile_ranks, quartiles_of
@@ -171,10 +171,13 @@ def _settle_missing(rule: ColumnRule, n_rows: int, limit: float, related: bool |
 
 
 def _numeric_decisions(
-    frame: DataFrame, columns: Sequence[str], n_rows: int, variants: Iterable[CleaningLimits], target: str
-) -> list[list[ColumnRule]]:
+    frame: DataFrame, columns: Sequence[str], variants: Iterable[CleaningLimits], target: str
+) -> tuple[int, list[list[ColumnRule]]]:
+    """The number of rows and the rules of stage 1 per set of limits. The same scan checks the labels."""
     facts = sorted(target_correlations(frame, columns, target).collect())
-    return [
+    n_rows = facts[0].n_rows if facts else sum(class_sizes(frame, target))
+    require_labels(n_rows, facts[0].n_labelled if facts else n_rows, target)
+    return n_rows, [
         [
             _settle_missing(
                 ColumnRule(fact.column_name, n_null=n_rows - fact.n_pairs, mean_before=fact.mean),
@@ -255,8 +258,7 @@ def fit_cleaning_variants(
     frame: DataFrame, columns: Sequence[str], variants: Sequence[CleaningLimits], target: str = TARGET
 ) -> list[CleaningModel]:
     """All three stages on numeric ``columns``, once per set of limits, in the scans that one fit needs."""
-    n_rows = sum(class_sizes(frame, target))
-    decided = _numeric_decisions(frame, columns, n_rows, variants, target)
+    n_rows, decided = _numeric_decisions(frame, columns, variants, target)
     gapless = ("keep", "impute_median")
     needed = {rule.column_name for rules in decided for rule in rules if rule.decision in gapless}
     quartiles = _filled_quartiles(frame, [name for name in columns if name in needed], n_rows)
@@ -294,8 +296,7 @@ def fit_missing_values(
     target: str = TARGET,
 ) -> CleaningModel:
     """Stage 1 alone."""
-    n_rows = sum(class_sizes(frame, target))
-    rules = _numeric_decisions(frame, numeric, n_rows, [limits], target)[0]
+    n_rows, [rules] = _numeric_decisions(frame, numeric, [limits], target)
     imputed = [rule.column_name for rule in rules if rule.decision == "impute_median"]
     quartiles = _filled_quartiles(frame, imputed, n_rows)
     rules = [

@@ -17,11 +17,11 @@ from holdfast.operators.quantiles import QUARTILES
 from holdfast.operators.reshape import local_frame, long_form, rows_of
 from holdfast.operators.sketches import sketched_quantiles
 from holdfast.plans.intake import store_customers
-from holdfast.schema import KEY, NUMERIC, TARGET, numeric_attributes, text_attributes
+from holdfast.schema import KEY, NUMERIC, TARGET, categorical_attributes, numeric_attributes, text_attributes
 from holdfast.session import job_folder
 from holdfast.sources.export import read_export
 from holdfast.sources.inputs import read_table
-from holdfast.sources.outputs import Table
+from holdfast.sources.outputs import OpenTable, Table
 
 logger = logging.getLogger(__name__)
 
@@ -29,9 +29,13 @@ SWEPT_NULL_LIMITS = (0.33, 5.0, 20.0, 33.0, 50.0)
 SWEPT_CORR_LIMITS = (0.7, 0.8, 0.9)
 
 
-def cleaned_csv(spark: SparkSession, folder: str) -> Table:
+def cleaned_table(spark: SparkSession, folder: str, file_format: str = "parquet") -> Table:
     """The hand-over from cleaning to training: key, target and surviving columns, with the rules as its notes."""
-    return Table(spark, f"{folder}/cleaned", "csv")
+    return OpenTable(spark, f"{folder}/cleaned", file_format)
+
+
+def cleaned_csv(spark: SparkSession, folder: str) -> Table:
+    return cleaned_table(spark, folder, "csv")
 
 
 def store_cleaned(customers: DataFrame, model: CleaningModel, table: Table, tag: str = "") -> DataFrame:
@@ -42,10 +46,16 @@ def store_cleaned(customers: DataFrame, model: CleaningModel, table: Table, tag:
 
 
 def clean_into(
-    customers: DataFrame, table: Table, limits: CleaningLimits = CleaningLimits(), tag: str = ""
+    customers: DataFrame,
+    table: Table,
+    limits: CleaningLimits = CleaningLimits(),
+    tag: str = "",
+    keep_text: bool = False,
 ) -> DataFrame:
-    """Fit all three stages on the numeric attributes of ``customers`` and store the result."""
-    return store_cleaned(customers, cleaning.fit_cleaning(customers, numeric_attributes(customers), limits), table, tag)
+    """Fit all three stages on the numeric attributes, with ``keep_text`` also the categorical ones, and store them."""
+    text = categorical_attributes(customers) if keep_text else ()
+    model = cleaning.fit_cleaning(customers, numeric_attributes(customers), limits, text=text)
+    return store_cleaned(customers, model, table, tag)
 
 
 def clean_lines_into(lines: DataFrame, folder: str, limits: CleaningLimits, tag: str = "") -> DataFrame:
@@ -55,15 +65,21 @@ def clean_lines_into(lines: DataFrame, folder: str, limits: CleaningLimits, tag:
 
 
 def clean_subscribers(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, limits: CleaningLimits = CleaningLimits()
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    limits: CleaningLimits = CleaningLimits(),
+    keep_text: bool = False,
 ) -> DataFrame:
     """Settle missing values, replace outliers, drop constant and collinear columns; one row per surviving cell.
 
     The wide result, which models are trained on, is stored as ``cleaned`` together with the fitted rules, so
-    that fresh rows can be cleaned alike. Text attributes are left out and churn is never altered.
+    that fresh rows can be cleaned alike. Churn is never altered. Text attributes are left out, unless
+    ``keep_text`` adds the categorical ones to the stored table.
     """
-    table = Table(spark, f"{job_folder(spark, 'clean_subscribers', work_dir)}/cleaned")
-    return long_form(clean_into(read_table(spark, data_dir, "subscribers"), table, limits), [KEY, TARGET])
+    table = cleaned_table(spark, job_folder(spark, "clean_subscribers", work_dir))
+    cleaned = clean_into(read_table(spark, data_dir, "subscribers"), table, limits, keep_text=keep_text)
+    return long_form(cleaned.drop(*text_attributes(cleaned)), [KEY, TARGET])
 
 
 def clean_subscribers_strict(
@@ -88,7 +104,7 @@ def clean_export(
     return long_form(cleaned, [KEY, TARGET])
 
 
-def _missing_value_model(customers: DataFrame, limits: CleaningLimits) -> CleaningModel:
+def missing_value_model(customers: DataFrame, limits: CleaningLimits) -> CleaningModel:
     return cleaning.fit_missing_values(customers, numeric_attributes(customers), text_attributes(customers), limits)
 
 
@@ -98,7 +114,7 @@ def missing_value_decisions(spark: SparkSession, data_dir: str, limits: Cleaning
     Above the null limit a column is dropped. Below it, one that is related to churn gets its median or mode and
     an unrelated one is dropped. Exactly at the limit, or with an undefined relation, it keeps its gaps.
     """
-    model = _missing_value_model(read_table(spark, data_dir, "subscribers"), limits)
+    model = missing_value_model(read_table(spark, data_dir, "subscribers"), limits)
     return model.report(spark).select("column_name", "null_pct", "decision", "fill_number", "fill_text")
 
 
@@ -110,7 +126,7 @@ def fill_missing_values(
     For analyses that need the text columns and the true extremes; the wide table is stored as ``filled``.
     """
     subscribers, folder = read_table(spark, data_dir, "subscribers"), job_folder(spark, "fill_missing_values", work_dir)
-    model = _missing_value_model(subscribers, limits)
+    model = missing_value_model(subscribers, limits)
     filled = store_cleaned(subscribers, model, Table(spark, f"{folder}/filled"))
     entries = [
         (text_sql(rule.column_name), *((double_sql(None), value) if rule.is_text else (value, "NULL")))

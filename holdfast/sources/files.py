@@ -31,10 +31,17 @@ def file_size(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(target).getLen()
 
 
-def absolute(spark: SparkSession, path: str) -> str:
-    """The path from its file system's root, without scheme and host."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host under which Spark would find it, and without percent escapes."""
     system, target = _resolve(spark, path)
-    return system.makeQualified(target).toUri().getPath()
+    return system.makeQualified(target).toString()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a name that is free."""
+    (system, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"cannot move {path} to {new_path}")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -55,6 +62,11 @@ def create(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, target = _resolve(spark, path)
+    system.mkdirs(target)
+
+
 @contextmanager
 def own_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """A new folder of a random name inside ``parent``, removed with its content when the block ends."""

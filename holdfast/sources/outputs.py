@@ -26,6 +26,8 @@ _CSV_OPTIONS = {
 
 
 class Commit(NamedTuple):
+    """``kind`` tells what a version replaces: 'full' all before it, 'part' none, a number those from that one on."""
+
     number: str
     kind: str
     nonce: str
@@ -52,27 +54,69 @@ class Versions:
     def has(self, tag: str) -> bool:
         return any(commit.tag == tag for commit in self.commits())
 
-    def folders(self, as_of: str = "") -> list[str]:
-        """The last replacement and the additions after it: now, or just after the write tagged ``as_of``."""
+    def live(self, as_of: str = "") -> list[Commit]:
+        """The versions that no later one replaces: now, or just after the write tagged ``as_of``."""
         commits = self.commits()
         if as_of:
             commits = commits[: [commit.tag for commit in commits].index(as_of) + 1]
-        if not commits:
+        live = []
+        for commit in commits:
+            if commit.kind != "part":
+                live = [] if commit.kind == "full" else [older for older in live if older.number < commit.kind]
+            live.append(commit)
+        return live
+
+    def folder_of(self, commit: Commit) -> str:
+        return f"{self.path}/{commit.name}"
+
+    def folders(self, as_of: str = "") -> list[str]:
+        if not (live := self.live(as_of)):
             raise FileNotFoundError(f"nothing has been committed under {self.path}")
-        start = max((i for i, commit in enumerate(commits) if commit.kind == "full"), default=0)
-        return [f"{self.path}/{commit.name}" for commit in commits[start:]]
+        return [self.folder_of(commit) for commit in live]
 
-    def publish(self, write: Callable[[str], None], tag: str = "", replace: bool = True) -> None:
-        """Let ``write`` fill a new subfolder, then commit it."""
+    def publish(self, write: Callable[[str], None], tag: str = "", kind: str = "full") -> Commit | None:
+        """Let ``write`` fill a new subfolder, then commit it; None if that was done before under this tag."""
         if not re.fullmatch(r"[\w.=-]*", tag):
             raise ValueError(f"tag {tag!r} cannot be part of a folder name")
         commits = self.commits()
         if tag and any(commit.tag == tag for commit in commits):
-            return
+            return None
         number = int(commits[-1].number) + 1 if commits else 1
-        commit = Commit(f"{number:09d}", "full" if replace else "part", uuid.uuid4().hex[:8], tag)
+        commit = Commit(f"{number:09d}", kind, uuid.uuid4().hex[:8], tag)
         write(f"{self.path}/{commit.name}")
         files.create(self.spark, f"{self.path}/_commits/{commit.name}")
+        return commit
+
+
+class OpenFolder(Versions):
+    """An output for other tools: the newest version is the plain folder ``PARENT/NAME``.
+
+    The others and the commits are in ``PARENT/_NAME``. A version moves out of there once it is committed, and back
+    when the next one is. Frames that were read from it do not follow that move.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, *settings: str):
+        self.open_path = path.rstrip("/")
+        parent, slash, name = self.open_path.rpartition("/")
+        super().__init__(spark, f"{parent}{slash}_{name}", *settings)
+
+    def folder_of(self, commit: Commit) -> str:
+        shelved = super().folder_of(commit)
+        return shelved if files.exists(self.spark, shelved) else self.open_path
+
+    def publish(self, write: Callable[[str], None], tag: str = "", kind: str = "full") -> Commit | None:
+        if kind != "full":
+            raise ValueError("an open folder can only be replaced as a whole")
+        shown = None
+        if files.exists(self.spark, self.open_path):
+            shown = next((old for old in reversed(self.commits()) if self.folder_of(old) == self.open_path), None)
+            if shown is None:
+                raise FileExistsError(f"{self.open_path} exists, and was not written as this output")
+        if commit := super().publish(write, tag):
+            if shown:
+                files.rename(self.spark, self.open_path, super().folder_of(shown))
+            files.rename(self.spark, super().folder_of(commit), self.open_path)
+        return commit
 
 
 class Document(Versions):
@@ -86,7 +130,10 @@ class Document(Versions):
 
 
 class Table(Versions):
-    """A Parquet or CSV table. Any number of writers may append; replacing needs the table to itself."""
+    """A table that is written as Parquet or CSV, and read in whichever format it was last written.
+
+    Any number of writers may append; replacing needs the table to itself.
+    """
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", separator: str = ","):
         super().__init__(spark, path)
@@ -99,7 +146,7 @@ class Table(Versions):
         return self
 
     def append(self, frame: DataFrame, tag: str = "") -> Table:
-        self.publish(lambda folder: self._write(frame, folder), tag, replace=False)
+        self.publish(lambda folder: self._write(frame, folder), tag, "part")
         return self
 
     def seed(self, frame: DataFrame) -> Table:
@@ -108,10 +155,13 @@ class Table(Versions):
 
     def read(self, as_of: str = "") -> DataFrame:
         """The rows, under the schema declared when they were written. Later commits do not change the frame."""
-        folders = self.folders(as_of)
-        schema = StructType.fromJson(files.read_json(self.spark, f"{folders[-1]}/_table.json")["schema"])
-        reader = self.spark.read.format(self.file_format).schema(schema).options(**self._options)
-        if self.file_format == "csv":
+        return self.read_folders(self.folders(as_of))
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        saved = self._description(folders[-1])
+        schema = StructType.fromJson(saved["schema"])
+        reader = self.spark.read.format(saved["format"]).schema(schema).options(**saved["options"])
+        if saved["format"] == "csv":
             # Only text can hold line breaks; without any, large files can be split among tasks.
             has_text = any(field.dataType.typeName() == "string" for field in schema)
             # An empty field is null under any marker; under the default one, a quoted empty string would be too.
@@ -119,31 +169,17 @@ class Table(Versions):
         return reader.load(folders)
 
     def notes(self) -> Any:
-        return files.read_json(self.spark, f"{self.folders()[0]}/_table.json")["notes"]
-
-    def _write(self, frame: DataFrame, folder: str, notes: Any = None) -> None:
-        frame.write.format(self.file_format).options(**self._options).save(folder)
-        files.write_json(self.spark, f"{folder}/_table.json", {"schema": frame.schema.jsonValue(), "notes": notes})
-
+        return self._description(self.folders()[0])["notes"]
 
-class MergedTable(Table):
-    """A table that takes upserts at the cost of the changed rows only.
+    def _description(self, folder: str) -> dict:
+        own = {"format": self.file_format, "options": self._options}
+        return own | files.read_json(self.spark, f"{folder}/_table.json")
 
-    Changes are appended, and ``merge`` reduces the rows of a key to one when the table is read. It must
-    accept its own output. Once ``max_parts`` appends have piled up, the merged rows replace them.
-    """
+    def _write(self, frame: DataFrame, folder: str, notes: Any = None, **writer_options: Any) -> None:
+        frame.write.format(self.file_format).options(**self._options, **writer_options).save(folder)
+        saved = {"format": self.file_format, "options": self._options, "schema": frame.schema.jsonValue()}
+        files.write_json(self.spark, f"{folder}/_table.json", saved | {"notes": notes})
 
-    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], max_parts: int = 32):
-        super().__init__(spark, path)
-        self.merge = merge
-        self.max_parts = max_parts
 
-    def upsert(self, changes: DataFrame, tag: str = "") -> MergedTable:
-        self.append(changes, tag)
-        if len(self.folders()) > self.max_parts:
-            self.replace(self.read())
-        return self
-
-    def read(self, as_of: str = "") -> DataFrame:
-        rows = super().read(as_of)
-        return self.merge(rows).select(*rows.columns)
+class OpenTable(OpenFolder, Table):
+    """A table whose newest rows any Parquet or CSV reader finds, once each, directly under its path."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Mapping
 from pathlib import Path
@@ -27,6 +29,19 @@ def write_table(folder: Path, name: str, rows: Iterable[Mapping] | pa.Table) ->
     return str(folder)
 
 
+def write_files(root: Path, files: Mapping[str, str]) -> str:
+    for name, text in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+    return str(root)
+
+
+def plan_of(frame: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def read_pandas(data_dir: str, name: str) -> pd.DataFrame:
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pandas()
 

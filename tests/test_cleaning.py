@@ -15,7 +15,7 @@ from holdfast.plans.cleaning import clean_subscribers, clean_subscribers_strict,
 from holdfast.plans.features import stratified_split
 from holdfast.plans.training import train_and_log_forest
 from holdfast.sources.inputs import read_table
-from tests.support import frame_of, write_table
+from tests.support import frame_of, read_pandas, write_table
 
 
 def test_a_column_exactly_at_the_null_limit_keeps_its_gaps(spark):
@@ -69,10 +69,19 @@ def test_the_cleaned_csv_holds_exactly_what_its_saved_rules_give(spark, awkward_
     rules = CleaningModel.from_json(table.notes())
     again = rules.transform(read_table(spark, awkward_data, "subscribers"), ["customer_id", "churn"])
     assert sorted(table.read().collect()) == sorted(again.collect())
-    assert next(tmp_path.glob("cleaned/*/*.csv")).read_text().splitlines()[0] == ",".join(again.columns)
+    assert next(tmp_path.glob("cleaned/*.csv")).read_text().splitlines()[0] == ",".join(again.columns)
     assert any(line.startswith("dropped as collinear: peak_calls_mean (|r| = ") for line in rules.describe())
 
 
+def test_an_ordinary_reader_finds_each_cleaned_customer_once_after_a_rerun(spark, small_data, tmp_path):
+    clean_subscribers(spark, small_data, str(tmp_path), keep_text=True)
+    assert "plan_code" in spark.read.parquet(f"{tmp_path}/cleaned").columns
+    for _ in range(2):
+        clean_subscribers_strict(spark, small_data, str(tmp_path))
+    ids = [int(row.customer_id) for row in spark.read.csv(f"{tmp_path}/cleaned", header=True).collect()]
+    assert sorted(ids) == sorted(read_pandas(small_data, "subscribers").customer_id)
+
+
 @pytest.mark.parametrize("job", [clean_subscribers, fill_missing_values, stratified_split, train_and_log_forest])
 @pytest.mark.parametrize("label", [None, 2])
 def test_a_bad_label_stops_a_job_before_it_writes(spark, tmp_path, job, label):
