@@ -1,17 +1,20 @@
 """The four classifier families, with their customary parameter names, on top of MLlib.
 
-Some parameters only extend a fit: more trees, levels, iterations or neighbours. A search over them
+Some parameters only extend a fit: more trees, iterations or neighbours. A search over them
 needs one fit at the largest values and reads the smaller variants off that, in ``score_variants``.
+
+Deep trees and neighbour voting memorise their training rows, so their models grow with the table. A caller may
+bound the labelled rows that these two learn from with ``max_fit_rows``. All other models learn from every row.
 """
 
 from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
-from typing import ClassVar, Self, TypeVar
+from typing import ClassVar, Self
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
@@ -29,14 +32,12 @@ from holdfast.operators.models import (
     as_points,
 )
 from holdfast.operators.newton import converge
-from holdfast.operators.splitting import SEED
+from holdfast.operators.splitting import SEED, stratified_sample
 from holdfast.operators.vectors import VECTOR, replace_features, with_vector
-from holdfast.operators.voting import group_votes, mean_votes, votes_by_depth
+from holdfast.operators.voting import mean_votes
 from holdfast.schema import KEY, TARGET
 from holdfast.session import checkpointed, concurrently
 
-Result = TypeVar("Result")
-
 # Every task of a tree fit builds and ships histograms for all open nodes, so few large tasks beat many small.
 # They go to as many reducers as there are tasks, so beyond MAX_TASKS it is the tasks that grow.
 ROWS_PER_TASK = 100_000
@@ -45,8 +46,9 @@ MAX_TASKS = 16_384
 # and lets groups run side by side where one of them has too few tasks to fill the cluster.
 TREES_PER_GROUP = 64
 DEEPEST_TREE = 30
-# Trees are held in memory, so one without a useful depth limit must not grow with the table.
-MAX_LEAVES = 65_536
+# Up to this depth it is the depth that bounds a tree; beyond it, only the number of rows does.
+BOUNDED_DEPTH = 12
+MAX_FIT_ROWS = 100_000
 
 _LEVELS_PER_CHECKPOINT = 12
 _MLLIB_COLUMNS = {"featuresCol": VECTOR, "labelCol": TARGET}
@@ -70,6 +72,12 @@ class TrainingSet:
     def learnable(self) -> bool:
         return bool(self.n_stayed and self.n_churned and self.width)
 
+    def at_most(self, max_rows: int | None) -> TrainingSet:
+        """The set itself if it is small enough, else a seeded sample with the same class shares."""
+        if max_rows is None or self.n_rows <= max_rows:
+            return self
+        return training_set(stratified_sample(self.frame, max_rows / self.n_rows), self.width)
+
     def prior(self) -> ConstantModel:
         return ConstantModel(self.n_churned / self.n_rows if self.n_rows else 0.5)
 
@@ -92,6 +100,14 @@ class Classifier(ABC):
     parsers: ClassVar[Mapping]
     concurrent_fits: ClassVar[int] = 8
 
+    @property
+    def memorises(self) -> bool:
+        """Whether the fitted model grows with its training rows."""
+        return False
+
+    def learns_from(self, training: TrainingSet, max_fit_rows: int | None) -> TrainingSet:
+        return training.at_most(max_fit_rows) if self.memorises else training
+
     def canonical(self, width: int) -> Self:
         """Equal for all spellings of the same model on ``width`` features."""
         return self
@@ -163,7 +179,7 @@ class Forest(Classifier):
         "max_features": lambda text: text if text in ("sqrt", "log2") else int(text),
         "n_estimators": int,
     }
-    concurrent_fits: ClassVar = 2
+    concurrent_fits: ClassVar = 3
 
     criterion: str = "gini"
     max_depth: int | None = 10
@@ -174,6 +190,12 @@ class Forest(Classifier):
     def __post_init__(self) -> None:
         if self.criterion not in ("gini", "entropy", "log_loss"):
             raise ValueError(f"unknown criterion {self.criterion!r}")
+        if self.max_depth is not None and not 1 <= self.max_depth <= DEEPEST_TREE:
+            raise ValueError(f"max_depth must be from 1 to {DEEPEST_TREE}, or None for {DEEPEST_TREE}")
+
+    @property
+    def memorises(self) -> bool:
+        return (self.max_depth or DEEPEST_TREE) > BOUNDED_DEPTH
 
     def canonical(self, width: int) -> Self:
         """Log loss is entropy by another name, and the feature count is rounded down; MLlib would round up."""
@@ -181,55 +203,46 @@ class Forest(Classifier):
         return replace(
             self,
             criterion="gini" if self.criterion == "gini" else "entropy",
-            max_depth=min(self.max_depth or DEEPEST_TREE, DEEPEST_TREE),
+            max_depth=self.max_depth or DEEPEST_TREE,
             max_features=max(1, by_rule.get(self.max_features, self.max_features)),
         )
 
     def shared_fit(self, width: int) -> Self:
-        return replace(self.canonical(width), max_depth=1, n_estimators=1)
+        return replace(self.canonical(width), n_estimators=1)
 
-    def _grow(
-        self, training: TrainingSet, sizes: Sequence[int], use: Callable[[TreeGroup], Result]
-    ) -> dict[int, Result]:
-        """What ``use`` makes of each group, by the number of its last tree. A group ends at each of ``sizes``."""
+    def _grow(self, training: TrainingSet, sizes: Sequence[int]) -> list[TreeGroup]:
+        """The groups of the largest of ``sizes`` trees; one of them ends at each size."""
         settings, spark = self.canonical(training.width), training.frame.sparkSession
 
-        def grow_group(span: tuple[int, int]) -> Result:
+        def grow_group(span: tuple[int, int]) -> TreeGroup:
             estimator = TreeGroupEstimator(
                 numTrees=span[1] - span[0],
                 impurity=settings.criterion,
                 maxDepth=settings.max_depth,
                 featureSubsetStrategy=str(settings.max_features),
-                minWeightFractionPerNode=1 / MAX_LEAVES if 2**settings.max_depth > MAX_LEAVES else 0.0,
                 # Partitions add their number to the seed, so the seeds of groups lie far apart.
                 seed=self.seed + (span[0] << 32),
                 cacheNodeIds=True,
                 checkpointInterval=_LEVELS_PER_CHECKPOINT,
                 **_MLLIB_COLUMNS,
             )
-            return use(estimator.fit(training.frame))
+            return estimator.fit(training.frame)
 
         borders = sorted({*range(0, max(sizes), TREES_PER_GROUP), *sizes})
         width = math.ceil(spark.sparkContext.defaultParallelism / training.n_tasks)
-        return dict(zip(borders[1:], concurrently(spark, grow_group, pairwise(borders), width)))
+        return concurrently(spark, grow_group, pairwise(borders), width)
 
     def _fit(self, training: TrainingSet) -> ForestModel:
-        return ForestModel(list(self._grow(training, [self.n_estimators], lambda group: group).values()))
+        return ForestModel(self._grow(training, [self.n_estimators]))
 
     def _score_variants(self, training: TrainingSet, frame: DataFrame, variants: Sequence[Self]) -> DataFrame:
-        depths = sorted({variant.max_depth for variant in variants})
-
-        def vote(group: TreeGroup) -> DataFrame:
-            return group_votes(group, frame) if len(depths) == 1 else votes_by_depth(group, frame, depths)
-
-        forests = [(variant.n_estimators, depths.index(variant.max_depth)) for variant in variants]
-        votes = replace(self, max_depth=depths[-1])._grow(training, [size for size, _ in forests], vote)
-        return mean_votes(votes, forests)
+        sizes = [variant.n_estimators for variant in variants]
+        return mean_votes(self._grow(training, sizes), frame, sizes)
 
 
 @dataclass(frozen=True)
 class Boosting(Classifier):
-    """Gradient-boosted trees for log loss."""
+    """Gradient-boosted trees for log loss. MLlib applies ``learning_rate`` from the second tree on."""
 
     family: ClassVar = "Gradient Boosting"
     parsers: ClassVar = {"learning_rate": float, "n_estimators": int, "max_depth": int}
@@ -266,6 +279,10 @@ class Neighbours(Classifier):
 
     n_neighbors: int = 5
 
+    @property
+    def memorises(self) -> bool:
+        return True
+
     def shared_fit(self, width: int) -> Self:
         return replace(self, n_neighbors=1)
 

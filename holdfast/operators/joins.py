@@ -8,7 +8,7 @@ from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from holdfast.functions.columns import name_sql
 from holdfast.session import task_count
@@ -23,6 +23,8 @@ def _bytes_sql(value: str, kind: DataType) -> str:
     """About how many bytes a value takes in a row."""
     if isinstance(kind, StringType | BinaryType):
         inner = f"octet_length({value})"
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        inner = f"8L * array_size({value})"
     elif isinstance(kind, ArrayType):
         inner = f"reduce({value}, 0L, (total, item) -> total + {_bytes_sql('item', kind.elementType)})"
     elif isinstance(kind, StructType):

@@ -9,18 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import double_sql
 from holdfast.operators.ensembles import TreeGroup, TreeSequence
-from holdfast.operators.neighbours import nearest_neighbours
+from holdfast.operators.joins import fits_broadcast
+from holdfast.operators.neighbours import nearest_neighbours, neighbour_shares
 from holdfast.operators.vectors import VECTOR, positive_part, replace_features, with_vector
-from holdfast.operators.voting import group_votes, mean_votes
+from holdfast.operators.voting import mean_votes
 from holdfast.schema import KEY, TARGET
-from holdfast.session import checkpointed, concurrently
+from holdfast.session import concurrently
 
 
 @dataclass(frozen=True)
@@ -76,9 +76,7 @@ class ForestModel:
     groups: Sequence[TreeGroup]
 
     def score(self, frame: DataFrame, key: str = KEY) -> DataFrame:
-        frame, ends = checkpointed(frame), list(accumulate(group.getNumTrees for group in self.groups))
-        votes = concurrently(frame.sparkSession, lambda group: group_votes(group, frame), self.groups)
-        return _only_probability(mean_votes(dict(zip(ends, votes)), [(ends[-1], 0)]))
+        return _only_probability(mean_votes(self.groups, frame, [sum(group.getNumTrees for group in self.groups)]))
 
     def importances(self) -> list[float]:
         """Each feature's share of a tree's gain in purity, averaged over the trees."""
@@ -132,6 +130,9 @@ class NeighbourModel:
     k: int
 
     def score_sizes(self, frame: DataFrame, sizes: Sequence[int], key: str = KEY) -> DataFrame:
+        """Points that are measured to fit a broadcast go to the rows, in one pass; more are searched cell by cell."""
+        if fits_broadcast(self.points):
+            return neighbour_shares(frame, self.points, sizes)
         found = nearest_neighbours(frame.select(F.col(key).alias("query_id"), "features"), self.points, max(sizes))
         shares = F.array(*(churn_share_of(F.slice("neighbours", 1, size)) for size in sizes))
         scores = found.select(F.col("query_id").alias(key), shares.alias("probabilities"))

@@ -25,6 +25,7 @@ class ChurnModel:
 
     chain: FeatureChain
     model: Model
+    n_fit_rows: int
     notes: Any = None
 
     def with_notes(self, notes: Any) -> ChurnModel:
@@ -40,6 +41,7 @@ class ChurnModel:
                 "kind": type(self.model).__name__,
                 "model": self.model.save(folder),
                 "chain": self.chain.to_json(),
+                "n_fit_rows": self.n_fit_rows,
                 "notes": self.notes,
             }
             files.write_json(spark, f"{folder}/model.json", saved)
@@ -51,24 +53,29 @@ class ChurnModel:
         folder = Versions(spark, path).folders()[-1]
         saved = files.read_json(spark, f"{folder}/model.json")
         model = MODEL_KINDS[saved["kind"]].load(spark, folder, saved["model"])
-        return cls(FeatureChain.from_json(saved["chain"]), model, saved["notes"])
+        return cls(FeatureChain.from_json(saved["chain"]), model, saved.get("n_fit_rows", 0), saved["notes"])
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """A classifier on the ``k_best`` features of ``numeric`` and ``text``; with None, on the scaled numbers."""
+    """A classifier on the ``k_best`` features of ``numeric`` and ``text``; with None, on the scaled numbers.
+
+    ``max_fit_rows`` bounds the rows of a classifier that memorises them. Features are always fitted on all.
+    """
 
     classifier: Classifier
     numeric: Sequence[str]
     k_best: int | None = None
     text: Sequence[str] = ()
+    max_fit_rows: int | None = None
 
     def fit_chains(self, frame: DataFrame, subsets: Sequence[Column] = ()) -> list[FeatureChain]:
         return fit_feature_chains(frame, self.numeric, self.k_best, subsets, self.text)
 
     def fit_on_chain(self, rows: DataFrame, chain: FeatureChain) -> ChurnModel:
         training = training_set(chain.transform(rows, [KEY, TARGET]), len(chain.features))
-        return ChurnModel(chain, self.classifier.fit(training))
+        training = self.classifier.learns_from(training, self.max_fit_rows)
+        return ChurnModel(chain, self.classifier.fit(training), training.n_rows)
 
     def fit(self, rows: DataFrame) -> ChurnModel:
         return self.fit_on_chain(rows, self.fit_chains(rows)[0])
@@ -79,10 +86,10 @@ def training_sides(folds: int) -> list[Column]:
     return [F.col("fold_no") != fold for fold in range(folds)]
 
 
-def _fold_scores(frame: DataFrame, classifier: Classifier, chain: FeatureChain, fold: int) -> DataFrame:
+def _fold_scores(frame: DataFrame, recipe: Recipe, chain: FeatureChain, fold: int) -> DataFrame:
     rows = checkpointed(chain.transform(frame.where(F.col("fold_no").isNotNull()), [KEY, TARGET, "fold_no"]))
-    held_out = F.col("fold_no") == fold
-    training = training_set(rows.where(~held_out), len(chain.features))
+    held_out, classifier = F.col("fold_no") == fold, recipe.classifier
+    training = classifier.learns_from(training_set(rows.where(~held_out), len(chain.features)), recipe.max_fit_rows)
     return checkpointed(
         classifier.score_variants(training, rows, [classifier]).select(
             KEY,
@@ -94,21 +101,15 @@ def _fold_scores(frame: DataFrame, classifier: Classifier, chain: FeatureChain,
     )
 
 
-def cross_validate(
-    frame: DataFrame, recipe: Recipe, folds: int, refit: bool = False
-) -> tuple[DataFrame, ChurnModel | None]:
+def cross_validate(frame: DataFrame, recipe: Recipe, chains: Sequence[FeatureChain]) -> DataFrame:
     """Score both sides of every fold of ``frame`` with a model that learned from its training side alone.
 
-    Returns rows of key, target, ``data_split`` ('train' or 'holdout'), ``fold_no`` and ``score`` and, with
-    ``refit``, the model of all rows that have a fold. The fits overlap.
+    ``chains`` are the recipe's for the ``training_sides``. Returns rows of key, target, ``data_split`` ('train' or
+    'holdout'), ``fold_no`` and ``score``. The fits overlap.
     """
-    sides = training_sides(folds) + ([F.col("fold_no").isNotNull()] if refit else [])
-    chains = recipe.fit_chains(frame, sides)
 
-    def run(fold: int) -> DataFrame | ChurnModel:
-        if fold < folds:
-            return _fold_scores(frame, recipe.classifier, chains[fold], fold)
-        return recipe.fit_on_chain(frame.where(sides[fold]), chains[fold])
+    def run(fold: int) -> DataFrame:
+        return _fold_scores(frame, recipe, chains[fold], fold)
 
-    results = concurrently(frame.sparkSession, run, range(len(sides)), recipe.classifier.concurrent_fits)
-    return reduce(DataFrame.union, results[:folds]), results[folds] if refit else None
+    width = recipe.classifier.concurrent_fits
+    return reduce(DataFrame.union, concurrently(frame.sparkSession, run, range(len(chains)), width))

@@ -23,6 +23,14 @@ def feature_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
+def first_copies(points: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The rows that can be among anyone's ``k`` nearest: of equal points, the ``k`` with the lowest ids."""
+    order = np.lexsort((ids, *points.T))
+    needed = np.ones(len(order), bool)
+    needed[k:] = (points[order[k:]] != points[order[:-k]]).any(axis=1)
+    return order[needed]
+
+
 class SplitTree:
     """Median splits of ``points`` until no leaf has more than ``leaf_rows``. Node 0 is the root."""
 

@@ -65,3 +65,11 @@ def assign_holdout(
     return frame.withColumn("fold_no", F.nullif(segment - 1, F.lit(-1))).withColumn(
         "data_split", F.when(F.col("fold_no").isNull(), "test").otherwise("train")
     )
+
+
+def stratified_sample(
+    frame: DataFrame, share: float, seed: int = SEED, key: str = KEY, target: str = TARGET
+) -> DataFrame:
+    """A pseudo-random ``floor(share * n)`` of each class's ``n`` rows, at least one, unrelated to the split."""
+    order = F.xxhash64(F.lit("sample"), F.lit(seed), F.col(key).cast("bigint"))
+    return frame.where(_segment(frame, order, lambda n: F.array(F.greatest(F.floor(n * share), F.lit(1))), target) == 0)

@@ -1,85 +1,35 @@
-"""The votes of groups of trees, whole or cut off at smaller depths, and their mean over a forest.
+"""The mean vote of a forest that was grown in groups of trees.
 
-Each group votes in a job of its own, so a task holds a few megabytes of trees instead of the forest. The
-votes are stored, which lets the trees go. ``votes`` holds the group's summed probabilities, one per depth.
+Each group scores the rows with MLlib's ``transform`` and adds its votes to a running total, so scoring is one
+projection without a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.ensembles import TreeGroup
-from holdfast.operators.joins import lookup_join
-from holdfast.operators.vectors import VECTOR, positive_part, with_vector
-from holdfast.session import checkpointed, job_folder
-
-
-def _predictions(group: TreeGroup, frame: DataFrame) -> DataFrame:
-    """Adds ``_sums``, the summed probabilities, and ``_leaves``; Spark computes only the one that is used."""
-    group.setFeaturesCol(VECTOR).setPredictionCol("").setProbabilityCol("")
-    return group.setRawPredictionCol("_sums").setLeafCol("_leaves").transform(with_vector(frame))
-
-
-def group_votes(group: TreeGroup, frame: DataFrame) -> DataFrame:
-    """The votes of the trees as they are."""
-    votes = F.array(positive_part("_sums")).alias("votes")
-    return checkpointed(_predictions(group, frame).select(*frame.drop("features").columns, votes))
-
-
-def _leaf_probabilities(spark: SparkSession, group: TreeGroup, depths: Sequence[int]) -> DataFrame:
-    """Per ``tree`` and ``leaf``, the ``shares`` that its rows would get if the tree had stopped at each depth."""
-    folder = job_folder(spark, "trees")
-    group.save(folder)
-    nodes = spark.read.parquet(f"{folder}/data").selectExpr(
-        "treeID AS tree",
-        "nodeData.id",
-        "nodeData.leftChild",
-        "nodeData.rightChild",
-        "try_divide(nodeData.impurityStats[1], nodeData.impurityStats[0] + nodeData.impurityStats[1]) AS share",
-    )
-
-    def leaves_of(tree: pa.Table) -> pa.Table:
-        numbers, _, left, right, share = tree.sort_by("id").to_pydict().values()
-
-        def cut(node: int, depth: int) -> list[float]:
-            if left[node] < 0:
-                return [share[node]]
-            below = cut(left[node], depth - 1) + cut(right[node], depth - 1)
-            # MLlib also undoes the splits below which all leaves predict the same class.
-            return [share[node]] * len(below) if depth <= 0 or (min(below) > 0.5) == (max(below) > 0.5) else below
-
-        shares = list(zip(*(cut(0, depth) for depth in depths)))
-        return pa.table({"tree": numbers[: len(shares)], "leaf": range(len(shares)), "shares": shares})
-
-    return nodes.fillna(0.0).groupBy("tree").applyInArrow(leaves_of, "tree bigint, leaf bigint, shares array<double>")
-
-
-def votes_by_depth(group: TreeGroup, frame: DataFrame, depths: Sequence[int]) -> DataFrame:
-    """The votes that the trees would give if they had stopped growing at each of ``depths``."""
-    leaves = F.posexplode(vector_to_array(F.col("_leaves")).cast("array<bigint>")).alias("tree", "leaf")
-    ids, table = frame.drop("features").columns, checkpointed(_leaf_probabilities(frame.sparkSession, group, depths))
-    reached = _predictions(group, frame).select(*ids, leaves).withColumn("tree", F.col("tree").cast("bigint"))
-    votes = F.array(*(F.sum(F.col("shares")[i]) for i in range(len(depths))))
-    return checkpointed(lookup_join(reached, table, ["tree", "leaf"]).groupBy(*ids).agg(votes.alias("votes")))
-
-
-def mean_votes(votes: Mapping[int, DataFrame], forests: Sequence[tuple[int, int]]) -> DataFrame:
-    """``probabilities`` from each group's votes, keyed by the number of its last tree.
-
-    There is one for each of ``forests``, given as a number of trees and a position in the votes.
-    """
-
-    def mean(size: int, position: int) -> Column:
-        # Added in a fixed order, equal features get probabilities that are equal to the last bit.
-        total = " + ".join(f"max(IF(last_tree = {last}, votes[{position}], NULL))" for last in votes if last <= size)
-        return F.expr(f"least(({total}) / {size}, 1D)")
-
-    stacked = reduce(DataFrame.union, (frame.withColumn("last_tree", F.lit(last)) for last, frame in votes.items()))
-    means = F.array(*(mean(*forest) for forest in forests))
-    return stacked.groupBy(*stacked.drop("votes", "last_tree").columns).agg(means.alias("probabilities"))
+from holdfast.operators.vectors import VECTOR, positive_part, replace_features, with_vector
+from holdfast.session import checkpointed
+
+# A task carries the trees that it applies. Beyond so many nodes, more than 512 trees of depth 10 can have, the
+# totals so far are stored and further tasks take over.
+NODES_PER_TASK = 1 << 20
+
+
+def mean_votes(groups: Sequence[TreeGroup], frame: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """``probabilities`` by the first so many trees, for each of ``sizes``. A group must end at each size."""
+    voted, trees, nodes = with_vector(frame).withColumn("_total", F.lit(0.0)), 0, 0
+    for group in groups:
+        if nodes and nodes + group.totalNumNodes > NODES_PER_TASK:
+            voted, nodes = checkpointed(voted), 0
+        trees, nodes = trees + group.getNumTrees, nodes + group.totalNumNodes
+        group.setFeaturesCol(VECTOR).setRawPredictionCol("_votes").setProbabilityCol("").setPredictionCol("")
+        voted = group.transform(voted).withColumn("_total", F.col("_total") + positive_part("_votes")).drop("_votes")
+        if trees in sizes:
+            voted = voted.withColumn(f"_mean_{trees}", F.least(F.col("_total") / trees, F.lit(1.0)))
+    means = [f"_mean_{size}" for size in sizes]
+    return replace_features(voted, F.array(*means).alias("probabilities")).drop("_total", *means)
