@@ -9,7 +9,7 @@ can win, and the queries and points of a crowded cell are dealt out in blocks of
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +19,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.operators.reshape import local_frame
-from holdfast.operators.space import SplitTree, feature_matrix, nearest_in_cell
+from holdfast.operators.space import SplitTree, feature_matrix, first_copies, nearest_in_cell
 from holdfast.session import cached, checkpointed, side_by_side, task_count
 
 MIN_CELL_ROWS = 4_096
 POINT_BLOCK_ROWS = 262_144
 QUERY_BLOCK_ROWS = 65_536
-# The cuts come from a sample of at most a million points. They decide how evenly work spreads, never the result.
+# The cuts come from a sample of at most a million points. They decide how evenly work spreads, and which
+# neighbours a search with a reach below 1 misses; an exact search does not depend on them.
 MAX_CELLS = 32_768
 SAMPLE_PER_CELL = 32
 
+CHECKED_QUERIES = 2_000
+# The share of true neighbours among the checked queries must clear its target by so many standard errors.
+_STANDARD_ERRORS = 4
+
 _MATCH_SCHEMA = "query_id bigint, distance double, point_id bigint, label int"
 
 
@@ -132,3 +137,51 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int, reach: flo
     bounded = visits.join(at_home, "query_id", "left").select("query_id", "features", bound)
     elsewhere = _matches(_in_other_cells(checkpointed(bounded), tree, reach), located, sizes, k, reach)
     return at_home.select("query_id", F.inline("neighbours")).union(elsewhere).groupBy("query_id").agg(_nearest(k))
+
+
+def nearly_nearest_neighbours(
+    queries: DataFrame, points: DataFrame, k: int, reach: float, true_share: float
+) -> DataFrame:
+    """``nearest_neighbours``, with ``reach`` raised until ``true_share`` of them are as near as the true k-th.
+
+    The share is measured on the result itself, for up to ``CHECKED_QUERIES`` queries that are also searched exactly.
+    The last resort is the exact search for all.
+    """
+    queries = checkpointed(queries)
+    sample = queries.orderBy(F.xxhash64("query_id")).limit(CHECKED_QUERIES)
+    limit = F.element_at("neighbours", -1)["distance"].alias("limit")
+    limits = checkpointed(nearest_neighbours(sample, points, k).select("query_id", limit))
+    share = F.size(F.filter("neighbours", lambda found: found["distance"] <= F.col("limit"))) / F.size("neighbours")
+    for tried in (reach, (1 + reach) / 2):
+        found = checkpointed(nearest_neighbours(queries, points, k, tried))
+        n, mean, deviation = found.join(limits, "query_id").agg(F.count("*"), F.avg(share), F.stddev_pop(share)).first()
+        if not n or mean - _STANDARD_ERRORS * deviation / math.sqrt(n) >= true_share:
+            return found
+    return nearest_neighbours(queries, points, k)
+
+
+def neighbour_shares(frame: DataFrame, points: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Replace ``features`` by ``probabilities``: the mean label of the nearest points, for each of ``sizes``.
+
+    The points are broadcast, so the caller must have checked their size. Without any there are no rows.
+    """
+    known = points.select("point_id", "features", "label").toArrow()
+    result = frame.drop("features").withColumn("probabilities", F.lit(None).cast("array<double>"))
+    if not known.num_rows:
+        return result.limit(0)
+    k = min(max(sizes), known.num_rows)
+    places = np.minimum(sizes, k)
+    shared = frame.sparkSession.sparkContext.broadcast(
+        (feature_matrix(known), known["point_id"].to_numpy(), known["label"].to_numpy())
+    )
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrix, ids, labels = shared.value
+        rows = first_copies(matrix, ids, k)
+        matrix, ids, labels = matrix[rows], ids[rows], labels[rows]
+        for batch in batches:
+            _, _, nearest = nearest_in_cell(feature_matrix(batch), np.full(len(batch), np.inf), matrix, ids, k, 1.0)
+            shares = labels[nearest].reshape(-1, k).cumsum(axis=1)[:, places - 1] / places
+            yield batch.drop_columns("features").append_column("probabilities", pa.array(shares.tolist()))
+
+    return frame.mapInArrow(vote, result.schema)

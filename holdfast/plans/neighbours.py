@@ -12,23 +12,22 @@ from holdfast.operators.features import fit_feature_chains
 from holdfast.operators.latest import distinct_updates
 from holdfast.operators.metrics import all_metrics, predicted_class
 from holdfast.operators.models import NeighbourModel, as_points, churn_share_of
-from holdfast.operators.neighbours import nearest_neighbours
+from holdfast.operators.neighbours import nearest_neighbours, nearly_nearest_neighbours
 from holdfast.operators.recipes import training_sides
 from holdfast.operators.splitting import assign_folds
 from holdfast.schema import CORE_FEATURES, KEY, TARGET
-from holdfast.session import concurrently
+from holdfast.session import checkpointed, concurrently
 from holdfast.sources.inputs import read_table
 
 COMPARED_SIZES = (5, 7, 9)
 
 
-def _nearest_to_updates(spark: SparkSession, data_dir: str, features: Sequence[str], k: int, reach: float) -> DataFrame:
+def _queries_and_points(spark: SparkSession, data_dir: str, features: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     subscribers = read_table(spark, data_dir, "subscribers")
     [chain] = fit_feature_chains(subscribers, features, None)
     updates = distinct_updates(read_table(spark, data_dir, "subscriber_updates"), features)
     queries = chain.transform(updates, ["update_id"]).withColumnRenamed("update_id", "query_id")
-    points = as_points(chain.transform(subscribers, [KEY, TARGET]))
-    return nearest_neighbours(queries, points, k, reach).withColumnRenamed("query_id", "update_id")
+    return queries, as_points(chain.transform(subscribers, [KEY, TARGET]))
 
 
 def knn_classify_updates(
@@ -38,8 +37,8 @@ def knn_classify_updates(
 
     The neighbours are listed, nearest first, so that a verdict can be explained by the customers behind it.
     """
-    voted = _nearest_to_updates(spark, data_dir, features, k, reach=1.0).select(
-        "update_id",
+    voted = nearest_neighbours(*_queries_and_points(spark, data_dir, features), k).select(
+        F.col("query_id").alias("update_id"),
         F.col("neighbours.point_id").alias("neighbour_ids"),
         churn_share_of(F.col("neighbours")).alias("probability"),
     )
@@ -47,15 +46,21 @@ def knn_classify_updates(
 
 
 def approx_nearest_customers(
-    spark: SparkSession, data_dir: str, features: tuple[str, ...] = CORE_FEATURES, k: int = 5, reach: float = 0.7
+    spark: SparkSession,
+    data_dir: str,
+    features: tuple[str, ...] = CORE_FEATURES,
+    k: int = 5,
+    reach: float = 0.7,
+    true_share: float = 0.9,
 ) -> DataFrame:
     """Nearly the ``k`` nearest customers of each snapshot, skipping the cells that are unlikely to hold one.
 
-    All distances are true ones. A lower ``reach`` is faster and misses more; at 1 the search is exact.
+    All distances are true ones. A lower ``reach`` is faster and misses more; at 1 the search is exact. It is raised
+    until a sample shows that at least ``true_share`` of the neighbours are as near as the true k-th.
     """
     return (
-        _nearest_to_updates(spark, data_dir, features, k, reach)
-        .select("update_id", F.posexplode("neighbours").alias("position", "neighbour"))
+        nearly_nearest_neighbours(*_queries_and_points(spark, data_dir, features), k, reach, true_share)
+        .select(F.col("query_id").alias("update_id"), F.posexplode("neighbours").alias("position", "neighbour"))
         .select(
             "update_id",
             (F.col("position") + 1).alias("neighbour_rank"),
@@ -82,7 +87,7 @@ def knn_choose_k(
     def fold_scores(fold: int) -> DataFrame:
         rows = chains[fold].transform(folded, [KEY, TARGET, "fold_no"])
         model = NeighbourModel(as_points(rows.where(sides[fold])), max(sizes))
-        return model.score_sizes(rows.where(~sides[fold]), sizes)
+        return checkpointed(model.score_sizes(rows.where(~sides[fold]), sizes))
 
     scores = (
         reduce(DataFrame.union, concurrently(spark, fold_scores, range(folds)))

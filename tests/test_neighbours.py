@@ -3,7 +3,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from holdfast.operators import neighbours
+from holdfast.operators import joins, neighbours
+from holdfast.operators.models import NeighbourModel
 from holdfast.plans.neighbours import approx_nearest_customers, knn_choose_k, knn_classify_updates
 from tests.brute_force import distances, fold_numbers, nearest_rows, roc_auc, scaled
 from tests.support import frame_of, read_pandas, to_pandas
@@ -59,6 +60,38 @@ def test_the_approximate_search_finds_nine_in_ten_true_neighbours(spark, medium_
     assert (reported <= np.sort(true)[:, 4:5] + 1e-12).mean() >= 0.9
 
 
+@pytest.mark.parametrize(("n_points", "drift"), [(3_000, 0.0), (30_000, 0.5)])
+@pytest.mark.parametrize("tasks", [8, 24])
+def test_the_share_of_true_neighbours_also_holds_for_banded_features(spark, monkeypatch, n_points, drift, tasks):
+    monkeypatch.setattr(neighbours, "MIN_CELL_ROWS", 100)
+    monkeypatch.setattr(neighbours, "CHECKED_QUERIES", 300)
+    monkeypatch.setattr(neighbours, "task_count", lambda _: tasks)
+    rng = np.random.default_rng(5)
+    points = rng.integers(0, 3, (n_points, 8)) * 1.0
+    queries = rng.integers(0, 3, (600, 8)) + rng.uniform(-drift, drift, (600, 8))
+    found = neighbours.nearly_nearest_neighbours(
+        frame_of(spark, query_id=range(600), features=queries),
+        frame_of(spark, point_id=range(n_points), features=points, label=[0] * n_points),
+        k=5,
+        reach=0.7,
+        true_share=0.9,
+    )
+    reported = np.stack(to_pandas(found.select("query_id", "neighbours.distance"), "query_id").distance)
+    fifth = [np.partition(np.linalg.norm(points - query, axis=1), 4)[4] for query in queries]
+    assert (reported.T <= np.add(fifth, 1e-12)).mean() >= 0.9
+
+
+def test_voting_is_the_same_with_broadcast_points_and_with_cells(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    grid, labels = rng.integers(0, 4, (900, 3)).astype(float), rng.integers(0, 2, 700).astype("int32")
+    model = NeighbourModel(frame_of(spark, point_id=range(700), features=grid[200:], label=labels), 5)
+    rows = frame_of(spark, customer_id=range(200), features=grid[:200])
+    expected = labels[nearest_rows(grid[:200], grid[200:], 5)].mean(axis=1)
+    for limit in (joins.BROADCAST_BYTES, 0):
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+        np.testing.assert_allclose(to_pandas(model.score(rows), "customer_id").probability, expected)
+
+
 def test_cross_validated_voting_agrees_with_brute_force(spark, medium_data):
     customers, _ = customers_and_updates(medium_data)
     folds, rows = fold_numbers(customers, 2), knn_choose_k(spark, medium_data).collect()
