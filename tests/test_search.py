@@ -2,13 +2,22 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from holdfast.operators.classifiers import Boosting, Forest, classifier_from_text
-from holdfast.operators.search import SEARCH_FEATURES, grid_candidates
-from holdfast.plans.search import refit_recorded_winner, search_models, search_pending_trials, search_refit_evaluate
+from holdfast.operators.recipes import ChurnModel
+from holdfast.operators.search import SEARCH_FEATURES, SearchRecord, grid_candidates, run_search
+from holdfast.plans.cleaning import clean_export
+from holdfast.plans.search import (
+    refit_recorded_winner,
+    search_models,
+    search_pending_trials,
+    search_refit_evaluate,
+    search_winners,
+)
 from holdfast.sources.outputs import Table
 from tests.brute_force import holdout_size
-from tests.support import read_pandas, write_table
+from tests.support import read_pandas, write_files, write_table
 
 SMALL_GRID = {
     "Logistic Regression": {"C": (1,), "max_iter": (256, 512)},
@@ -16,15 +25,16 @@ SMALL_GRID = {
     "Gradient Boosting": {"learning_rate": (0.1,), "n_estimators": (2, 4)},
     "KNN": {"n_neighbors": (5, 9)},
 }
+ONE_CANDIDATE = {"Logistic Regression": {"C": (1,)}}
 
 
-def test_the_standard_grid_has_75_candidates_served_by_9_fits():
+def test_the_standard_grid_has_75_candidates_served_by_13_fits():
     candidates = grid_candidates()
     assert [candidate.number for candidate in candidates] == list(range(1, 76))
     assert candidates[1].params_text == "C=1,max_iter=512"
     assert candidates[9].params_text == "criterion=gini,max_depth=None,max_features=sqrt,n_estimators=128"
     assert candidates[71].params_text == "learning_rate=1,n_estimators=512"
-    assert len({candidate.classifier.shared_fit(SEARCH_FEATURES) for candidate in candidates}) == 9
+    assert len({candidate.classifier.shared_fit(SEARCH_FEATURES) for candidate in candidates}) == 13
     assert Forest(max_features="sqrt").shared_fit(8) != Forest(max_features="log2").shared_fit(8)
 
 
@@ -52,9 +62,38 @@ def test_a_stopped_search_resumes_with_its_missing_trials_only(spark, medium_dat
     assert best.mean_roc_auc > 0.65
     family_bests = [row.candidate_no for row in rows if row.family_best]
     assert family_bests[0] == 1 and family_bests[1] in (3, 4) and len(family_bests) == 4
-    assert {path.name for path in (tmp_path / "models").iterdir()} == {f"candidate-{n}" for n in family_bests}
+    assert {path.name for path in (tmp_path / "models/search-1").iterdir()} == {f"candidate-{n}" for n in family_bests}
     with pytest.raises(ValueError, match="another grid"):
-        search_models(spark, medium_data, str(tmp_path))
+        run_search(spark.range(0), [], Table(spark, f"{tmp_path}/search_trials"), 1)
+
+
+def test_a_search_cleans_its_own_input_whatever_lies_in_its_folder(spark, small_data, medium_data, tmp_path):
+    lenient = clean_export(spark, small_data, str(tmp_path)).select("column_name").distinct().count()
+    [small] = search_refit_evaluate(spark, small_data, str(tmp_path), ONE_CANDIDATE).collect()
+    assert len(small.feature_columns.split(",")) < lenient
+    [medium] = search_refit_evaluate(spark, medium_data, str(tmp_path), ONE_CANDIDATE).collect()
+    assert medium.n_train > 5 * small.n_train and medium.cv_roc_auc != small.cv_roc_auc
+    assert sorted(row.search_id for row in search_winners(spark, str(tmp_path)).collect()) == [1, 2]
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        search_models(spark, f"{tmp_path}/nowhere", str(tmp_path), ONE_CANDIDATE)
+
+
+def test_only_an_unfinished_search_of_the_same_rows_and_settings_is_continued(spark, tmp_path):
+    def record(first: int, **settings) -> SearchRecord:
+        return SearchRecord(str(tmp_path), spark.range(first, first + 5), settings)
+
+    assert [record(0).search_id, record(0).search_id, record(1).search_id] == [1, 1, 2]
+    record(1, grid=ONE_CANDIDATE).finish()
+    assert [record(1, grid=ONE_CANDIDATE).search_id for _ in range(2)] == [4, 4]
+
+
+def test_a_search_on_a_file_uses_its_text_and_bounds_only_the_fits_that_memorise(spark, tmp_path):
+    rows = "".join(f"{i % 7},{'ab'[i % 2]},{i % 2}\n" for i in range(200))
+    path, grid = write_files(tmp_path / "in", {"own.csv": "x,plan,churn\n" + rows}), ONE_CANDIDATE | {"KNN": {}}
+    found = search_models(spark, "", str(tmp_path), grid, csv_path=path, max_fit_rows=60).collect()
+    assert found[0].mean_roc_auc == 1 and found[1].mean_roc_auc > 0.9
+    models = [ChurnModel.load(spark, f"{tmp_path}/models/search-1/candidate-{number}") for number in (1, 2)]
+    assert [model.n_fit_rows for model in models] == [160, 60]
 
 
 def test_the_winner_of_a_search_on_the_export_is_tested_on_untouched_customers(spark, medium_data):
