@@ -22,6 +22,14 @@ _MEANINGS = {
     "fence_rate": "outliers lie this many interquartile ranges beyond the quartiles",
     "rate": "outliers lie this many interquartile ranges beyond the quartiles",
     "collinearity": "drop columns that correlate more with an earlier one",
+    "keep_text": "keep the categorical columns through cleaning, so that models can use their levels",
+    "csv_path": "a customer file, or a folder of them, from any tool; it takes the place of the customer table",
+    "export_path": "a semicolon-separated file, or a folder of them, to read instead of the export",
+    "max_fit_rows": "deep forests and neighbour voting learn from a stratified sample of at most so many rows",
+    "true_share": "the least share of neighbours that must be as near as the true k-th",
+    "store_dir": "the folder that holds run_store/ or run_files, if it is not the data folder",
+    "as_tree": "write run_store/, a tree of small files, instead of the table run_files",
+    "incumbent": "the run_id of the model in use, else the run that scored most customers",
     "retry_delay": "seconds to wait before a failed task is tried again",
     "run_date": "the day of the run, as YYYY-MM-DD",
     "grid": "JSON: the values to try by family and parameter",

@@ -9,6 +9,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from holdfast.plans import (
+    backtest,
     cleaning,
     daily,
     dashboard,
@@ -35,6 +36,7 @@ _MODULES = (
     cleaning,
     features,
     training,
+    backtest,
     neighbours,
     search,
     evaluation,

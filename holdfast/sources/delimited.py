@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +23,19 @@ _LONGEST_BIGINT = 18
 
 
 def number_pattern(decimal: str, exponent: bool = False) -> str:
-    """An optional minus and digits, then optionally the decimal mark and digits."""
-    return rf"\A-?[0-9]++(?:{re.escape(decimal)}[0-9]++)?{'(?:[eE][-+]?[0-9]++)?' if exponent else ''}\z"
+    """An optional minus and digits, then optionally the decimal mark and digits.
+
+    With ``exponent``, all that programs write: also a plus, an exponent, and digits on one side of the mark only.
+    """
+    mark = re.escape(decimal)
+    if exponent:
+        return rf"\A[-+]?(?:[0-9]++(?:{mark}[0-9]*+)?|{mark}[0-9]++)(?:[eE][-+]?[0-9]++)?\z"
+    return rf"\A-?[0-9]++(?:{mark}[0-9]++)?\z"
 
 
-def cell_kind(cell: Column, pattern: str) -> Column:
+def cell_kind(cell: Column, pattern: str, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """The position in ``CELL_KINDS`` of a cell's kind, where ``pattern`` matches numbers."""
-    missing = cell.isNull() | cell.isin(*MISSING_MARKERS)
+    missing = cell.isNull() | cell.isin(*markers)
     return F.when(missing, 0).when(cell.rlike(_INTEGER), 1).when(cell.rlike(pattern), 2).otherwise(3)
 
 
@@ -38,21 +45,40 @@ def number_sql(cell: str, decimal: str, exponent: bool = False) -> str:
     return f"IF({cell} RLIKE {text_sql(number_pattern(decimal, exponent))}, {value}, NULL)"
 
 
-def filled_sql(cell: str) -> str:
+def filled_sql(cell: str, markers: Sequence[str] = MISSING_MARKERS) -> str:
     """The cell as text; null if it holds a missing marker."""
-    return f"IF({cell} IN ({', '.join(map(text_sql, MISSING_MARKERS))}), NULL, {cell})"
+    return f"IF({cell} IN ({', '.join(map(text_sql, markers))}), NULL, {cell})"
+
+
+def has_semicolons(spark: SparkSession, path: str) -> bool:
+    """Whether the header has more semicolons than commas outside its quotes."""
+    header = spark.read.text(path).first()
+    bare = re.sub('"[^"]*"', "", header.value if header else "")
+    return bare.count(";") > bare.count(",")
+
+
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
 
 def read_delimited(
-    spark: SparkSession, path: str, separator: str = ";", decimal: str = ",", tolerant: bool = False
+    spark: SparkSession,
+    path: str,
+    separator: str = ";",
+    decimal: str = ",",
+    tolerant: bool = False,
+    markers: Sequence[str] = MISSING_MARKERS,
 ) -> DataFrame:
-    """UTF-8 files with a header and one record per line, as bigint, double and string columns.
+    """UTF-8 files with a header, as bigint, double and string columns in which ``markers`` are null.
 
     A column of integers is a bigint only if it has no gaps. One cell that is no number makes a column
     text, unless ``tolerant``: then the majority of its filled cells decides and the others become null.
+    Large files are split among tasks, unless a quoted cell holds a line break.
     """
-    raw = spark.read.csv(path, sep=separator, header=True, escape='"', enforceSchema=False)
-    kind = cell_kind(F.col("value"), number_pattern(decimal, exponent=True))
+    multi_line = _has_quoted_line_breaks(spark, path)
+    raw = spark.read.csv(path, sep=separator, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
+    kind = cell_kind(F.col("value"), number_pattern(decimal, exponent=True), markers)
     counts = text_cells(raw, raw.columns).groupBy("column_no", kind).agg(F.count("*"), F.max(F.length("value")))
     kinds = [Counter() for _ in raw.columns]
     for column_no, kind_no, n, longest in counts.collect():
@@ -61,7 +87,7 @@ def read_delimited(
 
     def typed_sql(cell: str, found: Counter) -> str:
         if found["other"] > (found["integer"] + found["decimal"] if tolerant else 0):
-            return filled_sql(cell)
+            return filled_sql(cell, markers)
         return f"CAST({cell} AS BIGINT)" if set(found) == {"integer"} else number_sql(cell, decimal, exponent=True)
 
     names = map(name_sql, raw.columns)

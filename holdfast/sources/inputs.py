@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdfast.operators.association import class_sizes
 from holdfast.schema import KEY, TABLE_SCHEMAS, TARGET
 from holdfast.session import job_folder
 from holdfast.sources import files
-from holdfast.sources.delimited import read_delimited
+from holdfast.sources.delimited import has_semicolons, read_delimited
 from holdfast.sources.outputs import Table
 
 
@@ -25,7 +26,7 @@ def require_columns(frame: DataFrame, columns: Iterable[str], what: str = "the i
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``NAME.parquet``, a file or a folder of files; else the table ``NAME`` as an earlier job stored it.
 
-    The customers may also come as ``subscribers.csv``, with semicolons, decimal commas and any attributes.
+    The customers may also come as ``subscribers.csv``; see ``read_customer_file``.
     """
     path = f"{data_dir}/{name}"
     if not files.exists(spark, f"{path}.parquet"):
@@ -36,11 +37,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{path}.parquet")
 
 
-def read_customer_file(spark: SparkSession, path: str, separator: str = ";", decimal: str = ",") -> DataFrame:
-    """A delimited customer file with inferred types. Jobs scan it several times, so it is parsed once, into Parquet."""
-    customers = read_delimited(spark, path, separator, decimal)
+def _has_integer_key(customers: DataFrame) -> bool:
+    if (KEY, "bigint") not in customers.dtypes:
+        return False
+    return customers.groupBy(KEY).agg(F.count("*").alias("n")).where("n > 1").isEmpty()
+
+
+def read_customer_file(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
+    """A customer file of any layout, or a folder of them, with the types that all its cells imply.
+
+    It has commas and decimal points, or semicolons, decimal commas and NA as a second spelling of null; the header
+    tells which. It needs a ``churn``, which if ``labelled`` must be 0 or 1 throughout. Unless ``customer_id`` holds
+    unique integers, the rows are numbered. Jobs scan it several times, so it is parsed once, into Parquet.
+    """
+    style = {} if has_semicolons(spark, path) else {"separator": ",", "decimal": ".", "markers": [""]}
+    customers = read_delimited(spark, path, **style)
     customers = customers.toDF(*(name.lower() if name.lower() in (KEY, TARGET) else name for name in customers.columns))
-    require_columns(customers, [KEY, TARGET], path)
+    require_columns(customers, [TARGET], path)
+    label = F.col(TARGET).try_cast("double")
+    customers = customers.withColumn(TARGET, F.when(label.isin(0, 1), label.cast("int")))
+    if labelled:
+        class_sizes(customers)
+    if not _has_integer_key(customers):
+        customers = customers.withColumn(KEY, F.monotonically_increasing_id())
     return Table(spark, job_folder(spark, "customer_file")).replace(customers).read()
 
 

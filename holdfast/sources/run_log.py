@@ -10,10 +10,12 @@ import hashlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import cache
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast import __version__
 from holdfast.operators.latest import latest_per_key
 from holdfast.operators.reshape import local_frame
 from holdfast.schema import FAILED, FINISHED, RUNNING, TABLE_SCHEMAS
@@ -24,6 +26,20 @@ def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def _sources(folder: Traversable) -> Iterator[str]:
+    for entry in sorted(folder.iterdir(), key=lambda entry: entry.name):
+        if entry.is_dir():
+            yield from _sources(entry)
+        elif entry.name.endswith(".py"):
+            yield entry.read_text("utf-8")
+
+
+@cache
+def code_version() -> str:
+    """A digest of the package's source. Unlike a commit, it exists for an installed copy and shows local edits."""
+    return _digest("\0".join(_sources(resources.files("holdfast"))))[:40]
+
+
 def run_id_for(experiment: str, run_name: str) -> str:
     """The same name in the same experiment is the same run, so a resumed run does not log twice."""
     return _digest(f"{experiment}\n{run_name}")[:32]
@@ -59,7 +75,7 @@ class RunLog:
 
         def record(status: int, tag: str = "") -> None:
             ended = None if status == RUNNING else datetime.now(UTC)
-            row = (run_id, experiment_id, run_name, getpass.getuser(), status, "active", started, ended, __version__)
+            row = (run_id, experiment_id, run_name, getpass.getuser(), status, "active", started, ended, code_version())
             self._append("tracked_runs", [row], tag)
 
         record(RUNNING)
@@ -75,7 +91,7 @@ class RunLog:
         self._append("run_params", [(run_id, name, str(value)) for name, value in params.items()], tag=run_id)
 
     def log_metrics(self, run_id: str, metrics: Mapping[str, float | None], step: int = 0) -> None:
-        """Append a run's metrics of one step, unless it has logged that step before. Undefined ones become NaN."""
+        """Append a run's metrics of one step, unless it has logged just these before. Undefined ones become NaN."""
         now = datetime.now(UTC)
         rows = [(run_id, now, name, float("nan") if value is None else value, step) for name, value in metrics.items()]
-        self._append("run_metrics", rows, tag=f"{run_id}.{step}")
+        self._append("run_metrics", rows, tag=f"{run_id}.{step}.{_digest(','.join(sorted(metrics)))[:8]}")

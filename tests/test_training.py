@@ -3,19 +3,24 @@ from __future__ import annotations
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
+from holdfast.operators import voting
 from holdfast.operators.classifiers import Boosting, Forest, Logistic, Neighbours, training_set
 from holdfast.operators.recipes import ChurnModel, Recipe
+from holdfast.operators.vectors import VECTOR
 from holdfast.plans import training
-from holdfast.plans.runs import run_comparison
+from holdfast.plans.cleaning import clean_subscribers
+from holdfast.plans.runs import run_comparison, run_stage_durations
 from holdfast.schema import CORE_FEATURES, FINISHED, METRICS
 from holdfast.sources.inputs import read_table
 from holdfast.sources.outputs import Table
-from holdfast.sources.run_log import RunLog
+from holdfast.sources.run_log import RunLog, code_version
 from tests.brute_force import fold_numbers, holdout_size, logistic_probability, logistic_weights, roc_auc, scaled
-from tests.support import read_pandas, to_pandas, write_table
+from tests.support import read_pandas, to_pandas, write_files, write_table
 
 SMALL_FOREST = Forest(n_estimators=16, max_depth=5)
+TWO_FOLDS = training.RunSettings(cv_folds=2)
 
 
 def held_out_auc(predictions) -> float:
@@ -89,6 +94,9 @@ def test_a_training_run_is_logged_and_its_model_reproduces_the_result(spark, med
     assert run[1:8] == ("churn_forest", FINISHED, "gini", "5", "sqrt", "16", "5")
     logged = RunLog(spark, f"{tmp_path}/run_log").read("run_metrics")
     assert dict(logged.select("metric_name", "metric_value").collect()) == values
+    [times] = run_stage_durations(spark, str(tmp_path)).collect()
+    assert times.fit_s > 0 and times.cv_s > 0 and times.total_s >= times.cv_s + times.fit_s
+    assert RunLog(spark, f"{tmp_path}/run_log").read("tracked_runs").first().source_commit == code_version()
     model = ChurnModel.load(spark, f"{tmp_path}/runs/{run.run_id}/model")
     split = training.assign_holdout(training.cleaned_csv(spark, str(tmp_path)).read())
     assert training.holdout_metrics(model, split)["test_roc_auc"] == values["test_roc_auc"]
@@ -120,7 +128,7 @@ def test_a_saved_model_scores_like_the_fitted_one(spark, tmp_path, classifier):
 @pytest.mark.parametrize(
     "variants",
     [
-        [Forest(max_depth=3, n_estimators=64), Forest(max_depth=6, n_estimators=70)],
+        [Forest(max_depth=6, n_estimators=64), Forest(max_depth=6, n_estimators=70)],
         [Boosting(n_estimators=2), Boosting(n_estimators=4)],
         [Logistic(max_iter=2), Logistic(max_iter=50)],
     ],
@@ -134,3 +142,60 @@ def test_a_variant_read_off_a_shared_fit_equals_its_own_fit_on_any_layout(spark,
         own = to_pandas(variant.fit(second).score(rows), "customer_id")
         np.testing.assert_allclose(probabilities, own.probability, rtol=1e-12)
     assert not np.allclose(*shared)
+
+
+def test_an_unlimited_tree_on_many_rows_is_the_one_that_plain_mllib_grows(spark):
+    label = "CAST(hash(id % 32, id DIV 32 % 32) % 3 = 0 AND id % 5000 > 0 AS INT) AS churn"
+    features = "array(id % 32 * 1D, id DIV 32 % 32 * 1D, IF(id % 5000 = 0, id, 0) * 1D, id % 7 * 1D) AS features"
+    rows = training_set(spark.range(140_000).selectExpr("id AS customer_id", label, features), 4)
+    [own] = Forest(max_depth=None, max_features=4, n_estimators=1).fit(rows).groups
+    plain = RandomForestClassifier(
+        featuresCol=VECTOR, labelCol="churn", numTrees=1, maxDepth=30, featureSubsetStrategy="4", seed=Forest.seed
+    ).fit(rows.frame)
+    assert own.toDebugString.splitlines()[1:] == plain.toDebugString.splitlines()[1:] and plain.trees[0].depth > 16
+
+
+def test_a_depth_that_cannot_be_grown_is_refused():
+    with pytest.raises(ValueError, match="max_depth"):
+        Forest(max_depth=31)
+
+
+def test_a_deep_forest_learns_from_a_stratified_sample_and_scores_all_rows_in_several_passes(spark, monkeypatch):
+    customers = toy_customers(spark).where("churn = 0 OR customer_id < 100")
+    sample = training_set(customers.selectExpr("*", "array(a) AS features"), 1).at_most(80)
+    assert (sample.n_stayed, sample.n_churned) == (60, 20)
+    fitted = Recipe(Forest(max_depth=20, n_estimators=130), ["a", "b"], max_fit_rows=80).fit(customers)
+    at_once = sorted(fitted.score(customers, ["customer_id"]).collect())
+    monkeypatch.setattr(voting, "NODES_PER_TASK", 1)
+    assert sorted(fitted.score(customers, ["customer_id"]).collect()) == at_once
+    assert (fitted.n_fit_rows, len(at_once)) == (80, 200)
+
+
+def test_training_takes_over_the_table_that_any_cleaning_job_left(spark, small_data, tmp_path):
+    clean_subscribers(spark, small_data, str(tmp_path), keep_text=True)
+    rows = training.train_and_log_forest(spark, "", str(tmp_path), forest=SMALL_FOREST, settings=TWO_FOLDS, clean=False)
+    assert rows.where("metric_value BETWEEN 0 AND 1").count() == 15
+
+
+def test_the_filled_table_is_trained_on_through_its_file(spark, medium_data, tmp_path):
+    job = training.train_from_any_csv(spark, medium_data, str(tmp_path), forest=SMALL_FOREST, settings=TWO_FOLDS)
+    [row], labels = job.collect(), read_pandas(medium_data, "subscribers").churn
+    written = spark.read.csv(f"{tmp_path}/filled.csv", header=True, multiLine=True, escape='"')
+    assert (row.n_train + row.n_test, row.n_test) == (written.count(), holdout_size(labels))
+    assert f"customer_id,churn,{row.numeric_columns},{row.text_columns}" == ",".join(written.columns)
+    assert row.test_roc_auc > 0.65 and len(row.selected_features) == 10
+
+
+def test_a_text_column_that_decides_churn_enters_the_model_of_a_file_without_ids(spark, tmp_path):
+    rows = "".join(f'{i % 7},"{("fibre, fast", "NA")[i % 2]}",{i % 2},{i % 11}.5\n' for i in range(200))
+    path = write_files(tmp_path / "in", {"own.csv": "visits,care_note,churn,spend\n" + rows})
+    [row] = training.train_from_any_csv(spark, "", str(tmp_path), path, SMALL_FOREST, TWO_FOLDS).collect()
+    assert row[:4] == (160, 40, "visits,spend", "care_note") and row.test_roc_auc > 0.95
+    assert set(row.selected_features[:2]) == {"care_note=NA", "care_note=fibre, fast"}
+
+
+@pytest.mark.parametrize("text", ["x,y\n1,0\n", "x,churn\n1,\n", "x,churn\n1,yes\n", "x,churn\n1,0.5\n"])
+def test_a_file_without_proper_labels_is_refused_before_anything_is_written(spark, tmp_path, text):
+    with pytest.raises(ValueError, match="churn"):
+        training.train_from_any_csv(spark, "", f"{tmp_path}/work", write_files(tmp_path / "in", {"own.csv": text}))
+    assert not (tmp_path / "work").exists()
