@@ -1,4 +1,4 @@
-"""The run log: reports over it, and merging a second run store into it.
+"""The run log: reports over it, merging a second run store into it, and writing it out as one.
 
 The merging jobs keep their own copy of the table they extend in ``work_dir``. The first run seeds it
 from the data folder; later runs continue from the stored copy and add nothing twice.
@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from holdfast.operators import merging, metrics, tracking
 from holdfast.session import checkpointed, job_folder
 from holdfast.sources import run_store
+from holdfast.sources.file_trees import write_file_tree
 from holdfast.sources.inputs import read_table
-from holdfast.sources.outputs import Table
+from holdfast.sources.outputs import OpenFolder, Table
 from holdfast.sources.run_log import RunLog
+from holdfast.sources.run_store_layout import store_files
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -76,12 +78,15 @@ def logged_metric_check(spark: SparkSession, data_dir: str, tolerance: float = 0
     return tracking.compare_with_log(measured, *_tables(spark, data_dir, "run_metrics"), tolerance)
 
 
-def import_run_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def import_run_metrics(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
     """Append the run store's unknown metric entries to the log; returns all distinct entries, marking the new.
 
     Lines that are not ``epoch_ms value step`` go to ``invalid_metric_lines`` with their path.
     """
-    folder, store = job_folder(spark, "import_run_metrics", work_dir), run_store.read_run_store(spark, data_dir)
+    folder = job_folder(spark, "import_run_metrics", work_dir)
+    store = run_store.read_run_store(spark, store_dir or data_dir)
     log = _stored_copy(spark, data_dir, folder, "run_metrics")
     logged = log.read()
     merged = checkpointed(merging.merge_metric_entries(logged, run_store.metric_entries(store)))
@@ -90,9 +95,12 @@ def import_run_metrics(spark: SparkSession, data_dir: str, work_dir: str | None
     return merged
 
 
-def import_run_params(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def import_run_params(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
     """Append the run store's unknown parameters to the log. A logged value never changes; conflicts are stored."""
-    folder, store = job_folder(spark, "import_run_params", work_dir), run_store.read_run_store(spark, data_dir)
+    folder = job_folder(spark, "import_run_params", work_dir)
+    store = run_store.read_run_store(spark, store_dir or data_dir)
     log = _stored_copy(spark, data_dir, folder, "run_params")
     merged = checkpointed(merging.merge_parameters(log.read(), run_store.parameter_entries(store)))
     Table(spark, f"{folder}/parameter_conflicts").replace(merged.where("outcome = 'conflict'").drop("outcome"))
@@ -100,12 +108,15 @@ def import_run_params(spark: SparkSession, data_dir: str, work_dir: str | None =
     return merged.drop("file_value")
 
 
-def merge_store_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def merge_store_runs(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
     """Add the run store's unknown runs to the run table and close those it still shows as running.
 
     A run that has already ended keeps its record. Files without a status or start go to ``unusable_run_files``.
     """
-    folder, store = job_folder(spark, "merge_store_runs", work_dir), run_store.read_run_store(spark, data_dir)
+    folder = job_folder(spark, "merge_store_runs", work_dir)
+    store = run_store.read_run_store(spark, store_dir or data_dir)
     stored, entries = Table(spark, f"{folder}/tracked_runs"), run_store.run_entries(store)
     known = stored.read() if stored.exists() else read_table(spark, data_dir, "tracked_runs")
     merged = checkpointed(merging.merge_runs(known, entries.where("usable")))
@@ -114,6 +125,25 @@ def merge_store_runs(spark: SparkSession, data_dir: str, work_dir: str | None =
     return merged.select("run_id", "experiment_id", "run_status", "start_time", "end_time", "outcome")
 
 
+def export_run_store(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, as_tree: bool = False
+) -> DataFrame:
+    """Write experiments, runs, parameters and metrics out as a run store; returns one row per file.
+
+    The store replaces the table ``run_files`` or, with ``as_tree``, the folder ``run_store``. The importing jobs
+    read either. Rows that cannot have a file go to ``unexported_rows`` with the reason.
+    """
+    folder = job_folder(spark, "export_run_store", work_dir)
+    log = _tables(spark, data_dir, "experiments", "tracked_runs", "run_params", "run_metrics")
+    written, rejects = store_files(*log)
+    Table(spark, f"{folder}/unexported_rows").replace(rejects)
+    if not as_tree:
+        return Table(spark, f"{folder}/run_files").replace(written).read()
+    written = checkpointed(written)
+    OpenFolder(spark, f"{folder}/run_store").publish(lambda root: write_file_tree(written, root))
+    return written
+
+
 def log_holdout_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Compute the held-out fold metrics that runs never logged, append them to the log and return them.
 

@@ -11,9 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import decoded_uri
-from holdfast.operators.reshape import local_frame
 from holdfast.sources import files
+from holdfast.sources.file_trees import read_file_tree
 from holdfast.sources.inputs import read_table
 
 _RUN_PATH = r"\A([0-9]{1,18})/([^/]+)/meta\.yaml\z"
@@ -21,20 +20,6 @@ _METRIC_LINE = r"\A[0-9]{1,13} (?:nan|-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)
 _EPOCH_MILLIS = r"\A[0-9]{1,13}\z"
 
 
-def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path`` relative to ``root`` and ``file_text`` of every file below it."""
-    tree = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
-    # Spark lists empty files but never opens them, and an empty file is a parameter with an empty value.
-    listed = local_frame(spark, ([uri] for uri in tree.inputFiles()), "uri string")
-
-    def relative(uri: str) -> Column:
-        path = F.regexp_replace(decoded_uri(uri), r"\A[^/]*:(//[^/]*)?", "")
-        return F.substr(path, F.lit(len(files.absolute(spark, root)) + 2)).alias("file_path")
-
-    contents = tree.select(relative("_metadata.file_path"), F.col("value").alias("file_text"))
-    return listed.select(relative("uri")).join(contents, "file_path", "left").fillna("", ["file_text"])
-
-
 def read_run_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree under ``data_dir/run_store`` or, without that folder, its stored rows ``run_files``."""
     root = f"{data_dir}/run_store"
@@ -89,6 +74,17 @@ def run_entries(store: DataFrame) -> DataFrame:
         values = F.regexp_extract_all(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), F.lit(rf"(?dm)^{key}: (.*)$"))
         return F.try_element_at(values, F.lit(-1))
 
+    def text(key: str) -> Column:
+        """The entry without the quotes that YAML may put around it."""
+        value = entry(key)
+        double_quoted = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")[0]
+        single_quoted = F.replace(F.substr(value, F.lit(2), F.length(value) - 2), F.lit("''"), F.lit("'"))
+        return (
+            F.when(value.like('"%"'), F.coalesce(double_quoted, value))
+            .when(value.like("'%'"), single_quoted)
+            .when(value != "null", value)
+        )
+
     def matching(key: str, pattern: str) -> Column:
         return F.nullif(F.regexp_extract(entry(key), pattern, 0), F.lit("")).cast("bigint")
 
@@ -99,13 +95,13 @@ def run_entries(store: DataFrame) -> DataFrame:
             "file_text",
             F.regexp_extract("file_path", _RUN_PATH, 2).alias("run_id"),
             F.regexp_extract("file_path", _RUN_PATH, 1).cast("bigint").alias("experiment_id"),
-            entry("run_name").alias("run_name"),
-            entry("user_id").alias("user_name"),
+            text("run_name").alias("run_name"),
+            text("user_id").alias("user_name"),
             matching("status", r"\A[0-9]\z").cast("int").alias("run_status"),
-            F.coalesce(entry("lifecycle_stage"), F.lit("active")).alias("lifecycle_stage"),
+            F.coalesce(text("lifecycle_stage"), F.lit("active")).alias("lifecycle_stage"),
             F.timestamp_millis(matching("start_time", _EPOCH_MILLIS)).alias("start_time"),
             F.timestamp_millis(matching("end_time", _EPOCH_MILLIS)).alias("end_time"),
-            F.nullif(F.btrim(entry("source_version"), F.lit("'")), F.lit("")).alias("source_commit"),
+            F.nullif(text("source_version"), F.lit("")).alias("source_commit"),
         )
         .withColumn("usable", F.col("run_status").isNotNull() & F.col("start_time").isNotNull())
     )

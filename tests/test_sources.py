@@ -1,7 +1,5 @@
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import PySparkException
 
@@ -10,17 +8,12 @@ from holdfast.plans.dashboard import column_profile
 from holdfast.plans.intake import load_export
 from holdfast.sources.delimited import read_delimited
 from holdfast.sources.export import read_export_files
-from holdfast.sources.outputs import MergedTable, Table
-from holdfast.sources.run_store import read_file_tree
+from holdfast.sources.file_trees import read_file_tree
+from holdfast.sources.inputs import read_customer_file
+from holdfast.sources.outputs import OpenTable, Table
 from holdfast.streaming.sinks import summed_by
-from tests.support import assert_same_table, frame_of, read_pandas, run_sql
-
-
-def write_files(root: Path, files: dict[str, str]) -> str:
-    for name, text in files.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(text.encode())
-    return str(root)
+from holdfast.streaming.tables import MergedTable
+from tests.support import assert_same_table, frame_of, read_pandas, run_sql, write_files
 
 
 def test_export_files_give_the_same_customers_as_their_stored_lines(spark, awkward_data, tmp_path):
@@ -41,8 +34,10 @@ def test_lines_keep_their_order_when_a_file_is_split_among_tasks(spark, tmp_path
     assert rows == [(i, "a+b 1.csv" if i < 100 else "z.csv", line) for i, line in enumerate(lines)]
 
 
-def test_a_file_tree_is_read_whole_with_its_empty_files(spark, tmp_path):
+def test_a_file_tree_is_read_whole_with_its_empty_and_hidden_files(spark, tmp_path):
     files = {"1/run/params/a b+c%": "10\r\n", "1/run/params/empty": "", "1/run/metrics/x/y": "1 2 3\n4 5 6"}
+    hidden = ("1/run/params/_seed", "1/run/params/.hid", "1/run/metrics/val/_auc", "1/_r2/meta.yaml", "1/a.gz", "top")
+    files |= dict.fromkeys(hidden, "7")
     assert dict(read_file_tree(spark, write_files(tmp_path / "run store", files)).collect()) == files
 
 
@@ -55,6 +50,17 @@ def test_types_of_a_delimited_file_follow_from_all_its_cells(spark, tmp_path):
     assert tolerant.collect() == [(1, 5.0, 1.5, 2.5, 'a;"b"'), (2, None, -325.0, None, "7"), (3, 6.0, 4.0, 3.0, "x")]
 
 
+def test_a_comma_separated_file_needs_no_id_and_may_break_lines_within_quotes(spark, tmp_path):
+    text = 'plan,Churn,spend,note\nNA,1,.5,"two\nlines"\nbasic,0,1e3,""\n,0.0,,"a,""b"""\n'
+    customers = read_customer_file(spark, write_files(tmp_path, {"own.csv": text}))
+    assert customers.drop("customer_id").collect() == [
+        ("NA", 1, 0.5, "two\nlines"),
+        ("basic", 0, 1000.0, None),
+        (None, 0, None, 'a,"b"'),
+    ]
+    assert customers.select("customer_id").distinct().count() == 3
+
+
 def test_the_dashboard_runs_on_a_customer_file_and_dictionary_of_any_layout(spark, tmp_path):
     rows = "".join(f"{i % 13},5;{i % 2};{i % 3};{i}\n" for i in range(40))
     notes = "Variable;Meaning\nrev.Mean;old\nrev.Mean;Monthly revenue\n"
@@ -69,14 +75,22 @@ def test_the_dashboard_runs_on_a_customer_file_and_dictionary_of_any_layout(spar
         column_profile(spark, data_dir, work_dir, "Customer_ID")
 
 
-@pytest.mark.parametrize("file_format", ["parquet", "csv"])
-def test_a_table_keeps_every_value_and_outlives_a_failed_write(spark, tmp_path, file_format):
+@pytest.mark.parametrize(("kind", "file_format"), [(Table, "parquet"), (Table, "csv"), (OpenTable, "csv")])
+def test_a_table_keeps_every_value_and_outlives_a_failed_write(spark, tmp_path, kind, file_format):
     texts = [' a,"b"\n c ', "", None, "\\", '""', '"', " ", "a\r\nb\r", "#", "\0", "\ufeff\U0001f600", "x" * 50_000]
     rows = frame_of(spark, id=range(12), x=[0.1 + 0.2, 1e-300, None, -5.0] * 3, text=texts)
-    table = Table(spark, str(tmp_path), file_format).replace(spark.range(3)).replace(rows)
+    table = kind(spark, f"{tmp_path}/table", file_format).replace(spark.range(3)).replace(rows)
     with pytest.raises(PySparkException):
         table.replace(spark.range(9).selectExpr("IF(id = 8, raise_error('disk full'), id) AS id"))
-    assert sorted(table.read().collect()) == rows.collect()
+    assert sorted(kind(spark, f"{tmp_path}/table").read().collect()) == rows.collect()
+
+
+def test_an_open_table_keeps_its_earlier_versions_and_leaves_foreign_folders_alone(spark, tmp_path):
+    table = OpenTable(spark, f"{tmp_path}/table").replace(spark.range(2), "old").replace(spark.range(3), "new")
+    assert (table.read("old").count(), spark.read.parquet(f"{tmp_path}/table").count()) == (2, 3)
+    with pytest.raises(FileExistsError):
+        OpenTable(spark, write_files(tmp_path / "mine", {"notes.txt": "keep"})).replace(spark.range(1))
+    assert (tmp_path / "mine/notes.txt").read_text() == "keep"
 
 
 def test_a_tagged_upsert_happens_once_even_across_a_compaction(spark, tmp_path):
