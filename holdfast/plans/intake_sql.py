@@ -76,6 +76,32 @@ typed AS (
 SELECT column_name, count(*) AS n_rows, count(*) FILTER (gap) AS n_null, 100 * n_null / n_rows AS null_pct, {MOMENTS}
 FROM typed GROUP BY column_name"""
 
+PROFILE_ANY_EXPORT = f"""
+WITH {CLASSIFIED_LINES},
+readable AS (
+    SELECT file_name, fields, line_id = min(line_id) OVER (PARTITION BY file_name) AS is_header
+    FROM parsed QUALIFY line != '' AND regexp_full_match(line || ';', '(?:(?:{_FIELD});)+')),
+headers AS (
+    SELECT file_name, len(fields) AS width, generate_subscripts(fields, 1)::INT AS column_no,
+        unnest(fields) AS column_name
+    FROM readable WHERE is_header),
+cells AS (
+    SELECT file_name, len(fields) AS width, generate_subscripts(fields, 1)::INT AS column_no, unnest(fields) AS cell
+    FROM readable WHERE NOT is_header),
+kinds AS (
+    SELECT *, {_text("cell")} AS filled, {_number("cell")} AS number,
+        CASE
+            WHEN count(filled) OVER own = 0 THEN 'empty'
+            WHEN 2 * count(number) OVER own > count(filled) OVER own THEN 'number'
+            ELSE 'text'
+        END AS kind
+    FROM headers LEFT JOIN cells USING (file_name, width, column_no) WINDOW own AS (PARTITION BY file_name, column_no)),
+typed AS (SELECT *, if(kind = 'number', {finite("number")}, NULL) AS x, if(kind = 'text', filled, NULL) AS t FROM kinds)
+SELECT file_name, column_no, column_name, kind, count(cell) AS n_rows, n_rows - count(x) - count(t) AS n_null,
+    count(filled) FILTER (kind = 'number' AND number IS NULL) AS n_unparsed,
+    100 * n_null / nullif(n_rows, 0) AS null_pct, {MOMENTS}, min(t) AS min_text, max(t) AS max_text
+FROM typed GROUP BY file_name, column_no, column_name, kind"""
+
 UPSERT_SUBSCRIBERS = f"""
 WITH versions AS (
     SELECT *,
