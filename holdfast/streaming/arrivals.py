@@ -12,47 +12,50 @@ from holdfast.operators.recipes import ChurnModel
 from holdfast.operators.reshape import long_form
 from holdfast.plans.training import converged_logistic
 from holdfast.schema import CORE_FEATURES, KEY, numeric_attributes
-from holdfast.session import job_folder, side_by_side
+from holdfast.session import cached, job_folder, side_by_side
 from holdfast.sources import export
 from holdfast.sources.inputs import read_table, stream_table
-from holdfast.sources.outputs import Document, MergedTable, Table, Versions
-from holdfast.streaming.repeats import unstored_rows
+from holdfast.sources.outputs import Document, Versions
 from holdfast.streaming.sinks import Pace, batch_tag, current_rows, run_batches, summed_by
+from holdfast.streaming.tables import MergedTable, SerialTable, StreamTable
 
 
-def _line_counts(classified: DataFrame) -> DataFrame:
+def _line_counts(parsed: DataFrame) -> DataFrame:
     reason = F.col("reason")
     skipped = F.coalesce(reason.isin(*export.SKIPPED), F.lit(False))
     counts = {
         "n_skipped": skipped,
         "n_accepted": reason.isNull(),
         "n_rejected": reason.isNotNull() & ~skipped,
-        "n_bad_cells": F.when(reason.isNull(), export.bad_cell_count()).otherwise(0),
+        "n_bad_cells": F.col("n_bad_cells"),
     }
-    return classified.select("file_name", *(count.cast("bigint").alias(name) for name, count in counts.items()))
+    return parsed.select("file_name", *(count.cast("bigint").alias(name) for name, count in counts.items()))
 
 
 def stream_export_intake(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append arriving export lines, typed, to ``accepted`` or else to ``quarantine``; returns the counts per file.
+    """Append arriving export lines, typed, to ``accepted`` or to ``rejected_lines``; returns the counts per file.
 
     The running counts of rejected lines and bad cells show a faulty delivery while it is still coming in.
     """
     folder, per_file = job_folder(spark, "stream_export_intake", work_dir), summed_by("file_name")
-    lines = export.classify_lines(stream_table(spark, data_dir, "export_lines", pace.files_per_batch))
+    classified = export.classify_lines(stream_table(spark, data_dir, "export_lines", pace.files_per_batch))
+    lines = export.parsed(classified, count_bad_cells=True)
+    accepted, rejected = StreamTable(spark, f"{folder}/accepted"), StreamTable(spark, f"{folder}/rejected_lines")
     counts = MergedTable(spark, f"{folder}/file_counts", per_file)
 
     def write(batch: DataFrame, number: int) -> None:
         tag = batch_tag(number)
-        side_by_side(
-            batch.sparkSession,
-            lambda: Table(spark, f"{folder}/accepted").append(export.accepted(batch), tag),
-            lambda: Table(spark, f"{folder}/quarantine").append(export.rejected(batch), tag),
-            lambda: counts.upsert(per_file(_line_counts(batch)), tag),
-        )
-
-    run_batches(lines, write, folder, pace)
+        with cached(batch):
+            side_by_side(
+                batch.sparkSession,
+                lambda: accepted.append(export.accepted(batch), tag),
+                lambda: rejected.append(export.rejected(batch), tag),
+                lambda: counts.upsert(per_file(_line_counts(batch)), tag),
+            )
+
+    run_batches(lines, write, folder, "stream_export_intake", pace)
     return current_rows(counts, _line_counts(lines))
 
 
@@ -69,7 +72,7 @@ def stream_clean_updates(
     so that all rows are cleaned alike.
     """
     folder, ids = job_folder(spark, "stream_clean_updates", work_dir), ["update_id", KEY]
-    rules, table = Document(spark, f"{folder}/cleaning"), Table(spark, f"{folder}/cleaned_updates")
+    rules, table = Document(spark, f"{folder}/cleaning"), SerialTable(spark, f"{folder}/cleaned_updates", "update_id")
     if not rules.exists():
         subscribers = read_table(spark, data_dir, "subscribers")
         rules.write(fit_cleaning(subscribers, numeric_attributes(subscribers), limits).to_json())
@@ -77,9 +80,9 @@ def stream_clean_updates(
     cleaned = CleaningModel.from_json(rules.read()).transform(updates, ids)
 
     def write(batch: DataFrame, number: int) -> None:
-        table.append(unstored_rows(batch, table, "update_id"), batch_tag(number))
+        table.add(batch, batch_tag(number))
 
-    run_batches(cleaned, write, folder, pace)
+    run_batches(cleaned, write, folder, "stream_clean_updates", pace)
     return long_form(current_rows(table, cleaned), ids).select("update_id", "column_name", KEY, "cell_value")
 
 
@@ -96,13 +99,14 @@ def stream_customer_risk(
 ) -> DataFrame:
     """Score arriving snapshots with a logistic model fitted once, keeping each customer's newest probability.
 
-    A late or repeated snapshot never displaces a newer one. Those without a customer go to ``quarantine``.
+    A late or repeated snapshot never displaces a newer one. Those without a customer go to ``anonymous_updates``.
     """
     folder = job_folder(spark, "stream_customer_risk", work_dir)
     if not Versions(spark, f"{folder}/model").exists():
         converged_logistic(features).fit(read_table(spark, data_dir, "subscribers")).save(spark, f"{folder}/model")
     fitted, risk = ChurnModel.load(spark, f"{folder}/model"), MergedTable(spark, f"{folder}/risk", _newest_per_customer)
     updates = stream_table(spark, data_dir, "subscriber_updates", pace.files_per_batch)
+    anonymous = StreamTable(spark, f"{folder}/anonymous_updates")
 
     def scored(batch: DataFrame) -> DataFrame:
         # Fitted on one class only, the model has nothing to say about anyone.
@@ -112,9 +116,9 @@ def stream_customer_risk(
     def write(batch: DataFrame, number: int) -> None:
         side_by_side(
             batch.sparkSession,
-            lambda: Table(spark, f"{folder}/quarantine").append(batch.where(F.col(KEY).isNull()), batch_tag(number)),
+            lambda: anonymous.append(batch.where(F.col(KEY).isNull()), batch_tag(number)),
             lambda: risk.upsert(_newest_per_customer(scored(batch)), batch_tag(number)),
         )
 
-    run_batches(updates, write, folder, pace)
+    run_batches(updates, write, folder, "stream_customer_risk", pace)
     return current_rows(risk, scored(updates)).select(KEY, "update_id", "probability")

@@ -16,9 +16,9 @@ from holdfast.plans.evaluation import OUT_OF_SAMPLE
 from holdfast.schema import ATTRIBUTES
 from holdfast.session import job_folder
 from holdfast.sources.inputs import stream_table
-from holdfast.sources.outputs import MergedTable
 from holdfast.streaming.repeats import first_arrivals
 from holdfast.streaming.sinks import Pace, current_rows, run_batches, upsert_aggregate, upsert_stateful_batch
+from holdfast.streaming.tables import MergedTable
 
 _WORD_BITS = 63
 
@@ -73,7 +73,7 @@ def stream_daily_null_rates(
     def write(batch: DataFrame, number: int) -> None:
         upsert_stateful_batch(rates, rates.merge(_gap_counts(batch)), number)
 
-    run_batches(snapshots, write, folder, pace)
+    run_batches(snapshots, write, folder, "stream_daily_null_rates", pace)
     return current_rows(rates, rates.merge(_gap_counts(snapshots)))
 
 
@@ -88,7 +88,7 @@ def stream_daily_model_quality(
     scores = metrics.usable_scores(stream_table(spark, data_dir, "model_scores", pace.files_per_batch))
     daily = scores.where(F.col("data_split").isin(*OUT_OF_SAMPLE)).withColumn("scored_day", utc_day("scored_at"))
     quality = metrics.with_threshold_metrics(metrics.confusion_counts(daily, keys))
-    return upsert_aggregate(quality, keys, folder, "daily_quality", pace)
+    return upsert_aggregate(quality, keys, folder, "stream_daily_model_quality", "daily_quality", pace)
 
 
 def stream_latest_metrics(
@@ -101,4 +101,4 @@ def stream_latest_metrics(
     keys, folder = ["run_id", "metric_name"], job_folder(spark, "stream_latest_metrics", work_dir)
     entries = stream_table(spark, data_dir, "run_metrics", pace.files_per_batch)
     latest = entries.groupBy(*keys).agg(F.max(F.struct(*METRIC_ORDER)).alias("entry")).select(*keys, "entry.*")
-    return upsert_aggregate(latest, keys, folder, "latest_metrics", pace)
+    return upsert_aggregate(latest, keys, folder, "stream_latest_metrics", "latest_metrics", pace)

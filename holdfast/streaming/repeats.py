@@ -1,6 +1,6 @@
 """Dropping rows that a feed delivers again, after any delay.
 
-``dropDuplicates`` on a stream shuffles every copy of a row to one task. Both ways here reduce first,
+``dropDuplicates`` on a stream shuffles every copy of a row to one task. An aggregate reduces first,
 so a row that a faulty sender repeats without end costs one row per task.
 """
 
@@ -9,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.latest import latest_per_key
-from holdfast.sources.outputs import Table
-
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """The rows that no earlier batch held, for update mode. They stay in the state store, so keep them narrow."""
@@ -23,16 +20,3 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
         .where("_is_first")
         .drop("_is_first")
     )
-
-
-def unstored_rows(batch: DataFrame, table: Table, serial: str) -> DataFrame:
-    """One row per ``serial`` number that ``table`` lacks. Wide rows need no state: their own table remembers them.
-
-    Serial numbers rise with time, so the range filter lets Parquet skip all but the recent files.
-    """
-    fresh = latest_per_key(batch, [serial], [serial])
-    if not table.exists():
-        return fresh
-    lowest, highest = batch.agg(F.min(serial), F.max(serial)).first()
-    stored = table.read().select(serial).where(F.col(serial).between(F.lit(lowest), F.lit(highest)))
-    return fresh.join(stored, serial, "anti")

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.latest import latest_per_key
-from holdfast.sources.outputs import MergedTable, Table
+from holdfast.sources.outputs import Table
+from holdfast.streaming.tables import MergedTable
 
 
 @dataclass(frozen=True)
@@ -28,11 +29,14 @@ def batch_tag(number: int) -> str:
     return f"batch-{number}"
 
 
-def run_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], folder: str, pace: Pace) -> None:
-    """Hand the new or changed rows of every micro-batch, and its number, to ``write``; progress goes to ``folder``."""
+def run_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], folder: str, job: str, pace: Pace) -> None:
+    """Hand the new or changed rows of every micro-batch, and its number, to ``write``.
+
+    Progress is kept under the job's name, so several streams can share a ``folder``.
+    """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{folder}/progress").start()
+    query = writer.option("checkpointLocation", f"{folder}/progress/{job}").start()
     try:
         query.awaitTermination()
     finally:
@@ -57,7 +61,9 @@ def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.drop(*keys).columns))
 
 
-def upsert_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str, name: str, pace: Pace) -> DataFrame:
+def upsert_aggregate(
+    aggregate: DataFrame, keys: Sequence[str], folder: str, job: str, name: str, pace: Pace
+) -> DataFrame:
     """Keep the table ``name`` equal to a streaming aggregate by upserting the rows that each batch changes."""
 
     def newest(rows: DataFrame) -> DataFrame:
@@ -67,5 +73,5 @@ def upsert_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str, nam
         upsert_stateful_batch(table, changes.withColumn("batch_no", F.lit(number).cast("bigint")), number)
 
     table = MergedTable(aggregate.sparkSession, f"{folder}/{name}", newest)
-    run_batches(aggregate, upsert, folder, pace)
+    run_batches(aggregate, upsert, folder, job, pace)
     return current_rows(table, aggregate)

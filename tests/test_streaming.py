@@ -11,11 +11,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from holdfast.jobs import JOBS
+from holdfast.sources import files
 from holdfast.sources.outputs import Table
-from holdfast.streaming import arrivals_sql, monitoring_sql
+from holdfast.streaming import arrivals_sql, monitoring_sql, tables
 from holdfast.streaming.sinks import Pace, batch_tag
+from holdfast.streaming.tables import SerialTable, StreamTable
 from tests.brute_force import logistic_probability, logistic_weights, scaled
-from tests.support import assert_same_table, read_pandas, run_sql, to_pandas, write_table
+from tests.support import assert_same_table, frame_of, read_pandas, run_sql, to_pandas, write_table
 
 
 @pytest.fixture
@@ -26,15 +28,15 @@ def interrupted(spark, tmp_path, monkeypatch):
         data_dir, work_dir, rows = tmp_path / "data", f"{tmp_path}/work", pq.read_table(f"{source}/{feed}.parquet")
         shutil.copytree(Path(source, "subscribers.parquet"), data_dir / "subscribers.parquet")
         write_table(data_dir, feed, rows[len(rows) // 2 :])
-        append = Table.append
+        publish = StreamTable.publish
 
-        def append_and_fail(table, frame, tag=""):
+        def publish_and_fail(table, write, tag="", kind="full"):
             assert tag == batch_tag(0)
-            append(table, frame, tag)
+            publish(table, write, tag, kind)
             raise ConnectionError
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ConnectionError"):
-            patch.setattr(Table, "append", append_and_fail)
+            patch.setattr(StreamTable, "publish", publish_and_fail)
             JOBS[job](spark, str(data_dir), work_dir)
         write_table(data_dir, feed, rows[: len(rows) // 2])
         # A restart that fitted again would be stopped by this customer's label.
@@ -70,4 +72,29 @@ def test_each_customer_keeps_the_risk_of_the_newest_snapshot(spark, interrupted,
     weights = logistic_weights(scaled(customers, customers), customers.churn)
     assert found.update_id.tolist() == newest.update_id.tolist()
     np.testing.assert_allclose(found.probability, logistic_probability(scaled(newest, customers), weights), atol=1e-6)
-    assert Table(spark, f"{tmp_path}/work/quarantine").read().count() == updates.customer_id.isna().sum()
+    assert Table(spark, f"{tmp_path}/work/anonymous_updates").read().count() == updates.customer_id.isna().sum()
+
+
+def test_streams_of_the_same_feed_can_share_a_folder(spark, small_data, tmp_path):
+    updates = read_pandas(small_data, "subscriber_updates")
+    cleaned = JOBS["stream_clean_updates"](spark, small_data, str(tmp_path))
+    assert cleaned.select("update_id").distinct().count() == updates.update_id.nunique()
+    assert JOBS["stream_customer_risk"](spark, small_data, str(tmp_path)).count() == updates.customer_id.nunique()
+
+
+def test_a_late_batch_reads_no_more_after_a_long_history_than_after_a_short_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "PARTS_PER_MERGE", 3)
+    table, read = SerialTable(spark, str(tmp_path), "id", rows_per_file=10), {}
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "list_names", None)
+        for number in range(20):
+            table.add(frame_of(spark, id=[3, *range(10 * number, 10 * number + 10)]), batch_tag(number))
+            if number in (1, 19):
+                late = frame_of(spark, id=[3, 10 * number + 5, 10 * number + 15])
+                read[number] = spark.read.parquet(*table.files_touched_by(late)).count()
+    assert read == {1: 20, 19: 20}
+
+    reopened = SerialTable(spark, str(tmp_path), "id")
+    reopened.add(frame_of(spark, id=[-1]), batch_tag(19))
+    assert len(reopened.folders()) == 4 and len(table.commits()) <= 5
+    assert sorted(row.id for row in Table(spark, str(tmp_path)).read().collect()) == list(range(200))
