@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import finite, ratio_or_zero
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.latest import latest_per_key
-from holdfast.operators.running_totals import one_task_per_slice, range_sliced, running_totals, sum_before
+from holdfast.operators.running_totals import running_totals, sum_before
+from holdfast.operators.slicing import value_sliced
 from holdfast.schema import METRICS, TARGET
 from holdfast.session import checkpointed
 
@@ -69,16 +70,18 @@ def _share_of_pairs(pairs: Column) -> Column:
 
 
 def all_metrics(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Class sizes, confusion counts and the five metrics per group, from one scan.
+    """Class sizes, confusion counts and the five metrics per group; the scores are read twice and shuffled once.
 
     ``roc_auc`` is exact, ties counting half, and null if a class is absent.
     """
-    high = F.col("score") > THRESHOLD
+    high, part = F.col("score") > THRESHOLD, [*keys, "slice", "share"]
     # Pairs are counted within each slice of a group's scores first, then between its slices.
-    slices = (
-        one_task_per_slice(range_sliced(_score_counts(scores, keys), keys, ["score"]))
-        .withColumn("lower_negatives", sum_before("negatives", Window.partitionBy(*keys, "slice").orderBy("score")))
-        .groupBy(*keys, "slice")
+    parts = (
+        value_sliced(scores.select(*keys, TARGET, "score"), keys, "score")
+        .repartition(*part)
+        .transform(_score_counts, part)
+        .withColumn("lower_negatives", sum_before("negatives", Window.partitionBy(*part).orderBy("score")))
+        .groupBy(*part)
         .agg(
             _won_pairs().alias("pairs"),
             F.sum(F.when(high, F.col("positives")).otherwise(0)).alias("tp"),
@@ -86,8 +89,12 @@ def all_metrics(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.sum("positives").alias("positives"),
             F.sum("negatives").alias("negatives"),
         )
-        .withColumn("lower_negatives", sum_before("negatives", Window.partitionBy(*keys).orderBy("slice")))
     )
+    # A slice comes in several shares only if all its scores are equal, so pairs across its shares are ties.
+    by_slice = Window.partitionBy(*keys).orderBy("slice")
+    in_slice = F.sum("negatives").over(by_slice.rangeBetween(Window.currentRow, Window.currentRow))
+    lower_negatives = F.sum("negatives").over(by_slice) - (in_slice + F.col("negatives")) / 2
+    slices = parts.withColumn("lower_negatives", lower_negatives)
     pairs = F.sum(F.col("pairs") + F.col("positives").cast("double") * F.col("lower_negatives"))
     return with_threshold_metrics(
         slices.groupBy(*keys).agg(

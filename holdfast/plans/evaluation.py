@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import finite
 from holdfast.operators import metrics
+from holdfast.operators.comparison import compare_aucs
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.latest import latest_per_key
 from holdfast.schema import KEY, TARGET
+from holdfast.session import checkpointed
 from holdfast.sources.inputs import read_table
 
 FOLD_SIDE = ("run_id", "data_split", "fold_no")
@@ -106,3 +108,23 @@ def top_churn_risk(spark: SparkSession, data_dir: str, top: int = 100) -> DataFr
     rank = F.row_number().over(Window.partitionBy("service_area").orderBy(F.desc("score"), KEY))
     ranked = remaining.join(newest, KEY).select("service_area", rank.alias("risk_rank"), KEY, "score")
     return ranked.where(F.col("risk_rank") <= top)
+
+
+def compare_with_incumbent(spark: SparkSession, data_dir: str, incumbent: str | None = None) -> DataFrame:
+    """Every run against the model in use, on the customers that both scored out of sample.
+
+    Labels are today's, and of a run's scores for a customer the newest counts. A run is 'better' or 'worse' only if
+    its ROC AUC differs by more than 1.96 standard errors of the paired difference.
+    """
+    scored = read_table(spark, data_dir, "model_scores")
+    scored = scored.where(F.col("data_split").isin(*OUT_OF_SAMPLE) & finite("score").isNotNull())
+    newest = scored.groupBy("run_id", KEY).agg(F.max(F.struct("scored_at", "score"))["score"].alias("score"))
+    scores = checkpointed(lookup_join(newest, read_table(spark, data_dir, "subscribers").select(KEY, TARGET), [KEY]))
+    runs = scores.groupBy("run_id").count().orderBy(F.desc("count"), "run_id")
+    largest = (runs if incumbent is None else runs.where(F.col("run_id") == incumbent)).first()
+    if incumbent is not None and largest is None:
+        raise ValueError(f"run {incumbent!r} has no out-of-sample score for any customer")
+    name = F.lit(largest and largest.run_id).cast("string")
+    in_use = scores.where(F.col("run_id") == name).select(KEY, F.col("score").alias("incumbent_score"))
+    compared = compare_aucs(checkpointed(lookup_join(scores.where(F.col("run_id") != name), in_use, [KEY])))
+    return compared.select("run_id", name.alias("incumbent_run_id"), *compared.columns[1:])

@@ -86,3 +86,35 @@ WITH newest AS (
 SELECT service_area, (row_number() OVER (PARTITION BY service_area ORDER BY score DESC, customer_id))::INT AS risk_rank,
     customer_id, score
 FROM subscribers JOIN newest USING (customer_id) WHERE churn = 0 QUALIFY risk_rank <= 100"""
+
+_ORDERED = "(sign(leaver.{0} - stayer.{0}) + 1) / 2"
+
+COMPARE_WITH_INCUMBENT = f"""
+WITH newest AS (
+    SELECT DISTINCT ON (run_id, customer_id) run_id, customer_id, score, subscribers.churn
+    FROM model_scores JOIN subscribers USING (customer_id)
+    WHERE data_split IN ('holdout', 'test') AND isfinite(score) ORDER BY scored_at DESC, score DESC),
+incumbent AS (SELECT run_id FROM newest GROUP BY ALL ORDER BY count(*) DESC, run_id LIMIT 1),
+shared AS (
+    SELECT own.*, used.run_id AS incumbent_run_id, used.score AS used_score
+    FROM newest own JOIN (FROM newest SEMI JOIN incumbent USING (run_id)) used USING (customer_id)
+    WHERE own.run_id != used.run_id),
+pairs AS (
+    SELECT run_id, leaver.customer_id AS leaver_id, stayer.customer_id AS stayer_id,
+        {_ORDERED.format("score")} AS own, {_ORDERED.format("used_score")} AS used
+    FROM shared leaver JOIN shared stayer USING (run_id) WHERE leaver.churn = 1 AND stayer.churn = 0),
+placements AS (
+    SELECT run_id, leaver_id IS NULL AS stayed, (sum(own) - sum(used)) / count(*) AS gain
+    FROM pairs GROUP BY run_id, GROUPING SETS (leaver_id, stayer_id)),
+errors AS (
+    SELECT run_id, CASE WHEN count(variance) = 2 THEN sqrt(sum(variance)) END AS std_error
+    FROM (SELECT run_id, var_samp(gain) / count(*) AS variance FROM placements GROUP BY run_id, stayed) GROUP BY ALL)
+SELECT *,
+    CASE
+        WHEN roc_auc - incumbent_roc_auc > 1.96 * std_error THEN 'better'
+        WHEN roc_auc - incumbent_roc_auc < -1.96 * std_error THEN 'worse'
+        ELSE 'undecided'
+    END AS verdict
+FROM (SELECT run_id, incumbent_run_id, count(*) AS n_shared FROM shared GROUP BY ALL)
+LEFT JOIN (SELECT run_id, avg(own) AS roc_auc, avg(used) AS incumbent_roc_auc FROM pairs GROUP BY ALL) USING (run_id)
+LEFT JOIN errors USING (run_id)"""

@@ -11,19 +11,14 @@ from pyspark.sql import functions as F
 
 from holdfast.jobs import JOBS
 from holdfast.operators import joins
+from holdfast.operators.classifiers import Forest, Neighbours
+from holdfast.operators.recipes import Recipe
 from holdfast.operators.running_totals import range_sliced, running_totals
+from holdfast.operators.slicing import value_sliced
 from holdfast.plans import profiling_sql
 from holdfast.session import SHARED_FOLDER_SETTING, shared_folder
-from tests.support import assert_same_table, run_sql, to_pandas
-
-
-@pytest.fixture
-def plan_of(capsys):
-    def explain(frame) -> str:
-        frame.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
+from holdfast.sources.inputs import read_table
+from tests.support import assert_same_table, plan_of, run_sql, to_pandas
 
 
 @pytest.fixture
@@ -73,7 +68,7 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(configured) == "hdfs:///scratch"
 
 
-def test_filters_and_projections_reach_the_scan(spark, small_data, plan_of):
+def test_filters_and_projections_reach_the_scan(spark, small_data):
     plan = plan_of(JOBS["cross_validation_summary"](spark, small_data))
     assert "In(data_split" in re.search("PushedFilters: .*", plan)[0]
     assert "customer_id" not in re.search("ReadSchema: .*", plan)[0]
@@ -81,10 +76,42 @@ def test_filters_and_projections_reach_the_scan(spark, small_data, plan_of):
 
 
 @pytest.mark.parametrize("job", ["top_churn_risk", "extreme_values", "experiment_leaderboard", "robust_scale_updates"])
-def test_rankings_are_cut_before_the_shuffle(spark, small_data, plan_of, job):
+def test_rankings_are_cut_before_the_shuffle(spark, small_data, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[job](spark, small_data)))
 
 
 @pytest.mark.parametrize("job", ["stratified_folds", "interaction_features", "selected_feature_matrix"])
-def test_fitted_rules_are_applied_without_a_shuffle(spark, small_data, plan_of, job):
+def test_fitted_rules_are_applied_without_a_shuffle(spark, small_data, job):
     assert "Exchange" not in plan_of(JOBS[job](spark, small_data))
+
+
+@pytest.mark.parametrize("classifier", [Forest(n_estimators=128), Neighbours()], ids=lambda c: c.family)
+def test_a_model_scores_in_one_pass(spark, small_data, classifier):
+    customers = read_table(spark, small_data, "subscribers")
+    plan = plan_of(Recipe(classifier, ["minutes_mean", "data_gb"]).fit(customers).score(customers, ["customer_id"]))
+    assert "Scan parquet" in plan and not re.search("Exchange|Generate|ExistingRDD", plan)
+
+
+def test_exact_auc_shuffles_the_scores_once_and_then_only_the_sums_of_slices(spark, small_data):
+    keys = re.findall(r"Arguments: hashpartitioning\((.*), \d+\)", plan_of(JOBS["roc_auc_by_fold"](spark, small_data)))
+    assert [re.sub(r"#\d+", "", own) for own in keys] == [
+        "run_id, data_split, fold_no, slice, share",
+        "run_id, data_split, fold_no",
+    ]
+
+
+def test_a_hot_group_and_its_ties_are_sliced_while_small_groups_stay_whole(spark):
+    scores = spark.range(0, 9_000, 1, 8).selectExpr(
+        "IF(id % 3 > 0, -1, id % 999) AS key", "IF(id % 2 = 0, 5, id) * 1D AS x"
+    )
+    sliced = value_sliced(scores, ["key"], "x")
+    assert largest_share(sliced, F.struct("key", "slice", "share")) < 0.06
+    assert sliced.where("key >= 0 AND slice + share > 0").isEmpty()
+    assert to_pandas(sliced.where("key < 0"), "x").slice.is_monotonic_increasing
+
+
+def test_the_size_of_a_broadcast_includes_nested_values(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 5_000)
+    for large in ("sequence(1, 1000)", "array(struct(repeat('x', 6000)))", "map(1, repeat('x', 6000))"):
+        assert not joins.fits_broadcast(spark.range(1).selectExpr(f"{large} AS value"))
+    assert joins.fits_broadcast(spark.range(1).selectExpr("array(array(struct('x', NULL))) AS value"))
