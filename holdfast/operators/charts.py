@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import capitalised
-from holdfast.operators.profile import WHISKER_RATE
+from holdfast.operators.profile import WHISKER_RATE, class_shares, fence_statistics, fenced_cells, histograms
 from holdfast.operators.quantiles import exact_quartiles
 from holdfast.operators.reshape import (
     column_name,
@@ -27,6 +28,8 @@ from holdfast.schema import TARGET
 FEW_LEVELS = 5
 SOME_LEVELS = 50
 
+BOX_NUMBERS = ("q1", "median", "q3", "whisker_low", "whisker_high")
+
 
 def _value_facts(frame: DataFrame) -> dict[str, dict]:
     """Exact distinct count, presence of nulls and numeric extremes of every column."""
@@ -95,3 +98,37 @@ def bar_counts(frame: DataFrame, numeric: Sequence[str], text: Sequence[str], ta
     return texts.unionByName(numbers, allowMissingColumns=True).select(
         "column_name", "level_text", "level_number", target, "n_customers"
     )
+
+
+def chart_marks(frame: DataFrame, routes: DataFrame, target: str = TARGET) -> DataFrame:
+    """Every number that the charts of ``routes`` draw, as a ``mark`` and its ``amount``.
+
+    A pie has shares and bars have counts. A box has its five numbers and a count for each distinct outlier. A
+    histogram has all that a box has, the ends of its axis and the counts of its bins.
+    """
+    charts, text = dict(routes.select("column_name", "chart").collect()), text_columns(frame)
+    barred, boxed, binned = (
+        [name for name, chart in charts.items() if chart in kinds and name not in text]
+        for kinds in (["grouped_bars"], ["box", "histogram"], ["histogram"])
+    )
+    quartiles = exact_quartiles(frame, boxed)
+    beyond = fenced_cells(frame, boxed, quartiles, WHISKER_RATE).where("value < fence_low OR value > fence_high")
+    outliers = beyond.groupBy("column_no", "value").count().withColumn("column_name", column_name(boxed))
+    shares = class_shares(frame.where(F.col(target).isNotNull()), target).withColumn("column_name", F.lit(target))
+
+    def marks(rows: DataFrame, mark: str, amount: str, *places: str) -> DataFrame:
+        return rows.selectExpr("column_name", f"'{mark}' AS mark", f"CAST({amount} AS DOUBLE) AS amount", *places)
+
+    parts = (
+        marks(shares, "share", "share", target),
+        marks(bar_counts(frame, barred, text, target), "count", "n_customers", "level_text", "level_number", target)
+        .where(F.col(target).isNotNull()),
+        marks(outliers, "outlier", "count", "value AS level_number"),
+        marks(histograms(frame, binned), "bin", "n_customers", "CAST(bin_no AS DOUBLE) AS level_number"),
+        fence_statistics(frame, boxed, WHISKER_RATE, quartiles).unpivot("column_name", BOX_NUMBERS, "mark", "amount"),
+        routes.where("chart = 'histogram'").unpivot("column_name", ["axis_low", "axis_high"], "mark", "amount"),
+    )
+    found = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+    return found.join(F.broadcast(routes.select("column_name", "chart")), "column_name").select(
+        "column_name", "chart", "mark", "level_text", "level_number", F.col(target).cast("int"), "amount"
+    )

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import name_sql
 from holdfast.operators import charts, profile
+from holdfast.operators.reshape import local_frame, numeric_columns
 from holdfast.plans.cleaning import clean_into, cleaned_csv
-from holdfast.schema import TARGET, all_attributes, numeric_attributes, text_attributes
+from holdfast.schema import KEY, TABLE_SCHEMAS, TARGET, all_attributes, numeric_attributes, text_attributes
 from holdfast.session import cached, concurrently, job_folder, side_by_side
 from holdfast.sources import files
-from holdfast.sources.inputs import read_dictionary, read_table
+from holdfast.sources.inputs import read_customer_file, read_dictionary, read_table, require_columns
 from holdfast.sources.outputs import Table
 
-_BOX_NUMBERS = ("q1", "median", "q3", "whisker_low", "whisker_high")
-
 
 def _dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The semicolon-separated ``variable_notes.csv`` if there is one, else the table of that name."""
@@ -55,7 +54,7 @@ def store_dashboard(cleaned: DataFrame, notes: DataFrame, folder: str) -> DataFr
         routes = charts.chart_routes(table).drop("axis_low", "axis_high")
         kinds = dict(routes.select("column_name", "chart").collect())
         boxed, barred = ([name for name in kinds if kinds[name] == chart] for chart in ("box", "grouped_bars"))
-        boxes = profile.fence_statistics(table, boxed, profile.WHISKER_RATE).select("column_name", *_BOX_NUMBERS)
+        boxes = profile.fence_statistics(table, boxed, profile.WHISKER_RATE).select("column_name", *charts.BOX_NUMBERS)
         bars = table.select(TARGET, *map(name_sql, barred))
         outputs = {
             "columns": charts.with_descriptions(routes.join(boxes, "column_name", "left"), notes, table.columns),
@@ -95,3 +94,48 @@ def column_profile(spark: SparkSession, data_dir: str, work_dir: str | None = No
         raise ValueError(f"the cleaned table has no column {column!r}")
     marks = shares.withColumn("column_name", F.lit(TARGET)).unionByName(levels, allowMissingColumns=True)
     return chosen.join(marks.where(F.col("column_name") == column), "column_name", "left").drop("level_text")
+
+
+def store_charts(customers: DataFrame, notes: DataFrame, folder: str) -> DataFrame:
+    """Write ``chart_columns`` and ``chart_marks`` for any table that has a churn, and return the second.
+
+    Every column but the customer id gets a chart; those that are neither numbers nor text are drawn as text.
+    """
+    require_columns(customers, [TARGET])
+    spark, numeric = customers.sparkSession, numeric_columns(customers)
+    others = {name: F.col(name_sql(name)).cast("string") for name in customers.columns if name not in numeric}
+    table = customers.withColumns(others | {TARGET: F.col(TARGET).try_cast("int")}).drop(KEY)
+    routes = charts.chart_routes(table)
+    Table(spark, f"{folder}/chart_columns").replace(charts.with_descriptions(routes, notes, table.columns))
+    return Table(spark, f"{folder}/chart_marks").replace(charts.chart_marks(table, routes)).read()
+
+
+def any_table_dashboard(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
+    """Every number that the dashboard draws for the customer table as it is, or for the file at ``csv_path``.
+
+    Only the names of the id and the label are assumed. A dictionary in ``data_dir`` adds descriptions.
+    """
+    if csv_path:
+        customers = read_customer_file(spark, csv_path, labelled=False)
+    else:
+        customers = read_table(spark, data_dir, "subscribers")
+    described = any(name.startswith("variable_notes") for name in files.list_names(spark, data_dir))
+    notes = _dictionary(spark, data_dir) if described else local_frame(spark, [], TABLE_SCHEMAS["variable_notes"])
+    return store_charts(customers, notes, job_folder(spark, "any_table_dashboard", work_dir))
+
+
+def column_chart(spark: SparkSession, data_dir: str, work_dir: str | None = None, column: str = TARGET) -> DataFrame:
+    """The marks of one named column's pie, bars, box or histogram, each with the column's label and description.
+
+    It is served from what ``any_table_dashboard`` stored in ``work_dir``, which is run first if nothing is there.
+    """
+    folder = job_folder(spark, "column_chart", work_dir)
+    columns, marks = Table(spark, f"{folder}/chart_columns"), Table(spark, f"{folder}/chart_marks")
+    if not marks.exists():
+        any_table_dashboard(spark, data_dir, folder)
+    chosen = columns.read().where(F.col("column_name") == column).select("column_name", "label", "description")
+    if chosen.isEmpty():
+        raise ValueError(f"the table has no column {column!r}")
+    return chosen.join(marks.read(), "column_name", "left")

@@ -1,6 +1,7 @@
 """The results of ``dashboard`` in DuckDB SQL."""
 
 from holdfast.plans.cleaning_sql import all_stages
+from holdfast.plans.profiling_sql import BOX_STATISTICS, CHURN_SHARE, NUMERIC_HISTOGRAMS
 from holdfast.plans.shared_sql import NUMBERS, QUARTILES, TEXTS, fences, numeric_cells
 from holdfast.schema import KEY, NUMERIC, TARGET
 
@@ -57,3 +58,21 @@ boxes AS (
     FROM shown JOIN box_limits USING (column_name) WHERE x BETWEEN fence_low AND fence_high GROUP BY ALL)
 SELECT column_name, {_LABEL}, n_distinct, chart, q1, median, q3, whisker_low, whisker_high, {_DESCRIPTION}
 FROM charts LEFT JOIN boxes USING (column_name) LEFT JOIN notes USING (column_name)"""
+
+ANY_TABLE_DASHBOARD = f"""
+WITH {NUMBERS}, routes AS ({COLUMN_CHART_ROUTES}),
+boxes AS (FROM ({BOX_STATISTICS}) JOIN routes USING (column_name) WHERE chart IN ('box', 'histogram')),
+marks AS (
+    SELECT 'churn' AS column_name, 'share' AS mark, churn, share AS amount FROM ({CHURN_SHARE})
+    UNION ALL BY NAME
+    SELECT * EXCLUDE n_customers, 'count' AS mark, n_customers AS amount FROM ({LEVEL_COUNTS_BY_CHURN})
+    UNION ALL BY NAME
+    SELECT column_name, mark, amount
+    FROM (UNPIVOT boxes ON q1, median, q3, whisker_low, whisker_high, axis_low, axis_high INTO NAME mark VALUE amount)
+    UNION ALL BY NAME
+    SELECT column_name, 'outlier' AS mark, x AS level_number, count(*) AS amount
+    FROM numbers JOIN boxes USING (column_name) WHERE x NOT BETWEEN whisker_low AND whisker_high GROUP BY ALL
+    UNION ALL BY NAME
+    SELECT column_name, 'bin' AS mark, bin_no AS level_number, n_customers AS amount
+    FROM ({NUMERIC_HISTOGRAMS}) JOIN routes USING (column_name) WHERE chart = 'histogram')
+SELECT column_name, chart, mark, level_text, level_number, churn, amount FROM marks JOIN routes USING (column_name)"""
