@@ -53,7 +53,7 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
 def _search_tiles(
     queries: DataFrame, candidates: DataFrame, rotation: Rotation, ceilings: np.ndarray, k: int, skip_own: bool
 ) -> DataFrame:
-    """``_FOUND`` per query and tile. ``blocks`` tells how many blocks, by their ``ceilings``, can reach its ``floor``."""
+    """``_FOUND`` per query and tile. ``blocks`` counts the blocks whose ``ceilings`` can reach its ``floor``."""
     schema = arrow_schema(_FOUND)
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
@@ -68,8 +68,8 @@ def _search_tiles(
         best = pa.StructArray.from_arrays([ids[found], scores[found]], ["match", "score"])
         least_length = scores[:, -1] / np.maximum(lengths_of(ours[1]), 1) * (1 - SLACK)
         blocks = (-ceilings).searchsorted(-least_length, "right")
-        vectors = asking["vector"].combine_chunks()
-        return pa.table(batch_of([ours[0], vectors, scores[:, -1], blocks, lists_of(best, bounds_of(found.sum(1)))], schema))
+        vectors, lists = asking["vector"].combine_chunks(), lists_of(best, bounds_of(found.sum(axis=1)))
+        return pa.table(batch_of([ours[0], vectors, scores[:, -1], blocks, lists], schema))
 
     tile = ["query_block", "block"]
     return queries.groupBy(*tile).cogroup(candidates.groupBy(*tile)).applyInArrow(search, _FOUND)
@@ -78,7 +78,7 @@ def _search_tiles(
 def top_inner_products(
     queries: DataFrame, candidates: DataFrame, k: int, skip_own: bool = True, block_cells: int = BLOCK_CELLS
 ) -> DataFrame:
-    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best candidates, or of all if fewer.
+    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best candidates; all if fewer.
 
     Both tables have an integer ``vec_id`` and an integer ``vector``; other columns are ignored. Ties go to the
     smaller id, and with ``skip_own`` a query does not find its own id. A block has at most about ``block_cells``

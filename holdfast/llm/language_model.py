@@ -96,7 +96,8 @@ class LanguageModel:
         """
         spark = documents.sparkSession
         scorer = _Scorer(self.lexicon, self.weights, self.markov)
-        scored = with_computed(documents.select("doc_id", "text"), valid_text(), lambda: scorer, _SCORES, _READING_BYTES)
+        texts = documents.select("doc_id", "text")
+        scored = with_computed(texts, valid_text(), lambda: scorer, _SCORES, _READING_BYTES)
         with scratch_space(spark, "language-model") as scratch:
             scored = scratch.store(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
             found = scored.select("row", F.inline("rare")).join(self.vocabulary, "word")

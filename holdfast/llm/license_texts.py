@@ -95,8 +95,11 @@ NOTICE_OPENINGS = ("Licensed under", "Released under", "This work is licensed un
 
 def standard_texts() -> list[tuple[str, str]]:
     """Pairs of a licence's identifier and one of the texts that state it."""
-    titles = {key: f"the {name}" + (f", Version {version}" if version else "") for key, (name, version) in NAMES.items()}
-    titles |= {key: key for key in CREATIVE_COMMONS}
+    titles, gnu_headers = {key: key for key in CREATIVE_COMMONS}, []
+    for key, (name, version) in NAMES.items():
+        titles[key] = f"the {name}, Version {version}" if version else f"the {name}"
+        if name.startswith("GNU"):
+            gnu_headers.append((key, GNU_HEADER.format(name=name, version=version)))
     return [
         ("MIT", MIT),
         ("ISC", ISC),
@@ -104,7 +107,7 @@ def standard_texts() -> list[tuple[str, str]]:
         ("BSD-3-Clause", BSD.format(third_clause=BSD_THIRD_CLAUSE)),
         ("Apache-2.0", APACHE_HEADER),
         ("MPL-2.0", MOZILLA_HEADER),
-        *((key, GNU_HEADER.format(name=name, version=version)) for key, (name, version) in NAMES.items() if "GPL" in key),
+        *gnu_headers,
         *((key, f"{opening} {title}.") for key, title in titles.items() for opening in NOTICE_OPENINGS),
         *((key, f"SPDX-License-Identifier: {key}") for key in titles),
         ("Unlicense", "This is free and unencumbered software released into the public domain."),

@@ -90,7 +90,8 @@ def _own_licenses(files: DataFrame, templates: _Templates, min_score: float) ->
             F.filter(passages, lambda terms: templates.within_reach(terms, min_score)).alias("passages"),
         )
     )
-    occurrences = scanned.select("file", F.explode("passages").alias("terms")).withColumn("passage", F.xxhash64("terms"))
+    occurrences = scanned.select("file", F.explode("passages").alias("terms"))
+    occurrences = occurrences.withColumn("passage", F.xxhash64("terms"))
     matches = checkpointed(templates.best_matches(occurrences.drop("file").distinct(), min_score))
     weightiest = F.min(F.struct(-F.col("score") * F.col("length"), "license", "score")).alias("own")
     found = lookup_join(occurrences.drop("terms"), matches, ["passage"]).groupBy("file").agg(weightiest)
@@ -106,8 +107,8 @@ def _own_licenses(files: DataFrame, templates: _Templates, min_score: float) ->
 
 def _inherited_licenses(files: DataFrame) -> DataFrame:
     """For each ``repo`` and ``directory``, the ``nearest`` licence file in it or above it."""
-    grant = F.struct(-F.coalesce("score", F.lit(0.0)), "path", "license", "score")
-    licensed = checkpointed(files.where("is_license_file").groupBy("repo", "directory").agg(F.min(grant).alias("grant")))
+    grant = F.min(F.struct(-F.coalesce("score", F.lit(0.0)), "path", "license", "score")).alias("grant")
+    licensed = checkpointed(files.where("is_license_file").groupBy("repo", "directory").agg(grant))
     ancestors = (
         files.select("repo", F.col("directory").alias("below"))
         .distinct()

@@ -62,7 +62,7 @@ class MergeRules:
         return merged[filled], bounds_of(filled)[bounds]
 
     def merge_one(self, symbols: list[int]) -> list[int]:
-        """The pieces of one word, in O(n log n) steps. Entries that a merge made stale are skipped when they come up."""
+        """The pieces of one word, in O(n log n) steps. Entries that a merge made stale are skipped."""
         symbols = [*symbols, None]
         after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
         agenda = []

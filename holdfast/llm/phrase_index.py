@@ -82,7 +82,7 @@ class PhraseIndex:
         The lists of the rarest terms are shifted by their offsets and intersected. The lists of the other terms,
         among them the very long ones, are then read only for the documents that remain.
         """
-        slots = phrases.select("phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
+        slots = phrases.selectExpr("phrase_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)")
         postings = self._postings.where("term IS NOT NULL").select("term", "doc", "position")
         frequencies = sifted(postings, slots, ["term"]).groupBy("term").count()
         rarity = F.row_number().over(Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset"))
@@ -98,7 +98,8 @@ class PhraseIndex:
         candidates = checkpointed(proposed.where(f"start >= 0 AND votes = least(length, {SEED_TERMS})").select(*match))
 
         expected = lookup_join(candidates, shifted.drop("length"), ["phrase_id"])
+        expected = expected.withColumn("position", F.expr("start + offset + shift"))
         nearby = sifted(sifted(postings, candidates, ["doc"]), slots, ["term"])
-        found = expected.withColumn("position", F.expr("start + offset + shift")).join(nearby, ["doc", "position", "term"])
+        found = expected.join(nearby, ["doc", "position", "term"])
         counted = found.groupBy(*match).agg(votes, (F.count_if(F.col("shift") == 0) == F.col("length")).alias("exact"))
         return counted.where("votes = length").drop("votes")

@@ -51,8 +51,8 @@ def _excerpts(texts: DataFrame, varied: DataFrame, winnower: Winnower, scratch:
 
 def _repeated_windows(excerpts: DataFrame, winnower: Winnower, scratch: Scratch) -> DataFrame:
     """For each variant, the mask ``repeated`` of its windows that also start somewhere else."""
-    leaders = excerpts.where("stretch = leader").selectExpr("anchor", "lead AS leader_lead", "excerpt AS leader_excerpt")
-    pairs = excerpts.where("stretch != leader").join(leaders, "anchor")
+    leaders = excerpts.where("stretch = leader").select("anchor", "lead", "excerpt")
+    pairs = excerpts.where("stretch != leader").join(leaders.toDF("anchor", "leader_lead", "leader_excerpt"), "anchor")
     extended = scratch.store(map_batches(pairs, winnower.extensions, EXTENSIONS))
     lone = (
         extended.select(*_VARIANT, "copies", F.posexplode("unsettled").alias("bit", "window"))

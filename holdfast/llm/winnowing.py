@@ -31,7 +31,9 @@ CUTS = "n_words long, n_removed long, remainder string"
 _PLACE = np.uint64(0xFFFFFFFF)
 
 
-def _agreement(own: np.ndarray, own_at: np.ndarray, other: np.ndarray, other_at: np.ndarray, room: np.ndarray, step: int):
+def _agreement(
+    own: np.ndarray, own_at: np.ndarray, other: np.ndarray, other_at: np.ndarray, room: np.ndarray, step: int
+) -> np.ndarray:
     """For each pair of places, how many words agree from there on in the direction ``step``, up to ``room``."""
     agreed = np.zeros(len(room), np.int64)
     going = np.flatnonzero(room > 0)
