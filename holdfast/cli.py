@@ -56,10 +56,10 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: Any, parse:
     parser.add_argument("--" + name.replace("_", "-"), default=default, help=meaning, **how)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="holdfast", description="Customer churn analytics on Apache Spark.")
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="holdfast", description="Run one of these jobs on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--data-dir", required=True, help="the folder of input tables")
@@ -76,7 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def job_settings(arguments: argparse.Namespace) -> dict[str, Any]:
+def job_settings(arguments: argparse.Namespace, jobs: Mapping[str, Job] = JOBS) -> dict[str, Any]:
     """The keyword arguments for the chosen job; options that belong to a group of settings are put back into it."""
     given = vars(arguments)
 
@@ -85,16 +85,16 @@ def job_settings(arguments: argparse.Namespace) -> dict[str, Any]:
             return given[setting]
         return dataclasses.replace(default, **{field: given[field] for field in dataclasses.asdict(default)})
 
-    return {setting: value_of(setting, default) for setting, default in _settings(JOBS[arguments.job]).items()}
+    return {setting: value_of(setting, default) for setting, default in _settings(jobs[arguments.job]).items()}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
-    settings = job_settings(arguments)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    arguments = build_parser(jobs).parse_args(argv)
+    settings = job_settings(arguments, jobs)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
     spark = build_session(arguments.master, dict(entry.split("=", 1) for entry in arguments.conf))
-    result = JOBS[arguments.job](spark, arguments.data_dir, **settings)
+    result = jobs[arguments.job](spark, arguments.data_dir, **settings)
     if arguments.result:
         result.write.parquet(arguments.result)
         result = spark.read.parquet(arguments.result)

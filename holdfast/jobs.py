@@ -46,7 +46,7 @@ _MODULES = (
 )
 
 
-def _jobs_of(module: ModuleType) -> dict[str, Job]:
+def jobs_of(module: ModuleType) -> dict[str, Job]:
     return {
         name: function
         for name, function in vars(module).items()
@@ -57,4 +57,4 @@ def _jobs_of(module: ModuleType) -> dict[str, Job]:
     }
 
 
-JOBS: dict[str, Job] = {name: job for module in _MODULES for name, job in _jobs_of(module).items()}
+JOBS: dict[str, Job] = {name: job for module in _MODULES for name, job in jobs_of(module).items()}
