@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.cli import main
 from holdfast.llm import stages
 
 STAGES = [
@@ -18,3 +19,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply ``STAGES`` to the documents of a data folder; their results are kept in ``work_dir``, if it is given."""
     return stages.run_stages(spark, sf_dir, STAGES, work_dir)
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
