@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.decontamination import find_contamination
 from holdfast.llm.inner_products import quantised, top_inner_products
+from holdfast.llm.inputs import read_documents
 from holdfast.llm.language import fit_profiles, identify_languages
 from holdfast.llm.language_model import fit_language_model
 from holdfast.llm.near_duplicates import near_duplicate_groups
@@ -18,21 +19,10 @@ from holdfast.llm.pieces import encode_pieces
 from holdfast.llm.quality import MAX_TRAINING_ROWS, fit_quality
 from holdfast.llm.repeats import remove_repeats
 from holdfast.llm.token_counts import count_tokens, length_histogram
-from holdfast.sources import files
 from holdfast.sources.inputs import read_table
 
 FOLDS = 5
 
-_ONE_ROW_GROUP_BYTES = 128 << 20
-
-
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``documents``. A single small file would be read by a single task, so it is dealt out to all cores."""
-    documents, path = read_table(spark, data_dir, "documents"), f"{data_dir}/documents.parquet"
-    if files.is_file(spark, path) and files.file_size(spark, path) <= _ONE_ROW_GROUP_BYTES:
-        return documents.repartition(spark.sparkContext.defaultParallelism, "doc_id")
-    return documents
-
 
 def in_fold(fold: int) -> Column:
     """Whether a document is in one of five folds that depend on its id alone; without an id it is in none."""

@@ -27,8 +27,8 @@ from holdfast.llm.batches import (
     valid_text,
     with_computed,
 )
+from holdfast.llm.inputs import read_vocabulary
 from holdfast.llm.merges import MergeRules
-from holdfast.llm.vocabularies import read_vocabulary
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 CHECK_EVERY = 64
@@ -90,9 +90,8 @@ class PieceCodec:
 
     def check_encoding(self, texts: list[str], encoded: pa.ListArray, every: int) -> None:
         for row in range(0, len(texts), every):
-            if len(texts[row]) <= _SLICE_BYTES and encoded[row].values.to_numpy().tolist() != self._library.encode(
-                texts[row]
-            ):
+            text, ids = texts[row], encoded[row].values.to_numpy()
+            if len(text) <= _SLICE_BYTES and ids.tolist() != self._library.encode(text):
                 raise ValueError("the sentencepiece library encodes a text otherwise; is the model of type BPE?")
 
     def check_decoding(self, encoded: pa.ListArray, texts: list[str], every: int) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.decontamination import drop_contaminated
-from holdfast.llm.jobs import read_documents
+from holdfast.llm.inputs import read_documents
 from holdfast.llm.language import fit_profiles, keep_identified
 from holdfast.llm.near_duplicates import drop_near_duplicates
 from holdfast.llm.pieces import encode_pieces

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.batches import Kernel, sections, valid_text, with_computed
-from holdfast.llm.vocabularies import read_vocabulary
+from holdfast.llm.inputs import read_vocabulary
 from holdfast.operators.running_totals import running_totals
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"

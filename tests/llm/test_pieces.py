@@ -7,9 +7,9 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from holdfast.llm import pieces
+from holdfast.llm.inputs import read_vocabulary
 from holdfast.llm.jobs import piece_round_trips
 from holdfast.llm.pieces import DEFAULT_MODEL, PieceCodec, decode_pieces, encode_pieces
-from holdfast.llm.vocabularies import read_vocabulary
 from holdfast.operators.reshape import local_frame
 from tests.llm.brute_force import sha256
 from tests.llm.support import ODD_TEXTS, documents_of, in_any_order, with_clashing_columns
