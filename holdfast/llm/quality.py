@@ -59,7 +59,10 @@ def _training_rows(documents: DataFrame, labels: DataFrame, max_rows: int, seed:
     """``draw``, ``label`` and ``text`` of the labelled documents with the least draws. Only their texts are moved."""
     usable = labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("label")).distinct()
     present = usable.join(documents.select("doc_id"), "doc_id", "left_semi")
-    drawn = present.withColumn("draw", F.xxhash64("doc_id", "label", F.lit(seed))).orderBy("draw").limit(max_rows)
+    present = checkpointed(present.withColumn("draw", F.xxhash64("doc_id", "label", F.lit(seed))))
+    # Draws are uniform, so this leaves the final sort about twice the rows it needs, however many labels there are.
+    share = (2 * max_rows + 100) / max(present.count(), 1)
+    drawn = present.where(F.col("draw") / 2.0**64 + 0.5 <= share).orderBy("draw").limit(max_rows)
     rows = documents.select("doc_id", valid_text().alias("text")).join(
         F.broadcast(drawn) if max_rows <= _BROADCAST_LABELS else drawn, "doc_id"
     )
