@@ -101,19 +101,21 @@ class OpenFolder(Versions):
         super().__init__(spark, f"{parent}{slash}_{name}", *settings)
 
     def folder_of(self, commit: Commit) -> str:
-        shelved = super().folder_of(commit)
-        return shelved if files.exists(self.spark, shelved) else self.open_path
+        return self.open_path if commit == self._shown() else super().folder_of(commit)
+
+    def _shown(self) -> Commit | None:
+        """The version that has moved out: the newest that is not among the others."""
+        moved = (old for old in reversed(self.commits()) if not files.exists(self.spark, f"{self.path}/{old.name}"))
+        return next(moved, None)
 
     def publish(self, write: Callable[[str], None], tag: str = "", kind: str = "full") -> Commit | None:
         if kind != "full":
             raise ValueError("an open folder can only be replaced as a whole")
-        shown = None
-        if files.exists(self.spark, self.open_path):
-            shown = next((old for old in reversed(self.commits()) if self.folder_of(old) == self.open_path), None)
-            if shown is None:
-                raise FileExistsError(f"{self.open_path} exists, and was not written as this output")
+        shown, occupied = self._shown(), files.exists(self.spark, self.open_path)
+        if occupied and shown is None:
+            raise FileExistsError(f"{self.open_path} exists, and was not written as this output")
         if commit := super().publish(write, tag):
-            if shown:
+            if occupied:
                 files.rename(self.spark, self.open_path, super().folder_of(shown))
             files.rename(self.spark, super().folder_of(commit), self.open_path)
         return commit
