@@ -90,43 +90,61 @@ class Layout:
 class HammingJoin:
     """The buckets that may still hold an unknown link. ``members`` has ``bucket``, ``node`` and ``leader``.
 
+    A bucket is crowded if it has more members outside its ``main`` component, the largest, than a tile has rows.
     Bucket figures are stored before they are joined back, so adaptive execution can split a hot bucket.
     """
 
     def __init__(self, signatures: DataFrame, layout: Layout, scratch: Scratch, tile_side: int = TILE_SIDE):
         self._layout, self._scratch, self._tile_side = layout, scratch, tile_side
-        self._draws = itertools.count()
+        self._is_crowded = F.col("outsiders") > tile_side
         filed = layout.filed(signatures)
-        buckets = filed.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-        self.members = scratch.store(filed.join(scratch.store(buckets.where("size > 1")), "bucket"))
+        buckets = filed.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+        shared = scratch.store(buckets.where("leader < last").drop("last"))
+        self.members = scratch.store(filed.join(shared, "bucket")).withColumn("merit", F.lit(0.0))
 
     def leader_pairs(self, nodes: DataFrame) -> DataFrame:
-        """``(node, other)`` for the members within the radius of a leader: one comparison for each at most."""
-        pairs = self.members.where("node != leader").select("node", F.col("leader").alias("other")).distinct()
+        """``(node, other)`` for the members within the radius of their leader, who thereby leaves the bucket."""
+        self.members = self.members.where("node != leader")
+        pairs = self.members.select("node", F.col("leader").alias("other")).distinct()
         signatures = nodes.select("node", "signature")
         compared = pairs.join(signatures, "node").join(signatures.toDF("other", "other_signature"), "other")
         close = self._layout.distance("signature", "other_signature") <= self._layout.radius
         return compared.where(close).select("node", "other")
 
-    def settle(self, roots: DataFrame) -> int:
-        """Drop the buckets that lie in one component and draw new leaders for the others.
+    def settle(self, roots: DataFrame) -> float:
+        """Drop the buckets that lie in one component, and let the members of greatest ``merit`` lead the others.
 
-        Returns how many comparisons ``remaining_pairs`` would make in buckets that are too mixed for one row of tiles.
+        Returns how many comparisons ``remaining_pairs`` would make in crowded buckets.
         """
-        placed = self.members.where("size > 2").select("bucket", "node").join(roots, "node", "left")
+        placed = self.members.select("bucket", "node", "merit").join(roots, "node", "left")
         placed = self._scratch.store(placed.withColumn("root", F.coalesce("root", "node")))
-        drawn = F.min_by("node", F.xxhash64("node", F.lit(next(self._draws))))
-        parts = placed.groupBy("bucket", "root").agg(F.count("*").alias("n"), drawn.alias("node"))
+        parts = placed.groupBy("bucket", "root").agg(
+            F.count("*").alias("n"), F.max_by("node", "merit").alias("node"), F.max("merit").alias("merit")
+        )
         buckets = parts.groupBy("bucket").agg(
-            drawn.alias("leader"),
+            F.max_by("node", "merit").alias("leader"),
             F.sum("n").alias("size"),
             F.max_by("root", "n").alias("main"),
             (F.sum("n") - F.max("n")).alias("outsiders"),
         )
         buckets = self._scratch.store(buckets.where("outsiders > 0"))
         self.members = placed.join(buckets, "bucket")
-        mixed = buckets.where(F.col("outsiders") > self._tile_side)
-        return int(mixed.agg(F.sum(F.col("outsiders").cast("double") * F.col("size"))).first()[0] or 0)
+        comparisons = F.sum(F.col("outsiders").cast("double") * F.col("size"))
+        return buckets.where(self._is_crowded).agg(comparisons).first()[0] or 0.0
+
+    def crowd(self) -> DataFrame:
+        """After ``settle``: ``node`` and ``root`` of all members of crowded buckets."""
+        return self.members.where(self._is_crowded).select("node", "root").distinct()
+
+    def thin_crowd(self, staying: DataFrame) -> None:
+        """Leave only the nodes ``staying``, with their new ``merit``, in crowded buckets. Settle again then."""
+        thinned = self.members.where(self._is_crowded).drop("merit").join(staying, "node")
+        self.members = self.members.where(~self._is_crowded).unionByName(thinned)
+
+    def pool_crowd(self) -> None:
+        """Unite the crowded buckets of one main component, which hold much the same pairs. Settle again then."""
+        bucket = F.when(self._is_crowded, F.xxhash64("main")).otherwise(F.col("bucket"))
+        self.members = self.members.select(bucket.alias("bucket"), "node", "merit").distinct()
 
     def remaining_pairs(self, nodes: DataFrame, worthwhile: PairTest) -> DataFrame:
         """After ``settle``: all ``(node, other)`` within the radius and in different components, if ``worthwhile``.

@@ -25,8 +25,8 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 MISS_CHANCE = 1e-5
 
-# New leaders are drawn for as long as a draw cuts the comparisons that are left to this share.
-_WORTH_ANOTHER_DRAW = 0.9
+# New leaders are tried for as long as the last ones cut the comparisons that are left to this share.
+_WORTH_NEW_LEADERS = 0.9
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -39,6 +39,19 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     return both.where(similar).select("node", "other")
 
 
+def _able_to_link(crowd: DataFrame, sets: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """The nodes that have at least ``threshold`` of their shingles in common with the crowd's other components.
+
+    Pages that share a template and nothing else fill the same buckets. One count spares them all their pairs. A
+    node's ``merit`` is the share that it has in common, which is greatest for the original of many edited copies.
+    """
+    shingles = crowd.join(sets, "node").select("node", "root", "n_shingles", F.explode("shingles").alias("shingle"))
+    spread = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("shared")).where("shared")
+    counts = shingles.join(scratch.store(spread), "shingle").groupBy("node", "n_shingles").count()
+    able = counts.where(F.col("count") >= F.lit(Decimal(str(threshold))) * F.col("n_shingles"))
+    return able.select("node", (F.col("count") / F.col("n_shingles")).alias("merit"))
+
+
 def _links(texts: DataFrame, distinct: DataFrame, shingler: Shingler, scratch: Scratch, tile_side: int) -> DataFrame:
     """Links among the documents ``distinct`` that connect whatever all their similar pairs would."""
     join = HammingJoin(distinct.withColumnRenamed("doc_id", "node"), shingler.layout, scratch, tile_side)
@@ -51,10 +64,15 @@ def _links(texts: DataFrame, distinct: DataFrame, shingler: Shingler, scratch: S
     while True:
         links = _confirmed(join.leader_pairs(sets), sets, shingler.threshold)
         roots = connected_components(links if roots is None else links.union(roots), scratch)
-        left = join.settle(roots)
-        if not 0 < left <= _WORTH_ANOTHER_DRAW * before:
+        if left := join.settle(roots):
+            join.thin_crowd(_able_to_link(join.crowd(), sets, shingler.threshold, scratch))
+            left = join.settle(roots)
+        if not 0 < left <= _WORTH_NEW_LEADERS * before:
             break
         before = left
+    if left:
+        join.pool_crowd()
+        join.settle(roots)
     pairs = join.remaining_pairs(sets.drop("shingles"), shingler.may_be_similar)
     return roots.union(_confirmed(pairs, sets, shingler.threshold))
 

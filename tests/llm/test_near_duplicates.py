@@ -33,6 +33,21 @@ def test_groups_agree_with_brute_force_on_chains_borderline_crowds_and_odd_rows(
     assert in_any_order(found.collect()) == in_any_order(expected)
 
 
+def test_pages_that_share_only_a_template_are_not_compared_in_pairs(spark, monkeypatch):
+    rng, compare, compared = random.Random(2), HammingJoin.remaining_pairs, []
+    template = prose(rng, 140)
+    pages = [template + prose(rng, 40) for _ in range(400)]
+    rows = list(enumerate(map(" ".join, [*pages, *(edited(rng, page, 1) for page in pages[:20])])))
+
+    def watched(join, *arguments):
+        compared.append(join.members.groupBy().max("size").first()[0] or 0)
+        return compare(join, *arguments)
+
+    monkeypatch.setattr(HammingJoin, "remaining_pairs", watched)
+    found = near_duplicate_groups(documents_of(spark, rows), 0.85, tile_side=16).select("doc_id", "component_id")
+    assert dict(found.collect()) == near_duplicate_roots(rows, 0.85) and compared[0] < 20
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     words = prose(random.Random(1), 54)
     text, close, far = (" ".join(own) for own in (words, words[:44], words[11:]))
