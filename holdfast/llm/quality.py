@@ -55,18 +55,29 @@ class QualityModel:
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _training_rows(documents: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """``draw``, ``label`` and ``text`` of the labelled documents with the least draws. Only their texts are moved."""
+def _shards(documents: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """``label`` and ``text`` of the labelled documents with the least draws, stored with one partition per shard.
+
+    Only their texts are moved, and only once. Shards and their order depend on the ids alone, so a task that is
+    run again takes the same steps.
+    """
     usable = labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("label")).distinct()
     present = usable.join(documents.select("doc_id"), "doc_id", "left_semi")
     present = checkpointed(present.withColumn("draw", F.xxhash64("doc_id", "label", F.lit(seed))))
+    labelled = max(present.count(), 1)
     # Draws are uniform, so this leaves the final sort about twice the rows it needs, however many labels there are.
-    share = (2 * max_rows + 100) / max(present.count(), 1)
-    drawn = present.where(F.col("draw") / 2.0**64 + 0.5 <= share).orderBy("draw").limit(max_rows)
-    rows = documents.select("doc_id", valid_text().alias("text")).join(
-        F.broadcast(drawn) if max_rows <= _BROADCAST_LABELS else drawn, "doc_id"
+    likely = F.col("draw") / 2.0**64 + 0.5 <= (2 * max_rows + 100) / labelled
+    drawn = present.where(likely).orderBy("draw").limit(max_rows)
+    shards = math.ceil(min(labelled, max_rows) / SHARD_ROWS)
+    return checkpointed(
+        documents.select("doc_id", valid_text().alias("text"))
+        .join(F.broadcast(drawn) if max_rows <= _BROADCAST_LABELS else drawn, "doc_id")
+        .withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
+        .repartitionById(shards, "shard")
+        .groupBy("shard", "draw", "label")
+        .agg(F.min("text").alias("text"))
+        .sortWithinPartitions("draw")
     )
-    return rows.groupBy("draw", "label").agg(F.min("text").alias("text"))
 
 
 def _epoch(shards: DataFrame, rows: int, network: Network, rates: np.ndarray, seed: int) -> Network:
@@ -105,12 +116,9 @@ def fit_quality(
     labels other than 0 and 1 are skipped. Repeated rows count once, an id with both labels counts once for each,
     and of several texts for one id the least is taken. Without any labelled document all texts score 0.5.
     """
-    training = checkpointed(_training_rows(documents, labels, max_training_rows, seed))
-    rows = training.count()
+    shards = _shards(documents, labels, max_training_rows, seed)
     network = Network.initial(buckets, dimensions, seed)
-    if rows:
-        # Shards and their order depend on the ids alone, so a task that is run again takes the same steps.
-        shards = training.repartition(math.ceil(rows / SHARD_ROWS), "draw").sortWithinPartitions("draw")
+    if rows := shards.count():
         rates = np.linspace(learning_rate, 0, epochs + 1)
         for epoch in range(epochs):
             network = _epoch(shards, rows, network, rates[epoch : epoch + 2], seed + epoch)

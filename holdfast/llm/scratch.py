@@ -14,21 +14,26 @@ from holdfast.sources import files
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(frame: DataFrame, path: str) -> DataFrame:
-    """Write ``frame`` to a new Parquet folder and read it from there.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """For actions whose shuffle files nothing needs again: Spark frees them at once, not at some garbage collection.
 
-    Nothing needs the shuffle files of the write again, so Spark is told to free them at once instead of
-    at some later garbage collection. An operator's disk use is then that of its largest step.
+    An operator's disk use is then that of its largest step, and not the sum of all.
     """
-    spark = frame.sparkSession
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        frame.write.parquet(path)
+        yield
     finally:
         if before != "true":
             spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(frame.schema).parquet(path)
+
+
+def stored(frame: DataFrame, path: str) -> DataFrame:
+    """Write ``frame`` to a new Parquet folder and read it from there."""
+    with freeing_shuffles(frame.sparkSession):
+        frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 class Scratch:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.batches import map_batches
+from holdfast.llm.scratch import freeing_shuffles
 
 _ROW_CELLS = 16
 
@@ -33,7 +34,8 @@ def summed_matrices(
         yield filled, *own[filled].T
 
     partial = map_batches(frame, partial_sum, ", ".join(["row int", *(f"{name} double" for name in names)]))
-    sums = partial.groupBy("row").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
+    with freeing_shuffles(frame.sparkSession):
+        sums = partial.groupBy("row").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
     total = np.zeros((rows, _ROW_CELLS))
     total[sums["row"].to_numpy()] = np.stack([sums[name].to_numpy() for name in names], axis=1)
     return total.ravel()[:cells].reshape(shape)
