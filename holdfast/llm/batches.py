@@ -130,10 +130,21 @@ def batch_of(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(typed, schema=schema)
 
 
+def _release_memory() -> None:
+    """Python workers outlive their tasks, and would hold on to freed memory while later stages need it in the JVM."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(frame: DataFrame, work: BatchWork, ddl: str) -> DataFrame:
     """``mapInArrow`` for a function that yields plain sequences of columns."""
     schema = arrow_schema(ddl)
-    return frame.mapInArrow(lambda batches: (batch_of(columns, schema) for columns in work(batches)), ddl)
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (batch_of(columns, schema) for columns in work(batches))
+        _release_memory()
+
+    return frame.mapInArrow(compute, ddl)
 
 
 def with_computed(
@@ -145,13 +156,17 @@ def with_computed(
     """
     schema = arrow_schema(ddl)
 
-    @F.arrow_udf(StructType.fromDDL(ddl))
-    def compute(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def results(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = None
         for column in columns:
             kernel = kernel or prepare()
             for rows in slices(column, size):
                 yield batch_of(kernel(column[rows]), schema).to_struct_array()
 
+    @F.arrow_udf(StructType.fromDDL(ddl))
+    def compute(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from results(columns)
+        _release_memory()
+
     result = compute(source)
     return frame.withColumns({name: result[name] for name in schema.names})

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from holdfast.llm.batches import (
+    SLICE_SIZE,
     Kernel,
     bounds_of,
     buffers,
@@ -38,7 +39,6 @@ MARK = "▁"
 
 _WORD_BORDER = re.compile(f"(?<!{MARK}){MARK}")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
-_SLICE_BYTES = 1 << 22
 
 
 class PieceCodec:
@@ -70,9 +70,9 @@ class PieceCodec:
         self._has_prefix = np.array([adds_prefix and piece.startswith(MARK) for piece in pieces])
 
     def encode(self, texts: list[str]) -> pa.ListArray:
-        parts = [list(sections(self._library.normalize(text), _WORD_BORDER, _SLICE_BYTES)) for text in texts]
+        parts = [list(sections(self._library.normalize(text), _WORD_BORDER, SLICE_SIZE)) for text in texts]
         flat = pa.array([part for own in parts for part in own], pa.large_string())
-        encoded = pa.concat_arrays([self._encode_normalised(flat[rows]) for rows in slices(flat, 2 * _SLICE_BYTES)])
+        encoded = pa.concat_arrays([self._encode_normalised(flat[rows]) for rows in slices(flat, 2 * SLICE_SIZE)])
         ids, bounds = flattened(encoded)
         return lists_of(ids, bounds[bounds_of([len(own) for own in parts])])
 
@@ -91,13 +91,13 @@ class PieceCodec:
     def check_encoding(self, texts: list[str], encoded: pa.ListArray, every: int) -> None:
         for row in range(0, len(texts), every):
             text, ids = texts[row], encoded[row].values.to_numpy()
-            if len(text) <= _SLICE_BYTES and ids.tolist() != self._library.encode(text):
+            if len(text) <= SLICE_SIZE and ids.tolist() != self._library.encode(text):
                 raise ValueError("the sentencepiece library encodes a text otherwise; is the model of type BPE?")
 
     def check_decoding(self, encoded: pa.ListArray, texts: list[str], every: int) -> None:
         for row in range(0, len(texts), every):
             ids, _ = flattened(encoded[row : row + 1])
-            comparable = len(ids) <= _SLICE_BYTES and ((ids >= 0) & (ids < len(self._silent))).all()
+            comparable = len(ids) <= SLICE_SIZE and ((ids >= 0) & (ids < len(self._silent))).all()
             if comparable and texts[row] != self._library.decode(ids[~self._silent[ids]].tolist()):
                 raise ValueError("the sentencepiece library decodes a list of ids otherwise")
 
@@ -161,7 +161,7 @@ def encode_pieces(
         return encode
 
     columns = "ids array<int>, decoded string" if round_trip else "ids array<int>"
-    return with_computed(documents, valid_text(), prepare, columns, _SLICE_BYTES)
+    return with_computed(documents, valid_text(), prepare, columns)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str | None = None, check_every: int = CHECK_EVERY) -> DataFrame:

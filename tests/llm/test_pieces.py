@@ -39,7 +39,7 @@ def test_any_ids_between_begin_and_end_are_decoded_as_by_the_library(lists):
 
 
 def test_a_long_text_is_merged_in_sections(monkeypatch):
-    monkeypatch.setattr(pieces, "_SLICE_BYTES", 10)
+    monkeypatch.setattr(pieces, "SLICE_SIZE", 10)
     texts = ["  several words,   some with   many blanks between " * 20, "", "short"]
     assert CODEC.encode(texts).to_pylist() == LIBRARY.encode(texts)
 
