@@ -84,9 +84,9 @@ class PhraseIndex:
         """
         slots = phrases.selectExpr("phrase_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)")
         postings = self._postings.where("term IS NOT NULL").select("term", "doc", "position")
-        frequencies = sifted(postings, slots, ["term"]).groupBy("term").count()
+        frequencies = checkpointed(sifted(postings, slots, ["term"]).groupBy("term").count())
         rarity = F.row_number().over(Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset"))
-        slots = checkpointed(slots.join(frequencies, "term", "left").withColumn("rarity", rarity).drop("count"))
+        slots = checkpointed(lookup_join(slots, frequencies, ["term"], "left").withColumn("rarity", rarity))
         leeway = F.when(F.col("offset") > 0, slop).otherwise(0)
         shifted = slots.withColumn("shift", F.explode(F.sequence(-leeway, leeway)))
         match = ["phrase_id", "doc", "start", "length"]
