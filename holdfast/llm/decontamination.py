@@ -77,7 +77,7 @@ def find_contamination(
     are ignored. Without documents the result is empty, and without items all documents are clean.
     """
     with scratch_space(documents.sparkSession, "decontamination") as scratch:
-        index = PhraseIndex.build(documents, scratch.new_path(), keep)
+        index = PhraseIndex.build(documents, scratch.new_path(), keep, sort=False)
         return checkpointed(contamination_in(index, benchmark, window, min_share, slop))
 
 

@@ -1,8 +1,8 @@
 """A positional inverted index of a corpus, built and searched with SQL functions alone.
 
-The index is sharded by document: each task sorts the postings of its own documents by term and stores them as
-one Parquet file. Building it shuffles nothing, and the list of even the most frequent term is spread over all
-shards. Terms are stored as 64-bit hashes.
+The index is sharded by document: each task stores the postings of its own documents as one Parquet file. Building
+it shuffles nothing, and the list of even the most frequent term is spread over all shards. Terms are stored as
+64-bit hashes.
 
 Words are runs of ASCII letters, digits and characters beyond ASCII. Only A to Z are lower-cased.
 """
@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 # So many of a phrase's rarest terms propose its candidates.
 SEED_TERMS = 2
+# Up to so many terms are pushed down to the shards as a filter.
+PUSHED_TERMS = 32
 
 
 def _term(word: Column) -> Column:
@@ -49,8 +53,14 @@ class PhraseIndex:
         self._postings = postings
 
     @classmethod
-    def build(cls, documents: DataFrame, path: str, keep: Sequence[str] = ("doc_id",)) -> PhraseIndex:
-        """Index every word of every ``text`` in the new folder ``path``."""
+    def build(
+        cls, documents: DataFrame, path: str, keep: Sequence[str] = ("doc_id",), sort: bool = True
+    ) -> PhraseIndex:
+        """Index every word of every ``text`` in the new folder ``path``.
+
+        With ``sort``, shards are ordered by term. They are then smaller, and a search for a few terms reads only
+        their pages. A single search for thousands of terms reads all pages anyway and does not repay the sort.
+        """
         numbered = documents.select(F.monotonically_increasing_id().alias("doc"), F.struct(*keep).alias("kept"), "text")
         # The empty match at the end of the text becomes the end mark.
         words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(rf"{WORD}|\z"), 0)
@@ -61,7 +71,7 @@ class PhraseIndex:
             "position",
             F.when(at_end, F.col("kept")).alias("kept"),
         )
-        return cls(stored(postings.sortWithinPartitions("term"), path))
+        return cls(stored(postings.sortWithinPartitions("term") if sort else postings, path))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> PhraseIndex:
@@ -83,7 +93,7 @@ class PhraseIndex:
         among them the very long ones, are then read only for the documents that remain.
         """
         slots = phrases.selectExpr("phrase_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)")
-        postings = self._postings.where("term IS NOT NULL").select("term", "doc", "position")
+        postings = self._lists(slots.select("term").distinct())
         frequencies = checkpointed(sifted(postings, slots, ["term"]).groupBy("term").count())
         rarity = F.row_number().over(Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset"))
         slots = checkpointed(lookup_join(slots, frequencies, ["term"], "left").withColumn("rarity", rarity))
@@ -103,3 +113,10 @@ class PhraseIndex:
         found = expected.join(nearby, ["doc", "position", "term"])
         counted = found.groupBy(*match).agg(votes, (F.count_if(F.col("shift") == 0) == F.col("length")).alias("exact"))
         return counted.where("votes = length").drop("votes")
+
+    def _lists(self, terms: DataFrame) -> DataFrame:
+        """The postings of these terms at least."""
+        few, wanted = terms.take(PUSHED_TERMS + 1), F.col("term").isNotNull()
+        if len(few) <= PUSHED_TERMS:
+            wanted = reduce(or_, (F.col("term") == row.term for row in few), F.lit(False))
+        return self._postings.where(wanted).select("term", "doc", "position")
