@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.batches import bounds_of, list_lengths, map_batches, matrix_of, portions, ranges, sliced
 from holdfast.llm.scratch import Scratch
 
-TILE_SIDE = 512
+TILE_SIDE = 2048
 
 _PAIRS_AT_ONCE = 1 << 12
 
