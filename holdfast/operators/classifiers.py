@@ -51,6 +51,7 @@ BOUNDED_DEPTH = 12
 MAX_FIT_ROWS = 100_000
 
 _LEVELS_PER_CHECKPOINT = 12
+_ROWS_PER_VOTING_TASK = 12_000
 _MLLIB_COLUMNS = {"featuresCol": VECTOR, "labelCol": TARGET}
 
 
@@ -237,6 +238,10 @@ class Forest(Classifier):
 
     def _score_variants(self, training: TrainingSet, frame: DataFrame, variants: Sequence[Self]) -> DataFrame:
         sizes = [variant.n_estimators for variant in variants]
+        # Voting costs far more than reading, so a table that is read by a few tasks is worth dealing out to more.
+        tasks = min(frame.sparkSession.sparkContext.defaultParallelism, training.n_rows // _ROWS_PER_VOTING_TASK)
+        if tasks > training.n_tasks:
+            frame = frame.repartition(tasks, KEY)
         return mean_votes(self._grow(training, sizes), frame, sizes)
 
 

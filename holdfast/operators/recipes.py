@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.operators.classifiers import Classifier, training_set
 from holdfast.operators.features import FeatureChain, fit_feature_chains
 from holdfast.operators.models import MODEL_KINDS, Model
+from holdfast.operators.splitting import FOLDS
 from holdfast.schema import KEY, TARGET
 from holdfast.session import checkpointed, concurrently
 from holdfast.sources import files
@@ -111,5 +112,5 @@ def cross_validate(frame: DataFrame, recipe: Recipe, chains: Sequence[FeatureCha
     def run(fold: int) -> DataFrame:
         return _fold_scores(frame, recipe, chains[fold], fold)
 
-    width = recipe.classifier.concurrent_fits
+    width = recipe.classifier.concurrent_fits if recipe.classifier.memorises else FOLDS
     return reduce(DataFrame.union, concurrently(frame.sparkSession, run, range(len(chains)), width))

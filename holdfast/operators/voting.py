@@ -1,7 +1,7 @@
 """The mean vote of a forest that was grown in groups of trees.
 
 Each group scores the rows with MLlib's ``transform`` and adds its votes to a running total, so scoring is one
-projection without a shuffle.
+pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -20,12 +20,22 @@ from holdfast.session import checkpointed
 NODES_PER_TASK = 1 << 20
 
 
+def _held_back(frame: DataFrame) -> DataFrame:
+    """Makes a task finish all its rows before it goes on, by sorting them on a key that they all share.
+
+    One group's trees then stay in the processor's cache, which is twice as fast as the whole forest row by row.
+    """
+    return frame.withColumn("_task", F.spark_partition_id()).sortWithinPartitions("_task").drop("_task")
+
+
 def mean_votes(groups: Sequence[TreeGroup], frame: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """``probabilities`` by the first so many trees, for each of ``sizes``. A group must end at each size."""
     voted, trees, nodes = with_vector(frame).withColumn("_total", F.lit(0.0)), 0, 0
     for group in groups:
         if nodes and nodes + group.totalNumNodes > NODES_PER_TASK:
             voted, nodes = checkpointed(voted), 0
+        elif nodes:
+            voted = _held_back(voted)
         trees, nodes = trees + group.getNumTrees, nodes + group.totalNumNodes
         group.setFeaturesCol(VECTOR).setRawPredictionCol("_votes").setProbabilityCol("").setPredictionCol("")
         voted = group.transform(voted).withColumn("_total", F.col("_total") + positive_part("_votes")).drop("_votes")
