@@ -31,7 +31,8 @@ def value_sliced(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         f"approx_top_k(_group, {slices}, {8 * slices})",
         f"percentile_approx({value}, array({', '.join(f'{i / slices}D' for i in range(1, slices))}), {8 * slices})",
     ).first()
-    large = [entry["item"] for entry in frequent or () if entry["count"] * slices > n]
+    # With an empty list the slice would fold into a constant, and Spark would no longer see that rows are dealt by it.
+    large = [entry["item"] for entry in frequent or () if entry["count"] * slices > n] or [0]
     bounds = sorted(set(quantiles or ()))
     steps = len(bounds).bit_length()
     padded = F.expr(f"array({', '.join(map(double_sql, bounds + [math.inf] * (2**steps - len(bounds))))})")

@@ -100,7 +100,7 @@ class SerialTable(StreamTable):
         # Numbers are grouped by the magnitude of their distance from the newest, so stragglers get ranges of their own.
         distance = F.lit(float(max((high for _, _, high in spans), default=0))) - F.col(self.serial)
         group = F.when(distance >= 0, F.floor(F.log2(distance + 1) * _LOOKUP_RANGES))
-        touched = batch.groupBy(group).agg(F.min(self.serial), F.max(self.serial)).dropna(thresh=2).collect()
+        touched = batch.dropna(subset=self.serial).groupBy(group).agg(F.min(self.serial), F.max(self.serial)).collect()
         return [path for path, low, high in spans if any(low <= last and first <= high for _, first, last in touched)]
 
     def _index(self, folder: str) -> dict:
