@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.batches import bounds_of, list_lengths, map_batches, matrix_of, portions, ranges, sliced
 from holdfast.llm.scratch import Scratch
+from holdfast.session import task_count
 
 TILE_SIDE = 2048
 
@@ -97,7 +98,8 @@ class HammingJoin:
     def __init__(self, signatures: DataFrame, layout: Layout, scratch: Scratch, tile_side: int = TILE_SIDE):
         self._layout, self._scratch, self._tile_side = layout, scratch, tile_side
         self._is_crowded = F.col("outsiders") > tile_side
-        filed = layout.filed(signatures)
+        # A signature gives about a hundred keys, far too many for the few tasks that would read so small a table.
+        filed = layout.filed(signatures.repartition(task_count(signatures.sparkSession), "node"))
         buckets = filed.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
         shared = scratch.store(buckets.where("leader < last").drop("last"))
         self.members = scratch.store(filed.join(shared, "bucket")).withColumn("merit", F.lit(0.0))

@@ -20,12 +20,21 @@ from holdfast.sources.outputs import Table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Buffers of large Arrow batches stay with an executor outside its heap, and would add up from stage to stage."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn profiles from the documents that have a ``lang``, and drop all whose text fits none of them.
 
     Null, empty and letterless texts go. All other rows are judged one by one and stay unchanged.
     """
+    _prefer_small_batches(spark)
     return keep_identified(docs, fit_profiles(docs))
 
 
@@ -34,6 +43,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     A repeated row stays once. Rows without words or without an id are no one's copy. Kept rows are unchanged.
     """
+    _prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -42,6 +52,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     A cut text gets its new ``n_chars``. Rows without a repeat, null and empty texts among them, are unchanged.
     """
+    _prefer_small_batches(spark)
     cut = remove_repeats(keyed(docs)).where("n_removed = 0 OR n_removed < n_words")
     if "n_chars" not in docs.columns:
         return restored(cut)
@@ -62,6 +73,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
     Null and empty texts have no ids. Other columns are left behind.
     """
+    _prefer_small_batches(spark)
     return encode_pieces(docs, round_trip=True).select(
         "doc_id",
         "ids",
