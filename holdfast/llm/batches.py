@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -168,5 +169,8 @@ def with_computed(
         yield from results(columns)
         _release_memory()
 
-    result = compute(source)
-    return frame.withColumns({name: result[name] for name in schema.names})
+    # A filter on the new columns is not pushed through a generator. Pushed through a projection, it would get
+    # its own copy of the function, and each task would do the work twice, in two Python workers.
+    result = f"_{uuid.uuid4().hex}"
+    computed = frame.withColumn(result, F.explode(F.array(compute(source))))
+    return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
