@@ -37,6 +37,9 @@ CHECK_EVERY = 64
 # Normalisation writes this mark for a space.
 MARK = "▁"
 
+# Encoding and decoding a slice takes about fifty times its size in working memory.
+_ENCODED_AT_ONCE = 1 << 20
+
 _WORD_BORDER = re.compile(f"(?<!{MARK}){MARK}")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -161,7 +164,7 @@ def encode_pieces(
         return encode
 
     columns = "ids array<int>, decoded string" if round_trip else "ids array<int>"
-    return with_computed(documents, valid_text(), prepare, columns)
+    return with_computed(documents, valid_text(), prepare, columns, _ENCODED_AT_ONCE)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str | None = None, check_every: int = CHECK_EVERY) -> DataFrame:
