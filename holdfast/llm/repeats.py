@@ -20,7 +20,6 @@ from holdfast.llm.batches import map_batches, valid_text, with_computed
 from holdfast.llm.scratch import Scratch, scratch_space
 from holdfast.llm.sieve import ROW_KEY, attached, keyed, restored, sifted
 from holdfast.llm.winnowing import CUTS, EXCERPTS, EXTENSIONS, SEEDS, SPANS, Winnower, cut_spans
-from holdfast.operators.joins import null_safe_join
 from holdfast.session import checkpointed
 
 MIN_WORDS = 35
@@ -45,8 +44,10 @@ def _excerpts(texts: DataFrame, varied: DataFrame, winnower: Winnower, scratch:
     request = F.struct(*_VARIANT, "leader", "copies", "place.start", "place.windows", "place.lead")
     requests = variants.groupBy(*(f"place.{key}" for key in ROW_KEY)).agg(F.collect_list(request).alias("wanted"))
     requests = scratch.store(requests)
-    sources = sifted(texts, requests, ROW_KEY).dropDuplicates(ROW_KEY)
-    return scratch.store(map_batches(null_safe_join(sources, requests, ROW_KEY), winnower.excerpts, EXCERPTS))
+    # One grouping both drops repeated rows and brings a text to its requests; a join would shuffle the texts again.
+    both = sifted(texts, requests, ROW_KEY).unionByName(requests, allowMissingColumns=True)
+    sources = both.groupBy(*ROW_KEY).agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("text", "wanted")))
+    return scratch.store(map_batches(sources.where("wanted IS NOT NULL"), winnower.excerpts, EXCERPTS))
 
 
 def _repeated_windows(excerpts: DataFrame, winnower: Winnower, scratch: Scratch) -> DataFrame:
