@@ -22,7 +22,8 @@ from holdfast.llm.sieve import sifted
 from holdfast.operators.joins import lookup_join
 from holdfast.session import checkpointed
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java matches these two named classes several times faster than the same set written as ranges.
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 # So many of a phrase's rarest terms propose its candidates.
 SEED_TERMS = 2

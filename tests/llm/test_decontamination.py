@@ -17,6 +17,15 @@ def benchmark_of(spark, items):
     return local_frame(spark, items, "item_id long, text string")
 
 
+def test_each_character_joins_or_parts_words_as_by_brute_force(spark):
+    points = [*range(0x250), 0x2028, 0x212A, 0x3000, 0xFFFF, 0x1F600, 0x10FFFF]
+    text = " ".join(f"A{chr(point)}b" for point in points)
+    both = local_frame(spark, [(text, terms_of(text))], "text string, words array<string>")
+    hashed = F.expr("transform(words, word -> xxhash64(word))")
+    found, expected = both.select(phrase_index.terms_of(F.col("text")), hashed).first()
+    assert found == expected
+
+
 def test_hits_agree_with_brute_force_on_odd_and_repeated_rows(spark):
     rng = random.Random(4)
     items = [(number, " ".join(prose(rng, rng.randint(3, 12), 4))) for number in range(8, 14)]
