@@ -75,6 +75,21 @@ You should have received a copy of the {name} along with this program."""
 MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
+# The published headings of the full texts of long licences.
+HEADINGS = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "GPL-1.0": "GNU GENERAL PUBLIC LICENSE Version 1, February 1989",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+}
+
 # By SPDX identifier: how notices name each licence, and its version.
 NAMES = {
     "MIT": ("MIT License", None),
@@ -108,6 +123,7 @@ def standard_texts() -> list[tuple[str, str]]:
         ("Apache-2.0", APACHE_HEADER),
         ("MPL-2.0", MOZILLA_HEADER),
         *gnu_headers,
+        *HEADINGS.items(),
         *((key, f"{opening} {title}.") for key, title in titles.items() for opening in NOTICE_OPENINGS),
         *((key, f"SPDX-License-Identifier: {key}") for key in titles),
         ("Unlicense", "This is free and unencumbered software released into the public domain."),
@@ -116,6 +132,6 @@ def standard_texts() -> list[tuple[str, str]]:
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """``license`` and ``text``. Add the full texts of long licences, such as the GPL, to recognise their files too."""
+    """``license`` and ``text``. Long licences, such as the GPL, are known by their notices and their headings."""
     rows = [F.struct(F.lit(key).alias("license"), F.lit(text).alias("text")) for key, text in standard_texts()]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))

@@ -1,8 +1,8 @@
 """The licence of every file in a collection of repositories, found with SQL functions alone.
 
-A file's passages are its header comment, or all its text if it is a licence file, and each of its lines. They
-are compared with templates by the cosine of sparse TF-IDF vectors. A file that matches none inherits from the
-licence file in the nearest directory above it.
+A file's passages are each of its lines and its header comment; a licence file has its first paragraph and all its
+text in place of the comment. They are compared with templates by the cosine of sparse TF-IDF vectors. A file that
+matches none inherits from the licence file in the nearest directory above it.
 
 A term weighs the square root of its count times ``1 + ln((1 + templates) / (1 + templates that have it))``.
 Rarity is judged among the templates, so a file's own licence does not depend on the other files.
@@ -27,6 +27,7 @@ LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[^/]*|\.(txt|md|rst|lesser)
 
 # A block comment, or the line comments and blank lines, with which a text begins.
 HEADER = r"(?s)\A\s*+(?:/\*.*?\*/|<!--.*?-->|(?:[#;]|//|--).*?(?=\n[ \t]*+(?![\r\n#;]|//|--)|\z))"
+FIRST_PARAGRAPH = r"(?s)\A\s*+.*?(?=\n[ \t\r]*+\n|\z)"
 
 
 def _terms(text: Column) -> Column:
@@ -77,8 +78,12 @@ class _Templates:
 def _own_licenses(files: DataFrame, templates: _Templates, min_score: float) -> DataFrame:
     """``doc_id``, ``repo``, ``path``, ``is_license_file``, and ``license`` and ``score`` of the weightiest match."""
     is_license_file = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
-    block = F.when(is_license_file, F.col("text")).otherwise(F.regexp_extract("text", HEADER, 0))
-    passages = F.transform(F.array_append(F.split("text", "\n"), block), _terms)
+    heading, header = (F.regexp_extract("text", pattern, 0) for pattern in (FIRST_PARAGRAPH, HEADER))
+    blocks = F.when(is_license_file, F.array(heading, "text")).otherwise(F.array(header))
+
+    def promising(passages: Column) -> Column:
+        return F.filter(F.transform(passages, _terms), lambda terms: templates.within_reach(terms, min_score))
+
     # The texts are read once. Only the few passages that could match at all are kept, and copies are scored once.
     scanned = checkpointed(
         files.select(
@@ -87,13 +92,14 @@ def _own_licenses(files: DataFrame, templates: _Templates, min_score: float) ->
             "repo",
             "path",
             is_license_file.alias("is_license_file"),
-            F.filter(passages, lambda terms: templates.within_reach(terms, min_score)).alias("passages"),
+            F.array(promising(blocks), promising(F.split("text", "\n"))).alias("ranks"),
         )
     )
-    occurrences = scanned.select("file", F.explode("passages").alias("terms"))
+    ranks = scanned.select("file", F.posexplode("ranks").alias("rank", "passages"))
+    occurrences = ranks.select("file", "rank", F.explode("passages").alias("terms"))
     occurrences = occurrences.withColumn("passage", F.xxhash64("terms"))
-    matches = checkpointed(templates.best_matches(occurrences.drop("file").distinct(), min_score))
-    weightiest = F.min(F.struct(-F.col("score") * F.col("length"), "license", "score")).alias("own")
+    matches = checkpointed(templates.best_matches(occurrences.select("passage", "terms").distinct(), min_score))
+    weightiest = F.min(F.struct("rank", -F.col("score") * F.col("length"), "license", "score")).alias("own")
     found = lookup_join(occurrences.drop("terms"), matches, ["passage"]).groupBy("file").agg(weightiest)
     return scanned.join(found, "file", "left").select(
         "doc_id",
@@ -124,9 +130,9 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_scor
 
     ``templates`` has ``license`` and ``text``, by default the standard ones. ``origin`` is ``own`` or ``inherited``,
     and ``license_path`` the file that states the licence; all four are null where there is none. Of several passages
-    that reach ``min_score``, the one with the greatest score times length counts, so a licence outweighs a line
-    that it quotes. A licence file that matches nothing is ``NOASSERTION`` and passes that on. Ties go to the first
-    licence, and within a directory to the first path, in alphabetical order.
+    that reach ``min_score``, single lines come last, and then the greatest score times length counts, so a licence
+    outweighs another that it mentions. A licence file that matches nothing is ``NOASSERTION`` and passes that on.
+    Ties go to the first licence, and within a directory to the first path, in alphabetical order.
 
     Null and empty texts can only inherit, and texts of any length are scanned whole. A null ``path`` inherits
     nothing; a null ``repo`` is a repository like any other. Each row gets its own result, also if it is repeated.

@@ -40,6 +40,21 @@ def test_headers_and_notices_anywhere_in_a_text_are_recognised(spark):
     assert not re.search("Python|Arrow", plan_of(found))
 
 
+def test_long_licence_files_are_known_by_their_heading_whatever_they_mention(spark):
+    # The body is made up for the test.
+    body = "Some terms.\n" * 300 + "This work is licensed under the GNU Lesser General Public License, Version 2.1"
+    headings = {
+        "\n   GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n": "GPL-3.0",
+        "GNU GENERAL PUBLIC LICENSE\r\nVersion 2, June 1991\r\n \r\n": "GPL-2.0",
+        "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n": "LGPL-3.0",
+        "Mozilla Public License Version 2.0\n=====\n\n": "MPL-2.0",
+        "Our own heading\n\n": "LGPL-2.1",
+        "": "LGPL-2.1",
+    }
+    rows = [(number, heading + body, str(number), "COPYING") for number, heading in enumerate(headings)]
+    assert [row.license for row in sorted(scan_licenses(files_of(spark, rows)).collect())] == list(headings.values())
+
+
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 200])
 def test_files_inherit_from_the_nearest_licence_file_above_them(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
