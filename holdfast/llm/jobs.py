@@ -23,6 +23,9 @@ from holdfast.sources.inputs import read_table
 
 FOLDS = 5
 
+# A run of ASCII white space, unless it is a single blank.
+_OTHER_THAN_ONE_BLANK = r"\s(?:\s+|(?<! ))"
+
 
 def in_fold(fold: int) -> Column:
     """Whether a document is in one of five folds that depend on its id alone; without an id it is in none."""
@@ -70,7 +73,7 @@ def piece_round_trips(spark: SparkSession, data_dir: str, model_file: str | None
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once all passages of 35 or more words that occur twice are cut out."""
-    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), _OTHER_THAN_ONE_BLANK, " "))
     cut = remove_repeats(read_documents(spark, data_dir))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
