@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.jobs import JOBS
-from holdfast.operators import joins
+from holdfast.operators import joins, slicing
 from holdfast.operators.classifiers import Forest, Neighbours
+from holdfast.operators.metrics import all_metrics
 from holdfast.operators.recipes import Recipe
 from holdfast.operators.running_totals import range_sliced, running_totals
 from holdfast.operators.slicing import value_sliced
@@ -100,6 +101,17 @@ def test_exact_auc_shuffles_the_scores_once_and_then_only_the_sums_of_slices(spa
     ]
 
 
+@pytest.mark.parametrize("n_rows", [20_000, 80_000])
+def test_the_scores_of_one_auc_task_do_not_grow_with_the_table(spark, monkeypatch, n_rows):
+    scores = spark.range(0, n_rows, 1, 8).selectExpr(
+        "IF(id % 2 = 0, -1, id % 999) AS key", "CAST(id % 3 = 0 AS INT) AS churn", "hash(id) * 1D AS score"
+    )
+    expected = sorted(all_metrics(scores, ["key"]).collect())
+    monkeypatch.setattr(slicing, "ROWS_PER_TASK", 1_000)
+    assert largest_share(value_sliced(scores, ["key"], "score"), F.spark_partition_id()) * n_rows < 2_500
+    assert sorted(all_metrics(scores, ["key"]).collect()) == expected
+
+
 def test_a_hot_group_and_its_ties_are_sliced_while_small_groups_stay_whole(spark):
     scores = spark.range(0, 9_000, 1, 8).selectExpr(
         "IF(id % 3 > 0, -1, id % 999) AS key", "IF(id % 2 = 0, 5, id) * 1D AS x"
