@@ -24,3 +24,9 @@ def every_table_is_large(monkeypatch):
 def test_the_daily_run_finds_the_signal(spark, medium_data):
     [row] = JOBS["daily_churn_run"](spark, medium_data, retry_delay=0, **LOGGED).collect()
     assert row.n_train + row.n_test == row.n_customers and row.test_roc_auc > 0.65
+
+
+def test_every_customer_is_scored_once_out_of_fold(spark, medium_data):
+    found = to_pandas(JOBS["forest_out_of_fold"](spark, medium_data, forest=FOREST, folds=2), "customer_id")
+    assert found.customer_id.tolist() == sorted(read_pandas(medium_data, "subscribers").customer_id)
+    assert found.probability.between(0, 1).all() and roc_auc(found.churn, found.probability) > 0.65
