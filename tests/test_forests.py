@@ -81,3 +81,13 @@ def test_counts_added_over_shards_give_the_same_forest_as_one_shard(training, mo
     monkeypatch.setattr(forests, "SHARD_ROWS", 4_000)
     sharded = forest.fit(training)
     assert sorted(sharded.trees.collect()) == sorted(whole.trees.collect()) and whole.trees.count() == 9
+
+
+def test_sizes_read_off_a_deep_forest_in_several_passes_equal_their_own_fits(training, monkeypatch):
+    variants = [Forest(criterion="entropy", max_depth=None, n_estimators=size) for size in (2, 3)]
+    models = [variant.fit(training) for variant in variants]
+    assert min(row.depth for row in models[1].trees.collect()) > 20
+    expected = [scored(model, training).probability for model in models]
+    monkeypatch.setattr(forests, "TREE_BYTES_PER_PASS", 1)
+    shared = to_pandas(variants[0].score_variants(training, training.frame, variants), "customer_id")
+    np.testing.assert_array_equal(np.stack(shared.probabilities).T, expected)
