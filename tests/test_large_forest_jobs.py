@@ -30,3 +30,9 @@ def test_every_customer_is_scored_once_out_of_fold(spark, medium_data):
     found = to_pandas(JOBS["forest_out_of_fold"](spark, medium_data, forest=FOREST, folds=2), "customer_id")
     assert found.customer_id.tolist() == sorted(read_pandas(medium_data, "subscribers").customer_id)
     assert found.probability.between(0, 1).all() and roc_auc(found.churn, found.probability) > 0.65
+
+
+def test_a_search_refits_and_tests_a_deep_winner(spark, medium_data):
+    grid = {"Random Forest": {"max_depth": (None,), "n_estimators": (1, 32)}}
+    [row] = JOBS["search_refit_evaluate"](spark, medium_data, grid=grid).collect()
+    assert row.params == "max_depth=None,n_estimators=32" and min(row.cv_roc_auc, row.test_roc_auc) > 0.65
