@@ -36,3 +36,8 @@ def test_a_search_refits_and_tests_a_deep_winner(spark, medium_data):
     grid = {"Random Forest": {"max_depth": (None,), "n_estimators": (1, 32)}}
     [row] = JOBS["search_refit_evaluate"](spark, medium_data, grid=grid).collect()
     assert row.params == "max_depth=None,n_estimators=32" and min(row.cv_roc_auc, row.test_roc_auc) > 0.65
+
+
+def test_a_logged_run_measures_both_sides(spark, medium_data):
+    values = {row[0]: row[1] for row in JOBS["train_and_log_forest"](spark, medium_data, **LOGGED).collect()}
+    assert len(values) == 15 and values["mean_train_roc_auc"] > values["test_roc_auc"] > 0.65
