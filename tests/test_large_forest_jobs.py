@@ -41,3 +41,9 @@ def test_a_search_refits_and_tests_a_deep_winner(spark, medium_data):
 def test_a_logged_run_measures_both_sides(spark, medium_data):
     values = {row[0]: row[1] for row in JOBS["train_and_log_forest"](spark, medium_data, **LOGGED).collect()}
     assert len(values) == 15 and values["mean_train_roc_auc"] > values["test_roc_auc"] > 0.65
+
+
+def test_a_text_level_that_decides_churn_is_split_on(spark, tmp_path):
+    (path := tmp_path / "own.csv").write_text("x,plan,churn\n" + "1,a,0\n2,b,1\n2,a,0\n1,b,1\n" * 50)
+    [row] = JOBS["train_from_any_csv"](spark, "", csv_path=str(path), **LOGGED).collect()
+    assert (row.n_train, row.n_test, row.test_roc_auc) == (160, 40, 1.0)
