@@ -34,6 +34,22 @@ def test_the_search_is_exact_with_ties_hot_copies_far_points_and_cells_dealt_int
     assert search(spark, grid[:600], grid[600:], 7) == nearest_rows(grid[:600], grid[600:], 7).tolist()
 
 
+def test_an_exact_search_sends_a_query_to_few_cells_however_many_shuffle_partitions_are_set(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MIN_CELL_ROWS", 10)
+    monkeypatch.setattr(neighbours, "task_count", lambda _: 100)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    sent, matches = [], neighbours._matches
+
+    def counted(visits, *settings):
+        sent.append(visits.count())
+        return matches(visits, *settings)
+
+    monkeypatch.setattr(neighbours, "_matches", counted)
+    cloud = np.random.default_rng(4).normal(size=(3_300, 8))
+    assert search(spark, cloud[:300], cloud[300:], 9) == nearest_rows(cloud[:300], cloud[300:], 9).tolist()
+    assert sum(sent) <= 8 * 300
+
+
 def test_fewer_points_than_asked_for_are_all_returned(spark):
     assert search(spark, np.array([[0.0], [9.0]]), np.array([[1.0], [5.0]]), 5) == [[0, 1], [1, 0]]
 
