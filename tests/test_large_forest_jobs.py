@@ -47,3 +47,8 @@ def test_a_text_level_that_decides_churn_is_split_on(spark, tmp_path):
     (path := tmp_path / "own.csv").write_text("x,plan,churn\n" + "1,a,0\n2,b,1\n2,a,0\n1,b,1\n" * 50)
     [row] = JOBS["train_from_any_csv"](spark, "", csv_path=str(path), **LOGGED).collect()
     assert (row.n_train, row.n_test, row.test_roc_auc) == (160, 40, 1.0)
+
+
+def test_importances_are_shares_of_the_selected_features(spark, medium_data):
+    found = to_pandas(JOBS["forest_feature_importances"](spark, medium_data, FOREST), "f_score")
+    assert len(found) == 10 and found.importance.sum() == pytest.approx(1.0) and found.importance.argmax() == 9
