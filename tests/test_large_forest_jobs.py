@@ -52,3 +52,9 @@ def test_a_text_level_that_decides_churn_is_split_on(spark, tmp_path):
 def test_importances_are_shares_of_the_selected_features(spark, medium_data):
     found = to_pandas(JOBS["forest_feature_importances"](spark, medium_data, FOREST), "f_score")
     assert len(found) == 10 and found.importance.sum() == pytest.approx(1.0) and found.importance.argmax() == 9
+
+
+def test_updates_are_scored_by_the_reloaded_forest(spark, medium_data):
+    found = to_pandas(JOBS["score_updates"](spark, medium_data, forest=FOREST), "update_id")
+    updates = read_pandas(medium_data, "subscriber_updates").drop_duplicates("update_id").sort_values("update_id")
+    assert found.update_id.tolist() == updates.update_id.tolist() and roc_auc(updates.churn, found.probability) > 0.65
