@@ -58,3 +58,9 @@ def test_updates_are_scored_by_the_reloaded_forest(spark, medium_data):
     found = to_pandas(JOBS["score_updates"](spark, medium_data, forest=FOREST), "update_id")
     updates = read_pandas(medium_data, "subscriber_updates").drop_duplicates("update_id").sort_values("update_id")
     assert found.update_id.tolist() == updates.update_id.tolist() and roc_auc(updates.churn, found.probability) > 0.65
+
+
+def test_a_forest_with_categories_finds_the_signal(spark, medium_data):
+    found = to_pandas(JOBS["forest_with_categories"](spark, medium_data), "customer_id")
+    tested = found[found.data_split == "test"]
+    assert len(tested) == holdout_size(found.churn) and roc_auc(tested.churn, tested.probability) > 0.65
