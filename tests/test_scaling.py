@@ -16,7 +16,7 @@ from holdfast.operators.metrics import all_metrics
 from holdfast.operators.recipes import Recipe
 from holdfast.operators.running_totals import range_sliced, running_totals
 from holdfast.operators.slicing import value_sliced
-from holdfast.plans import profiling_sql
+from holdfast.plans import evaluation_sql, profiling_sql
 from holdfast.session import SHARED_FOLDER_SETTING, shared_folder
 from holdfast.sources.inputs import read_table
 from tests.support import assert_same_table, plan_of, run_sql, to_pandas
@@ -112,6 +112,12 @@ def test_the_scores_of_one_auc_task_do_not_grow_with_the_table(spark, monkeypatc
     assert sorted(all_metrics(scores, ["key"]).collect()) == expected
 
 
+def test_the_fold_summary_is_the_same_in_many_small_tasks(spark, small_data, monkeypatch):
+    monkeypatch.setattr(slicing, "ROWS_PER_TASK", 100)
+    found = JOBS["cross_validation_summary"](spark, small_data).toArrow()
+    assert_same_table(found, run_sql(small_data, evaluation_sql.CROSS_VALIDATION_SUMMARY))
+
+
 def test_a_hot_group_and_its_ties_are_sliced_while_small_groups_stay_whole(spark):
     scores = spark.range(0, 9_000, 1, 8).selectExpr(
         "IF(id % 3 > 0, -1, id % 999) AS key", "IF(id % 2 = 0, 5, id) * 1D AS x"
