@@ -83,7 +83,10 @@ def test_counts_added_over_shards_give_the_same_forest_as_one_shard(training, mo
     assert sorted(sharded.trees.collect()) == sorted(whole.trees.collect()) and whole.trees.count() == 9
 
 
-def test_sizes_read_off_a_deep_forest_in_several_passes_equal_their_own_fits(training, monkeypatch):
+def test_sizes_read_off_a_deep_forest_in_several_passes_equal_their_own_fits(spark, monkeypatch):
+    features = "transform(sequence(1, 9), i -> hash(id, i) * 1D) AS features"
+    noise = spark.range(N_ROWS).selectExpr("id AS customer_id", "pmod(hash(id), 2) AS churn", features)
+    training = training_set(noise, 9)
     variants = [Forest(criterion="entropy", max_depth=None, n_estimators=size) for size in (2, 3)]
     models = [variant.fit(training) for variant in variants]
     assert min(row.depth for row in models[1].trees.collect()) > 20
