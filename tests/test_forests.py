@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
 from holdfast.operators import classifiers, forests, trees
 from holdfast.operators.classifiers import Forest, training_set
 from holdfast.operators.models import BinnedForestModel, ForestModel
-from holdfast.operators.trees import BINS, Block, Tree, TreeSettings
+from holdfast.operators.trees import BINS, Block, Tree, TreeSettings, Walk
 from tests.brute_force import roc_auc
 from tests.support import frame_of, to_pandas
 
@@ -94,3 +96,43 @@ def test_sizes_read_off_a_deep_forest_in_several_passes_equal_their_own_fits(spa
     monkeypatch.setattr(forests, "TREE_BYTES_PER_PASS", 1)
     shared = to_pandas(variants[0].score_variants(training, training.frame, variants), "customer_id")
     np.testing.assert_array_equal(np.stack(shared.probabilities).T, expected)
+
+
+def noise_block(n_rows: int, width: int = 10) -> Block:
+    rng = np.random.default_rng(2)
+    return Block((2 * rng.integers(0, BINS, (n_rows, width)) + rng.integers(0, 2, (n_rows, 1))).astype("u1"))
+
+
+def grown(block: Block, levels: int) -> Tree:
+    tree = Tree(TreeSettings("gini", 30, 3, block.codes.shape[1], 77), 0)
+    for _ in range(levels):
+        tree.split(tree.count([tree.bootstrap(0, block)]))
+    return tree
+
+
+def peak_bytes(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("width", [10, 11])
+@pytest.mark.parametrize("levels", [0, 1, 5, 8, 20])
+def test_a_walk_ends_where_the_splits_lead_each_row(levels, width):
+    block, some = noise_block(9_001, width), np.arange(0, 9_001, 3)
+    nodes, expected = grown(block, levels).nodes, np.zeros(9_001, int)
+    for _ in range(levels):
+        splits = nodes[expected]
+        expected = splits["left"] + (block.codes[range(9_001), splits["feature"]] > splits["cut"])
+    walk = Walk(nodes, levels, width)
+    np.testing.assert_array_equal(walk.locate(block), expected)
+    np.testing.assert_array_equal(walk.locate(block, some, block.handles[some]), expected[some])
+
+
+def test_a_walk_holds_far_less_than_a_bitmap_per_node():
+    block = noise_block(50_000)
+    walk = Walk(grown(block, 8).nodes, 8, 10)
+    assert peak_bytes(lambda: walk.locate(block, np.arange(10), block.handles[:10])) < 100 * 50_000 / 8
