@@ -64,3 +64,9 @@ def test_a_forest_with_categories_finds_the_signal(spark, medium_data):
     found = to_pandas(JOBS["forest_with_categories"](spark, medium_data), "customer_id")
     tested = found[found.data_split == "test"]
     assert len(tested) == holdout_size(found.churn) and roc_auc(tested.churn, tested.probability) > 0.65
+
+
+def test_folds_store_no_sorted_copy_of_their_training_rows(spark, small_data, monkeypatch):
+    monkeypatch.delattr(classifiers, "checkpointed")
+    found = JOBS["forest_out_of_fold"](spark, small_data, forest=FOREST, folds=2)
+    assert found.where("probability BETWEEN 0 AND 1").count() == len(read_pandas(small_data, "subscribers"))
