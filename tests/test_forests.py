@@ -136,3 +136,12 @@ def test_a_walk_holds_far_less_than_a_bitmap_per_node():
     block = noise_block(50_000)
     walk = Walk(grown(block, 8).nodes, 8, 10)
     assert peak_bytes(lambda: walk.locate(block, np.arange(10), block.handles[:10])) < 100 * 50_000 / 8
+
+
+def test_a_full_block_is_counted_in_little_memory_and_like_its_parts():
+    block = noise_block(50_000)
+    tree = grown(block, 3)
+    drawn = tree.bootstrap(0, block)
+    parts = [trees.Bootstrap(block, *part) for part in zip(*(np.array_split(own, 100) for own in drawn[1:]))]
+    np.testing.assert_array_equal(tree.count([drawn]), tree.count(parts))
+    assert peak_bytes(lambda: tree.count([drawn])) < 24 * len(drawn.at)
