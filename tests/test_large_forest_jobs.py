@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.jobs import JOBS
-from holdfast.operators import classifiers
+from holdfast.operators import classifiers, features
 from holdfast.operators.classifiers import Forest
 from holdfast.plans.training import RunSettings
 from tests.brute_force import holdout_size, roc_auc
@@ -70,3 +71,16 @@ def test_folds_store_no_sorted_copy_of_their_training_rows(spark, small_data, mo
     monkeypatch.delattr(classifiers, "checkpointed")
     found = JOBS["forest_out_of_fold"](spark, small_data, forest=FOREST, folds=2)
     assert found.where("probability BETWEEN 0 AND 1").count() == len(read_pandas(small_data, "subscribers"))
+
+
+def test_the_levels_of_all_folds_are_counted_once_and_stay_within_their_fold(spark, monkeypatch):
+    plan = "CASE WHEN id = 0 THEN 'rare' WHEN id % 7 > 0 THEN string(id % 4) END AS plan"
+    rows = spark.range(90).selectExpr("id", "CAST(id % 2 AS INT) AS churn", plan)
+    sides = [F.col("id") % 3 != fold for fold in range(3)]
+    expected = [features.fit_feature_chains(rows.where(side), [], 9, text=["plan"])[0] for side in sides]
+    scans, text_cells = [], features.text_cells
+    monkeypatch.setattr(features, "text_cells", lambda *arguments: scans.append(1) or text_cells(*arguments))
+    found = features.fit_feature_chains(rows, [], 9, sides, ["plan"])
+    assert found == expected and len(scans) == 1
+    common = [f"plan={level}" for level in range(4)]
+    assert [sorted(chain.names) for chain in found] == [common, [*common, "plan=rare"], [*common, "plan=rare"]]
