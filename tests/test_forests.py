@@ -145,3 +145,10 @@ def test_a_full_block_is_counted_in_little_memory_and_like_its_parts():
     parts = [trees.Bootstrap(block, *part) for part in zip(*(np.array_split(own, 100) for own in drawn[1:]))]
     np.testing.assert_array_equal(tree.count([drawn]), tree.count(parts))
     assert peak_bytes(lambda: tree.count([drawn])) < 24 * len(drawn.at)
+
+
+@pytest.mark.parametrize("cores", [8, 12])
+def test_the_tasks_of_a_level_keep_the_cores_busy_for_any_number_of_shards(cores):
+    for shards in range(1, 20):
+        tasks = shards * forests._team_count(shards, cores)
+        assert tasks / (tasks + -tasks % cores) >= 0.9 and tasks < 10 * cores
