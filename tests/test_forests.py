@@ -152,3 +152,10 @@ def test_the_tasks_of_a_level_keep_the_cores_busy_for_any_number_of_shards(cores
     for shards in range(1, 20):
         tasks = shards * forests._team_count(shards, cores)
         assert tasks / (tasks + -tasks % cores) >= 0.9 and tasks < 10 * cores
+
+
+@pytest.mark.parametrize(("largest", "size"), [(0, 1), (255, 1), (256, 2), (65_535, 2), (65_536, 4)])
+def test_counts_travel_whole_in_as_few_bytes_as_they_need(largest, size):
+    counts = np.linspace(0, largest, 24).astype("<u4").reshape(2, 3, 4).swapaxes(0, 1)
+    assert len(packed := forests._packed(counts)) == 24 * size + 1
+    np.testing.assert_array_equal(forests._unpacked(packed), counts.ravel())
