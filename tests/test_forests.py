@@ -159,3 +159,14 @@ def test_counts_travel_whole_in_as_few_bytes_as_they_need(largest, size):
     counts = np.linspace(0, largest, 24).astype("<u4").reshape(2, 3, 4).swapaxes(0, 1)
     assert len(packed := forests._packed(counts)) == 24 * size + 1
     np.testing.assert_array_equal(forests._unpacked(packed), counts.ravel())
+
+
+def test_a_scoring_task_prepares_each_tree_once_for_all_its_blocks(spark, training, monkeypatch):
+    model = Forest(n_estimators=3).fit(training)
+    expected = scored(model, training).probability
+    prepared, voter = spark.sparkContext.accumulator(0), forests._voter
+    monkeypatch.setattr(forests, "BLOCK_ROWS", 1_000)
+    monkeypatch.setattr(forests, "_voter", lambda *arguments: prepared.add(1) or voter(*arguments))
+    found = model.score(training.frame).toPandas().sort_values("customer_id")
+    assert prepared.value == 3
+    np.testing.assert_array_equal(found.probability, expected)
