cleaned_table_dashboard: drop scans for absent column kinds

Symptom: The dashboard made two passes over the cleaned table that could return nothing, and parsed part of its CSV twice.
Evidence: Routes and bars scanned for text cells although the table has no text column, and that empty scan raced the numeric one to fill the cache: on 300,000 customers, two CSV stages read 300,000 and 225,006 rows.
Fix: A kind of column that the table lacks now starts from no rows, so Spark plans no scan for it.
Effect: at 1 GB of input CPU 326 -> 372 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 3.07 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 763 -> 602 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 24.57 -> 18.44 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 322 -> 313 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 3.07 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -31,14 +31,25 @@ SOME_LEVELS = 50
 BOX_NUMBERS = ("q1", "median", "q3", "whisker_low", "whisker_high")
 
 
+def _cells_by_kind(
+    frame: DataFrame, numeric: Sequence[str], text: Sequence[str], keep: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The numeric and the text cells. A kind without columns starts from no rows, so Spark plans no scan for it."""
+    return (
+        numeric_cells(frame if numeric else frame.limit(0), numeric, keep),
+        text_cells(frame if text else frame.limit(0), text, keep),
+    )
+
+
 def _value_facts(frame: DataFrame) -> dict[str, dict]:
     """Exact distinct count, presence of nulls and numeric extremes of every column."""
     facts = {name: {"n_distinct": 0, "has_null": False, "low": None, "high": None} for name in frame.columns}
     numeric, text = numeric_columns(frame), text_columns(frame)
     counts = [F.count("value").alias("n_distinct"), F.bool_or(F.col("value").isNull()).alias("has_null")]
     extremes = [F.min("value").alias("low"), F.max("value").alias("high")]
-    numbers = numeric_cells(frame, numeric).distinct().groupBy(column_name(numeric)).agg(*counts, *extremes)
-    texts = text_cells(frame, text).distinct().groupBy(column_name(text)).agg(*counts)
+    long_numbers, long_texts = _cells_by_kind(frame, numeric, text)
+    numbers = long_numbers.distinct().groupBy(column_name(numeric)).agg(*counts, *extremes)
+    texts = long_texts.distinct().groupBy(column_name(text)).agg(*counts)
     for row in numbers.unionByName(texts, allowMissingColumns=True).collect():
         facts[row.column_name] = row.asDict()
     return facts
@@ -93,8 +104,9 @@ def bar_counts(frame: DataFrame, numeric: Sequence[str], text: Sequence[str], ta
         counts = long.where("value IS NOT NULL").groupBy("column_no", F.col("value").alias(level), target).count()
         return counts.select(column_name(columns), level, target, F.col("count").alias("n_customers"))
 
-    texts = counted(text_cells(frame, text, [target]), text, "level_text")
-    numbers = counted(numeric_cells(frame, numeric, [target]), numeric, "level_number")
+    long_numbers, long_texts = _cells_by_kind(frame, numeric, text, [target])
+    texts = counted(long_texts, text, "level_text")
+    numbers = counted(long_numbers, numeric, "level_number")
     return texts.unionByName(numbers, allowMissingColumns=True).select(
         "column_name", "level_text", "level_number", target, "n_customers"
     )
