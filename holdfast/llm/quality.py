@@ -96,7 +96,7 @@ def _epoch(shards: DataFrame, rows: int, network: Network, rates: np.ndarray, se
                 own.descend(*examples[place], rate)
             yield (own.weights - network.weights) * (len(examples) / rows)
 
-    move = summed_matrices(shards, descend, network.weights.shape)
+    move = summed_matrices(shards, descend, network.weights.shape, np.float32)
     return replace(network, weights=network.weights + move.astype(np.float32))
 
 

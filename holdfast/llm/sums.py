@@ -9,33 +9,45 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import map_batches
+from holdfast.llm.batches import map_batches, rows_of
 from holdfast.llm.scratch import freeing_shuffles
 
 _ROW_CELLS = 16
+# In a shuffle a float takes eight bytes as a column, but four in an array that is long enough to pay for its header.
+_ARRAY_CELLS = 64
 
 
 def summed_matrices(
-    frame: DataFrame, matrices: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], shape: tuple[int, ...]
+    frame: DataFrame,
+    matrices: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
+    shape: tuple[int, ...],
+    dtype: type[np.floating] = np.float64,
 ) -> np.ndarray:
     """The sum of what ``matrices`` yields for the batches of each partition; zero if it yields nothing.
 
-    Each task adds up its own. Spark adds the tasks' sums in short rows, so only the total is collected.
+    Each task adds up its own as ``dtype``. Spark adds the tasks' sums in short rows, always as doubles, so only the
+    total is collected. ``np.float32`` shuffles less, and loses nothing if a task yields one matrix of that type.
     """
-    cells = int(np.prod(shape))
-    rows = -(-cells // _ROW_CELLS)
-    names = [f"c{place}" for place in range(_ROW_CELLS)]
+    as_arrays = dtype == np.float32
+    cells, width = int(np.prod(shape)), _ARRAY_CELLS if as_arrays else _ROW_CELLS
+    rows = -(-cells // width)
+    names = [f"c{place}" for place in range(width)]
 
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        own = np.zeros((rows, _ROW_CELLS))
+        own = np.zeros((rows, width), dtype)
         for matrix in matrices(batches):
             own.ravel()[:cells] += matrix.ravel()
         filled = np.flatnonzero(own.any(axis=1))
-        yield filled, *own[filled].T
-
-    partial = map_batches(frame, partial_sum, ", ".join(["row int", *(f"{name} double" for name in names)]))
+        yield (filled, rows_of(own[filled])) if as_arrays else (filled, *own[filled].T)
+
+    if as_arrays:
+        # A task has each row once, so summing ahead of the shuffle would only widen the cells to doubles.
+        arrays = map_batches(frame, partial_sum, "row int, cells array<float>").repartition("row")
+        partial = arrays.selectExpr("row", *(f"cells[{place}] AS {name}" for place, name in enumerate(names)))
+    else:
+        partial = map_batches(frame, partial_sum, ", ".join(["row int", *(f"{name} double" for name in names)]))
     with freeing_shuffles(frame.sparkSession):
         sums = partial.groupBy("row").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
-    total = np.zeros((rows, _ROW_CELLS))
+    total = np.zeros((rows, width))
     total[sums["row"].to_numpy()] = np.stack([sums[name].to_numpy() for name in names], axis=1)
     return total.ravel()[:cells].reshape(shape)

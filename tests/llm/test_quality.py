@@ -8,6 +8,7 @@ import pyarrow as pa
 from holdfast.llm import quality
 from holdfast.llm.quality import fit_quality
 from holdfast.llm.subwords import Features
+from holdfast.llm.sums import summed_matrices
 from holdfast.operators.reshape import local_frame
 from tests.llm.support import ODD_TEXTS, documents_of, prose, with_clashing_columns
 from tests.support import plan_of, to_pandas
@@ -24,6 +25,14 @@ def labelled_texts(count: int) -> list[tuple[str, int]]:
     return [(join(prose(rng, 30)), label) for join, label in kinds * (count // 4)]
 
 
+def shuffled_bytes(frame) -> int:
+    """The size before compression of what went through the last exchange of a frame that has run."""
+    node = frame._jdf.queryExecution().executedPlan().executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.plan() if node.nodeName().endswith("QueryStage") else node.children().head()
+    return node.metrics().apply("dataSize").value()
+
+
 def test_shards_of_a_bounded_sample_learn_what_holds_for_unseen_texts(spark, monkeypatch):
     monkeypatch.setattr(quality, "SHARD_ROWS", 100)
     texts, labels = zip(*labelled_texts(600))
@@ -46,6 +55,27 @@ def test_odd_rows_and_contradicting_labels_leave_scores_between_0_and_1(spark):
     assert len({row.score for row in scored if not (row.text or "").strip()}) == 1
 
 
+def test_an_epoch_shuffles_under_five_bytes_per_weight_and_shard(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SHARD_ROWS", 100)
+    texts, labels = zip(*labelled_texts(300))
+    documents, known = documents_of(spark, enumerate(texts)), labels_of(spark, enumerate(labels))
+    collected, to_arrow = [], type(documents).toArrow
+    monkeypatch.setattr(type(documents), "toArrow", lambda frame: collected.append(frame) or to_arrow(frame))
+    model = fit_quality(documents, known, buckets=4096, epochs=1)
+    [moves] = collected
+    assert 0 < shuffled_bytes(moves) < 5 * model.network.weights.size * 3
+
+
+def test_odd_rows_give_the_same_weights_as_when_moves_are_sent_as_doubles(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SHARD_ROWS", 2)
+    documents = documents_of(spark, [*enumerate([None, "", " ", "a b", "c d e", "f"]), (None, "no id"), (3, "g")] * 2)
+    labels = labels_of(spark, [*((doc_id, doc_id % 2) for doc_id in range(7)), (3, 0), (3, 0), (None, 1), (4, None)])
+    weights = fit_quality(documents, labels, buckets=4096).network.weights
+    monkeypatch.setattr(quality, "summed_matrices", lambda frame, work, shape, *_: summed_matrices(frame, work, shape))
+    np.testing.assert_array_equal(weights, fit_quality(documents, labels, buckets=4096).network.weights, strict=True)
+    assert np.isfinite(weights).all()
+
+
 def test_without_labelled_documents_all_texts_score_a_half(spark):
     model = fit_quality(documents_of(spark, []), labels_of(spark, [(1, 1)]))
     assert model.score(documents_of(spark, [(1, "text")])).first()[2:] == (0.5, 1)
